@@ -48,7 +48,8 @@ def parse_object(payload: Column, names: Sequence[str]) -> Column:
 
 def is_object(parsed: Column) -> Column:
     """Whether a parsed payload was exactly one strict JSON object."""
-    return parsed["error"].isNull() & F.get(parsed["items"], 1)["end"].isNotNull()
+    items = parsed["items"]
+    return parsed["error"].isNull() & F.get(items, 0).isNotNull() & F.get(items, 1)["end"].isNotNull()
 
 
 def member_token(parsed: Column, name: str) -> Column:

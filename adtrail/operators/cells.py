@@ -43,9 +43,9 @@ def to_keyed_rows(events: DataFrame, cell_ts: Column | None = None) -> DataFrame
 
 
 def to_cells(keyed: DataFrame, family: str = schemas.EVENT_FAMILY) -> DataFrame:
-    """Split keyed rows into one cell per value column, keeping their order."""
+    """Split keyed rows into one cell per non-null value, keeping their order."""
     qualifiers = [name for name in keyed.columns if name not in _ADDRESS]
-    cells = keyed.unpivot(list(_ADDRESS), qualifiers, "qualifier", "cell_value")
+    cells = keyed.unpivot(list(_ADDRESS), qualifiers, "qualifier", "cell_value").where("cell_value IS NOT NULL")
     return cells.withColumn("column_family", F.lit(family)).select(*schemas.CELLS.names)
 
 

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# At most this many 64-bit hashes, 16 MB of them, are broadcast by :func:`prefilter`.
+MAX_PREFILTER_ROWS = 2_000_000
+
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a ``table`` that has few rows per key. Null keys match each other.
@@ -19,6 +22,17 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows whose key isn't ``wanted``, if that is possible without a shuffle.
+
+    This only saves work: all wanted rows stay, but others may too, and all do if ``wanted`` is large.
+    """
+    if wanted.count() > MAX_PREFILTER_ROWS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts by column name, with nulls for the columns that a part lacks.
 

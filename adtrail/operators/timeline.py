@@ -40,13 +40,17 @@ class Frame(Enum):
     AFTER = "the rows after this one"
     ALL = "all rows"
 
+    @property
+    def direction(self) -> int:
+        """1 if values flow to later rows, -1 if they flow to earlier ones."""
+        return -1 if self in (Frame.FROM_HERE, Frame.AFTER) else 1
+
     def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
         window = Window.partitionBy(*keys)
         if self is Frame.ALL:
             return window
         # Spark recomputes a frame that ends at the last row for every row, so looking ahead sorts backwards instead.
-        ahead = self in (Frame.FROM_HERE, Frame.AFTER)
-        window = window.orderBy(*(F.desc(name) if ahead else F.asc(name) for name in order))
+        window = window.orderBy(*map(F.asc if self.direction > 0 else F.desc_nulls_first, order))
         if self in (Frame.BEFORE, Frame.AFTER):
             return window.rowsBetween(Window.unboundedPreceding, -1)
         return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -121,18 +125,20 @@ class Timeline:
         local = self._windowed(self._chunked(rows), chunk_keys, measures)
         return lookup_join(local, carry, chunk_keys, "left").withColumns(merged).drop(_CHUNK, *carried)
 
-    def least_so_far(self, entries: DataFrame, probes: DataFrame, value: str, limit: int, name: str) -> DataFrame:
-        """Give each probe the ``limit`` least ``value``s of its key's entries at or before it, as array ``name``."""
+    def least(
+        self, entries: DataFrame, probes: DataFrame, value: str, limit: int, frame: Frame = Frame.SO_FAR
+    ) -> DataFrame:
+        """Give each probe the array ``least``: the ``limit`` least ``value``s among the entries in its frame."""
         if not self.is_split:
-            return _least_so_far(entries, probes, self._keys, self._order, value, limit, name)
+            return _least(entries, probes, self._keys, self._order, value, limit, frame)
         chunk_keys = [*self._keys, _CHUNK]
         leaders = top_rows(self._chunked(entries.where(self._is_busy)), chunk_keys, [value], limit)
-        handed_on = leaders.select(*self._keys, (F.col(_CHUNK) + 1).alias(_CHUNK), value)
+        handed_on = leaders.select(*self._keys, (F.col(_CHUNK) + frame.direction).alias(_CHUNK), value)
         probed_chunks = self._chunked(probes.where(self._is_busy)).select(*chunk_keys).distinct()
-        inherited = _least_so_far(handed_on, probed_chunks, self._keys, [_CHUNK], value, limit, name)
+        inherited = _least(handed_on, probed_chunks, self._keys, [_CHUNK], value, limit, frame)
         # Inherited entries have no place in the order, and nulls sort first.
-        seeded = stack(self._chunked(entries), inherited.select(*chunk_keys, F.explode(name).alias(value)))
-        return _least_so_far(seeded, self._chunked(probes), chunk_keys, self._order, value, limit, name).drop(_CHUNK)
+        seeded = stack(self._chunked(entries), inherited.select(*chunk_keys, F.explode("least").alias(value)))
+        return _least(seeded, self._chunked(probes), chunk_keys, self._order, value, limit, frame).drop(_CHUNK)
 
     def _chunked(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_CHUNK, self._chunk)
@@ -166,19 +172,20 @@ def _count_below(points: Column, size: int, position: Column) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def _least_so_far(
-    entries: DataFrame, probes: DataFrame, keys: list[str], order: list[str], value: str, limit: int, name: str
+def _least(
+    entries: DataFrame, probes: DataFrame, keys: list[str], order: list[str], value: str, limit: int, frame: Frame
 ) -> DataFrame:
     """One sort and ``limit`` running minima, with no list that grows along the way.
 
     An arriving value competes for first place. Whichever loses, it or the holder, moves on to compete for second
     place, and so forth. So each place is the running minimum of what lost the place before.
     """
-    earlier = Frame.BEFORE.window(keys, [*order, "is_probe"])
-    rows = stack(entries.withColumn("is_probe", F.lit(False)), probes.withColumn("is_probe", F.lit(True)))
+    earlier = frame.without_current().window(keys, [*order, "probe_turn"])
+    rows = stack(entries.withColumn("probe_turn", F.lit(0)), probes.withColumn("probe_turn", F.lit(frame.direction)))
     places = [f"place_{number}" for number in range(limit)]
     for place in places:
         rows = rows.withColumn(place, F.min(value).over(earlier))
         contested = F.col(place).isNotNull() & F.col(value).isNotNull()
         rows = rows.withColumn(value, F.when(contested, F.greatest(place, value)))
-    return rows.where("is_probe").select(*probes.columns, F.array_compact(F.array(*places)).alias(name))
+    least = F.array_compact(F.array(*places)).alias("least")
+    return rows.where(F.col("probe_turn") != 0).select(*probes.columns, least)

@@ -15,6 +15,7 @@ SCHEMAS = {
 }
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
+MIN_PARSE_TASK_BYTES = 256 * 2**10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,6 +33,17 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], default_batch_bytes(spark))
 
 
+def read_log_table(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """The table ``ad_messages``, ready for parsing.
+
+    Parsing costs far more than reading, so a log too small to give each core a file split is dealt out first.
+    """
+    messages = (stream_table if streaming else read_table)(spark, data_dir, "ad_messages")
+    size = Location(spark, table_path(data_dir, "ad_messages")).size()
+    tasks = min(spark.sparkContext.defaultParallelism, size // MIN_PARSE_TASK_BYTES)
+    return messages.repartition(tasks, "seq") if tasks > 1 and size < default_batch_bytes(spark) // 2 else messages
+
+
 def default_batch_bytes(spark: SparkSession) -> int:
     """A micro-batch size that gives every core of the cluster about one task."""
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
