@@ -2,11 +2,9 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions import clock
@@ -48,7 +46,7 @@ def churn_examples(history: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def fit_churn_model(history: DataFrame, cutoff: date) -> PipelineModel:
+def fit_churn_model(history: DataFrame, cutoff: date) -> LogisticRegressionModel:
     """Learn from the position one horizon before ``cutoff``, the last whose outcome is known by then."""
     examples = churn_examples(history, cutoff - timedelta(days=HORIZON_DAYS))
     # Features are coarse, so users collapse into a few thousand weighted rows however many there are.
@@ -57,9 +55,18 @@ def fit_churn_model(history: DataFrame, cutoff: date) -> PipelineModel:
     prior = history.sparkSession.range(0, 2, numPartitions=1).select(
         *(F.lit(0).alias(name) for name in FEATURES), F.col("id").cast("double").alias("label"), F.lit(1).alias("count")
     )
-    regression = LogisticRegression(weightCol="count", regParam=0.01, maxIter=25, tol=1e-4)
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), regression]
-    return Pipeline(stages=stages).fit(materialize(stack(patterns, prior)))
+    training = materialize(stack(patterns, prior)).withColumn("features", array_to_vector(F.array(*FEATURES)))
+    return LogisticRegression(weightCol="count", regParam=0.01, maxIter=25, tol=1e-4).fit(training)
+
+
+def churn_probability(model: LogisticRegressionModel) -> Column:
+    """The model's prediction as plain arithmetic on the feature columns.
+
+    ``transform`` would ship the model with its training summary and session, which Spark 4.1 fails to serialise once
+    that session has used an ``Observation``.
+    """
+    terms = (F.col(name) * weight for name, weight in zip(FEATURES, model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def predict_churn(history: DataFrame, root: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -69,10 +76,8 @@ def predict_churn(history: DataFrame, root: str, cutoff: date = DEFAULT_CUTOFF)
     """
     model = fit_churn_model(history, cutoff)
     model.save(f"{root}/model")
-    predicted = model.transform(churn_examples(history, cutoff))
-    scored = materialize(
-        predicted.select("user_id", "active_days", "churned", vector_to_array(F.col("probability"))[1].alias("probability"))
-    )
+    probability = churn_probability(model).alias("probability")
+    scored = materialize(churn_examples(history, cutoff).select("user_id", "active_days", "churned", probability))
     report_measures(history.sparkSession, f"{root}/measures", classifier_measures(scored, "churned"))
     return scored
 

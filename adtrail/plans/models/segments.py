@@ -36,7 +36,9 @@ def fit_segments(users: DataFrame, segments: int = SEGMENTS) -> KMeansModel | No
     wanted = points.limit(segments).count()
     if not wanted:
         return None
-    kmeans = KMeans(k=segments, featuresCol="point", predictionCol="segment", weightCol="count", maxIter=100, tol=0.01)
+    # The block solver fails where there are fewer points than segments.
+    kmeans = KMeans(k=segments, featuresCol="point", predictionCol="segment", weightCol="count", solver="row")
+    kmeans.setMaxIter(100).setTol(0.01)
     for seed in SEEDS:
         model = kmeans.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:

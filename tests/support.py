@@ -81,6 +81,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(map(_plain, table.to_pylist()), key=sort_key)
 
 
+def sql_rows(sql: str, data_dir) -> list[tuple]:
+    return rows_of(run_sql(sql, data_dir))
+
+
 def _same(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(one) and math.isnan(other))
