@@ -37,8 +37,11 @@ def collect_page() -> Column:
 
 def build_profiles(cells: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
     """Every user's profile. ``event_count`` is the length of the page, not the user's total."""
-    page = recent_events(cells_to_records(cells), limit)
-    return page.groupBy("user_id").agg(F.count("*").alias("event_count"), collect_page())
+    return _nest(recent_events(cells_to_records(cells), limit))
+
+
+def _nest(pages: DataFrame) -> DataFrame:
+    return pages.groupBy("user_id").agg(F.count("*").alias("event_count"), collect_page())
 
 
 def profile_json() -> Column:
@@ -63,6 +66,12 @@ def scan_user(cells: DataFrame, user_id: str | None, limit: int = PAGE_SIZE) ->
     return _first_records(cells.where(F.col("user_id") == user_id), limit)
 
 
+def user_profile(cells: DataFrame, user_id: str | None, limit: int = PAGE_SIZE) -> str | None:
+    """One user's profile as a JSON document; None if the store doesn't know them."""
+    found = profiles_to_json(_nest(scan_user(cells, user_id, limit))).first()
+    return found["body"] if found else None
+
+
 def _first_records(cells: DataFrame, limit: int) -> DataFrame:
     page = cells_to_records(cells).orderBy("row_key").limit(limit)
     return page.select(F.row_number().over(Window.orderBy("row_key")).alias("position"), "user_id", *PAGE_FIELDS)
