@@ -15,7 +15,7 @@ from adtrail import schemas
 from adtrail.catalog import find_queries
 from adtrail.operators.messages import encode_events
 from adtrail.operators.profiles import ERRORS, INVALID, PAGE_SIZE, UNKNOWN, user_profile
-from adtrail.plans.maintenance import erasure, reconciliation, store_upkeep
+from adtrail.plans.maintenance import consolidation, erasure, reconciliation, store_upkeep
 from adtrail.plans.messages.archive import ArchiveSinks, load_archive
 from adtrail.plans.profiles.export import write_profile_export
 from adtrail.plans.profiles.lookups import write_responses
@@ -25,8 +25,8 @@ from adtrail.sources.datasets import default_batch_bytes, stream_files
 from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sources.message_log import publish_messages, read_messages
 from adtrail.sources.tables import Table
-from adtrail.streaming.end_to_end import publish_stream
 from adtrail.streaming.ingest import RETENTION, Sinks, ingest_log, replay_backlog
+from adtrail.streaming.producer import publish_stream
 from adtrail.streaming.serving import VERSIONED_RESPONSES, serve_live_store
 
 
@@ -48,8 +48,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the message log into the history and the keyed store, setting bad messages aside."""
-    locations = args.history, args.store, args.quarantine, args.ledger
-    ingest_log(spark, args.log, args.checkpoint, *locations, args.interval, args.batch_bytes).awaitTermination()
+    locations = args.log, args.checkpoint, args.history, args.store, args.quarantine, args.ledger
+    ingest_log(spark, *locations, args.interval, args.batch_bytes, args.json_lines).awaitTermination()
 
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,6 +92,12 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*write_profile_export(KeyedStore(spark, args.store).read(), args.output, args.page_size).locations())
 
 
+def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small writes that the ingest has left in both sinks."""
+    for table in (Table(spark, args.history, schemas.HISTORY), KeyedStore(spark, args.store)):
+        print(f"merged {consolidation.merge_small_writes(table)} writes of {table.path}")
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep only the newest version of each cell of the store."""
     store_upkeep.compact(KeyedStore(spark, args.store))
@@ -162,6 +168,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (live, catch_up):
         command.add_argument("--ledger", metavar="PATH", help="table of each batch's counts by outcome")
         command.add_argument("--batch-bytes", type=int, help="bytes of log files per micro-batch")
+    live.add_argument("--json-lines", action="store_true", help="the log holds text files, one payload per line")
     catch_up.add_argument("--as-of", type=_utc_time, default=datetime.now(UTC), help="ISO time; by default now")
     catch_up.add_argument("--retention-days", type=float, default=RETENTION.days)
     add(backfill, "archive", "history", "quarantine", "report")
@@ -174,6 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--interval", help='such as "10 seconds"; without it the job catches up and ends')
     documents = add(export, "store", "output")
 
+    add(consolidate, "history", "store")
     add(compact, "store")
     retention = add(trim, "store")
     retention.add_argument("--max-age-hours", type=float, default=store_upkeep.MAX_RECORD_AGE / timedelta(hours=1))

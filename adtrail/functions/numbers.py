@@ -45,13 +45,13 @@ def float_text(value: Column) -> Column:
 def respell_float(text: Column) -> Column:
     """Turn Spark's text for a double into the keyed store's.
 
-    Both use the fewest digits that read back equal. Spark switches to an exponent outside [1e-3, 1e7), the store
-    only outside [1e-4, 1e16), and there it writes a sign and at least two digits.
+    Spark switches to an exponent outside [1e-3, 1e7), the store only outside [1e-4, 1e16), and there it writes a sign
+    and at least two digits.
     """
     exponent = F.substring_index(text, "E", -1).try_cast("int")
     plain = F.regexp_replace(text.try_cast("decimal(38,21)").cast("string"), r"(?<=[0-9])0+\z", "")
-    mantissa = F.regexp_replace(text, r"(\.0)?E.*", "")
-    spelled = F.when(exponent.between(-4, 15), plain).otherwise(F.format_string("%se%+03d", mantissa, exponent))
+    scientific = F.coalesce(_shortest_with_exponent(text.try_cast("double")), text)
+    spelled = F.when(exponent.between(-4, 15), plain).otherwise(scientific)
     return (
         F.when(text.contains("E"), spelled)
         .when(text == "NaN", "nan")
@@ -60,6 +60,12 @@ def respell_float(text: Column) -> Column:
     )
 
 
+def _shortest_with_exponent(value: Column) -> Column:
+    """The fewest digits that read back equal. At extreme magnitudes Java 17 sometimes prints more."""
+    spellings = F.transform(F.lit([f"%.{digits}e" for digits in range(17)]), lambda pattern: F.printf(pattern, value))
+    return F.get(F.filter(spellings, lambda spelling: spelling.try_cast("double") == value), 0)
+
+
 def uniform(*inputs: Column) -> Column:
     """A number in [0, 1) that looks random but depends on the inputs alone, so retries and clusters agree."""
     return F.shiftrightunsigned(F.xxhash64(*inputs), 11) / float(2**53)

@@ -1,4 +1,4 @@
-"""Strict JSON decoding of message payloads in one pass of Spark's own parser.
+"""Strict JSON decoding of message payloads with Spark's built-in functions.
 
 ``from_json`` alone is too lenient for billing data: it ignores whatever follows the first value, and once values are
 read as text it cannot tell ``"17"`` from ``17``. Two edits to the payload, made before parsing, close both gaps.
@@ -7,24 +7,41 @@ read as text it cannot tell ``"17"`` from ``17``. Two edits to the payload, made
   quote it tags the string, so a decoded value (a *token*) begins with a space exactly if it was a JSON string.
 * The payload becomes the first item of an array whose second item is an end marker. The marker's key has no tag, so
   no payload can imitate it. Finding it in second place proves that the payload was exactly one value.
+
+Most payloads are laid out just as a sound producer writes them. One pattern match gives their tokens much faster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adtrail.functions.numbers import respell_float
+from adtrail.schemas import WIRE_FIELDS
 
 _TAG = " "
 _END_MARKER = '{"end":0}'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# The usual layout: the wire fields in order, strings without escapes, and a revenue that needs no shortening.
+_USUAL_STRING = r'"([^"\\\x00-\x1f]*+)"'
+_USUAL_NUMBERS = {
+    "event_timestamp": r"([1-9][0-9]{0,12}+(?:\.[0-9]{1,20}+(?:E9)?)?)",
+    "revenue": r"((?:0|[1-9][0-9]{0,5}+)\.(?:0|[0-9]{0,3}[1-9]))",
+}
+_USUAL_MEMBERS = ", ?".join(f'"{name}": ?{_USUAL_NUMBERS.get(name, _USUAL_STRING)}' for name in WIRE_FIELDS)
+_USUAL_PAYLOAD = rf"\A\{{{_USUAL_MEMBERS}\}}\z"
+
 
 def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _tagged(payload: Column) -> Column:
     text = payload.cast("string")
     # Respelling escaped backslashes and quotes leaves only the quotes that delimit strings.
@@ -37,24 +54,29 @@ def _parse_framed(payload: Column, item_type: str) -> Column:
     return F.from_json(framed, f"items array<{item_type}>, error string", _STRICT)
 
 
-def parse_object(payload: Column, names: Sequence[str]) -> Column:
-    """Parse a payload that should be a JSON object, keeping the last value of each key in ``names``.
+def _usual_tokens(text: Column) -> Column:
+    tags = ("" if name in _USUAL_NUMBERS else _TAG for name in WIRE_FIELDS)
+    joined = F.regexp_replace(text, _USUAL_PAYLOAD, '"'.join(f"{tag}${group}" for group, tag in enumerate(tags, 1)))
+    return _bind(joined, lambda tokens: F.when(tokens != text, F.split(tokens, '"')))
 
-    Select the result once and pass it to :func:`is_object` and :func:`member_token`.
-    """
-    members = "".join(f"`{_TAG}{name}`: string, " for name in names)
-    return _parse_framed(payload, f"struct<{members}end: string>")
 
+def _parsed_tokens(text: Column) -> Column:
+    def tokens(parsed: Column) -> Column:
+        value, marker = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        is_object = parsed["error"].isNull() & value.isNotNull() & marker["end"].isNotNull()
+        return F.when(is_object, F.array(*(value[_TAG + name] for name in WIRE_FIELDS)))
+
+    members = "".join(f"`{_TAG}{name}`: string, " for name in WIRE_FIELDS)
+    return _bind(_parse_framed(text, f"struct<{members}end: string>"), tokens)
 
-def is_object(parsed: Column) -> Column:
-    """Whether a parsed payload was exactly one strict JSON object."""
-    items = parsed["items"]
-    return parsed["error"].isNull() & F.get(items, 0).isNotNull() & F.get(items, 1)["end"].isNotNull()
 
+def wire_tokens(payload: Column) -> Column:
+    """The tokens of the wire fields, in their order; null unless the payload is exactly one strict UTF-8 JSON object.
 
-def member_token(parsed: Column, name: str) -> Column:
-    """The token of a parsed payload's top-level key; null if it is absent or holds null."""
-    return F.get(parsed["items"], 0)[_TAG + name]
+    A field that is absent or holds null has a null token. Of repeated keys the last wins.
+    """
+    text = payload.cast("string")
+    return F.when(F.is_valid_utf8(text), F.coalesce(_usual_tokens(text), _parsed_tokens(text)))
 
 
 def is_json_value(payload: Column) -> Column:
@@ -65,12 +87,27 @@ def is_json_value(payload: Column) -> Column:
 
 def member_names(payload: Column) -> Column:
     """The top-level keys of a payload known to be an object, repeats included."""
-    return F.json_object_keys(payload.cast("string"))
+    text = payload.cast("string")
+    return F.when(text.rlike(_USUAL_PAYLOAD), F.lit(list(WIRE_FIELDS))).otherwise(F.json_object_keys(text))
+
+
+def member_types(payload: Column) -> Column:
+    """The ``field_name`` and ``json_type`` of each top-level key of a payload known to be an object.
+
+    Of repeated keys only the last is listed.
+    """
+
+    def member(name: Column, kind: Column) -> Column:
+        return F.struct(name.alias("field_name"), kind.alias("json_type"))
 
+    def last_of_each_key(entries: Column) -> Column:
+        last = F.filter(entries, lambda entry, index: F.array_position(entries["key"], entry["key"]) == index + 1)
+        return F.transform(last, lambda entry: member(as_string(entry["key"]), json_type(entry["value"])))
 
-def all_members(payload: Column) -> Column:
-    """The top-level ``(key, value)`` tokens of a payload known to be an object, in order, repeats included."""
-    return F.map_entries(F.from_json(_tagged(payload), "map<string,string>"))
+    usual = (member(F.lit(name), F.lit("number" if name in _USUAL_NUMBERS else "string")) for name in WIRE_FIELDS)
+    last_first = F.reverse(F.map_entries(F.from_json(_tagged(payload), "map<string,string>")))
+    is_usual = payload.cast("string").rlike(_USUAL_PAYLOAD)
+    return F.when(is_usual, F.array(*usual)).otherwise(_bind(last_first, last_of_each_key))
 
 
 def json_type(token: Column) -> Column:
@@ -102,10 +139,14 @@ def as_identifier(token: Column) -> Column:
 
 def as_text(token: Column) -> Column:
     """Any value but null as text: strings unchanged, numbers shortened, ``True``, ``False``, or compact JSON."""
+    return as_string(token).otherwise(_bind(token, _non_string_text))
+
+
+def _non_string_text(token: Column) -> Column:
     return (
-        as_string(token)
-        .when(token.startswith("[") | token.startswith("{"), _replace(token, '"' + _TAG, '"'))
+        F.when(token.startswith("[") | token.startswith("{"), _replace(token, '"' + _TAG, '"'))
         .when(token == "true", "True")
         .when(token == "false", "False")
-        .otherwise(respell_float(_replace(token, '"', "")))
+        .when(token.contains("E") | token.contains("Infinity"), respell_float(_replace(token, '"', "")))
+        .otherwise(token)
     )

@@ -1,11 +1,14 @@
 """Common first steps of the analyses: the events that can be placed in time, and who clicked what."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from adtrail.functions import clock
 from adtrail.functions.measures import is_type
+from adtrail.operators.timeline import Running, Timeline
 from adtrail.schemas import CLICK
 
 USER_PRODUCT = ("user_id", "product_id")
@@ -27,12 +30,20 @@ def timed(events: DataFrame, *required: str) -> DataFrame:
     return having(events.withColumn("at", F.unix_micros(instant)), "at", *required)
 
 
-def instants(events: DataFrame, *event_types: str) -> DataFrame:
-    """One row per user, product and time of timed events, with a boolean column for each of the types.
+def type_flags(*event_types: str) -> list[Column]:
+    """Aggregates named after the types: whether a group has an event of each."""
+    return [F.bool_or(is_type(name)).alias(name) for name in event_types]
+
+
+def follow_contacts(history: DataFrame, event_types: Sequence[str], **measures: Running) -> DataFrame:
+    """Follow each user's events of the given types on each product through time.
 
-    However many copies an event has, they collapse before the shuffle.
+    The result has one row per user, product and instant ``at``, however many copies an event has. It holds a boolean
+    column for each of the types, and the running ``measures``, which may refer to those.
     """
-    return events.groupBy(*USER_PRODUCT, "at").agg(*(F.bool_or(is_type(name)).alias(name) for name in event_types))
+    events = timed(history, *USER_PRODUCT).where(is_type(*event_types))
+    timeline = Timeline(events, USER_PRODUCT, ["at"])
+    return timeline.running(timeline.group_by_position(events).agg(*type_flags(*event_types)), **measures)
 
 
 def time_of(event_type: str) -> Column:

@@ -49,8 +49,8 @@ def shared_users(edges: DataFrame, min_shared: int, tile_width: int = TILE_WIDTH
 
 def _tiled_rows(edges: DataFrame, widths: DataFrame, tile_width: int) -> DataFrame:
     """One row per user and two of their tiles. ``split`` is where the second tile begins, or 0 if both are one."""
-    wide = widths.where(F.col("width") > tile_width).select("user_id", F.ceil(F.col("width") / tile_width).alias("tiles"))
-    tiles = F.coalesce("tiles", F.lit(1))
+    wide = widths.where(F.col("width") > tile_width)
+    tiles = F.coalesce(F.ceil(F.col("width") / tile_width), F.lit(1))
     copies = lookup_join(edges, wide, ["user_id"], "left").select(
         "user_id",
         "product_id",

@@ -1,7 +1,5 @@
 """From typed events to JSON messages and back. Nothing here shuffles, and all of it works on streams."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from adtrail import schemas
 from adtrail.functions import clock, payloads
 from adtrail.functions.numbers import finite, from_decimal_text
 from adtrail.operators.cells import with_row_key
+from adtrail.operators.columns import computed_once
 
 # What can become of a message. The first three reach no sink, unkeyable ones only the history, keyed ones both.
 INVALID_UTF8 = "invalid_utf8"
@@ -27,32 +26,29 @@ def encode_events(events: DataFrame) -> DataFrame:
     return clean.select("seq", F.current_timestamp().alias("publish_ts"), payload.alias("payload"))
 
 
-def decode_messages(messages: DataFrame, fields: Sequence[str] = schemas.WIRE_FIELDS) -> DataFrame:
-    """Parse each ``payload`` once, adding a :func:`token` for each of the ``fields`` and a ``problem``.
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Parse each ``payload`` once, adding the ``tokens`` that :func:`token` reads, and a ``problem``.
 
-    The problem is null if the payload is exactly one strict UTF-8 JSON object. Of repeated keys the last wins.
+    The problem is null if the payload is exactly one strict UTF-8 JSON object; otherwise the tokens are.
     """
-    payload, parsed = F.col("payload"), F.col("parsed")
-    # Spark pushes filters through projections and would repeat the parse in each; it stops at a generator.
-    once = messages.select("*", F.explode(F.array(payloads.parse_object(payload, fields))).alias("parsed"))
+    payload = F.col("payload")
     problem = (
-        F.when(~F.is_valid_utf8(payload.cast("string")), INVALID_UTF8)
-        .when(payloads.is_object(parsed), None)
+        F.when(F.col("tokens").isNotNull(), None)
+        .when(~F.is_valid_utf8(payload.cast("string")), INVALID_UTF8)
         .when(payloads.is_json_value(payload), NOT_OBJECT)
         .otherwise(MALFORMED_JSON)
     )
-    tokens = [payloads.member_token(parsed, name).alias(f"{name}_token") for name in fields]
-    return once.select(*messages.columns, F.inline(F.array(F.struct(problem.alias("problem"), *tokens))))
+    return computed_once(messages, "tokens", payloads.wire_tokens(payload)).withColumn("problem", problem)
 
 
-def accepted_messages(messages: DataFrame, fields: Sequence[str] = schemas.WIRE_FIELDS) -> DataFrame:
+def accepted_messages(messages: DataFrame) -> DataFrame:
     """The decoded messages that have no problem."""
-    return decode_messages(messages, fields).where(F.col("problem").isNull()).drop("problem")
+    return decode_messages(messages).where(F.col("tokens").isNotNull()).drop("problem")
 
 
 def token(name: str) -> Column:
     """A decoded field in the form that :mod:`adtrail.functions.payloads` converts; null if absent or null."""
-    return F.col(f"{name}_token")
+    return F.get("tokens", schemas.WIRE_FIELDS.index(name))
 
 
 def with_event_fields(decoded: DataFrame) -> DataFrame:
@@ -61,8 +57,7 @@ def with_event_fields(decoded: DataFrame) -> DataFrame:
     That is the six wire fields with their types, ``event_time`` for the history, and a ``<qualifier>_cell`` text for
     each cell of the store. Only the cells tell an absent field from a null one.
     """
-    textual = [name for name in schemas.WIRE_FIELDS if name != "event_timestamp"]
-    text = {name: F.get("texts", index) for index, name in enumerate(textual)}
+    text = {name: payloads.as_text(token(name)) for name in schemas.WIRE_FIELDS}
     present = payloads.member_names(F.col("payload"))
     cells = {
         f"{name}_cell": F.coalesce(
@@ -70,18 +65,15 @@ def with_event_fields(decoded: DataFrame) -> DataFrame:
         )
         for name, default in schemas.CELL_DEFAULTS.items()
     }
-    event_time = F.coalesce(
-        clock.from_epoch_seconds(F.col("event_timestamp")),
-        clock.from_iso_text(payloads.as_string(token("event_timestamp"))),
-    )
-    revenue = F.coalesce(payloads.as_number(token("revenue")), from_decimal_text(text["revenue"]))
-    converted = decoded.select(
-        "*",
-        F.transform(F.array(*map(token, textual)), payloads.as_text).alias("texts"),
-        payloads.as_number(token("event_timestamp")).alias("event_timestamp"),
-    )
-    typed = converted.withColumns({**text, **cells, "event_time": event_time, "revenue": revenue})
-    return typed.drop("texts", *(f"{name}_token" for name in schemas.WIRE_FIELDS))
+    sent_time, sent_revenue = token("event_timestamp"), token("revenue")
+    seconds = F.col("event_timestamp")
+    typed = {
+        "event_timestamp": seconds,
+        "event_time": F.coalesce(clock.from_epoch_seconds(seconds), clock.from_iso_text(payloads.as_string(sent_time))),
+        "revenue": F.coalesce(payloads.as_number(sent_revenue), from_decimal_text(payloads.as_string(sent_revenue))),
+    }
+    timed = computed_once(decoded, "event_timestamp", payloads.as_number(sent_time))
+    return timed.withColumns({**text, **cells, **typed}).drop("tokens")
 
 
 def parse_events(messages: DataFrame) -> DataFrame:

@@ -153,7 +153,8 @@ def lookup_profiles_as_of(requests: DataFrame, cells: DataFrame, limit: int = PA
     pages = Timeline(stack(cells, asked), ["user_id"], order).least(new_keys, asked, "row_key", limit)
     wanted = materialize(pages.select(*asked.columns, F.explode("least").alias("row_key")))
 
-    writes = cells.groupBy(*RECORD_KEY, *order).agg(*(F.max(precedence(q)).alias(f"{q}_cell") for q in EVENT_QUALIFIERS))
+    best_cells = (F.max(precedence(q)).alias(f"{q}_cell") for q in EVENT_QUALIFIERS)
+    writes = cells.groupBy(*RECORD_KEY, *order).agg(*best_cells)
     seen = Timeline(stack(cells, wanted), RECORD_KEY, order).running(
         stack(writes, wanted), **{q: running_max(F.col(f"{q}_cell")) for q in EVENT_QUALIFIERS}
     )

@@ -7,12 +7,14 @@ without any busy key the plan is a plain window.
 """
 
 import json
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -45,7 +47,7 @@ class Frame(Enum):
         """1 if values flow to later rows, -1 if they flow to earlier ones."""
         return -1 if self in (Frame.FROM_HERE, Frame.AFTER) else 1
 
-    def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    def window(self, keys: Sequence[Column | str], order: Sequence[str]) -> WindowSpec:
         window = Window.partitionBy(*keys)
         if self is Frame.ALL:
             return window
@@ -97,7 +99,10 @@ class Timeline:
         position = [key_hash.alias("key_hash"), *map(F.col, order)]
         positions = like.select(*position)
         min_rows = int(like.sparkSession.conf.get(MIN_CHUNK_ROWS_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
-        cuts = _sample_cuts(positions, min_rows if keys else 1)
+        sample, per_chunk = _sample(positions, min_rows if keys else 1)
+        by_key = (list(group) for _, group in groupby(sample, key=lambda sampled: sampled[0]))
+        cuts = sorted({cut for group in by_key for cut in group[per_chunk::per_chunk]})
+        self._has_busy_position = max(Counter(sample).values(), default=0) > per_chunk
         self.is_split = bool(cuts)
         if cuts:
             listed = json.dumps([dict(zip(positions.columns, cut)) for cut in cuts])
@@ -105,11 +110,19 @@ class Timeline:
             self._is_busy = key_hash.isin(sorted({cut[0] for cut in cuts}))
             self._chunk = F.when(self._is_busy, _count_below(points, len(cuts), F.struct(*position))).otherwise(0)
 
+    def group_by_position(self, rows: DataFrame) -> GroupedData:
+        """Group rows by key and place in the order, to be aggregated and passed to :meth:`running`."""
+        return self._arranged(rows).groupBy(*self._task_keys(), *self._order)
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows, to be passed to :meth:`running`."""
+        return self._arranged(rows).distinct()
+
     def running(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add one column per measure."""
         if not self.is_split:
-            return self._windowed(rows, self._keys, measures)
-        chunk_keys = [*self._keys, _CHUNK]
+            return self._windowed(rows, measures)
+        chunk_keys = self._task_keys()
         totals = (
             self._chunked(rows.where(self._is_busy))
             .groupBy(*chunk_keys)
@@ -122,7 +135,7 @@ class Timeline:
             merge = F.coalesce if m.frame is Frame.ALL else m.merge
             merged[name] = merge(F.col(f"carried_{name}"), F.col(name))
         carry = F.broadcast(totals.withColumns(carried).drop(*measures))
-        local = self._windowed(self._chunked(rows), chunk_keys, measures)
+        local = self._windowed(self._chunked(rows), measures)
         return lookup_join(local, carry, chunk_keys, "left").withColumns(merged).drop(_CHUNK, *carried)
 
     def least(
@@ -131,7 +144,7 @@ class Timeline:
         """Give each probe the array ``least``: the ``limit`` least ``value``s among the entries in its frame."""
         if not self.is_split:
             return _least(entries, probes, self._keys, self._order, value, limit, frame)
-        chunk_keys = [*self._keys, _CHUNK]
+        chunk_keys = self._task_keys()
         leaders = top_rows(self._chunked(entries.where(self._is_busy)), chunk_keys, [value], limit)
         handed_on = leaders.select(*self._keys, (F.col(_CHUNK) + frame.direction).alias(_CHUNK), value)
         probed_chunks = self._chunked(probes.where(self._is_busy)).select(*chunk_keys).distinct()
@@ -140,26 +153,40 @@ class Timeline:
         seeded = stack(self._chunked(entries), inherited.select(*chunk_keys, F.explode("least").alias(value)))
         return _least(seeded, self._chunked(probes), chunk_keys, self._order, value, limit, frame).drop(_CHUNK)
 
-    def _chunked(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_CHUNK, self._chunk)
+    def _task_keys(self) -> list[str]:
+        return [*self._keys, _CHUNK] if self.is_split else self._keys
 
-    def _windowed(self, rows: DataFrame, keys: Sequence[str], measures: dict[str, Running]) -> DataFrame:
+    def _chunked(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_CHUNK, self._chunk) if self.is_split and _CHUNK not in rows.columns else rows
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Partition rows as the windows need them, so that an aggregation on the way shares their shuffle.
+
+        No cut can divide the copies of one position. If there are many, the aggregation gets a shuffle of its own
+        instead, before which they collapse.
+        """
+        if self._has_busy_position or not self._task_keys():
+            return self._chunked(rows)
+        return self._chunked(rows).repartition(*self._task_keys())
+
+    def _windowed(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
+        keys = self._task_keys()
+        # Ids begin alike, so they sort much faster behind their hash.
+        partition = [F.xxhash64(*keys), *keys] if keys else []
         return rows.withColumns(
-            {name: m.aggregate(m.value).over(m.frame.window(keys, self._order)) for name, m in measures.items()}
+            {name: m.aggregate(m.value).over(m.frame.window(partition, self._order)) for name, m in measures.items()}
         )
 
 
-def _sample_cuts(positions: DataFrame, min_chunk_rows: int) -> list[tuple]:
-    """Positions that cut every key into chunks of about equal size. Keys smaller than a chunk get none."""
+def _sample(positions: DataFrame, min_chunk_rows: int) -> tuple[list[tuple], int]:
+    """A sorted sample of the positions, and how many of them stand for one chunk. It is empty if all fit in one."""
     rows = positions.count()
     chunks = min(CHUNKS_PER_TASK * shuffle_partitions(positions.sparkSession), MAX_CHUNKS)
-    chunk_rows = max(min_chunk_rows, -(-rows // chunks))
+    chunk_rows = max(min_chunk_rows, math.ceil(rows / chunks))
+    per_chunk = min(SAMPLES_PER_CHUNK, chunk_rows)
     if rows <= chunk_rows:
-        return []
-    stride = min(SAMPLES_PER_CHUNK, chunk_rows)
-    sample = sorted(map(tuple, positions.sample(stride / chunk_rows, seed=0).collect()))
-    by_key = (list(group) for _, group in groupby(sample, key=lambda position: position[0]))
-    return sorted({cut for group in by_key for cut in group[stride::stride]})
+        return [], per_chunk
+    return sorted(map(tuple, positions.sample(per_chunk / chunk_rows, seed=0).collect())), per_chunk
 
 
 def _count_below(points: Column, size: int, position: Column) -> Column:

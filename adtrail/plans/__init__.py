@@ -1 +1 @@
-"""Batch jobs. Each takes DataFrames or tables, and has a query of ``(spark, data_dir)`` that runs it on a data folder."""
+"""Batch jobs. Each takes DataFrames or tables, and a query of ``(spark, data_dir)`` runs it on a data folder."""

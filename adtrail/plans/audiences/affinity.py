@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators.activity import click_edges
+from adtrail.operators.columns import computed_once
 from adtrail.operators.cooccurrence import shared_users
 from adtrail.operators.joins import lookup_join, stack
 from adtrail.sources.datasets import read_table
@@ -77,9 +78,9 @@ def _candidate_triples(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     for member, needed in (("first", 3), ("second", 2)):
         chosen = baskets.where(F.size("rest") >= needed).withColumn(member, F.explode("rest"))
         baskets = lookup_join(chosen, followers.withColumnRenamed("product_a", member), [member])
-        baskets = baskets.withColumn("rest", F.explode(F.array(F.array_intersect("followers", "rest")))).drop("followers")
-    triples = baskets.select("first", "second", F.explode("rest").alias("third")).groupBy("first", "second", "third")
-    return triples.count().select(F.array("first", "second", "third").alias("products"), F.col("count").alias("baskets"))
+        baskets = computed_once(baskets, "rest", F.array_intersect("followers", "rest")).drop("followers")
+    counts = baskets.withColumn("third", F.explode("rest")).groupBy("first", "second", "third").count()
+    return counts.select(F.array("first", "second", "third").alias("products"), F.col("count").alias("baskets"))
 
 
 def product_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ is compared with the first of them that isn't the member itself. So the work is
   the fewest products is the most similar on its account, so between small sets the best neighbour is found exactly if
   the similarity is at least one half.
 * A large set, and any that could be half as similar to one, signs with bands of MinHash values (Broder, 1997).
+
+The search works on sketches of bounded size, which for all but the widest users are the whole set. The similarity of
+the neighbour that it finds is then counted exactly, over all products of both.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,9 @@ from adtrail.sources.scratch import materialize
 MIN_PRODUCTS = 3
 SMALL_SET = 8
 
+# A sketch holds the least hashes of a user's products, at most this many.
+SKETCH_SIZE = 256
+
 # MinHash values per band. Short bands find neighbours where users are sparse, long ones where they are crowded.
 BAND_WIDTHS = (2,) * 8 + (3,) * 16 + (4,) * 16 + (6,) * 8
 
@@ -28,47 +34,66 @@ BAND_WIDTHS = (2,) * 8 + (3,) * 16 + (4,) * 16 + (6,) * 8
 def nearest_users(history: DataFrame, min_products: int = MIN_PRODUCTS) -> DataFrame:
     """Each user with at least ``min_products`` clicked products, the best neighbour found, and their Jaccard index."""
     edges = materialize(click_edges(history))
-    # A product with one user adds to that user's size but to no overlap, so it is counted and not listed.
+    users = edges.groupBy("user_id").agg(F.count("*").alias("products")).where(F.col("products") >= min_products)
+    sketches = materialize(_sketches(edges, users))
+    pairs = materialize(_most_similar(_candidates(sketches), sketches))
+
+    theirs = edges.withColumnRenamed("user_id", "neighbour")
+    in_both = lookup_join(lookup_join(edges, pairs, ["user_id"]), theirs, ["neighbour", "product_id"], "left_semi")
+    overlaps = in_both.groupBy(*pairs.columns).agg(F.count("*").alias("common"))
+    similarity = F.col("common") / (F.col("products") + F.col("their_products") - F.col("common"))
+    found = users.join(overlaps, "user_id", "left")
+    return found.select("user_id", "products", "neighbour", similarity.alias("similarity"))
+
+
+def _sketches(edges: DataFrame, users: DataFrame) -> DataFrame:
+    """Each user's least product ``hashes``, and their ``coverage``: the share of all hashes that they speak for."""
+    # A product with one user adds to that user's size but to no overlap, so it is left out.
     shared = edges.groupBy("product_id").count().where(F.col("count") > 1)
-    listed = F.collect_list(F.when(F.col("count").isNotNull(), F.col("product_id"))).alias("listed")
-    sets = lookup_join(edges, shared, ["product_id"], "left").groupBy("user_id").agg(F.count("*").alias("products"), listed)
-    sets = materialize(sets.where(F.col("products") >= min_products))
+    useful = lookup_join(lookup_join(edges, users, ["user_id"]), shared, ["product_id"], "left_semi")
+    least = top_rows(useful.withColumn("hash", F.xxhash64("product_id")), ["user_id"], ["hash"], SKETCH_SIZE)
+    coverage = F.when(F.count("*") < SKETCH_SIZE, 1.0).otherwise(F.max("hash") / 2.0**64 + 0.5)
+    return least.groupBy("user_id", "products").agg(F.collect_list("hash").alias("hashes"), coverage.alias("coverage"))
 
-    signed = materialize(stack(_subset_signatures(sets), _minhash_signatures(sets)))
+
+def _candidates(sketches: DataFrame) -> DataFrame:
+    """Each user with the ``neighbour`` that each of their buckets offers."""
+    signed = materialize(stack(_subset_signatures(sketches), _minhash_signatures(sketches)))
     elected = top_rows(signed, ["signature"], ["products", F.xxhash64("signature", "user_id")], 2)
     places = (F.max(F.when(F.col("position") == place, F.col("user_id"))).alias(f"place_{place}") for place in (1, 2))
     buckets = elected.groupBy("signature").agg(*places).where(F.col("place_2").isNotNull())
     other = F.when(F.col("place_1") == F.col("user_id"), F.col("place_2")).otherwise(F.col("place_1"))
-    candidates = lookup_join(signed, buckets, ["signature"]).select("user_id", other.alias("neighbour")).distinct()
-
-    compared = lookup_join(candidates, sets.toDF("neighbour", "their_products", "theirs"), ["neighbour"])
-    common = F.size(F.array_intersect("listed", "theirs"))
-    similarity = common / (F.col("products") + F.col("their_products") - common)
-    scored = sets.join(compared, "user_id", "left").select("user_id", "products", "neighbour", similarity.alias("similarity"))
-    return top_rows(scored, ["user_id"], [F.desc("similarity"), "neighbour"], 1).drop("position")
-
-
-def _subset_signatures(sets: DataFrame) -> DataFrame:
-    small = sets.where(F.size("listed").between(1, SMALL_SET)).select(
-        "user_id",
-        "products",
-        F.transform("listed", lambda product: F.xxhash64(product)).alias("hashes"),
-    )
-    masks = small.withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("hashes")).cast("int") - 1)))
+    return lookup_join(signed, buckets, ["signature"]).select("user_id", other.alias("neighbour")).distinct()
+
+
+def _most_similar(candidates: DataFrame, sketches: DataFrame) -> DataFrame:
+    theirs = sketches.toDF("neighbour", "their_products", "their_hashes", "their_coverage")
+    compared = lookup_join(candidates, theirs, ["neighbour"]).join(sketches, "user_id")
+    common = F.size(F.array_intersect("hashes", "their_hashes")) / F.least("coverage", "their_coverage")
+    # This orders neighbours as the Jaccard index does.
+    closeness = common / (F.col("products") + F.col("their_products"))
+    best = top_rows(compared, ["user_id"], [closeness.desc(), "neighbour"], 1)
+    return best.select("user_id", "neighbour", "their_products")
+
+
+def _subset_signatures(sketches: DataFrame) -> DataFrame:
+    small = sketches.where(F.size("hashes") <= SMALL_SET)
+    subsets = F.pow(F.lit(2), F.size("hashes")).cast("int")
+    masks = small.withColumn("mask", F.explode(F.sequence(F.lit(1), subsets - 1)))
     signature = F.lit(0).cast("bigint")
     for index in range(SMALL_SET):
-        signature = signature.bitwiseXOR(F.when(F.bit_get("mask", F.lit(index)) == 1, F.get("hashes", index)).otherwise(0))
+        member = F.when(F.bit_get("mask", F.lit(index)) == 1, F.get("hashes", index))
+        signature = signature.bitwiseXOR(member.otherwise(0))
     large_enough = masks.where(2 * F.bit_count("mask") >= F.col("products"))
     return large_enough.select("user_id", "products", signature.alias("signature"))
 
 
-def _minhash_signatures(sets: DataFrame) -> DataFrame:
-    bands = sets.where(2 * F.size("listed") > SMALL_SET).select("*", F.posexplode(F.lit(list(BAND_WIDTHS))).alias("band", "width"))
-    minima = F.transform(
-        F.sequence(F.lit(1), "width"),
-        lambda draw: F.array_min(F.transform("listed", lambda product: F.xxhash64("band", draw, product))),
-    )
-    return bands.select("user_id", "products", F.xxhash64(minima).alias("signature"))
+def _minhash_signatures(sketches: DataFrame) -> DataFrame:
+    large = sketches.where(2 * F.size("hashes") > SMALL_SET)
+    bands = large.select("*", F.posexplode(F.lit(list(BAND_WIDTHS))).alias("band", "width"))
+    draws = (F.when(F.col("width") > draw, F.xxhash64("band", F.lit(draw), "hash")) for draw in range(max(BAND_WIDTHS)))
+    members = bands.withColumn("hash", F.explode("hashes")).groupBy("user_id", "products", "band")
+    return members.agg(F.xxhash64(*map(F.min, draws)).alias("signature")).drop("band")
 
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:

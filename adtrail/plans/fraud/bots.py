@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions import clock
-from adtrail.functions.measures import is_type
 from adtrail.functions.numbers import floor_div
-from adtrail.operators.activity import having, time_of
+from adtrail.operators.activity import having, time_of, type_flags
 from adtrail.operators.sessions import SESSION_GAP
 from adtrail.operators.timeline import Frame, Timeline, running_max
 from adtrail.schemas import CLICK, IMPRESSION
@@ -46,9 +45,9 @@ def behaviour_traits(history: DataFrame) -> DataFrame:
     """
     at = F.col("at")
     events = having(history, "user_id").withColumn("at", F.coalesce(F.unix_micros("event_timestamp"), F.lit(_UNTIMED)))
-    flags = (F.bool_or(is_type(name)).alias(name) for name in (IMPRESSION, CLICK))
-    scanned = Timeline(events, ["user_id"], ["at"]).running(
-        events.groupBy("user_id", "at").agg(*flags),
+    timeline = Timeline(events, ["user_id"], ["at"])
+    scanned = timeline.running(
+        timeline.group_by_position(events).agg(*type_flags(IMPRESSION, CLICK)),
         previous=running_max(at, Frame.BEFORE),
         shown=running_max(time_of(IMPRESSION)),
     )
@@ -86,9 +85,9 @@ def learn_normal(traits: DataFrame) -> dict[str, tuple[float, float]]:
 
 def score_users(traits: DataFrame, normal: dict[str, tuple[float, float]]) -> DataFrame:
     """Add ``score``, from 0 for ordinary users toward 1, and ``main_signal``, the trait furthest above normal."""
-    excess = {name: F.greatest((F.col(name) - median) / spread, F.lit(0.0)) for name, (median, spread) in normal.items()}
+    excess = {name: F.greatest((F.col(name) - mid) / spread, F.lit(0.0)) for name, (mid, spread) in normal.items()}
     squared = sum(F.pow(value, 2) for value in excess.values())
-    strongest = F.greatest(*(F.struct(value.alias("excess"), F.lit(name).alias("trait")) for name, value in excess.items()))
+    strongest = F.greatest(*(F.struct(excess[name].alias("excess"), F.lit(name).alias("trait")) for name in excess))
     return traits.withColumns(
         {"score": squared / (squared + HALFWAY_DISTANCE**2), "main_signal": F.when(squared > 0, strongest["trait"])}
     )

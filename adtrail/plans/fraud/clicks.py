@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions import clock
 from adtrail.functions.measures import earned, is_type, revenue_sum, type_counts
-from adtrail.operators.activity import USER_PRODUCT, time_of, timed
+from adtrail.operators.activity import USER_PRODUCT, time_of, timed, type_flags
 from adtrail.operators.timeline import Timeline, running_max, running_sum
 from adtrail.schemas import CLICK, IMPRESSION
 from adtrail.sources.datasets import read_table
@@ -15,16 +15,20 @@ BURST_WINDOW = clock.MINUTE
 BURST_CLICKS = 10
 
 
+def clicks_and_impressions(history: DataFrame) -> DataFrame:
+    """The timed clicks on a product, and the impressions that could explain one. Anonymous impressions explain none."""
+    could_explain = is_type(IMPRESSION) & F.col("user_id").isNotNull()
+    return timed(history, "product_id").where(is_type(CLICK) | could_explain)
+
+
 def unexplained_clicks(history: DataFrame, lookback: int = IMPRESSION_LOOKBACK) -> DataFrame:
     """Per UTC day and product, the clicks with no impression to the same user in the ``lookback`` before them."""
-    could_explain = is_type(IMPRESSION) & F.col("user_id").isNotNull()
-    events = timed(history, "product_id").where(is_type(CLICK) | could_explain)
-    moments = events.groupBy(*USER_PRODUCT, "at").agg(
-        F.bool_or(is_type(IMPRESSION)).alias(IMPRESSION),
-        *type_counts(CLICK),
-        F.sum(F.when(is_type(CLICK), earned())).alias("revenue"),
+    events = clicks_and_impressions(history)
+    timeline = Timeline(events, USER_PRODUCT, ["at"])
+    moments = timeline.group_by_position(events).agg(
+        *type_flags(IMPRESSION), *type_counts(CLICK), F.sum(F.when(is_type(CLICK), earned())).alias("revenue")
     )
-    scanned = Timeline(events, USER_PRODUCT, ["at"]).running(moments, shown=running_max(time_of(IMPRESSION)))
+    scanned = timeline.running(moments, shown=running_max(time_of(IMPRESSION)))
     matched = F.col("at") - F.col("shown") <= lookback
     unmatched = F.sum(F.when(matched, 0).otherwise(F.col("clicks")))
     return (

@@ -68,7 +68,8 @@ def _users_by_pattern(visits: DataFrame, min_shared: int) -> DataFrame:
     slots = F.count("*")
     halves = (F.bit_xor(F.xxhash64(F.lit(half), *_SLOT)).alias(half) for half in ("low", "high"))
     signs = (slots <= MAX_SIGNING_SLOTS) & (F.pow(slots, 2) / 2 < F.sum(F.col("crowd") - 1))
-    users = visits.groupBy("user_id").agg(F.struct(slots.alias("slots"), *halves).alias("pattern"), signs.alias("signs"))
+    pattern = F.struct(slots.alias("slots"), *halves)
+    users = visits.groupBy("user_id").agg(pattern.alias("pattern"), signs.alias("signs"))
     return users.where(F.col("pattern.slots") >= min_shared)
 
 
@@ -100,7 +101,8 @@ def _signed_links(visits: DataFrame, min_shared: int) -> DataFrame:
     members = lookup_join(signatures, shared, signature)
     tiles = F.ceil(F.col("count") / TILE_NODES)
     ones = members.select(*signature, F.col("node").alias("one"), F.pmod(F.xxhash64("node"), tiles).alias("tile"))
-    others = members.select(*signature, F.col("node").alias("other"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    others = members.select(*signature, F.col("node").alias("other"), every_tile.alias("tile"))
     meetings = ones.join(others, [*signature, "tile"]).where(F.col("one") < F.col("other"))
     counts = meetings.groupBy("one", "other").agg(F.count_distinct("later").alias("later_slots"))
     return counts.where(F.col("later_slots") >= min_shared - 1).drop("later_slots")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions import clock
 from adtrail.functions.measures import is_type
-from adtrail.operators.activity import USER_PRODUCT, having, instants, time_of, timed
+from adtrail.operators.activity import USER_PRODUCT, follow_contacts, having, time_of, timed
 from adtrail.operators.joins import stack
 from adtrail.operators.timeline import Timeline, running_max, running_sum
 from adtrail.schemas import CLICK, CONVERSION, EVENT_TYPES, IMPRESSION
@@ -19,10 +19,9 @@ VIEW_LOOKBACK = clock.DAY
 def last_touches(
     history: DataFrame, click_lookback: int = CLICK_LOOKBACK, view_lookback: int = VIEW_LOOKBACK
 ) -> DataFrame:
-    """Each conversion with the user's last recent click on the product, or failing that their last recent impression."""
-    events = timed(history, *USER_PRODUCT).where(is_type(*EVENT_TYPES))
-    scanned = Timeline(events, USER_PRODUCT, ["at"]).running(
-        instants(events, *EVENT_TYPES), clicked=running_max(time_of(CLICK)), shown=running_max(time_of(IMPRESSION))
+    """Each conversion with the user's last recent click on the product, or else their last recent impression."""
+    scanned = follow_contacts(
+        history, EVENT_TYPES, clicked=running_max(time_of(CLICK)), shown=running_max(time_of(IMPRESSION))
     )
     at = F.col("at")
     by_click, by_view = at - F.col("clicked") <= click_lookback, at - F.col("shown") <= view_lookback
@@ -43,11 +42,8 @@ def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _edges(start: Column, end: Column, sign: int) -> Column:
     """Two rows for a stretch of time: ``sign`` at its start, and the opposite at its end."""
-    return F.inline(
-        F.array(
-            F.struct(start.alias("at"), F.lit(sign).alias("sign")), F.struct(end.alias("at"), F.lit(-sign).alias("sign"))
-        )
-    )
+    ends = ((start, sign), (end, -sign))
+    return F.inline(F.array(*(F.struct(at.alias("at"), F.lit(step).alias("sign")) for at, step in ends)))
 
 
 def linear_credit(history: DataFrame, lookback: int = VIEW_LOOKBACK) -> DataFrame:
@@ -70,19 +66,19 @@ def linear_credit(history: DataFrame, lookback: int = VIEW_LOOKBACK) -> DataFram
     touched = sized.agg(F.sum(F.col("sign") * F.col("so_far")).alias("touches")).where(F.col("touches") > 0)
     weights = materialize(touched.select("user_id", end, (F.col("conversions") / F.col("touches")).alias("weight")))
 
-    # In decimals, a weight that is added and taken away again leaves exactly nothing.
-    change = (F.col("sign") * F.col("weight")).cast("decimal(28,18)")
-    changes = weights.select("user_id", "weight", _edges(end - lookback, end + 1, 1)).withColumn("weight", change)
+    changes = weights.select("user_id", "weight", _edges(end - lookback, end + 1, 1))
     credited = timeline.running(
-        stack(touches, changes), open=running_sum(F.col("sign")), credit=running_sum(F.col("weight"))
+        stack(touches, changes), open=running_sum(F.col("sign")), credit=running_sum(F.col("sign") * F.col("weight"))
     )
+    # Outside every lookback the running sum holds only rounding errors.
+    is_credited = F.col("open") > 0
     return (
         credited.where(F.col("sign").isNull())
         .groupBy("product_id", "event_type")
         .agg(
             F.count("*").alias("touches"),
-            F.count_if(F.col("open") > 0).alias("credited_touches"),
-            F.coalesce(F.sum(F.col("credit").cast("double")), F.lit(0.0)).alias("credit"),
+            F.count_if(is_credited).alias("credited_touches"),
+            F.sum(F.when(is_credited, F.col("credit")).otherwise(0.0)).alias("credit"),
         )
     )
 

@@ -8,6 +8,7 @@ shares AS (
 ), credits AS (
     SELECT user_id, product_id, event_type, t, sum(part) AS earned FROM shares GROUP BY ALL
 )
-SELECT product_id, event_type, count(*) AS touches, count(earned) AS credited_touches, coalesce(sum(earned), 0) AS credit
+SELECT product_id, event_type, count(*) AS touches, count(earned) AS credited_touches,
+    coalesce(sum(earned), 0) AS credit
 FROM contacted LEFT JOIN credits USING (user_id, product_id, event_type, t)
 GROUP BY product_id, event_type

@@ -39,9 +39,8 @@ def count_transitions(history: DataFrame) -> DataFrame:
     order = ["at", "converts", "product_id"]
     events = timed(history, *USER_PRODUCT).where(is_type(CLICK, CONVERSION))
     steps = events.select(*USER_PRODUCT, "at", is_type(CONVERSION).alias("converts"))
-    scanned = Timeline(steps, ["user_id"], order).running(
-        steps.distinct(), previous=running_max(F.struct(*order), Frame.BEFORE)
-    )
+    timeline = Timeline(steps, ["user_id"], order)
+    scanned = timeline.running(timeline.distinct(steps), previous=running_max(F.struct(*order), Frame.BEFORE))
     origin = F.when(~F.col("previous.converts"), F.col("previous.product_id"))
     target = F.when(~F.col("converts"), F.col("product_id"))
     in_journey = scanned.where(origin.isNotNull() | target.isNotNull())

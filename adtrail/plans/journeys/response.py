@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adtrail.functions import clock
 from adtrail.functions.measures import is_type
 from adtrail.functions.numbers import ratio
-from adtrail.operators.activity import USER_PRODUCT, having, instants, time_of, timed
+from adtrail.operators.activity import USER_PRODUCT, follow_contacts, having, time_of, timed
 from adtrail.operators.joins import lookup_join, stack
 from adtrail.operators.ranking import top_rows
 from adtrail.operators.timeline import Frame, Timeline, running_max, running_min, running_sum
@@ -27,11 +27,9 @@ def funnel(history: DataFrame) -> DataFrame:
     """
     events = timed(history, *USER_PRODUCT)
     at = F.col("at")
-    spans = (
-        events.where(is_type(IMPRESSION, CONVERSION))
-        .groupBy(*USER_PRODUCT)
-        .agg(F.min(F.when(is_type(IMPRESSION), at)).alias("seen"), F.max(F.when(is_type(CONVERSION), at)).alias("bought"))
-    )
+    seen, bought = F.min(F.when(is_type(IMPRESSION), at)), F.max(F.when(is_type(CONVERSION), at))
+    pairs = events.where(is_type(IMPRESSION, CONVERSION)).groupBy(*USER_PRODUCT)
+    spans = pairs.agg(seen.alias("seen"), bought.alias("bought"))
     viewers = having(spans, "seen")
     clicks = lookup_join(events.where(is_type(CLICK)), viewers, USER_PRODUCT).where(at >= F.col("seen"))
     clickers = clicks.groupBy(*USER_PRODUCT).agg((F.count_if(at <= F.col("bought")) > 0).alias("converted"))
@@ -62,9 +60,9 @@ def click_rate_by_frequency(history: DataFrame, window: int = CLICK_WINDOW, top:
 
     An exposure is clicked if a click follows within ``window`` microseconds and before the next exposure.
     """
-    events = timed(history, *USER_PRODUCT).where(is_type(IMPRESSION, CLICK))
-    scanned = Timeline(events, USER_PRODUCT, ["at"]).running(
-        instants(events, IMPRESSION, CLICK),
+    scanned = follow_contacts(
+        history,
+        [IMPRESSION, CLICK],
         number=running_sum(F.col(IMPRESSION).cast("int")),
         shown=running_max(time_of(IMPRESSION)),
         earlier_click=running_max(time_of(CLICK), Frame.BEFORE),
@@ -93,11 +91,13 @@ def paths_to_conversion(history: DataFrame, length: int = PATH_LENGTH) -> DataFr
     """Count conversions by the types of their last ``length`` touches on that product since the previous conversion."""
     order = ["at", "step"]
     events = timed(history, *USER_PRODUCT).where(is_type(*EVENT_TYPES))
-    steps = events.select(*USER_PRODUCT, "at", F.array_position(F.lit(list(EVENT_TYPES)), F.col("event_type")).alias("step"))
-    event_type = F.element_at(F.lit(list(EVENT_TYPES)), F.col("step").cast("int"))
+    funnel_order = F.lit(list(EVENT_TYPES))
+    steps = events.select(*USER_PRODUCT, "at", F.array_position(funnel_order, F.col("event_type")).alias("step"))
+    event_type = F.element_at(funnel_order, F.col("step").cast("int"))
     converts = event_type == CONVERSION
-    ahead = Timeline(steps, USER_PRODUCT, order).running(
-        steps.distinct(), converted_at=running_min(F.when(converts, F.col("at")), Frame.FROM_HERE)
+    timeline = Timeline(steps, USER_PRODUCT, order)
+    ahead = timeline.running(
+        timeline.distinct(steps), converted_at=running_min(F.when(converts, F.col("at")), Frame.FROM_HERE)
     )
     journey = [*USER_PRODUCT, "converted_at"]
     converting = materialize(having(ahead, "converted_at"))
@@ -113,7 +113,9 @@ def paths_to_conversion(history: DataFrame, length: int = PATH_LENGTH) -> DataFr
         )
     )
     paths = journeys.groupBy("path").agg(
-        F.count("*").alias("conversions"), F.count_distinct("user_id").alias("users"), F.avg("touches").alias("mean_touches")
+        F.count("*").alias("conversions"),
+        F.count_distinct("user_id").alias("users"),
+        F.avg("touches").alias("mean_touches"),
     )
     # There are fewer than 2 ** (length + 1) paths.
     return paths.withColumn("share", F.col("conversions") / F.sum("conversions").over(Window.partitionBy()))

@@ -8,9 +8,8 @@ from adtrail.functions.clock import utc_day
 from adtrail.functions.measures import earned, is_type
 from adtrail.functions.numbers import ratio
 from adtrail.operators.joins import lookup_join
-from adtrail.schemas import CLICK, CONVERSION, EVENT_TYPES, HISTORY, IMPRESSION
+from adtrail.schemas import CLICK, CLICK_REVENUE_RANGE, CONVERSION, EVENT_TYPES, HISTORY, IMPRESSION
 from adtrail.sources.datasets import read_table
-from adtrail.sources.generator import CLICK_REVENUE_RANGE
 from adtrail.sources.scratch import cached, materialize, scratch_folder
 from adtrail.sources.tables import Table
 
@@ -32,7 +31,8 @@ def rewrite_without_repeats(history: DataFrame, target: Table) -> DataFrame:
         removed = F.sum((F.col("count") - 1) * earned()).alias("revenue_removed")
         before = materialize(counted.groupBy("day").agg(F.sum("count").alias("rows_before"), removed))
     after = rewritten.groupBy("day").agg(F.count("*").alias("rows_after"), F.sum(earned()).alias("revenue_after"))
-    return lookup_join(before, after, ["day"]).select("day", "rows_before", "rows_after", "revenue_after", "revenue_removed")
+    days = lookup_join(before, after, ["day"])
+    return days.select("day", "rows_before", "rows_after", "revenue_after", "revenue_removed")
 
 
 def history_dedup_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:

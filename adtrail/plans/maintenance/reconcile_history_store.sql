@@ -17,7 +17,8 @@ WITH stored AS (
     FROM {{keyed_history}} AS h FULL JOIN stored AS s ON h.row_key = s.row_key
     GROUP BY either_key
 ), dated AS (
-    SELECT *, 32503680000000 - TRY_CAST(regexp_extract(either_key, '#(-?[0-9]+)$', 1) AS HUGEINT) AS millis FROM compared
+    SELECT *, 32503680000000 - TRY_CAST(regexp_extract(either_key, '#(-?[0-9]+)$', 1) AS HUGEINT) AS millis
+    FROM compared
 )
 SELECT
     CASE WHEN millis >= -62135596800000 AND millis < 253402300800000

@@ -12,7 +12,7 @@ from adtrail.operators.cells import cells_to_records, to_keyed_rows
 from adtrail.operators.joins import lookup_join, stack
 from adtrail.plans.maintenance.store_upkeep import working_store
 from adtrail.sources.datasets import read_table
-from adtrail.sources.keyed_store import KeyedStore
+from adtrail.sources.keyed_store import KeyedStore, processing_time
 from adtrail.sources.scratch import cached, materialize, scratch_folder
 from adtrail.sources.tables import Table
 
@@ -20,7 +20,8 @@ KINDS = ("matched", "differing", "history_only", "store_only")
 DISCREPANCIES = "row_key string, day date, kind string"
 
 
-def _keyed_history(history: DataFrame) -> DataFrame:
+def keyed_history(history: DataFrame) -> DataFrame:
+    """The history rows that have a time, with the ``row_key`` under which the store should hold them."""
     row_key = key_from_timestamp(F.col("user_id"), F.col("event_timestamp"))
     return having(history, "event_timestamp").withColumn("row_key", row_key)
 
@@ -33,11 +34,11 @@ def _agrees(name: str) -> Column:
 def compare_sinks(history: DataFrame, cells: DataFrame) -> DataFrame:
     """Every key of either sink with its ``day`` and ``kind``. One agreeing history row makes a key matched."""
     event_cells = cells.where(F.col("column_family") == schemas.EVENT_FAMILY)
-    stored = cells_to_records(event_cells, keys=["row_key"]).select(
-        "row_key", F.struct("event_type", "product_id", from_float_text(F.col("revenue")).alias("revenue")).alias("stored")
-    )
+    values = F.struct("event_type", "product_id", from_float_text(F.col("revenue")).alias("revenue"))
+    stored = cells_to_records(event_cells, keys=["row_key"]).select("row_key", values.alias("stored"))
     agrees = _agrees("event_type") & _agrees("product_id") & _agrees("revenue")
-    compared = lookup_join(_keyed_history(history), stored, ["row_key"], "left").select("row_key", agrees.alias("agrees"))
+    paired = lookup_join(keyed_history(history), stored, ["row_key"], "left")
+    compared = paired.select("row_key", agrees.alias("agrees"))
     kind = (
         F.when(F.count("in_store") == 0, "history_only")
         .when(F.count("agrees") == 0, "store_only")
@@ -71,8 +72,10 @@ def backfill_store(history: DataFrame, store: KeyedStore) -> DataFrame:
 
     Of the history rows in one millisecond the latest wins, as it would have in the ingest.
     """
-    values = F.struct("event_timestamp", "event_type", "product_id", finite(F.col("revenue")).alias("revenue"), "user_id")
-    candidates = _keyed_history(history.withColumn("user_id", key_owner(F.col("user_id"))))
+    values = F.struct("event_timestamp", "event_type", "product_id", "revenue", "user_id")
+    candidates = keyed_history(history).withColumns(
+        {"user_id": key_owner(F.col("user_id")), "revenue": finite(F.col("revenue"))}
+    )
     sightings = stack(candidates.select("row_key", values.alias("event")), store.read().select("row_key"))
     missing = (
         sightings.groupBy("row_key")
@@ -80,7 +83,7 @@ def backfill_store(history: DataFrame, store: KeyedStore) -> DataFrame:
         .where(~F.col("in_store"))
         .select("row_key", "event.*", F.lit(0).cast("bigint").alias("seq"))
     )
-    write_time = store.write_time()
+    write_time = processing_time()
     store.upsert(to_keyed_rows(missing, write_time))
     return cells_to_records(store.read().where(F.col("cell_ts") == write_time), keys=["row_key", "user_id"])
 

@@ -7,6 +7,7 @@ from adtrail.functions.numbers import floor_div, truncating_div
 from adtrail.functions.row_keys import key_prefix, reverse_millis
 from adtrail.operators.activity import having
 from adtrail.operators.cells import CELL_KEY, RECORD_KEY
+from adtrail.operators.columns import computed_once
 from adtrail.operators.profiles import PAGE_SIZE, recent_events
 from adtrail.operators.timeline import Frame, Timeline, running_max, running_sum
 from adtrail.sources.datasets import read_table
@@ -22,8 +23,9 @@ def change_feed(cells: DataFrame) -> DataFrame:
     """Every version of a cell whose value differs from that of the version before it."""
     order = ["at", "seq"]
     versions = cells.select(*CELL_KEY, F.unix_micros("cell_ts").alias("at"), "seq", "cell_value")
-    compared = Timeline(versions, CELL_KEY, order).running(
-        versions.distinct(),
+    timeline = Timeline(versions, CELL_KEY, order)
+    compared = timeline.running(
+        timeline.distinct(versions),
         previous=running_max(F.struct(*order, "cell_value"), Frame.BEFORE),
         last=running_max(F.struct(*order), Frame.ALL),
     )
@@ -57,8 +59,9 @@ def audit_keys(cells: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         .when(event_ms > floor_div(written, 1000) + MAX_AHEAD_MS, "future")
         .when(event_ms < -floor_div(-written, 1000) - MAX_BEHIND_MS, "ancient")
     )
-    decoded = records.withColumn("suffix", F.explode(F.array(suffix)))
-    faulty = having(decoded.select(*RECORD_KEY, issue.alias("issue"), event_ms.alias("event_ms"), "first_written"), "issue")
+    decoded = computed_once(records, "suffix", suffix)
+    judged = decoded.select(*RECORD_KEY, issue.alias("issue"), event_ms.alias("event_ms"), "first_written")
+    faulty = having(judged, "issue")
     shown = recent_events(records, page_size)
     # Joining on the write time too keeps both sides' aggregation identical, so Spark shuffles the cells once.
     flagged = faulty.join(shown, [*RECORD_KEY, "first_written"], "left")
@@ -72,7 +75,8 @@ def store_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_points(cells: DataFrame, ranges: int = SPLIT_RANGES) -> DataFrame:
     """Consecutive ranges of keys whose sizes differ by at most one. A busy user's keys span several."""
-    ranked = Timeline(cells, [], ["row_key"]).running(
+    key_order = Timeline(cells, [], ["row_key"])
+    ranked = key_order.running(
         cells.select("row_key").distinct(), rank=running_sum(F.lit(1)), keys=running_sum(F.lit(1), Frame.ALL)
     )
     range_index = truncating_div((F.col("rank") - 1) * F.least(F.lit(ranges), "keys"), F.col("keys"))

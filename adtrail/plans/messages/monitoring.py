@@ -15,29 +15,14 @@ from adtrail.sources.scratch import materialize
 LATE_AFTER_MS = 300_000
 
 
-def _without_overridden(members: Column) -> Column:
-    """The members whose key doesn't come again later. The search is skipped for objects without repeated keys."""
-    keys = members["key"]
-    last_wins = F.filter(members, lambda m, index: F.array_position(F.reverse(keys), m["key"]) == F.size(keys) - index)
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(last_wins)
-
-
 def schema_drift(messages: DataFrame) -> DataFrame:
     """How many messages of each day have each top-level key with each JSON type, and when that was first seen."""
-    objects = accepted_messages(messages, fields=()).select(
-        clock.utc_day(F.col("publish_ts")).alias("publish_day"), payloads.all_members(F.col("payload")).alias("members")
-    )
     # A null member stands for the message itself, so the day's total comes out of the same pass.
-    members = objects.select(
-        "publish_day", F.inline(F.concat(_without_overridden(F.col("members")), F.array(F.lit(None))))
-    )
-    counts = materialize(
-        members.groupBy(
-            "publish_day",
-            payloads.as_string(F.col("key")).alias("field_name"),
-            payloads.json_type(F.col("value")).alias("json_type"),
-        ).agg(F.count("*").alias("messages"))
+    members = accepted_messages(messages).select(
+        clock.utc_day(F.col("publish_ts")).alias("publish_day"),
+        F.inline(F.concat(payloads.member_types(F.col("payload")), F.array(F.lit(None)))),
     )
+    counts = materialize(members.groupBy(*members.columns).agg(F.count("*").alias("messages")))
     totals = counts.where(F.col("field_name").isNull()).select("publish_day", F.col("messages").alias("accepted"))
     first_day = F.min("publish_day").over(Window.partitionBy("field_name", "json_type"))
     fields = lookup_join(having(counts, "field_name"), totals, ["publish_day"])
@@ -53,9 +38,7 @@ def publish_lag(messages: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> Data
     """Per hour of publishing: late events, events behind a newer one of their user, and exact lag percentiles."""
     seconds = payloads.as_number(token("event_timestamp"))
     event_ms = (seconds * 1000.0).cast("bigint")
-    timed = accepted_messages(messages, ["user_id", "event_timestamp"]).where(
-        (seconds >= 0) & (seconds < clock.END_SECOND)
-    )
+    timed = accepted_messages(messages).where((seconds >= 0) & (seconds < clock.END_SECOND))
     lags = materialize(
         timed.select(
             "seq",
@@ -69,7 +52,9 @@ def publish_lag(messages: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> Data
     in_log_order = Timeline(lags, ["user_id"], ["seq"]).running(lags, newest=running_max(F.col("event_ms")))
     overtaken = F.col("user_id").isNotNull() & (F.col("newest") > F.col("event_ms"))
     histogram = in_log_order.groupBy("publish_hour", "lag").agg(
-        event_count(), F.count_if(F.col("lag") > late_after_ms).alias("late"), F.count_if(overtaken).alias("out_of_order")
+        event_count(),
+        F.count_if(F.col("lag") > late_after_ms).alias("late"),
+        F.count_if(overtaken).alias("out_of_order"),
     )
     ranked = Timeline(lags, ["publish_hour"], ["lag"]).running(
         histogram, reached=running_sum(F.col("events")), total=running_sum(F.col("events"), Frame.ALL)
@@ -88,7 +73,7 @@ def publish_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """The event ids published more than once. Payloads are compared by SHA-256, so their bytes aren't shuffled."""
-    copies = accepted_messages(messages, ["event_id"]).select(
+    copies = accepted_messages(messages).select(
         payloads.as_string(token("event_id")).alias("event_id"),
         F.unhex(F.sha2("payload", 256)).alias("digest"),
         "seq",

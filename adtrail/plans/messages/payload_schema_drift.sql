@@ -1,7 +1,9 @@
 WITH members AS (
     SELECT seq, publish_day, accepted, unnest(names) AS field_name, unnest(kinds) AS kind,
         generate_subscripts(names, 1) AS from_end
-    FROM (SELECT *, count(*) OVER (PARTITION BY publish_day) AS accepted FROM {{decoded_messages}} WHERE problem IS NULL)
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY publish_day) AS accepted FROM {{decoded_messages}} WHERE problem IS NULL
+    )
 ), winners AS (
     SELECT *, CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
         ELSE lower(coalesce(kind, 'null')) END AS json_type

@@ -11,7 +11,7 @@ from adtrail.functions import clock
 from adtrail.functions.numbers import floor_div
 from adtrail.operators.activity import timed
 from adtrail.operators.joins import stack
-from adtrail.plans.models.evaluation import DEFAULT_CUTOFF, classifier_measures, day_start, report_measures
+from adtrail.plans.models.evaluation import DEFAULT_CUTOFF, classifier_measures, day_start, during, report_measures
 from adtrail.sources.datasets import read_table
 from adtrail.sources.scratch import materialize, scratch_folder
 
@@ -26,7 +26,8 @@ def churn_examples(history: DataFrame, cutoff: date) -> DataFrame:
     A user's active days are the bits of one integer, so a single aggregation yields all features.
     """
     age = floor_div(day_start(cutoff) - 1 - F.col("at"), clock.DAY).cast("int")
-    events = timed(history, "user_id").withColumn("age", age).where(F.col("age").between(-HORIZON_DAYS, OBSERVED_DAYS - 1))
+    period = during(history, cutoff - timedelta(days=OBSERVED_DAYS), cutoff + timedelta(days=HORIZON_DAYS))
+    events = timed(period, "user_id").withColumn("age", age)
     observed = F.col("age") >= 0
     users = events.groupBy("user_id").agg(
         F.bit_or(F.when(observed, F.call_function("shiftleft", F.lit(1), F.col("age")))).alias("days"),

@@ -26,11 +26,18 @@ def day_start(day: date) -> int:
     return (day - date(1970, 1, 1)).days * clock.DAY
 
 
+def during(history: DataFrame, first: date, end: date) -> DataFrame:
+    """The rows from the UTC day ``first`` until the day ``end`` begins. The filter reaches the files."""
+    start, stop = (F.timestamp_micros(F.lit(day_start(day))) for day in (first, end))
+    return history.where((F.col("event_timestamp") >= start) & (F.col("event_timestamp") < stop))
+
+
 def classifier_measures(scored: DataFrame, label: str) -> dict[str, float | None]:
     """``auc`` and mean ``log_loss`` of column ``probability`` against a boolean label; None where undefined."""
     probability, positive = F.col("probability"), F.col(label)
     loss = -F.log(F.greatest(F.when(positive, probability).otherwise(1 - probability), F.lit(1e-15)))
-    steps = scored.groupBy(F.floor(probability * SCORE_STEPS)).agg(F.count_if(positive), F.count_if(~positive), F.sum(loss))
+    step = F.floor(probability * SCORE_STEPS)
+    steps = scored.groupBy(step).agg(F.count_if(positive), F.count_if(~positive), F.sum(loss))
     positives = negatives = ordered_pairs = total_loss = 0
     for _, step_positives, step_negatives, step_loss in sorted(steps.collect()):
         ordered_pairs += step_positives * (negatives + step_negatives / 2)

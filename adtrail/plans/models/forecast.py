@@ -4,7 +4,7 @@ A forecast is the product's typical day times a weekday factor. The factors are
 have the traffic to show their own. The typical day is a trimmed mean, so a promotion or an outage doesn't carry over.
 """
 
-from datetime import date
+from datetime import date, timedelta
 from statistics import fmean, median
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from adtrail.functions import clock
 from adtrail.functions.numbers import floor_div
 from adtrail.operators.activity import timed
-from adtrail.plans.models.evaluation import DEFAULT_CUTOFF, day_start, report_measures
+from adtrail.plans.models.evaluation import DEFAULT_CUTOFF, day_start, during, report_measures
 from adtrail.sources.datasets import read_table
 from adtrail.sources.scratch import materialize, scratch_folder
 
@@ -30,7 +30,8 @@ MIN_FACTOR = 0.01
 def _weekday_factors(daily: DataFrame) -> list[float]:
     """Traffic on each day of the week, counted from the cutoff, relative to the mean day."""
     totals = dict(daily.where(F.col("offset") < 0).groupBy("offset").sum("events").collect())
-    typical = [median(totals.get(offset, 0) for offset in range(weekday - OBSERVED_DAYS, 0, WEEK)) for weekday in range(WEEK)]
+    observed = [totals.get(offset, 0) for offset in range(-OBSERVED_DAYS, 0)]
+    typical = [median(observed[weekday::WEEK]) for weekday in range(WEEK)]
     mean = fmean(typical)
     return [max(level / mean, MIN_FACTOR) if mean else 1.0 for level in typical]
 
@@ -41,9 +42,9 @@ def forecast_traffic(history: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataF
     Beside it are the ``actual`` events and those of ``last_week``, the naive forecast to beat.
     """
     offset = floor_div(F.col("at") - day_start(cutoff), clock.DAY).cast("int")
-    events = timed(history, "product_id").withColumn("offset", offset)
-    in_reach = events.where(F.col("offset").between(-OBSERVED_DAYS, WEEK - 1))
-    daily = materialize(in_reach.groupBy("product_id", "offset").agg(F.count("*").alias("events")))
+    period = during(history, cutoff - timedelta(days=OBSERVED_DAYS), cutoff + timedelta(days=WEEK))
+    events = timed(period, "product_id").withColumn("offset", offset)
+    daily = materialize(events.groupBy("product_id", "offset").agg(F.count("*").alias("events")))
     factors = F.lit(_weekday_factors(daily))
 
     def events_on(day: Column) -> Column:
@@ -57,7 +58,8 @@ def forecast_traffic(history: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataF
     )
     adjusted = F.transform(F.sequence(F.lit(-OBSERVED_DAYS), F.lit(-1)), lambda day: events_on(day) / factor_on(day))
     kept = OBSERVED_DAYS - 2 * TRIMMED_DAYS
-    typical = F.aggregate(F.slice(F.sort_array(adjusted), TRIMMED_DAYS + 1, kept), F.lit(0.0), lambda a, b: a + b) / kept
+    middle = F.slice(F.sort_array(adjusted), TRIMMED_DAYS + 1, kept)
+    typical = F.aggregate(middle, F.lit(0.0), lambda total, level: total + level) / kept
     day = F.col("offset")
     return (
         series.where(F.col("first") < 0)

@@ -1,7 +1,7 @@
 """The chance that a user responds to a product: a logistic model with one effect per product and one per user.
 
 There are as many coefficients as users, too many for a vector on one machine. So they are kept as tables, and fitted
-one block at a time with penalised Newton steps, each of which is a single aggregation (as in GLMix; Zhang et al., 2016).
+one block at a time with penalised Newton steps, each a single aggregation (as in GLMix; Zhang et al., 2016).
 """
 
 import json
@@ -11,10 +11,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.functions.measures import is_type
-from adtrail.operators.activity import USER_PRODUCT, instants, time_of, timed
+from adtrail.operators.activity import USER_PRODUCT, follow_contacts, time_of
 from adtrail.operators.joins import lookup_join
-from adtrail.operators.timeline import Frame, Timeline, running_min
+from adtrail.operators.timeline import Frame, running_min
 from adtrail.sources.files import Location
 from adtrail.sources.scratch import materialize
 
@@ -27,11 +26,8 @@ MAX_LOG_ODDS = 20.0
 
 
 def next_responses(history: DataFrame, trigger: str, response: str) -> DataFrame:
-    """The distinct instants of type ``trigger``, each with the time at which that user next ``responded`` to the product."""
-    events = timed(history, *USER_PRODUCT).where(is_type(trigger, response))
-    scanned = Timeline(events, USER_PRODUCT, ["at"]).running(
-        instants(events, trigger, response), responded=running_min(time_of(response), Frame.FROM_HERE)
-    )
+    """The distinct instants of type ``trigger``, each with the time when the user next ``responded`` to the product."""
+    scanned = follow_contacts(history, [trigger, response], responded=running_min(time_of(response), Frame.FROM_HERE))
     return scanned.where(trigger).select(*USER_PRODUCT, "at", "responded")
 
 
@@ -51,13 +47,15 @@ class PropensityModel:
     def fit(cls, examples: DataFrame, label: Column, path: str) -> "PropensityModel":
         """Learn from examples with ``user_id`` and ``product_id``, and save the model in the new folder ``path``."""
         spark = examples.sparkSession
-        cells = materialize(examples.groupBy(*USER_PRODUCT).agg(F.count("*").alias("trials"), F.count_if(label).alias("hits")))
+        pairs = examples.groupBy(*USER_PRODUCT)
+        cells = materialize(pairs.agg(F.count("*").alias("trials"), F.count_if(label).alias("hits")))
         trials, hits = (total or 0 for total in cells.agg(F.sum("trials"), F.sum("hits")).first())
         model = cls(math.log((hits + 0.5) / (trials - hits + 0.5)), {})
         expected = F.col("trials") * F.col("probability")
         for key, penalty in PENALTIES.items():
             step = F.sum(F.col("hits") - expected) / (F.sum(expected * (1 - F.col("probability"))) + penalty)
-            model.score(cells).groupBy(key).agg(_bounded(step, MAX_EFFECT).alias("effect")).write.parquet(f"{path}/{key}")
+            effects = model.score(cells).groupBy(key).agg(_bounded(step, MAX_EFFECT).alias("effect"))
+            effects.write.parquet(f"{path}/{key}")
             model = replace(model, effects={**model.effects, key: _read_effects(spark, path, key)})
         Location(spark, f"{path}/model.json").publish_text(json.dumps({"intercept": model.intercept}))
         return model

@@ -38,15 +38,16 @@ def _followers(chosen: DataFrame, audiences: DataFrame) -> DataFrame:
     )
     directed = pairs.select(F.inline(F.array(*directions)), "shared_users")
     strongest = top_rows(directed, ["product_id"], [F.desc("shared_users"), "candidate"], FOLLOWERS)
-    weight = F.col("shared_users") / (F.col("users") + DAMPING_USERS)
-    return materialize(strongest.join(audiences, "product_id").select("product_id", "candidate", weight.alias("weight")))
+    weight = (F.col("shared_users") / (F.col("users") + DAMPING_USERS)).alias("weight")
+    return materialize(strongest.join(audiences, "product_id").select("product_id", "candidate", weight))
 
 
 def _fallbacks(chosen: DataFrame, audiences: DataFrame, length: int) -> DataFrame:
     """For a user with k products, the k + ``length`` most popular, of which at least ``length`` are new to them."""
     by_popularity = audiences.withColumn("behind", -F.col("users"))
     ranked = Timeline(by_popularity, [], ["behind", "product_id"]).running(by_popularity, rank=running_sum(F.lit(1)))
-    popular = ranked.select("rank", F.col("product_id").alias("candidate"), (POPULARITY_WEIGHT / F.col("rank")).alias("weight"))
+    weight = (POPULARITY_WEIGHT / F.col("rank")).alias("weight")
+    popular = ranked.select("rank", F.col("product_id").alias("candidate"), weight)
     ranks = F.explode(F.sequence(F.lit(1), F.col("count") + length)).alias("rank")
     return lookup_join(chosen.groupBy("user_id").count().select("user_id", ranks), popular, ["rank"])
 

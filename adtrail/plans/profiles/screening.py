@@ -37,7 +37,8 @@ def write_user_filter(cells: DataFrame, path: str) -> None:
     spark = cells.sparkSession
     word_count = cells.agg(F.approx_count_distinct("user_id")).first()[0] // USERS_PER_WORD + 8
     empty_words = spark.range(word_count).select(F.col("id").alias("word"), F.lit(0).cast("bigint").alias("bits"))
-    words = stack(cells.select(*_word_and_bits(word_count)), empty_words).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    marks = stack(cells.select(*_word_and_bits(word_count)), empty_words)
+    words = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
     shards = words.groupBy(truncating_div(F.col("word"), WORDS_PER_SHARD).alias("shard")).agg(
         F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("words"),
         F.lit(word_count).cast("bigint").alias("word_count"),

@@ -77,7 +77,8 @@ def hot_users(history: DataFrame, one_in: int = 100) -> DataFrame:
     rows = timed(history).select(clock.day_of(F.col("at")).alias("day"), key_owner(F.col("user_id")).alias("user_id"))
     totals = rows.groupBy("day").agg(F.count("*").alias("day_events"))
     counts = lookup_join(rows.groupBy("day", "user_id").agg(event_count()), totals, ["day"])
-    return counts.where(F.col("events") * one_in >= F.col("day_events")).select("day", "user_id", "day_events", "events")
+    heavy = counts.where(F.col("events") * one_in >= F.col("day_events"))
+    return heavy.select("day", "user_id", "day_events", "events")
 
 
 def heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ CLICK = "click"
 CONVERSION = "conversion"
 EVENT_TYPES = (IMPRESSION, CLICK, CONVERSION)
 
+# The least and the most that a sound producer charges for a click. Other events earn nothing.
+CLICK_REVENUE_RANGE = (0.01, 1.50)
+
 # Keys of an event's JSON object, in the order in which producers write them.
 WIRE_FIELDS = ("event_id", "user_id", "event_type", "product_id", "event_timestamp", "revenue")
 

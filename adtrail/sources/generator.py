@@ -3,19 +3,19 @@
 Every draw is a hash of the seed, the field and the event's ``seq``, so rows don't depend on how they are partitioned.
 """
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions.numbers import uniform
-from adtrail.schemas import CLICK, CONVERSION, IMPRESSION
+from adtrail.schemas import CLICK, CLICK_REVENUE_RANGE, CONVERSION, IMPRESSION
 
 # The traffic of a sound producer.
 USER_NUMBERS = range(100, 1000)
 PRODUCTS = ("PROD-A", "PROD-B", "PROD-C", "PROD-D", "PROD-E")
 TYPE_SHARES = {IMPRESSION: 0.80, CLICK: 0.15, CONVERSION: 0.05}
-CLICK_REVENUE_RANGE = (0.01, 1.50)
 EVENTS_PER_SECOND = 20
 
 DEFAULT_SEED = 42
@@ -38,7 +38,10 @@ def generate_ad_events(
         numbers = spark.range(size)
 
     def draw(field: str) -> Column:
-        return uniform(*_hash_inputs(seed, field))
+        return uniform(F.lit(f"{seed}:{field}"), F.col("seq"))
+
+    def pick(field: str, choices: Sequence[str]) -> Column:
+        return F.get(F.lit(list(choices)), (draw(field) * len(choices)).cast("int"))
 
     type_index = sum((draw("type") >= edge).cast("int") for edge in list(accumulate(TYPE_SHARES.values()))[:-1])
     user_number = USER_NUMBERS.start + F.floor(draw("user") * len(USER_NUMBERS))
@@ -46,28 +49,22 @@ def generate_ad_events(
     price = F.round(lowest + draw("revenue") * (highest - lowest), 4)
     events = numbers.toDF("seq").select(
         "seq",
-        _event_id(seed).alias("event_id"),
+        _as_uuid(F.md5(F.concat(F.lit(f"{seed}:id:"), "seq")), pick("variant", "89ab")).alias("event_id"),
         F.concat(F.lit("user_"), user_number.cast("string")).alias("user_id"),
         F.get(F.lit(list(TYPE_SHARES)), type_index).alias("event_type"),
-        F.get(F.lit(list(PRODUCTS)), (draw("product") * len(PRODUCTS)).cast("int")).alias("product_id"),
+        pick("product", PRODUCTS).alias("product_id"),
         (float(start) + F.col("seq") / rate).alias("event_timestamp"),
     )
     return events.withColumn("revenue", F.when(F.col("event_type") == CLICK, price).otherwise(0.0))
 
 
-def _hash_inputs(seed: int, field: str) -> list[Column]:
-    return [F.lit(f"{seed}:{field}"), F.col("seq")]
-
-
-def _event_id(seed: int) -> Column:
-    """A version-4 UUID. It holds all 64 bits of one hash of ``seq``, which is one-to-one, so ids never collide."""
-    unique, filler = (F.lpad(F.hex(F.xxhash64(*_hash_inputs(seed, field))), 16, "0") for field in ("id", "filler"))
-    variant = F.hex(8 + F.floor(uniform(*_hash_inputs(seed, "variant")) * 4))
+def _as_uuid(digits: Column, variant: Column) -> Column:
+    """32 random hexadecimal digits as a version-4 UUID."""
     groups = [
-        F.substring(filler, 1, 8),
-        F.substring(unique, 1, 4),
-        F.concat(F.lit("4"), F.substring(filler, 9, 3)),
-        F.concat(variant, F.substring(filler, 12, 3)),
-        F.substring(unique, 5, 12),
+        F.substring(digits, 1, 8),
+        F.substring(digits, 9, 4),
+        F.concat(F.lit("4"), F.substring(digits, 14, 3)),
+        F.concat(variant, F.substring(digits, 18, 3)),
+        F.substring(digits, 21, 12),
     ]
-    return F.translate(F.concat_ws("-", *groups), "ABCDEF", "abcdef")
+    return F.concat_ws("-", *groups)

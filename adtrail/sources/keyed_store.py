@@ -1,7 +1,7 @@
-"""The keyed store: versioned text cells in row key order.
+"""The keyed store: versioned text cells in files that are sorted by row key.
 
-Every write is split into ranges of keys and sorted. A busy user therefore spreads over many files instead of making
-one large task, and a lookup skips all row groups whose key range misses its user.
+A lookup therefore skips all row groups and pages whose key range misses its user. Each task sorts what it writes, so
+the ingest never shuffles. Bulk loads and compaction also give every file a key range of its own.
 """
 
 import time
@@ -14,9 +14,14 @@ from adtrail.operators.cells import to_cells
 from adtrail.sources.tables import Batch, Snapshot, Table
 
 
-def in_key_order(rows: DataFrame) -> DataFrame:
-    """Lay rows out as the store keeps them."""
-    return rows.repartitionByRange("row_key", "seq").sortWithinPartitions("row_key")
+def processing_time() -> Column:
+    """The present as a ``cell_ts``. Unlike ``current_timestamp`` it stays the same in every query that uses it."""
+    return F.timestamp_micros(F.lit(time.time_ns() // 1000))
+
+
+def in_key_ranges(rows: DataFrame) -> DataFrame:
+    """Split rows into consecutive key ranges of about equal size. A busy user, or even one busy key, spans several."""
+    return rows.repartitionByRange("row_key", "seq")
 
 
 class KeyedStore(Table):
@@ -25,17 +30,14 @@ class KeyedStore(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.CELLS)
 
-    def write_time(self) -> Column:
-        """A ``cell_ts`` that hides all stored versions: now, unless another writer's clock has run ahead."""
-        micros = time.time_ns() // 1000
-        if self.snapshot().folders:
-            newest = self.read().agg(F.unix_micros(F.max("cell_ts"))).first()[0]
-            micros = max(micros, (newest or 0) + 1)
-        return F.timestamp_micros(F.lit(micros))
+    def time_after_all_versions(self) -> Column:
+        """A ``cell_ts`` that hides all stored versions, even those of a writer whose clock ran ahead. Takes a scan."""
+        newest = self.read().agg(F.unix_micros(F.max("cell_ts"))).first()[0] or 0
+        return F.greatest(processing_time(), F.timestamp_micros(F.lit(newest + 1)))
 
     def upsert(self, keyed: DataFrame, *batches: Batch, family: str = schemas.EVENT_FAMILY) -> None:
-        """Write keyed rows, whose cells all show at once. They are split into cells only after the shuffle."""
-        self.append(to_cells(in_key_order(keyed), family), *batches)
+        """Write keyed rows, whose cells all show at once. They are split into cells only after the sort."""
+        self.append(to_cells(keyed.sortWithinPartitions("row_key"), family), *batches)
 
     def replace(self, rows: DataFrame, base: Snapshot | None = None) -> DataFrame:
-        return super().replace(in_key_order(rows), base)
+        return super().replace(rows.sortWithinPartitions("row_key"), base)

@@ -1,4 +1,7 @@
-"""The message log: a folder of Parquet files to which producers append and from which the ingest job streams."""
+"""The message log: a folder of Parquet files to which producers append and from which the ingest job streams.
+
+Folders of JSON lines and Kafka topics can be read as logs too.
+"""
 
 from collections.abc import Iterator
 
@@ -6,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from adtrail import schemas
@@ -15,6 +19,9 @@ from adtrail.sources.datasets import stream_files
 MAX_BATCH_MESSAGES = 100
 MAX_BATCH_BYTES = 10 * 1024
 
+# A Kafka record's ``seq`` is its offset times this, plus its partition.
+MAX_KAFKA_PARTITIONS = 2**16
+
 LOG = StructType([*schemas.MESSAGES.fields, StructField("batch_id", LongType())])
 
 
@@ -25,6 +32,28 @@ def read_messages(spark: SparkSession, log: str, streaming: bool = True, batch_b
     return spark.read.schema(schemas.MESSAGES).parquet(log)
 
 
+def read_json_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """Stream the lines of a folder's text files as messages, published when their file was last changed.
+
+    Lines have no position, so ``seq`` is a hash of the payload. It settles ties in the same way on every run.
+    """
+    reader = spark.readStream if batch_bytes is None else spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return reader.text(folder).select(
+        F.xxhash64("value").alias("seq"),
+        F.col("_metadata.file_modification_time").alias("publish_ts"),
+        F.col("value").cast("binary").alias("payload"),
+    )
+
+
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source as messages. ``seq`` is unique in a topic and rises within each partition."""
+    return records.select(
+        (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
+        F.col("timestamp").alias("publish_ts"),
+        F.coalesce("value", F.lit(b"")).alias("payload"),
+    )
+
+
 def with_batch_ids(
     messages: DataFrame, max_messages: int = MAX_BATCH_MESSAGES, max_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:

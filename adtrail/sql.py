@@ -1,6 +1,7 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect, for checking results on small data.
 
-A query's SQL lies beside its code as ``<query>.sql``. In it, ``{{name}}`` stands for the subquery in
+A query's SQL lies beside its code as ``<query>.sql``. Where the result is open, as that of a sketch or a model is,
+other files there state the exact figures that it is judged by. In all of them ``{{name}}`` stands for the subquery in
 ``operators/<name>.sql``.
 """
 
@@ -13,10 +14,19 @@ _SUBQUERIES = Path(__file__).parent / "operators"
 
 
 def sql_for(query: Callable) -> str | None:
-    """The SQL for a query over the five input tables; None if its result is open, as that of a model is."""
-    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    """The SQL for a query over the five input tables; None if its result is open."""
+    path = _beside(query, query.__name__)
     return _expanded(path) if path.exists() else None
 
 
+def sql_beside(code: Callable, name: str) -> str:
+    """The SQL in the file ``<name>.sql`` beside a function's code."""
+    return _expanded(_beside(code, name))
+
+
+def _beside(code: Callable, name: str) -> Path:
+    return Path(inspect.getfile(code)).with_name(f"{name}.sql")
+
+
 def _expanded(path: Path) -> str:
     return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{_expanded(_SUBQUERIES / f'{use[1]}.sql')})", path.read_text())

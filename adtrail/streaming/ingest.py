@@ -15,8 +15,9 @@ from adtrail import schemas
 from adtrail.functions.clock import utc_day
 from adtrail.operators.cells import to_keyed_rows
 from adtrail.operators.messages import ACCEPTED, KEYED, classify_messages, to_history_rows, to_rejects
-from adtrail.sources.keyed_store import KeyedStore
-from adtrail.sources.message_log import read_messages
+from adtrail.sources.datasets import default_batch_bytes
+from adtrail.sources.keyed_store import KeyedStore, processing_time
+from adtrail.sources.message_log import read_json_lines, read_messages
 from adtrail.sources.tables import Batch, Table
 from adtrail.streaming.runner import start_stream
 
@@ -94,9 +95,9 @@ def run_dual_write(
 ) -> StreamingQuery:
     """Ingest a stream of messages. Those for which ``expired`` is true are only counted.
 
-    Cells are stamped with processing time, but never before ``write_time``, by default one that hides all stored
-    versions. A run without an ``interval`` gives all its cells that one stamp, so that ``seq`` decides among them in
-    whatever order the backlog's files are read.
+    Cells are stamped with processing time, but never before ``write_time``, by default the start of this run. A run
+    without an ``interval`` gives all its cells that one stamp, so that ``seq`` decides among them in whatever order
+    the backlog's files are read.
     """
     payload = F.col("payload")
     expired = F.lit(False) if expired is None else expired
@@ -107,11 +108,9 @@ def run_dual_write(
             "payload": F.when(F.col("outcome") != KEYED, payload),
         }
     )
-    cell_ts = None
-    if sinks.store:
-        cell_ts = sinks.store.write_time() if write_time is None else write_time
-        if interval:
-            cell_ts = F.greatest(cell_ts, F.current_timestamp())
+    cell_ts = processing_time() if write_time is None else write_time
+    if interval:
+        cell_ts = F.greatest(cell_ts, F.current_timestamp())
     return start_stream(
         classified.select(*sinks.columns()), checkpoint, lambda rows, batch: sinks.write(rows, batch, cell_ts), interval
     )
@@ -127,10 +126,16 @@ def ingest_log(
     ledger: str | None = None,
     interval: str | None = None,
     batch_bytes: int | None = None,
+    json_lines: bool = False,
 ) -> StreamingQuery:
-    """Start the ingest job from the message log at ``log`` into the sinks at the given locations."""
+    """Start the ingest job from the message log at ``log`` into the sinks at the given locations.
+
+    A batch takes up to ``batch_bytes`` of the log's files, by default enough for one task on every core.
+    """
     sinks = Sinks.at(spark, history, store, quarantine, ledger)
-    return run_dual_write(read_messages(spark, log, batch_bytes=batch_bytes), sinks, checkpoint, interval)
+    read = read_json_lines if json_lines else read_messages
+    messages = read(spark, log, batch_bytes=batch_bytes or default_batch_bytes(spark))
+    return run_dual_write(messages, sinks, checkpoint, interval)
 
 
 def replay_backlog(

@@ -58,7 +58,7 @@ def ingest_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "store-upsert")
     sinks = Sinks.under(spark, root, "store", "quarantine")
     sinks.store.attach(table_path(data_dir, "store_cells"))
-    started = sinks.store.write_time()
+    started = sinks.store.time_after_all_versions()
     _ingest(spark, data_dir, sinks, root, started)
     change = F.when(F.min("cell_ts") >= started, "inserted").when(F.max("cell_ts") < started, "kept")
     cells = sinks.store.read().where(F.col("column_family") == schemas.EVENT_FAMILY)

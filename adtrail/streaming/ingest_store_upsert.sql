@@ -16,5 +16,6 @@ SELECT user_id, row_key,
     coalesce(event_type_cell, event_type) AS event_type,
     coalesce(product_id_cell, product_id) AS product_id,
     coalesce(revenue_cell, revenue) AS revenue,
-    CASE WHEN stored.row_key IS NULL THEN 'inserted' WHEN written.row_key IS NULL THEN 'kept' ELSE 'updated' END AS change
+    CASE WHEN stored.row_key IS NULL THEN 'inserted' WHEN written.row_key IS NULL THEN 'kept' ELSE 'updated' END
+        AS change
 FROM stored FULL JOIN written USING (user_id, row_key)

@@ -6,7 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adtrail.sources.datasets import stream_files
 from adtrail.sources.files import Location
@@ -16,6 +16,16 @@ from adtrail.sources.tables import Batch
 REPLAY_BATCHES = 3
 
 
+def stream_writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
+    """A writer that keeps its progress in ``checkpoint``.
+
+    With an ``interval`` such as ``"1 second"`` it runs until stopped. Without one it works off the input that is there
+    and ends.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
+
+
 def start_stream(
     stream: DataFrame,
     checkpoint: str,
@@ -25,8 +35,7 @@ def start_stream(
 ) -> StreamingQuery:
     """Call ``write`` with the cached rows and the identity of each micro-batch.
 
-    With an ``interval`` such as ``"1 second"`` the stream runs until stopped. Without one it works off the input that
-    is there and ends. A ``stateful`` stream holds an aggregation, and its batches are the groups that changed.
+    A ``stateful`` stream holds an aggregation, and its batches are the groups that changed.
 
     The identity includes the id that Spark keeps in the checkpoint. So a batch delivered again after a failure is
     recognised, and the batches of a new checkpoint, which count from 0 again, aren't mistaken for old ones.
@@ -44,9 +53,8 @@ def start_stream(
                 rows.count()
             write(rows, Batch(stream_id, number))
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update" if stateful else "append").trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).foreachBatch(handle).start()
+    writer = stream_writer(stream, checkpoint, interval).outputMode("update" if stateful else "append")
+    return writer.foreachBatch(handle).start()
 
 
 def ordered_slices(rows: DataFrame, order: str, count: int) -> Iterator[DataFrame]:

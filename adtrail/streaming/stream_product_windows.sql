@@ -1,4 +1,5 @@
-SELECT make_timestamp(CAST(floor(seconds) AS BIGINT) // 300 * 300000000) AS window_start, product_id, count(*) AS events,
+SELECT make_timestamp(CAST(floor(seconds) AS BIGINT) // 300 * 300000000) AS window_start, product_id,
+    count(*) AS events,
     count(*) FILTER (event_type = 'impression') AS impressions,
     count(*) FILTER (event_type = 'click') AS clicks,
     count(*) FILTER (event_type = 'conversion') AS conversions,

@@ -23,7 +23,13 @@ PAGES = (
 )
 
 # The totals that add up, with their types. ``last_product`` is stored beside them.
-COUNTERS = {"events": "bigint", "impressions": "bigint", "clicks": "bigint", "conversions": "bigint", "revenue": "double"}
+COUNTERS = {
+    "events": "bigint",
+    "impressions": "bigint",
+    "clicks": "bigint",
+    "conversions": "bigint",
+    "revenue": "double",
+}
 
 # The ``seq`` of the totals taken from the history. Those from the stream carry their batch's number.
 _STARTING_SEQ = -1
@@ -104,14 +110,13 @@ def maintain_totals(
     events: DataFrame, store: KeyedStore, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Add up a stream per user, and upsert the starting totals plus these sums for the users in each batch."""
-    cell_ts = F.greatest(store.write_time(), F.current_timestamp())
     last_product = F.max_by("product_id", F.when(F.col("product_id").isNotNull(), F.col("seq"))).alias("last_product")
 
     def update(streamed: DataFrame, batch: Batch) -> None:
         starting = read_totals(prefilter(store.read().where(F.col("seq") == _STARTING_SEQ), streamed, ["user_id"]))
         both = streamed.join(starting.select("user_id", F.struct(*COUNTERS).alias("starting")), "user_id", "left")
         lifetime = {name: F.col(name) + F.coalesce(F.col("starting")[name], F.lit(0)) for name in COUNTERS}
-        _write_totals(both.withColumns(lifetime).drop("starting"), store, batch, cell_ts)
+        _write_totals(both.withColumns(lifetime).drop("starting"), store, batch, F.current_timestamp())
 
     return start_stream(_totals(events, last_product), checkpoint, update, interval, stateful=True)
 
