@@ -1,4 +1,7 @@
-"""Small tables full of ties, boundaries, nulls and busy keys. All ids and corrupt payloads are made up for the tests."""
+"""Small tables full of ties, boundaries, nulls and busy keys.
+
+All ids and corrupt payloads are made up for the tests.
+"""
 
 import json
 import math
@@ -11,7 +14,8 @@ import pyarrow.parquet as pq
 from adtrail.sources.datasets import SCHEMAS, table_path
 from tests.support import after, arrow_table
 
-USERS = ["user_1"] * 8 + [None, "", " ", "None", "a", "A", "a#b", "a b", "é", "🙂", "ｚ", 'q"\\', "user_10", "user_2\n"]
+USERS = ["user_1"] * 8 + [None, "", " ", "None", "a", "A", "a#b", "a b"]
+USERS += ["é", "🙂", "ｚ", 'q"\\', "user_10", "user_2\n"]
 PRODUCTS = ["PROD-A"] * 5 + [None, "", "prod-a", "🙂", "ｚ", *(f"PROD-{letter}" for letter in "BCDEFGHIJ")]
 TYPES = ["impression"] * 5 + ["click"] * 5 + ["conversion"] * 2 + [None, "", "Click"]
 REVENUES = [0.0, 0.0, 0.01, 0.25, 1.5, 1.5001, 0.0001, -0.75, 120.0, None, math.nan, math.inf, -math.inf]
@@ -73,8 +77,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         members = [pair for pair in zip(SCHEMAS["ad_events"].names[1:], values) if draw.random() < 0.93]
         times = ["2025-03-03T10:00:00.25Z", "2025-03-03T10:00:00", "2025-03-03T10:00:00-05:30", "2025-02-30T00:00:00Z"]
         times += ["1741000000.9999", "1741000000123", "soon", True, 1_741_000_000_123_456_789, 10**11, [1]]
-        extras = [("user_id", 7), ("event_id", 5), ("revenue", "1.07"), ("revenue", "n/a"), ("revenue", 1), ("User_Id", "x")]
-        extras += [("context", {"user_id": "inner"}), ("", None), ("é", []), ("end", 0)]
+        extras = [("user_id", 7), ("event_id", 5), ("revenue", "1.07"), ("revenue", "n/a"), ("revenue", 1)]
+        extras += [("User_Id", "x"), ("context", {"user_id": "inner"}), ("", None), ("é", []), ("end", 0)]
         members += draw.sample(extras + [("event_timestamp", time) for time in times], draw.choice([0, 0, 1, 3]))
         draw.shuffle(members)
         escaped, colon = draw.random() < 0.5, draw.choice([":", ": ", " :\r\n"])

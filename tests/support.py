@@ -1,12 +1,16 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import os
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +41,22 @@ def messages_of(spark: SparkSession, payloads: list[str | bytes], first_seq: int
     return frame(spark, [(seq, MONDAY, payload) for seq, payload in enumerate(encoded, first_seq)], schemas.MESSAGES)
 
 
+def append_file(folder: Path, rows: list[tuple], schema: StructType) -> None:
+    """Add a file to a folder that a stream reads. It shows all at once, and is read after those before it."""
+    folder.mkdir(exist_ok=True)
+    number, draft = len(list(folder.iterdir())), folder / ".draft"
+    pq.write_table(arrow_table(rows, schema), draft)
+    os.utime(draft, (time.time() + number,) * 2)
+    draft.rename(folder / f"{number}.parquet")
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a checkpoint as a crash just after the last batch's writes would, so that the batch is delivered again."""
+    last = max((checkpoint / "commits").glob("[0-9]*"), key=lambda commit: int(commit.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
@@ -85,6 +105,10 @@ def sql_rows(sql: str, data_dir) -> list[tuple]:
     return rows_of(run_sql(sql, data_dir))
 
 
+def history_rows(data_dir) -> list[tuple]:
+    return rows_of(pq.read_table(table_path(str(data_dir), "ad_history"), columns=schemas.HISTORY.names))
+
+
 def _same(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(one) and math.isnan(other))

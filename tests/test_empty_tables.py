@@ -1,0 +1,18 @@
+"""Every query copes with tables that have no rows."""
+
+import pytest
+
+from adtrail.catalog import find_queries
+from adtrail.sql import sql_for
+from tests.support import assert_same_result, rows_of, run_sql
+
+QUERIES = find_queries()
+
+
+@pytest.mark.parametrize("query", QUERIES.values(), ids=list(QUERIES))
+def test_on_empty_tables(spark, query, empty_dir):
+    result = query(spark, empty_dir)
+    if sql := sql_for(query):
+        assert_same_result(result, run_sql(sql, empty_dir))
+    else:
+        assert rows_of(result) == []

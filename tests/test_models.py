@@ -21,12 +21,12 @@ from adtrail.plans.models.segments import COUNTS, segment_users
 from adtrail.schemas import HISTORY
 from adtrail.sources.datasets import read_table
 from adtrail.sources.tables import Table
+from adtrail.sql import sql_beside
 from adtrail.streaming.scoring import stream_conversion_scoring
 from tests.awkward_tables import write_tables
 from tests.support import after, frame, rows_of, run_sql, sql_rows
 
-CUTOFF = "TIMESTAMPTZ '2025-03-24 00:00:00+00'"
-COMPLETE = "user_id IS NOT NULL AND product_id IS NOT NULL AND event_timestamp IS NOT NULL"
+CUTOFF = datetime(2025, 3, 24, tzinfo=UTC)
 
 # A day in the middle of the awkward tables.
 EARLY_CUTOFF = date(2025, 3, 11)
@@ -65,14 +65,11 @@ def log_loss(labels: pd.Series, scores) -> float:
 
 def test_click_model_beats_the_training_click_rate(spark, history, data_dir, tmp_path):
     result = predict_clicks(history, str(tmp_path))
-    examples = f"""SELECT DISTINCT user_id, product_id, event_timestamp, EXISTS (
-            FROM ad_history c WHERE c.event_type = 'click' AND c.user_id = i.user_id AND c.product_id = i.product_id
-                AND epoch_us(c.event_timestamp) - epoch_us(i.event_timestamp) BETWEEN 0 AND 300000000) AS clicked
-        FROM ad_history i WHERE event_type = 'impression' AND {COMPLETE}"""
-    assert rows_of(result.drop("probability")) == sql_rows(f"{examples} AND event_timestamp >= {CUTOFF}", data_dir)
-    [(rate,)] = sql_rows(f"SELECT avg(clicked::INT) FROM ({examples} AND event_timestamp < {CUTOFF})", data_dir)
+    examples = sql_rows(sql_beside(predict_clicks, "click_labels"), data_dir)
+    assert rows_of(result.drop("probability")) == [row for row in examples if row[2] >= CUTOFF]
+    rate = np.mean([clicked for _, _, shown_at, clicked in examples if shown_at < CUTOFF])
     scored = pandas_of(result)
-    measures = {"auc": auc(scored.clicked, scored.probability), "log_loss": log_loss(scored.clicked, scored.probability)}
+    measures = {measure.__name__: measure(scored.clicked, scored.probability) for measure in (auc, log_loss)}
     assert scored.probability.between(0, 1, inclusive="neither").all()
     assert measures["auc"] >= 0.6 and measures["log_loss"] < log_loss(scored.clicked, rate)
     assert dict(rows_of(Table(spark, f"{tmp_path}/measures", MEASURES).read())) == pytest.approx(measures, abs=1e-3)
@@ -87,12 +84,7 @@ def test_click_probabilities_ignore_the_future(two_futures, tmp_path):
 
 
 def test_live_click_scores_rank_and_match_the_conversions(spark, data_dir):
-    sql = f"""SELECT seq, EXISTS (
-            FROM ad_events s WHERE s.event_type = 'conversion' AND s.user_id = c.user_id AND s.product_id = c.product_id
-                AND s.event_timestamp - c.event_timestamp BETWEEN 0 AND 3600) AS converted
-        FROM ad_events c WHERE event_type = 'click' AND {COMPLETE}
-            AND event_timestamp >= -62135596800 AND event_timestamp < 253402300800 ORDER BY seq"""
-    truth = run_sql(sql, data_dir).to_pandas()
+    truth = run_sql(sql_beside(stream_conversion_scoring, "conversion_labels"), data_dir).to_pandas()
     scored = pandas_of(stream_conversion_scoring(spark, data_dir).orderBy("seq"))
     assert scored.seq.tolist() == truth.seq.tolist()
     assert auc(truth.converted, scored.probability) >= 0.6
@@ -101,9 +93,7 @@ def test_live_click_scores_rank_and_match_the_conversions(spark, data_dir):
 
 def test_churn_model_ranks_those_who_stay_away(history, data_dir, tmp_path):
     result = predict_churn(history, str(tmp_path))
-    sql = f"""SELECT user_id, count(DISTINCT day) FILTER (day < 0) AS active_days, max(day) < 0
-        FROM (SELECT user_id, floor((epoch_us(event_timestamp) - epoch_us({CUTOFF})) / 86400e6) AS day FROM ad_history)
-        WHERE user_id IS NOT NULL AND day BETWEEN -14 AND 6 GROUP BY user_id HAVING active_days > 0"""
+    sql = sql_beside(predict_churn, "churn_labels")
     assert rows_of(result.drop("probability")) == sql_rows(sql, data_dir)
     scored = pandas_of(result)
     assert auc(scored.churned, scored.probability) >= 0.68
@@ -120,8 +110,7 @@ def test_churn_probabilities_ignore_the_future(two_futures, tmp_path):
 
 
 def test_recommendations_hit_more_often_than_popularity(spark, data_dir):
-    sql = f"""SELECT DISTINCT user_id, product_id, event_timestamp >= {CUTOFF} FROM ad_history
-        WHERE {COMPLETE} AND event_type IN ('click', 'conversion')"""
+    sql = sql_beside(recommend, "chosen_products")
     owned, later, lists = defaultdict(set), defaultdict(set), defaultdict(list)
     for user, product, is_later in sql_rows(sql, data_dir):
         (later if is_later else owned)[user].add(product)
@@ -150,9 +139,7 @@ def test_recommendations_end_only_when_candidates_run_out(spark):
 
 def test_segments_are_tight_and_settled(history, data_dir, tmp_path):
     result = segment_users(history, f"{tmp_path}/model")
-    sql = """SELECT user_id, count(*) FILTER (event_type = 'impression'), count(*) FILTER (event_type = 'click'),
-        count(*) FILTER (event_type = 'conversion'), count(DISTINCT floor(epoch_us(event_timestamp) / 86400e6))
-        FROM ad_history WHERE user_id IS NOT NULL GROUP BY user_id"""
+    sql = sql_beside(segment_users, "activity_counts")
     assert rows_of(result.drop("segment")) == sql_rows(sql, data_dir)
     users = pandas_of(result)
     points = np.log1p(users[COUNTS].to_numpy(float))
@@ -174,11 +161,7 @@ def test_few_distinct_points_get_a_segment_each(spark, tmp_path, points):
 
 def test_forecast_beats_repeating_last_week(spark, data_dir):
     result = traffic_forecast(spark, data_dir)
-    sql = f"""SELECT product_id, DATE '2025-03-24' + ahead::INT, count(*) FILTER (day = ahead),
-            count(*) FILTER (day = ahead - 7)
-        FROM (SELECT product_id, floor((epoch_us(event_timestamp) - epoch_us({CUTOFF})) / 86400e6) AS day,
-            unnest(range(7)) AS ahead FROM ad_history WHERE product_id IS NOT NULL)
-        GROUP BY product_id, ahead HAVING bool_or(day BETWEEN -21 AND -1)"""
+    sql = sql_beside(traffic_forecast, "actual_traffic")
     assert rows_of(result.drop("forecast")) == sql_rows(sql, data_dir)
     days = pandas_of(result)
     assert (days.forecast >= 0).all()

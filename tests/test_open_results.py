@@ -21,8 +21,8 @@ from adtrail.plans.profiles.screening import known_user_filter, screen_requests,
 from adtrail.plans.reports.products import approx_revenue_quantiles
 from adtrail.plans.reports.reach import approx_reach, approx_rolling_reach
 from adtrail.sources.generator import generate_ad_events
-from adtrail.sql import sql_for
-from tests.support import after, frame, rows_of, run_sql, sql_rows
+from adtrail.sql import sql_beside, sql_for
+from tests.support import after, frame, history_rows, rows_of, run_sql, sql_rows
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -37,15 +37,16 @@ def assert_close_counts(estimates: list[int], truths: list[int]) -> None:
 
 
 def clicked_products(data_dir: str) -> dict[str, set[str]]:
-    sql = """SELECT user_id, list(product_id) FROM ad_history
-        WHERE event_type = 'click' AND user_id IS NOT NULL AND product_id IS NOT NULL GROUP BY user_id"""
-    return {user: set(products) for user, products in sql_rows(sql, data_dir)}
+    clicked = defaultdict(set)
+    for user, event_type, product, *_ in history_rows(data_dir):
+        if event_type == "click" and None not in (user, product):
+            clicked[user].add(product)
+    return dict(clicked)
 
 
 def test_published_events_read_back_equal_in_bounded_batches(spark, data_dir):
     messages = rows_of(publish_events(spark, data_dir))
-    sql = """SELECT * REPLACE (if(isfinite(event_timestamp), event_timestamp, NULL) AS event_timestamp,
-        if(isfinite(revenue), revenue, NULL) AS revenue) FROM ad_events"""
+    sql = sql_beside(publish_events, "published_fields")
     assert [(seq, *fields) for seq, _, _, *fields in messages] == sql_rows(sql, data_dir)
     batches = defaultdict(list)
     for _, batch_id, size, *_ in messages:
@@ -73,7 +74,7 @@ def test_exported_documents_hold_each_users_page(spark, data_dir):
 
 def test_generated_events_follow_the_producers_mix(spark, sample_tables):
     events = generate_load_events(spark, str(sample_tables / "sf0.01")).toArrow().to_pandas()
-    [(size,)] = sql_rows("SELECT count(*) FROM ad_history", sample_tables / "sf0.01")
+    size = len(history_rows(sample_tables / "sf0.01"))
     assert events.seq.tolist() == list(range(size))
     assert (events.event_timestamp == 1_700_000_000 + events.seq / 20).all()
     uuid4 = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
@@ -100,22 +101,14 @@ def test_generated_events_depend_on_the_seed_alone(spark):
 
 
 def test_reach_is_close_to_the_distinct_count(spark, data_dir):
-    sql = """SELECT product_id, event_type, count(*), count(DISTINCT user_id) FROM ad_history
-        WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_type IN ('impression', 'click', 'conversion')
-        GROUP BY ALL"""
+    sql = sql_beside(approx_reach, "exact_reach")
     found, exact = rows_of(approx_reach(spark, data_dir)), sql_rows(sql, data_dir)
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     assert_close_counts([row[3] for row in found], [row[3] for row in exact])
 
 
 def test_rolling_reach_is_close_to_the_distinct_counts(spark, data_dir):
-    sql = """WITH seen AS (
-            SELECT DISTINCT product_id, user_id, CAST(make_timestamp(epoch_us(event_timestamp)) AS DATE) AS seen_on
-            FROM ad_history WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL)
-        SELECT product_id, day, count(DISTINCT user_id) FILTER (seen_on = day),
-            count(DISTINCT user_id) FILTER (seen_on >= day - 6), count(DISTINCT user_id)
-        FROM (SELECT DISTINCT product_id, seen_on AS day FROM seen) JOIN seen USING (product_id)
-        WHERE seen_on <= day GROUP BY ALL"""
+    sql = sql_beside(approx_rolling_reach, "exact_rolling_reach")
     found, exact = rows_of(approx_rolling_reach(spark, data_dir)), sql_rows(sql, data_dir)
     assert [row[:2] for row in found] == [row[:2] for row in exact]
     for column in (2, 3, 4):
@@ -123,8 +116,7 @@ def test_rolling_reach_is_close_to_the_distinct_counts(spark, data_dir):
 
 
 def test_revenue_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    sql = """SELECT product_id, list(revenue ORDER BY revenue) FROM ad_history
-        WHERE event_type = 'click' AND product_id IS NOT NULL AND isfinite(revenue) GROUP BY ALL"""
+    sql = sql_beside(approx_revenue_quantiles, "sorted_click_revenues")
     found = rows_of(approx_revenue_quantiles(spark, data_dir))
     for (*exact, p50, p90, p99), (product, values) in zip(found, sql_rows(sql, data_dir), strict=True):
         assert exact == [product, len(values), values[0], values[-1]]
@@ -135,9 +127,10 @@ def test_revenue_quantiles_are_within_half_a_percent_of_their_rank(spark, data_d
 
 
 def test_user_filter_passes_every_known_user(spark, data_dir):
-    known = {user for (user,) in sql_rows("SELECT DISTINCT user_id FROM store_cells", data_dir)}
+    requests = sql_rows(sql_beside(known_user_filter, "known_requests"), data_dir)
+    known = {user for _, user, is_known in requests if is_known}
     answers = rows_of(known_user_filter(spark, data_dir))
-    assert [row[:2] for row in answers] == sql_rows("SELECT request_id, user_id FROM profile_requests", data_dir)
+    assert [row[:2] for row in answers] == [row[:2] for row in requests]
     assert all(passed is bool(user) for _, user, passed in answers if not user or user in known)
     unknown = {user: passed for _, user, passed in answers if user and user not in known}
     assert sum(unknown.values()) <= 0.02 * len(unknown) + 3
@@ -154,7 +147,7 @@ def test_user_filter_is_small_and_stops_most_strangers(spark, tmp_path):
 
 def test_panel_holds_a_tenth_of_the_users_with_all_their_rows(spark, data_dir):
     users = rows_of(user_panel_sample(spark, data_dir))
-    sql = "SELECT user_id, count(*) FROM ad_history WHERE user_id IS NOT NULL GROUP BY ALL"
+    sql = sql_beside(user_panel_sample, "events_per_user")
     assert [row[:2] for row in users] == sql_rows(sql, data_dir)
     assert all(kept == events * drawn for _, events, drawn, kept in users)
     members = [(user,) for user, _, drawn, _ in users if drawn]
@@ -185,10 +178,9 @@ def test_audience_scores_equal_a_plain_power_iteration(spark, sample_tables, mon
     monkeypatch.setattr(expansion, "MAX_BROADCAST_BYTES", broadcast_bytes)
     data_dir = str(sample_tables / "sf0.001")
     sets = clicked_products(data_dir)
-    bought = sql_rows("SELECT DISTINCT user_id, product_id FROM ad_history WHERE event_type = 'conversion'", data_dir)
     buyers = defaultdict(set)
-    for user, product in bought:
-        if product in sets.get(user, ()):
+    for user, event_type, product, *_ in history_rows(data_dir):
+        if event_type == "conversion" and product in sets.get(user, ()):
             buyers[product].add(user)
     seeds = buyers[min(buyers, key=lambda product: (-len(buyers[product]), product))]
     audiences = Counter(product for products in sets.values() for product in products)
@@ -203,9 +195,8 @@ def test_audience_scores_equal_a_plain_power_iteration(spark, sample_tables, mon
 
 
 def test_removal_effects_equal_a_simulation_of_each_removal(spark, data_dir):
-    sql = """SELECT DISTINCT user_id, event_timestamp, event_type, product_id FROM ad_history
-        WHERE COLUMNS(* EXCLUDE (revenue)) IS NOT NULL AND event_type IN ('click', 'conversion')"""
-    rows = sql_rows(sql, data_dir)
+    distinct = {(user, time, event_type, product) for user, event_type, product, time, _ in history_rows(data_dir)}
+    rows = sorted(row for row in distinct if None not in row and row[2] in ("click", "conversion"))
     clicks = Counter(product for _, _, event_type, product in rows if event_type == "click")
     start, success, failure = 0, 1, 2
     states = {product: number for number, product in enumerate(clicks, 3)}
