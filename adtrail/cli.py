@@ -22,6 +22,7 @@ from adtrail.plans.profiles.lookups import write_responses
 from adtrail.session import build_session
 from adtrail.sources import generator
 from adtrail.sources.datasets import default_batch_bytes, stream_files
+from adtrail.sources.history import History
 from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sources.message_log import publish_messages, read_messages
 from adtrail.sources.tables import Table
@@ -94,7 +95,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small writes that the ingest has left in both sinks."""
-    for table in (Table(spark, args.history, schemas.HISTORY), KeyedStore(spark, args.store)):
+    for table in (History(spark, args.history), KeyedStore(spark, args.store)):
         print(f"merged {consolidation.merge_small_writes(table)} writes of {table.path}")
 
 
@@ -110,18 +111,18 @@ def trim(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the keys on which the history and the store disagree, and show the latest days' counts."""
-    history, store = Table(spark, args.history, schemas.HISTORY), KeyedStore(spark, args.store)
+    history, store = History(spark, args.history), KeyedStore(spark, args.store)
     reconciliation.reconcile(history.read(), store.read(), args.output).orderBy("day", ascending=False).show()
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert the history's events that the store lacks."""
-    reconciliation.backfill_store(Table(spark, args.history, schemas.HISTORY).read(), KeyedStore(spark, args.store))
+    reconciliation.backfill_store(History(spark, args.history).read(), KeyedStore(spark, args.store))
 
 
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Erase the users of a Parquet table from both sinks, and print the old folders that are left to delete."""
-    tables = Table(spark, args.history, schemas.HISTORY), KeyedStore(spark, args.store)
+    tables = History(spark, args.history), KeyedStore(spark, args.store)
     print(*erasure.erase_users(spark.read.parquet(args.users), *tables), sep="\n")
 
 

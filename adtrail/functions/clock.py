@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adtrail.functions.binding import bind
 from adtrail.functions.numbers import floor_div
 
 # Durations in microseconds, the unit of every ``at`` column.
@@ -37,13 +38,16 @@ def from_epoch_millis(millis: Column) -> Column:
 
 def from_iso_text(text: Column) -> Column:
     """ISO-8601 date and time as a timestamp, UTC unless it has an offset; null for any other text."""
+    return F.when(text.rlike(_ISO_DATE_TIME), bind(text, _iso_instant))
+
+
+def _iso_instant(text: Column) -> Column:
     second = F.lpad(F.regexp_extract(text, _ISO_DATE_TIME, 6), 2, "0")
     fraction = F.rpad(F.regexp_extract(text, _ISO_DATE_TIME, 7), 6, "0")
     offset = F.regexp_replace(F.regexp_extract(text, _ISO_DATE_TIME, 8), r"\A\z", "Z")
     to_the_minute = F.regexp_replace(text, _ISO_DATE_TIME, "$1-$2-$3T$4:$5:")
     instant = F.concat(to_the_minute, second, F.lit("."), fraction, offset).try_cast("timestamp")
-    in_range = F.unix_seconds(instant).between(FIRST_SECOND, END_SECOND - 1)
-    return F.when(text.rlike(_ISO_DATE_TIME), F.when(in_range, instant))
+    return F.when(F.unix_seconds(instant).between(FIRST_SECOND, END_SECOND - 1), instant)
 
 
 def utc_day(instant: Column) -> Column:

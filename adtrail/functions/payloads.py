@@ -11,11 +11,10 @@ read as text it cannot tell ``"17"`` from ``17``. Two edits to the payload, made
 Most payloads are laid out just as a sound producer writes them. One pattern match gives their tokens much faster.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adtrail.functions.binding import bind
 from adtrail.functions.numbers import respell_float
 from adtrail.schemas import WIRE_FIELDS
 
@@ -37,16 +36,11 @@ def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _tagged(payload: Column) -> Column:
     text = payload.cast("string")
     # Respelling escaped backslashes and quotes leaves only the quotes that delimit strings.
-    respelled = _replace(_replace(text, "\\\\", "\\u005c"), '\\"', "\\u0022")
-    return _replace(F.when(text.contains("\\"), respelled).otherwise(text), '"', '"' + _TAG)
+    unambiguous = _replace(_replace(text, "\\\\", "\\u005c"), '\\"', "\\u0022")
+    return _replace(F.when(text.contains("\\"), unambiguous).otherwise(text), '"', '"' + _TAG)
 
 
 def _parse_framed(payload: Column, item_type: str) -> Column:
@@ -57,17 +51,29 @@ def _parse_framed(payload: Column, item_type: str) -> Column:
 def _usual_tokens(text: Column) -> Column:
     tags = ("" if name in _USUAL_NUMBERS else _TAG for name in WIRE_FIELDS)
     joined = F.regexp_replace(text, _USUAL_PAYLOAD, '"'.join(f"{tag}${group}" for group, tag in enumerate(tags, 1)))
-    return _bind(joined, lambda tokens: F.when(tokens != text, F.split(tokens, '"')))
+    return bind(joined, lambda tokens: F.when(tokens != text, F.split(tokens, '"')))
+
+
+def _respelled(token: Column) -> Column:
+    """A token of the parser with any value but a string in the keyed store's spelling."""
+    return (
+        F.when(token.startswith(_TAG), token)
+        .when(token.startswith("[") | token.startswith("{"), _replace(token, '"' + _TAG, '"'))
+        .when(token == "true", "True")
+        .when(token == "false", "False")
+        # The parser quotes numbers that overflow to infinity.
+        .otherwise(respell_float(_replace(token, '"', "")))
+    )
 
 
 def _parsed_tokens(text: Column) -> Column:
     def tokens(parsed: Column) -> Column:
         value, marker = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
         is_object = parsed["error"].isNull() & value.isNotNull() & marker["end"].isNotNull()
-        return F.when(is_object, F.array(*(value[_TAG + name] for name in WIRE_FIELDS)))
+        return F.when(is_object, F.transform(F.array(*(value[_TAG + name] for name in WIRE_FIELDS)), _respelled))
 
     members = "".join(f"`{_TAG}{name}`: string, " for name in WIRE_FIELDS)
-    return _bind(_parse_framed(text, f"struct<{members}end: string>"), tokens)
+    return bind(_parse_framed(text, f"struct<{members}end: string>"), tokens)
 
 
 def wire_tokens(payload: Column) -> Column:
@@ -81,8 +87,11 @@ def wire_tokens(payload: Column) -> Column:
 
 def is_json_value(payload: Column) -> Column:
     """Whether a payload is exactly one strict JSON value of any type."""
-    parsed = _parse_framed(payload, "string")
-    return parsed["error"].isNull() & F.get(parsed["items"], 1).eqNullSafe(_END_MARKER)
+
+    def ends_at_marker(parsed: Column) -> Column:
+        return parsed["error"].isNull() & F.get(parsed["items"], 1).eqNullSafe(_END_MARKER)
+
+    return bind(_parse_framed(payload, "string"), ends_at_marker)
 
 
 def member_names(payload: Column) -> Column:
@@ -102,15 +111,15 @@ def member_types(payload: Column) -> Column:
 
     def last_of_each_key(entries: Column) -> Column:
         last = F.filter(entries, lambda entry, index: F.array_position(entries["key"], entry["key"]) == index + 1)
-        return F.transform(last, lambda entry: member(as_string(entry["key"]), json_type(entry["value"])))
+        return F.transform(last, lambda entry: member(as_string(entry["key"]), _json_type(entry["value"])))
 
     usual = (member(F.lit(name), F.lit("number" if name in _USUAL_NUMBERS else "string")) for name in WIRE_FIELDS)
     last_first = F.reverse(F.map_entries(F.from_json(_tagged(payload), "map<string,string>")))
     is_usual = payload.cast("string").rlike(_USUAL_PAYLOAD)
-    return F.when(is_usual, F.array(*usual)).otherwise(_bind(last_first, last_of_each_key))
+    return F.when(is_usual, F.array(*usual)).otherwise(bind(last_first, last_of_each_key))
 
 
-def json_type(token: Column) -> Column:
+def _json_type(token: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
     return (
         F.when(token.isNull(), "null")
@@ -128,8 +137,8 @@ def as_string(token: Column) -> Column:
 
 
 def as_number(token: Column) -> Column:
-    """A JSON number as a double; null for other values. The parser quotes numbers that overflow to infinity."""
-    return F.when(~token.startswith(_TAG), _replace(token, '"', "").try_cast("double"))
+    """A JSON number as a double; null for other values."""
+    return F.when(~token.startswith(_TAG), token.try_cast("double"))
 
 
 def as_identifier(token: Column) -> Column:
@@ -139,14 +148,4 @@ def as_identifier(token: Column) -> Column:
 
 def as_text(token: Column) -> Column:
     """Any value but null as text: strings unchanged, numbers shortened, ``True``, ``False``, or compact JSON."""
-    return as_string(token).otherwise(_bind(token, _non_string_text))
-
-
-def _non_string_text(token: Column) -> Column:
-    return (
-        F.when(token.startswith("[") | token.startswith("{"), _replace(token, '"' + _TAG, '"'))
-        .when(token == "true", "True")
-        .when(token == "false", "False")
-        .when(token.contains("E") | token.contains("Infinity"), respell_float(_replace(token, '"', "")))
-        .otherwise(token)
-    )
+    return as_string(token).otherwise(token)

@@ -21,6 +21,11 @@ def with_row_key(events: DataFrame) -> DataFrame:
     return events.withColumn("row_key", key_from_seconds(F.col("user_id"), F.col("event_timestamp")))
 
 
+def reject_unkeyable(events: DataFrame) -> DataFrame:
+    """The events whose timestamp gives no row key."""
+    return with_row_key(events).where(F.col("row_key").isNull()).drop("row_key")
+
+
 def to_keyed_rows(events: DataFrame, cell_ts: Column | None = None) -> DataFrame:
     """One store write per event that has a ``row_key``: three text values stamped ``cell_ts``, by default now.
 

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At most this many 64-bit hashes, 16 MB of them, are broadcast by :func:`prefilter`.
+# :func:`prefilter` lists the keys of at most this many rows in a filter that reaches the files.
+MAX_LISTED_ROWS = 1000
+
+# Beyond that it broadcasts their 64-bit hashes, at most this many, which is 16 MB.
 MAX_PREFILTER_ROWS = 2_000_000
 
 
@@ -27,8 +30,12 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
     This only saves work: all wanted rows stay, but others may too, and all do if ``wanted`` is large.
     """
-    if wanted.count() > MAX_PREFILTER_ROWS:
+    size = wanted.count()
+    if size > MAX_PREFILTER_ROWS:
         return rows
+    if size <= MAX_LISTED_ROWS:
+        listed = wanted.agg(F.collect_set(keys[0])).first()[0]
+        return rows.where(F.col(keys[0]).isin(listed) | F.col(keys[0]).isNull())
     hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
     return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
 

@@ -46,6 +46,11 @@ def accepted_messages(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).where(F.col("tokens").isNotNull()).drop("problem")
 
 
+def reject_malformed(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that are no JSON object, with their problem as the ``reason``."""
+    return decoded.where(F.col("problem").isNotNull()).withColumnRenamed("problem", "reason")
+
+
 def token(name: str) -> Column:
     """A decoded field in the form that :mod:`adtrail.functions.payloads` converts; null if absent or null."""
     return F.get("tokens", schemas.WIRE_FIELDS.index(name))

@@ -74,6 +74,7 @@ def user_profile(cells: DataFrame, user_id: str | None, limit: int = PAGE_SIZE)
 
 def _first_records(cells: DataFrame, limit: int) -> DataFrame:
     page = cells_to_records(cells).orderBy("row_key").limit(limit)
+    # The window has no partitions, but it sees only the page.
     return page.select(F.row_number().over(Window.orderBy("row_key")).alias("position"), "user_id", *PAGE_FIELDS)
 
 

@@ -26,34 +26,48 @@ REPORTED_PRODUCTS = 20
 # A chain with at most this many products is a matrix of 32 MB and is solved directly. Larger ones are iterated.
 MAX_DIRECT_PRODUCTS = 2048
 TOLERANCE = 1e-12
+SWEEPS_PER_CHECK = 4
 
 # Maps a state, None being the start, to its chance of success followed by its expected visits to each valued product.
 Solution = dict[str | None, Sequence[float]]
 
 
-def count_transitions(history: DataFrame) -> DataFrame:
+def count_transitions(history: DataFrame, reported: int = REPORTED_PRODUCTS) -> DataFrame:
     """How many ``steps`` go from each ``origin`` (null: the start) to each ``target`` (null: success).
 
     Steps to failure aren't listed: they are what remains of the steps that entered a product.
+
+    A product with one click has one way in and one way out, so stepping straight over it changes no chance. That keeps
+    one-off ids out of the chain. The ``reported`` least of them stay, since they could be among the most clicked.
     """
     order = ["at", "converts", "product_id"]
+    converts = F.col("converts")
     events = timed(history, *USER_PRODUCT).where(is_type(CLICK, CONVERSION))
     steps = events.select(*USER_PRODUCT, "at", is_type(CONVERSION).alias("converts"))
+    one_offs = materialize(steps.where(~converts).groupBy("product_id").count().where(F.col("count") == 1))
+    staying = [row["product_id"] for row in one_offs.orderBy("product_id").take(reported)]
+    is_state = converts | F.col("count").isNull() | F.col("product_id").isin(staying)
+
     timeline = Timeline(steps, ["user_id"], order)
-    scanned = timeline.running(timeline.distinct(steps), previous=running_max(F.struct(*order), Frame.BEFORE))
-    origin = F.when(~F.col("previous.converts"), F.col("previous.product_id"))
-    target = F.when(~F.col("converts"), F.col("product_id"))
-    in_journey = scanned.where(origin.isNotNull() | target.isNotNull())
+    scanned = timeline.running(
+        timeline.distinct(lookup_join(steps, one_offs, ["product_id"], "left")),
+        state=running_max(F.when(is_state, F.struct(*order)), Frame.BEFORE),
+        previous=running_max(F.struct("at", "converts"), Frame.BEFORE),
+    )
+    origin = F.when(~F.col("state.converts"), F.col("state.product_id"))
+    target = F.when(~converts, F.col("product_id"))
+    in_journey = scanned.where(is_state & (~converts | ~F.col("previous.converts")))
     return in_journey.groupBy(origin.alias("origin"), target.alias("target")).agg(F.count("*").alias("steps"))
 
 
 def removal_effects(history: DataFrame, products: int = REPORTED_PRODUCTS) -> DataFrame:
     """For the most clicked products, the share of the chance of converting that is lost if a visit means failure."""
-    transitions = materialize(count_transitions(history))
+    transitions = materialize(count_transitions(history, products))
     clicks = having(transitions, "target").groupBy(F.col("target").alias("origin")).agg(F.sum("steps").alias("visits"))
     top = clicks.orderBy(F.desc("visits"), "origin").take(max(products, MAX_DIRECT_PRODUCTS + 1))
     valued = [product for product, _ in top[:products]]
 
+    # Journeys that fail among one-off products are missing here. That scales all chances alike, so no effect changes.
     starts = transitions.where(F.col("origin").isNull()).groupBy("origin").agg(F.sum("steps").alias("visits"))
     chain = lookup_join(transitions, stack(clicks, starts), ["origin"]).select(
         "origin", "target", (F.col("steps") / F.col("visits")).alias("chance")
@@ -106,11 +120,12 @@ def _solve_by_iteration(chain: DataFrame, valued: list[str]) -> Solution:
         chain.where(origin == target).select(origin, F.col("chance").alias("stays")),
     )
     moves = chain.where(target.isNotNull() & ~origin.eqNullSafe(target))
+    weighted = [(F.col("chance") * F.col(name)).alias(name) for name in columns]
+    leaves = 1 - F.coalesce(F.sum("stays"), F.lit(0.0))
+    settled = [(F.coalesce(F.sum(name), F.lit(0.0)) / leaves).alias(name) for name in columns]
 
     def settle(terms: DataFrame) -> DataFrame:
-        leaves = 1 - F.coalesce(F.sum("stays"), F.lit(0.0))
-        values = ((F.coalesce(F.sum(name), F.lit(0.0)) / leaves).alias(name) for name in columns)
-        return materialize(terms.groupBy("origin").agg(*values))
+        return terms.groupBy("origin").agg(*settled)
 
     sides = materialize(sides)
     values, totals = settle(sides), np.zeros(len(columns))
@@ -118,8 +133,10 @@ def _solve_by_iteration(chain: DataFrame, valued: list[str]) -> Solution:
         previous, totals = totals, np.array(values.agg(*map(F.sum, columns)).first())
         if np.all(totals - previous <= TOLERANCE * totals):
             break
-        onward = lookup_join(moves, values.withColumnRenamed("origin", "target"), ["target"])
-        values = settle(stack(sides, onward.select(origin, *((F.col("chance") * F.col(c)).alias(c) for c in columns))))
+        for _ in range(SWEEPS_PER_CHECK):
+            onward = lookup_join(moves, values.withColumnRenamed("origin", "target"), ["target"])
+            values = settle(stack(sides, onward.select(origin, *weighted)))
+        values = materialize(values)
     found = {row[0]: row[1:] for row in values.where(origin.isNull() | origin.isin(valued)).collect()}
     return {None: [0.0] * len(columns), **found}
 

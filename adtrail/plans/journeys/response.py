@@ -31,7 +31,8 @@ def funnel(history: DataFrame) -> DataFrame:
     pairs = events.where(is_type(IMPRESSION, CONVERSION)).groupBy(*USER_PRODUCT)
     spans = pairs.agg(seen.alias("seen"), bought.alias("bought"))
     viewers = having(spans, "seen")
-    clicks = lookup_join(events.where(is_type(CLICK)), viewers, USER_PRODUCT).where(at >= F.col("seen"))
+    click_times = events.where(is_type(CLICK)).select(*USER_PRODUCT, "at").distinct()
+    clicks = lookup_join(click_times, viewers, USER_PRODUCT).where(at >= F.col("seen"))
     clickers = clicks.groupBy(*USER_PRODUCT).agg((F.count_if(at <= F.col("bought")) > 0).alias("converted"))
     steps = (
         stack(viewers, clickers)

@@ -26,7 +26,7 @@ def erase_users(users: DataFrame, *tables: Table) -> list[str]:
     for table in tables:
         base = table.snapshot()
         rows = table.read(base)
-        if not lookup_join(rows, listed, ["user_id"], "left_semi").isEmpty():
+        if not rows.select("user_id").distinct().join(listed, "user_id").isEmpty():
             table.replace(lookup_join(rows, listed, ["user_id"], "left_anti"), base)
         leftovers += table.discard_retired()
     for path in leftovers:

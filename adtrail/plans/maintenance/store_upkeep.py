@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail import schemas
-from adtrail.operators.cells import RECORD_KEY, latest_versions, to_keyed_rows, with_row_key
+from adtrail.operators.cells import RECORD_KEY, latest_versions, reject_unkeyable, to_keyed_rows, with_row_key
 from adtrail.operators.joins import lookup_join, stack
 from adtrail.operators.profiles import PAGE_SIZE, recent_events
 from adtrail.sources.datasets import read_table, table_path
@@ -26,9 +26,8 @@ def working_store(spark: SparkSession, data_dir: str) -> KeyedStore:
 
 def bulk_load(events: DataFrame, store: KeyedStore, unkeyable: Table) -> None:
     """Write typed events to a store as cells in key order, and set those whose timestamp gives no key aside."""
-    keyed = with_row_key(events)
-    store.upsert(in_key_ranges(to_keyed_rows(keyed)))
-    unkeyable.append(keyed.where(F.col("row_key").isNull()).drop("row_key").hint("rebalance"))
+    store.upsert(in_key_ranges(to_keyed_rows(with_row_key(events))))
+    unkeyable.append(reject_unkeyable(events).hint("rebalance"))
 
 
 def events_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail import schemas
 from adtrail.functions.measures import earned
-from adtrail.operators.messages import decode_messages, to_history_rows, with_event_fields
+from adtrail.operators.messages import decode_messages, reject_malformed, to_history_rows, with_event_fields
 from adtrail.sources.files import Location
+from adtrail.sources.history import History
 from adtrail.sources.scratch import cached
 from adtrail.sources.tables import Batch, Table
 
@@ -21,14 +21,14 @@ LOADED_FOLDERS = "folder string, lines bigint, rejected bigint, history_rows big
 class ArchiveSinks:
     """Where a backfill writes: the history, the rejected lines, and a report with one row per loaded folder."""
 
-    history: Table
+    history: History
     quarantine: Table
     report: Table
 
     @classmethod
     def at(cls, spark: SparkSession, history: str, quarantine: str, report: str) -> "ArchiveSinks":
         return cls(
-            Table(spark, history, schemas.HISTORY),
+            History(spark, history),
             Table(spark, quarantine, REJECTED_LINES),
             Table(spark, report, LOADED_FOLDERS),
         )
@@ -72,8 +72,7 @@ def _history_rows(lines: DataFrame) -> DataFrame:
 
 
 def _rejected_lines(lines: DataFrame) -> DataFrame:
-    rejected = lines.where(F.col("problem").isNotNull())
-    return rejected.select("file", F.col("problem").alias("reason"), "payload").hint("rebalance")
+    return reject_malformed(lines).select("file", "reason", "payload").hint("rebalance")
 
 
 def _folder_report(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The split in time between learning and testing, and the measures that judge a model."""
+"""The split in time between learning and testing, and the measures of a model's quality."""
 
 import logging
 from datetime import date

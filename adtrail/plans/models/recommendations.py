@@ -26,6 +26,9 @@ DAMPING_USERS = 10
 # Popularity only orders the products that the model has no opinion on.
 POPULARITY_WEIGHT = 1e-6
 
+# Ranks are listed this many at a time, so that the widest user doesn't make one huge row.
+RANK_BLOCK = 65_536
+
 RECOMMENDATIONS = "user_id string, position int, product_id string, score double"
 
 
@@ -48,8 +51,10 @@ def _fallbacks(chosen: DataFrame, audiences: DataFrame, length: int) -> DataFram
     ranked = Timeline(by_popularity, [], ["behind", "product_id"]).running(by_popularity, rank=running_sum(F.lit(1)))
     weight = (POPULARITY_WEIGHT / F.col("rank")).alias("weight")
     popular = ranked.select("rank", F.col("product_id").alias("candidate"), weight)
-    ranks = F.explode(F.sequence(F.lit(1), F.col("count") + length)).alias("rank")
-    return lookup_join(chosen.groupBy("user_id").count().select("user_id", ranks), popular, ["rank"])
+    users = chosen.groupBy("user_id").agg((F.count("*") + length).alias("last"))
+    blocks = users.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(RANK_BLOCK))))
+    ranks = F.explode(F.sequence("first", F.least("last", F.col("first") + RANK_BLOCK - 1)))
+    return lookup_join(blocks.select("user_id", ranks.alias("rank")), popular, ["rank"])
 
 
 def recommend(history: DataFrame, cutoff: date = DEFAULT_CUTOFF, length: int = LIST_LENGTH) -> DataFrame:

@@ -1,5 +1,7 @@
 """The five input tables, kept side by side in one data folder as ``<name>.parquet`` files or folders."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,7 @@ SCHEMAS = {
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
 MIN_PARSE_TASK_BYTES = 256 * 2**10
+MIN_REPLAY_BATCHES = 3
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,6 +52,12 @@ def default_batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
+def batch_count(spark: SparkSession, data_dir: str, name: str) -> int:
+    """Into how many micro-batches of the default size, but at least three, a replay should cut an input table."""
+    size = Location(spark, table_path(data_dir, name)).size()
+    return max(MIN_REPLAY_BATCHES, math.ceil(size / default_batch_bytes(spark)))
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
     """Stream the Parquet files at ``path``, oldest first.
 

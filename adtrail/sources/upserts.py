@@ -13,7 +13,7 @@ _VERSION = "table_version"
 
 
 class UpsertTable:
-    """An upsert appends only the changed rows, and readers take each key's last.
+    """An upsert appends only the changed rows, sorted by key, and readers take each key's last.
 
     After ``max_writes`` upserts the table is rewritten without outdated rows, which bounds the work of reading it.
     """
@@ -25,7 +25,10 @@ class UpsertTable:
         self._max_writes = max_writes
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` picks keys before versions are resolved, and must keep all rows of each."""
+        """The current rows.
+
+        ``narrow`` picks rows before versions are resolved. If it keeps any row of a key, it must keep the last.
+        """
         return self._current(self._table.snapshot(), narrow)
 
     def holds(self, batch: Batch) -> bool:
@@ -50,4 +53,5 @@ class UpsertTable:
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        return rows.select(*self._columns, deleted.alias(DELETED), F.lit(version).cast("bigint").alias(_VERSION))
+        stamped = rows.select(*self._columns, deleted.alias(DELETED), F.lit(version).cast("bigint").alias(_VERSION))
+        return stamped.sortWithinPartitions(*self._keys)

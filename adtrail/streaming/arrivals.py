@@ -4,6 +4,8 @@ They append their findings and never withdraw one, so batches must arrive in ``s
 will do. What they remember lives in Spark's state store, so a batch costs the same however long the job has run.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from adtrail.operators.activity import USER_PRODUCT, having, timed
 from adtrail.operators.joins import prefilter, stack
 from adtrail.operators.timeline import Frame, Timeline, running_sum
 from adtrail.schemas import EVENTS, IMPRESSION
-from adtrail.sources.datasets import read_table
+from adtrail.sources.datasets import batch_count, read_table
 from adtrail.sources.scratch import materialize, scratch_folder
 from adtrail.sources.tables import Batch, Table
 from adtrail.streaming.runner import replay_in_order, start_stream
@@ -26,6 +28,15 @@ NEW_USERS = "user_id string, first_seq bigint, event_type string, product_id str
 CAP_ALERTS = "seq bigint, user_id string, product_id string, day date, exposure bigint"
 
 
+def _replay_events(
+    spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str], StreamingQuery], *unused: str
+) -> None:
+    """Feed the producers' events, without the ``unused`` columns, to a job that takes a stream and a checkpoint."""
+    root = scratch_folder(spark, "replay")
+    events, batches = read_table(spark, data_dir, "ad_events").drop(*unused), batch_count(spark, data_dir, "ad_events")
+    replay_in_order(events, f"{root}/log", lambda stream: start(stream, f"{root}/checkpoint"), batches)
+
+
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """The row with the least ``seq`` of each non-null key, once, in the batch that brings the key.
 
@@ -48,13 +59,8 @@ def deduplicate_events(events: DataFrame, kept: Table, checkpoint: str, interval
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the producers' events in order, dropping retries so that they aren't billed twice."""
-    root = scratch_folder(spark, "dedup")
-    kept = Table(spark, f"{root}/events", EVENTS)
-    replay_in_order(
-        read_table(spark, data_dir, "ad_events"),
-        f"{root}/log",
-        lambda events: deduplicate_events(events, kept, f"{root}/checkpoint"),
-    )
+    kept = Table(spark, scratch_folder(spark, "kept-events"), EVENTS)
+    _replay_events(spark, data_dir, lambda events, checkpoint: deduplicate_events(events, kept, checkpoint))
     return billable(kept.read())
 
 
@@ -83,14 +89,13 @@ def announce_new_users(
 
 def stream_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the producers' events in order, announcing the users that the history doesn't know."""
-    root = scratch_folder(spark, "new-users")
-    announcements = Table(spark, f"{root}/users", NEW_USERS)
+    announcements = Table(spark, scratch_folder(spark, "new-users"), NEW_USERS)
     known = known_users(read_table(spark, data_dir, "ad_history"))
-    replay_in_order(
-        read_table(spark, data_dir, "ad_events").select("seq", "user_id", "event_type", "product_id"),
-        f"{root}/log",
-        lambda events: announce_new_users(events, known, announcements, f"{root}/checkpoint"),
-    )
+
+    def start(events: DataFrame, checkpoint: str) -> StreamingQuery:
+        return announce_new_users(events, known, announcements, checkpoint)
+
+    _replay_events(spark, data_dir, start, "event_id", "event_timestamp", "revenue")
     return announcements.read()
 
 
@@ -118,11 +123,10 @@ def alert_on_frequency_cap(
 
 def stream_frequency_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the producers' events in order, alerting on impressions beyond three per user, product and day."""
-    root = scratch_folder(spark, "frequency-cap")
-    alerts = Table(spark, f"{root}/alerts", CAP_ALERTS)
-    replay_in_order(
-        read_table(spark, data_dir, "ad_events").drop("event_id", "revenue"),
-        f"{root}/log",
-        lambda events: alert_on_frequency_cap(events, alerts, f"{root}/checkpoint"),
-    )
+    alerts = Table(spark, scratch_folder(spark, "cap-alerts"), CAP_ALERTS)
+
+    def start(events: DataFrame, checkpoint: str) -> StreamingQuery:
+        return alert_on_frequency_cap(events, alerts, checkpoint)
+
+    _replay_events(spark, data_dir, start, "event_id", "revenue")
     return alerts.read()

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from adtrail import schemas
 from adtrail.functions.clock import utc_day
 from adtrail.operators.cells import to_keyed_rows
-from adtrail.operators.messages import ACCEPTED, KEYED, classify_messages, to_history_rows, to_rejects
+from adtrail.operators.messages import ACCEPTED, KEYED, classify_messages, to_rejects
 from adtrail.sources.datasets import default_batch_bytes
+from adtrail.sources.history import History
 from adtrail.sources.keyed_store import KeyedStore, processing_time
 from adtrail.sources.message_log import read_json_lines, read_messages
 from adtrail.sources.tables import Batch, Table
@@ -32,7 +33,7 @@ LEDGER = "batch_id bigint, publish_day date, outcome string, messages bigint, pa
 class Sinks:
     """The tables that an ingest writes; any may be left out. The ``ledger`` counts each batch's messages by outcome."""
 
-    history: Table | None = None
+    history: History | None = None
     store: KeyedStore | None = None
     quarantine: Table | None = None
     ledger: Table | None = None
@@ -48,7 +49,7 @@ class Sinks:
     ) -> "Sinks":
         """Open the sinks at the given locations, refusing any that holds a table with other columns."""
         return cls(
-            Table(spark, history, schemas.HISTORY) if history else None,
+            History(spark, history) if history else None,
             KeyedStore(spark, store) if store else None,
             Table(spark, quarantine, schemas.QUARANTINE) if quarantine else None,
             Table(spark, ledger, LEDGER) if ledger else None,
@@ -73,7 +74,7 @@ class Sinks:
         """Write a batch of classified messages to each sink that doesn't hold it yet."""
         outcome = F.col("outcome")
         if self.history:
-            self.history.append(to_history_rows(classified.where(outcome.isin(*ACCEPTED))), batch)
+            self.history.append_events(classified.where(outcome.isin(*ACCEPTED)), batch)
         if self.store:
             self.store.upsert(to_keyed_rows(classified.where(outcome == KEYED), cell_ts), batch)
         if self.quarantine:

@@ -9,6 +9,7 @@ from adtrail.functions.measures import event_count, is_type, revenue_sum, sums
 from adtrail.functions.numbers import floor_div
 from adtrail.operators.activity import USER_PRODUCT, timed
 from adtrail.operators.joins import lookup_join, prefilter, stack
+from adtrail.operators.periods import close_in_time
 from adtrail.operators.sessions import SESSION_GAP, number_sessions, session_spans
 from adtrail.operators.timeline import Frame, Timeline, running_min
 from adtrail.schemas import CLICK, CONVERSION
@@ -21,7 +22,7 @@ from adtrail.streaming.runner import start_stream
 CONVERSION_WINDOW = clock.HOUR
 
 SESSIONS = "user_id string, started timestamp, ended timestamp, events bigint, revenue double"
-CONVERSIONS = "seq bigint, user_id string, product_id string, at bigint"
+CONVERSIONS = "seq bigint, user_id string, product_id string, event_time timestamp"
 CLICK_MATCHES = f"{CONVERSIONS}, conversion struct<at: bigint, seq: bigint>"
 
 _SPAN = ("started", "ended")
@@ -42,7 +43,11 @@ def maintain_sessions(
 
     def update(rows: DataFrame, batch: Batch) -> None:
         users = rows.select("user_id").distinct()
-        stored = sessions.read(lambda old: prefilter(old, rows, ["user_id"]).join(users, "user_id", "left_semi"))
+        # A session only ever grows, so this never picks an outdated row of one without its current row.
+        in_reach = close_in_time(rows, F.col("started"), F.col("ended"), gap)
+        stored = sessions.read(
+            lambda old: prefilter(old.where(in_reach), rows, ["user_id"]).join(users, "user_id", "left_semi")
+        )
         spans = stack(
             session_spans(rows, gap, event_count(), revenue_sum()),
             stored.withColumns({"stored_start": F.unix_micros("started"), **{e: F.unix_micros(e) for e in _SPAN}}),
@@ -88,7 +93,8 @@ class ClickMatcher:
     def start(self, events: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Keep the matches current from a stream of events."""
         relevant = timed(events, *USER_PRODUCT).where(is_type(CLICK, CONVERSION))
-        rows = relevant.select("seq", *USER_PRODUCT, "at", is_type(CONVERSION).alias("converts"))
+        event_time = F.timestamp_micros("at").alias("event_time")
+        rows = relevant.select("seq", *USER_PRODUCT, event_time, is_type(CONVERSION).alias("converts"))
         return start_stream(rows, checkpoint, self._update, interval)
 
     def matches(self) -> DataFrame:
@@ -97,7 +103,7 @@ class ClickMatcher:
             F.col("seq").alias("click_seq"),
             *USER_PRODUCT,
             F.col("conversion.seq").alias("conversion_seq"),
-            ((F.col("conversion.at") - F.col("at")) / clock.SECOND).alias("lag_seconds"),
+            ((F.col("conversion.at") - F.unix_micros("event_time")) / clock.SECOND).alias("lag_seconds"),
         )
 
     def _update(self, arrived: DataFrame, batch: Batch) -> None:
@@ -109,7 +115,7 @@ class ClickMatcher:
             arrived.withColumn("is_new", F.lit(True)),
             old_clicks.withColumn("converts", F.lit(False)),
             old_conversions.withColumn("converts", F.lit(True)),
-        )
+        ).withColumn("at", F.unix_micros("event_time"))
         with cached(rows):
             upcoming = running_min(F.when(converts, F.struct("at", "seq")), Frame.FROM_HERE)
             scanned = Timeline(rows, USER_PRODUCT, ["at", "converts", "seq"]).running(rows, upcoming=upcoming)
@@ -120,9 +126,12 @@ class ClickMatcher:
 
     def _near(self, stored: DataFrame, arrived: DataFrame, direction: int) -> DataFrame:
         """The stored rows in the time slot of an arrived row of their user and product, or the next in a direction."""
-        slot = floor_div(F.col("at"), self._window)
+        event_time = F.col("event_time")
+        slot = floor_div(F.unix_micros(event_time), self._window)
         slots = arrived.select(*USER_PRODUCT, F.explode(F.array(slot, slot + direction)).alias("slot")).distinct()
-        candidates = prefilter(stored, arrived, USER_PRODUCT).withColumn("slot", slot)
+        times = arrived.select(F.unix_micros(event_time).alias("at"))
+        in_reach = stored.where(close_in_time(times, event_time, event_time, self._window))
+        candidates = prefilter(in_reach, arrived, USER_PRODUCT).withColumn("slot", slot)
         return lookup_join(candidates, slots, [*USER_PRODUCT, "slot"], "left_semi").drop("slot")
 
 

@@ -13,8 +13,6 @@ from adtrail.sources.files import Location
 from adtrail.sources.scratch import cached
 from adtrail.sources.tables import Batch
 
-REPLAY_BATCHES = 3
-
 
 def stream_writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that keeps its progress in ``checkpoint``.
@@ -67,11 +65,7 @@ def ordered_slices(rows: DataFrame, order: str, count: int) -> Iterator[DataFram
 
 
 def replay_in_order(
-    rows: DataFrame,
-    log: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    batches: int = REPLAY_BATCHES,
-    order: str = "seq",
+    rows: DataFrame, log: str, start: Callable[[DataFrame], StreamingQuery], batches: int, order: str = "seq"
 ) -> None:
     """Run a table through a streaming job in ``order``, which its files need not follow.
 

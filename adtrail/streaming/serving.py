@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from adtrail import schemas
 from adtrail.operators.joins import prefilter
 from adtrail.operators.profiles import PAGE_SIZE, RESPONSES, answer_requests, build_profiles, lookup_profiles
-from adtrail.sources.datasets import read_log_table, read_table, stream_files, stream_table, table_path
+from adtrail.sources.datasets import batch_count, read_log_table, read_table, stream_files, stream_table, table_path
 from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sources.message_log import read_messages
 from adtrail.sources.scratch import materialize, scratch_folder
 from adtrail.sources.tables import Batch, Table
 from adtrail.streaming.ingest import Sinks, run_dual_write
-from adtrail.streaming.runner import REPLAY_BATCHES, ordered_slices, start_stream
+from adtrail.streaming.runner import ordered_slices, start_stream
 
 VERSIONED_RESPONSES = f"{RESPONSES}, store_version bigint"
 
@@ -78,7 +78,7 @@ def response_keys(responses: DataFrame) -> DataFrame:
 
 
 def serve_while_ingesting(
-    messages: DataFrame, requests: DataFrame, store_path: str, root: str, batches: int = REPLAY_BATCHES
+    messages: DataFrame, requests: DataFrame, store_path: str, root: str, batches: int
 ) -> DataFrame:
     """Feed messages and requests, a slice at a time, to an ingest and a lookup stream that share a store."""
     spark = messages.sparkSession
@@ -105,5 +105,6 @@ def lookups_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_folder(spark, "live-lookups")
     store = KeyedStore(spark, f"{root}/store")
     store.attach(table_path(data_dir, "store_cells"))
-    requests = read_table(spark, data_dir, "profile_requests")
-    return serve_while_ingesting(read_log_table(spark, data_dir), requests, store.path, root).drop("body")
+    messages, requests = read_log_table(spark, data_dir), read_table(spark, data_dir, "profile_requests")
+    batches = batch_count(spark, data_dir, "ad_messages")
+    return serve_while_ingesting(messages, requests, store.path, root, batches).drop("body")

@@ -13,7 +13,7 @@ from adtrail.schemas import EVENT_QUALIFIERS, TOTALS_FAMILY
 from adtrail.sources.datasets import read_table, stream_table
 from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sources.scratch import scratch_folder
-from adtrail.sources.tables import Batch
+from adtrail.sources.tables import Batch, Table
 from adtrail.sources.upserts import UpsertTable
 from adtrail.streaming.runner import start_stream
 
@@ -22,17 +22,9 @@ PAGES = (
     "page array<struct<row_key: string, seq: bigint, event_type: string, product_id: string, revenue: string>>"
 )
 
-# The totals that add up, with their types. ``last_product`` is stored beside them.
-COUNTERS = {
-    "events": "bigint",
-    "impressions": "bigint",
-    "clicks": "bigint",
-    "conversions": "bigint",
-    "revenue": "double",
-}
-
-# The ``seq`` of the totals taken from the history. Those from the stream carry their batch's number.
-_STARTING_SEQ = -1
+# The totals that add up. ``last_product`` is stored beside them.
+COUNTERS = ("events", "impressions", "clicks", "conversions", "revenue")
+STARTING_TOTALS = "user_id string, events bigint, impressions bigint, clicks bigint, conversions bigint, revenue double"
 
 
 def pages_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -77,54 +69,59 @@ def ranked_pages(pages: UpsertTable) -> DataFrame:
     return records.select("user_id", (F.col("index") + 1).alias("position"), "record.*").drop("revenue")
 
 
-def _totals(events: DataFrame, *more: Column) -> DataFrame:
-    users = events.groupBy(key_owner(F.col("user_id")).alias("user_id"))
-    return users.agg(event_count(), *type_counts(), revenue_sum(), *more)
-
-
-def _write_totals(totals: DataFrame, store: KeyedStore, batch: Batch, cell_ts: Column) -> None:
-    keyed = totals.select(
-        key_prefix(F.col("user_id")).alias("row_key"),
-        *(F.col(name).cast("string") for name in totals.columns),
-        cell_ts.alias("cell_ts"),
-        F.lit(batch.number).cast("bigint").alias("seq"),
-    )
-    store.upsert(keyed, batch, family=TOTALS_FAMILY)
-
-
-def read_totals(cells: DataFrame) -> DataFrame:
-    """Each user's latest totals among a store's cells."""
-    records = cells_to_records(cells.where(F.col("column_family") == TOTALS_FAMILY), [*COUNTERS, "last_product"])
-    return records.select("user_id", *(F.col(name).cast(kind) for name, kind in COUNTERS.items()), "last_product")
-
+class ProfileTotals:
+    """Lifetime totals per user, kept under ``root`` as the ``profile_agg`` cells of a keyed store.
 
-def store_starting_totals(history: DataFrame, store: KeyedStore) -> None:
-    """Write each user's totals over the history as ``profile_agg`` cells. A second call changes nothing.
-
-    A user's totals have the key ``<user_id>#``. Lookups count every key as an event, so give them a store of their own.
+    A user's totals have the key ``<user_id>#``. Lookups count every key as an event, so this store is not theirs.
     """
-    _write_totals(_totals(history), store, Batch("starting totals", _STARTING_SEQ), F.timestamp_micros(F.lit(0)))
-
 
-def maintain_totals(
-    events: DataFrame, store: KeyedStore, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Add up a stream per user, and upsert the starting totals plus these sums for the users in each batch."""
-    last_product = F.max_by("product_id", F.when(F.col("product_id").isNotNull(), F.col("seq"))).alias("last_product")
-
-    def update(streamed: DataFrame, batch: Batch) -> None:
-        starting = read_totals(prefilter(store.read().where(F.col("seq") == _STARTING_SEQ), streamed, ["user_id"]))
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = KeyedStore(spark, f"{root}/store")
+        self._starting = Table(spark, f"{root}/starting", STARTING_TOTALS)
+
+    def start_from(self, history: DataFrame) -> None:
+        """Store each user's totals over the history. A second call changes nothing."""
+        batch = Batch("history", -1)
+        self._starting.append(_totals(history), batch)
+        self._publish(self._starting.read(), batch, F.timestamp_micros(F.lit(0)))
+
+    def maintain(self, events: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Add up a stream per user, and upsert the starting totals plus these sums for the users in each batch."""
+        last_product = F.max_by("product_id", F.when(F.col("product_id").isNotNull(), F.col("seq")))
+        streamed = _totals(events, last_product.alias("last_product"))
+        return start_stream(streamed, checkpoint, self._update, interval, stateful=True)
+
+    def read(self) -> DataFrame:
+        """Each user's latest totals."""
+        records = cells_to_records(self.store.read(), [*COUNTERS, "last_product"])
+        typed = (F.col(name).cast(self._starting.schema[name].dataType) for name in COUNTERS)
+        return records.select("user_id", *typed, "last_product")
+
+    def _update(self, streamed: DataFrame, batch: Batch) -> None:
+        starting = prefilter(self._starting.read(), streamed, ["user_id"])
         both = streamed.join(starting.select("user_id", F.struct(*COUNTERS).alias("starting")), "user_id", "left")
         lifetime = {name: F.col(name) + F.coalesce(F.col("starting")[name], F.lit(0)) for name in COUNTERS}
-        _write_totals(both.withColumns(lifetime).drop("starting"), store, batch, F.current_timestamp())
+        self._publish(both.withColumns(lifetime).drop("starting"), batch, F.current_timestamp())
+
+    def _publish(self, totals: DataFrame, batch: Batch, cell_ts: Column) -> None:
+        keyed = totals.select(
+            key_prefix(F.col("user_id")).alias("row_key"),
+            *(F.col(name).cast("string") for name in totals.columns),
+            cell_ts.alias("cell_ts"),
+            F.lit(batch.number).cast("bigint").alias("seq"),
+        )
+        self.store.upsert(keyed, batch, family=TOTALS_FAMILY)
 
-    return start_stream(_totals(events, last_product), checkpoint, update, interval, stateful=True)
+
+def _totals(events: DataFrame, *more: Column) -> DataFrame:
+    users = events.groupBy(key_owner(F.col("user_id")).alias("user_id"))
+    return users.agg(event_count(), *type_counts(), revenue_sum(), *more)
 
 
 def stream_profile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime totals per user, started from the history and kept current from the producers' events."""
     root = scratch_folder(spark, "profile-totals")
-    store = KeyedStore(spark, f"{root}/store")
-    store_starting_totals(read_table(spark, data_dir, "ad_history"), store)
-    maintain_totals(stream_table(spark, data_dir, "ad_events"), store, f"{root}/checkpoint").awaitTermination()
-    return read_totals(store.read())
+    totals = ProfileTotals(spark, root)
+    totals.start_from(read_table(spark, data_dir, "ad_history"))
+    totals.maintain(stream_table(spark, data_dir, "ad_events"), f"{root}/checkpoint").awaitTermination()
+    return totals.read()

@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from adtrail.operators.timeline import MIN_CHUNK_ROWS_SETTING
 from adtrail.session import build_session
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import settings
+from tests.support import AT_SCALE, settings
+
+# Plans run once on few rows, so the optimising compiler would only compete for the cores.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -21,8 +23,11 @@ def spark():
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Plans run once on few rows, so the optimising compiler would only compete for the cores.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -37,8 +42,7 @@ def sample_tables() -> Path:
 
 @pytest.fixture
 def as_at_scale(spark):
-    """Make small data take the paths of large data: busy keys are cut into chunks, and joins shuffle."""
-    with settings(spark, {MIN_CHUNK_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AT_SCALE):
         yield
 
 

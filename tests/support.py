@@ -16,10 +16,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adtrail import schemas
+from adtrail.operators.timeline import MIN_CHUNK_ROWS_SETTING
 from adtrail.sources.datasets import SCHEMAS, table_path
 
 MONDAY = datetime(2025, 3, 3, tzinfo=UTC)
 
+# With these settings small data takes the paths of large data: busy keys are cut into chunks, and joins shuffle.
+AT_SCALE = {MIN_CHUNK_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def after(seconds: float = 0, **more: float) -> datetime:
     """A time counted from a Monday at midnight UTC."""
@@ -115,9 +119,9 @@ def _same(one, other) -> bool:
     return one == other
 
 
-def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns and rows in any order, floats to nine digits."""
-    assert actual.columns == expected.column_names, (actual.columns, expected.column_names)
+    assert actual.schema.names == expected.schema.names, (actual.schema.names, expected.schema.names)
     found, wanted = rows_of(actual), rows_of(expected)
     differing = [(one, other) for one, other in zip(found, wanted) if not all(map(_same, one, other))]
     assert (len(found), differing) == (len(wanted), []), f"{len(found)} rows for {len(wanted)}: {differing[:2]}"

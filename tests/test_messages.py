@@ -133,7 +133,8 @@ def test_encoding_and_parsing_give_the_events_back(spark):
 
 def test_doubles_are_spelled_as_python_spells_them(spark):
     draw = random.Random(5)
-    values = [0.0, -0.0, 1e-4, 1e-5, 1e7, 1e15, 1e16, 2e23, -2.028815210431239e16, 5e-324, math.nan, math.inf, -math.inf]
+    values = [0.0, -0.0, 1e-4, 1e-5, 1e7, 1e15, 1e16, 2e23, -2.028815210431239e16, 5e-324]
+    values += [math.nan, math.inf, -math.inf]
     values += [float(f"{draw.uniform(-10, 10):.4f}e{exponent}") for exponent in range(-12, 16) for _ in range(10)]
     spelled = frame(spark, list(enumerate(values)), "id int, value double").select("id", float_text(F.col("value")))
     assert [text for _, text in rows_of(spelled)] == list(map(str, values))

@@ -223,6 +223,20 @@ def test_removal_effects_equal_a_simulation_of_each_removal(spark, data_dir):
     assert rows_of(markov.markov_attribution(spark, data_dir)) == expected
 
 
+def test_stepping_over_one_off_products_changes_no_effect(spark):
+    journeys = {"one": "AaxB$", "two": "Ay", "three": "zB$", "four": "uv$", "five": "w", "six": "$A"}
+    rows = [
+        (user, "conversion" if step == "$" else "click", step, after(second), 0.0)
+        for user, steps in journeys.items()
+        for second, step in enumerate(steps)
+    ]
+    history = frame(spark, rows, schemas.HISTORY)
+    assert {target for _, target, _ in rows_of(markov.count_transitions(history, 2))} == {None, *"ABau"}
+    with_all_states = rows_of(markov.removal_effects(history, products=20))[:2]
+    expected = [(product, clicks, pytest.approx(effect)) for product, clicks, effect in with_all_states]
+    assert rows_of(markov.removal_effects(history, products=2)) == expected
+
+
 def test_a_chain_too_large_to_solve_directly_is_iterated(spark, monkeypatch):
     journeys = {"one": "AAB$", "two": "AC", "three": "B$", "four": "C$"}
     rows = [

@@ -1,17 +1,21 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from adtrail.operators import joins
+from adtrail.functions import clock
+from adtrail.operators import joins, periods
 from adtrail.operators.messages import classify_messages, to_rejects
-from adtrail.operators.profiles import scan_user
+from adtrail.operators.profiles import lookup_profiles, scan_user
+from adtrail.plans.messages.redrive import repair_timestamps
 from adtrail.plans.models.churn import churn_examples
 from adtrail.plans.models.evaluation import DEFAULT_CUTOFF
 from adtrail.plans.profiles.lookups import recent_events_per_user
 from adtrail.plans.reports.users import rolling_active_users
 from adtrail.sources.datasets import read_table
-from tests.support import final_plan, settings
+from tests.support import final_plan, rows_of, settings
 
 
 def test_parsing_stays_in_the_jvm_without_a_shuffle_and_is_not_repeated_by_filters(spark, awkward_dir):
@@ -20,6 +24,13 @@ def test_parsing_stays_in_the_jvm_without_a_shuffle_and_is_not_repeated_by_filte
     assert plan.count('"event_id": ?') == 1
 
 
+@pytest.mark.parametrize("step", [classify_messages, repair_timestamps])
+def test_the_parsers_generated_code_is_short_enough_for_the_jvm_to_compile(spark, awkward_dir, capsys, step):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        step(read_table(spark, awkward_dir, "ad_messages")).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_a_user_scan_filters_in_the_files_and_takes_a_top_k(spark, awkward_dir):
     plan = final_plan(scan_user(read_table(spark, awkward_dir, "store_cells"), "a"))
     assert "EqualTo(user_id,a)" in plan and "TakeOrderedAndProject" in plan
@@ -53,7 +64,23 @@ def test_a_busy_key_is_split_even_when_it_is_joined_with_an_aggregate(spark, as_
         assert "skew=true" in final_plan(joins.lookup_join(rows, rows.groupBy("key").count(), ["key"], "left"))
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(3, 3), (2, 10)])
-def test_a_prefilter_broadcasts_only_up_to_its_limit(spark, monkeypatch, limit, kept):
-    monkeypatch.setattr(joins, "MAX_PREFILTER_ROWS", limit)
-    assert joins.prefilter(spark.range(10), spark.range(3), ["id"]).count() == kept
+@pytest.mark.parametrize(("listed", "broadcast", "kept"), [(3, 3, 3), (2, 3, 3), (2, 2, 10)])
+def test_a_prefilter_lists_and_broadcasts_only_up_to_its_limits(spark, monkeypatch, listed, broadcast, kept):
+    monkeypatch.setattr(joins, "MAX_LISTED_ROWS", listed)
+    monkeypatch.setattr(joins, "MAX_PREFILTER_ROWS", broadcast)
+    rows, wanted = (spark.range(size).selectExpr("nullif(id, 0) AS key") for size in (10, 3))
+    assert joins.prefilter(rows, wanted, ["key"]).count() == kept
+
+
+def test_the_users_of_a_small_lookup_reach_the_files(spark, awkward_dir):
+    requests, cells = (read_table(spark, awkward_dir, name) for name in ("profile_requests", "store_cells"))
+    assert re.search(r"PushedFilters: \[.*In\(user_id", final_plan(lookup_profiles(requests, cells)))
+
+
+@pytest.mark.parametrize(("max_days", "kept"), [(3, [1, 2, 3, 7, 8]), (2, list(range(10)))])
+def test_a_batch_reads_only_the_days_close_to_it(spark, monkeypatch, max_days, kept):
+    monkeypatch.setattr(periods, "MAX_LISTED_DAYS", max_days)
+    days = spark.range(10).withColumn("at", F.col("id") * clock.DAY)
+    midnight = F.timestamp_micros("at")
+    close = periods.close_in_time(days.where("id IN (1, 2, 7)"), midnight, midnight, clock.HOUR)
+    assert [day for day, _ in rows_of(days.where(close))] == kept

@@ -1,23 +1,45 @@
-"""Every query that SQL can state returns what its SQL returns."""
+"""Every query that SQL can state returns what its SQL returns, and every query copes with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from adtrail.catalog import find_queries
 from adtrail.sql import sql_for
-from tests.support import assert_same_result, run_sql
+from tests.support import AT_SCALE, assert_same_result, run_sql
+
+QUERIES = find_queries()
+CASES = [(name, tables) for name, query in QUERIES.items() if sql_for(query) for tables in ("sample", "awkward")]
+CASES += [(name, "empty") for name in QUERIES]
+
 
-QUERIES = [pytest.param(query, id=name) for name, query in find_queries().items() if sql_for(query)]
+@pytest.fixture(scope="module")
+def folders(sample_tables, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"sample": str(sample_tables / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
 
 
-def check(spark, query, data_dir):
-    assert_same_result(query(spark, str(data_dir)), run_sql(sql_for(query), data_dir))
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The future result of each selected case. Jobs on small data mostly wait, so several run side by side."""
+    at_scale = spark.newSession()
+    for setting in AT_SCALE.items():
+        at_scale.conf.set(*setting)
 
+    def run(name: str, tables: str):
+        return QUERIES[name](at_scale if tables == "awkward" else spark, folders[tables]).toArrow()
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_sample_tables(spark, query, sample_tables):
-    check(spark, query, sample_tables / "sf0.01")
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        # PySpark sets up its callbacks with the first stream, which two threads must not do at once.
+        wait([pool.submit(run, "stream_ingest_counts", "empty")])
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_awkward_tables_with_busy_keys_split(spark, query, awkward_dir, as_at_scale):
-    check(spark, query, awkward_dir)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query(results, folders, name, tables):
+    result = results[name, tables].result()
+    if sql := sql_for(QUERIES[name]):
+        assert_same_result(result, run_sql(sql, folders[tables]))
+    else:
+        assert result.num_rows == 0

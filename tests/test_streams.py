@@ -6,6 +6,7 @@ import pytest
 
 from adtrail import schemas
 from adtrail.operators.profiles import RESPONSES, lookup_profiles
+from adtrail.plans.maintenance.store_upkeep import compact
 from adtrail.sources.datasets import SCHEMAS, read_table, stream_files, table_path
 from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sources.tables import Snapshot, Table
@@ -51,14 +52,15 @@ def test_recent_events(spark, feed, output, expect):
     expect(user_state.ranked_pages(pages), user_state.stream_recent_events)
 
 
-def test_profile_totals(spark, feed, output, expect, awkward_dir):
+def test_profile_totals_with_compactions_in_between(spark, feed, output, expect, awkward_dir):
     def start(events, checkpoint):
-        user_state.store_starting_totals(read_table(spark, awkward_dir, "ad_history"), store)
-        return user_state.maintain_totals(events, store, checkpoint)
+        totals.start_from(read_table(spark, awkward_dir, "ad_history"))
+        compact(totals.store)
+        return totals.maintain(events, checkpoint)
 
-    store = KeyedStore(spark, output)
+    totals = user_state.ProfileTotals(spark, output)
     feed("ad_events", start)
-    expect(user_state.read_totals(store.read()), user_state.stream_profile_totals)
+    expect(totals.read(), user_state.stream_profile_totals)
 
 
 def test_product_windows(spark, feed, output, expect):
@@ -79,11 +81,11 @@ def test_sessions(spark, feed, output, expect):
     expect(sessions.read(), journeys.stream_sessions)
 
 
-def test_a_late_event_joins_two_sessions(spark, feed, output):
+def test_a_late_event_joins_two_sessions_across_midnight(spark, feed, output):
     sessions = journeys.sessions_table(spark, output)
-    rows = [(0, None, "u", "click", "A", after(second).timestamp(), 0.5) for second in (0, 3600, 1800)]
+    rows = [(0, None, "u", "click", "A", after(second).timestamp(), 0.5) for second in (-1800, 1800, 0)]
     feed("ad_events", lambda events, checkpoint: journeys.maintain_sessions(events, sessions, checkpoint), rows)
-    assert rows_of(sessions.read()) == [("u", after(0), after(3600), 3, 1.5)]
+    assert rows_of(sessions.read()) == [("u", after(-1800), after(1800), 3, 1.5)]
 
 
 def test_click_matches(spark, feed, output, expect, as_at_scale):
@@ -92,6 +94,14 @@ def test_click_matches(spark, feed, output, expect, as_at_scale):
     expect(matcher.matches(), journeys.stream_click_conversion_join)
 
 
+def test_late_conversions_and_clicks_find_each_other_across_midnight(spark, feed, output):
+    arrivals_in_order = [("click", -3600), ("conversion", 0), ("click", -1)]
+    rows = [(n, None, "u", kind, "A", after(at).timestamp(), 0.0) for n, (kind, at) in enumerate(arrivals_in_order)]
+    matcher = journeys.ClickMatcher(spark, output)
+    feed("ad_events", matcher.start, rows)
+    assert rows_of(matcher.matches()) == [(0, "u", "A", 1, 3600.0), (2, "u", "A", 1, 1.0)]
+
+
 def test_deduplication(spark, feed, output, expect):
     kept = Table(spark, output, schemas.EVENTS)
     feed("ad_events", lambda events, checkpoint: arrivals.deduplicate_events(events, kept, checkpoint), in_order=True)
@@ -134,7 +144,7 @@ def test_lookups_during_an_ingest_each_see_one_whole_version_of_the_store(spark,
     store = KeyedStore(spark, output)
     store.attach(table_path(awkward_dir, "store_cells"))
     messages, requests = (read_table(spark, awkward_dir, name) for name in ("ad_messages", "profile_requests"))
-    responses = rows_of(serving.serve_while_ingesting(messages, requests, output, str(tmp_path)))
+    responses = rows_of(serving.serve_while_ingesting(messages, requests, output, str(tmp_path), PIECES))
     assert [row[0] for row in responses] == [row[0] for row in rows_of(requests)]
 
     versions = {row[-1] for row in responses}
