@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.operators.chunks import chunk_size
+
 # :func:`prefilter` lists the keys of at most this many rows in a filter that reaches the files.
 MAX_LISTED_ROWS = 1000
 
@@ -25,6 +27,29 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
+    """A :func:`lookup_join` that deals the rows of each busy key out over many tasks by their unique ``row_id``.
+
+    Adaptive execution sizes a task by what it reads. That is too late where narrow rows each pick up a wide one.
+    """
+    total = rows.count()
+    per_salt = chunk_size(rows.sparkSession, total)
+    if total <= per_salt:
+        return lookup_join(rows, table, [key], how)
+    counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).agg(F.ceil(F.count("*") / per_salt).alias("salts"))
+    # There are fewer busy keys than chunks.
+    busy = F.broadcast(counts.where(F.col("salts") > 1))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("key_hash", F.xxhash64(key)).join(busy, "key_hash", "left")
+        return marked.select(*side.columns, salt.alias("salt"))
+
+    dealt = with_salt(rows, F.pmod(F.xxhash64(row_id), salts))
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup_join(dealt, copied, [key, "salt"], how).drop("salt")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows whose key isn't ``wanted``, if that is possible without a shuffle.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.row_keys import key_prefix
 from adtrail.operators.cells import RECORD_KEY, cells_to_records, precedence
-from adtrail.operators.joins import lookup_join, prefilter, stack
+from adtrail.operators.joins import lookup_join, prefilter, salted_join, stack
 from adtrail.operators.ranking import top_rows
 from adtrail.operators.timeline import Frame, Timeline, running_max
 from adtrail.schemas import EVENT_QUALIFIERS
@@ -100,7 +100,7 @@ def answer_requests(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     documents = profiles.where(names_user()).withColumn("body", profile_json())
     status = request_status(F.col("event_count").isNotNull())
     error = F.when(status == INVALID, ERRORS[INVALID]).otherwise(ERRORS[UNKNOWN])
-    return lookup_join(requests, documents, ["user_id"], "left").select(
+    return salted_join(requests, documents, "user_id", "request_id", "left").select(
         "request_id",
         "user_id",
         status.alias("status"),
@@ -127,7 +127,7 @@ def scan_ranges(requests: DataFrame, cells: DataFrame, limit: int = PAGE_SIZE) -
     )
     key_order = Timeline(stack(cells.select(F.col("row_key").alias("key")), starts), [], ["key"])
     pages = key_order.least(records, starts.select("key").distinct(), "record", limit, Frame.FROM_HERE)
-    found = lookup_join(starts, pages, ["key"]).select("*", F.posexplode("least").alias("index", "record"))
+    found = salted_join(starts, pages, "key", "request_id").select("*", F.posexplode("least").alias("index", "record"))
     return found.select(
         "request_id",
         (F.col("index") + 1).alias("position"),

@@ -7,7 +7,6 @@ without any busy key the plan is a plain window.
 """
 
 import json
-import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -18,18 +17,12 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from adtrail.operators.chunks import chunk_size
 from adtrail.operators.joins import lookup_join, stack
 from adtrail.operators.ranking import top_rows
-from adtrail.session import shuffle_partitions
 
-MIN_CHUNK_ROWS_SETTING = "spark.adtrail.minChunkRows"
-DEFAULT_MIN_CHUNK_ROWS = 20_000
-CHUNKS_PER_TASK = 4
 SAMPLES_PER_CHUNK = 20
 
-# Bounds the sample and every per-chunk table that is broadcast, whatever the size of the data.
-MAX_CHUNKS = 32_768
-
 _CHUNK = "timeline_chunk"
 
 
@@ -98,8 +91,7 @@ class Timeline:
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         position = [key_hash.alias("key_hash"), *map(F.col, order)]
         positions = like.select(*position)
-        min_rows = int(like.sparkSession.conf.get(MIN_CHUNK_ROWS_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
-        sample, per_chunk = _sample(positions, min_rows if keys else 1)
+        sample, per_chunk = _sample(positions, min_chunk_rows=None if keys else 1)
         by_key = (list(group) for _, group in groupby(sample, key=lambda sampled: sampled[0]))
         cuts = sorted({cut for group in by_key for cut in group[per_chunk::per_chunk]})
         self._has_busy_position = max(Counter(sample).values(), default=0) > per_chunk
@@ -134,6 +126,7 @@ class Timeline:
             carried[f"carried_{name}"] = m.aggregate(F.col(name)).over(other_chunks)
             merge = F.coalesce if m.frame is Frame.ALL else m.merge
             merged[name] = merge(F.col(f"carried_{name}"), F.col(name))
+        # One row per chunk of a busy key.
         carry = F.broadcast(totals.withColumns(carried).drop(*measures))
         local = self._windowed(self._chunked(rows), measures)
         return lookup_join(local, carry, chunk_keys, "left").withColumns(merged).drop(_CHUNK, *carried)
@@ -178,11 +171,13 @@ class Timeline:
         )
 
 
-def _sample(positions: DataFrame, min_chunk_rows: int) -> tuple[list[tuple], int]:
-    """A sorted sample of the positions, and how many of them stand for one chunk. It is empty if all fit in one."""
+def _sample(positions: DataFrame, min_chunk_rows: int | None) -> tuple[list[tuple], int]:
+    """A sorted sample of the positions, and how many of them stand for one chunk. It is empty if all fit in one.
+
+    Its size depends on the number of chunks, which is bounded, and not on the number of rows.
+    """
     rows = positions.count()
-    chunks = min(CHUNKS_PER_TASK * shuffle_partitions(positions.sparkSession), MAX_CHUNKS)
-    chunk_rows = max(min_chunk_rows, math.ceil(rows / chunks))
+    chunk_rows = chunk_size(positions.sparkSession, rows, min_chunk_rows)
     per_chunk = min(SAMPLES_PER_CHUNK, chunk_rows)
     if rows <= chunk_rows:
         return [], per_chunk

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adtrail import schemas
-from adtrail.operators.timeline import MIN_CHUNK_ROWS_SETTING
+from adtrail.operators.chunks import MIN_CHUNK_ROWS_SETTING
 from adtrail.sources.datasets import SCHEMAS, table_path
 
 MONDAY = datetime(2025, 3, 3, tzinfo=UTC)

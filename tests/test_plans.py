@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,15 @@ def test_a_busy_key_is_split_even_when_it_is_joined_with_an_aggregate(spark, as_
         assert "skew=true" in final_plan(joins.lookup_join(rows, rows.groupBy("key").count(), ["key"], "left"))
 
 
+def test_a_salted_join_spreads_a_busy_key_without_adaptive_execution(spark, as_at_scale):
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, NULL, id % 500) AS key")
+    table = spark.range(400).selectExpr("nullif(id, 0) AS key", "id AS value")
+    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+        joined = rows_of(joins.salted_join(rows, table, "key", "id", "left").withColumn("task", F.spark_partition_id()))
+    assert [row[:3] for row in joined] == rows_of(joins.lookup_join(rows, table, ["key"], "left"))
+    assert max(Counter(row[3] for row in joined).values()) < 900
+
+
 @pytest.mark.parametrize(("listed", "broadcast", "kept"), [(3, 3, 3), (2, 3, 3), (2, 2, 10)])
 def test_a_prefilter_lists_and_broadcasts_only_up_to_its_limits(spark, monkeypatch, listed, broadcast, kept):
     monkeypatch.setattr(joins, "MAX_LISTED_ROWS", listed)
