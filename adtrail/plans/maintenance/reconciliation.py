@@ -13,7 +13,7 @@ from adtrail.operators.joins import lookup_join, stack
 from adtrail.plans.maintenance.store_upkeep import working_store
 from adtrail.sources.datasets import read_table
 from adtrail.sources.keyed_store import KeyedStore, processing_time
-from adtrail.sources.scratch import cached, materialize, scratch_folder
+from adtrail.sources.scratch import materialize, scratch_folder
 from adtrail.sources.tables import Table
 
 KINDS = ("matched", "differing", "history_only", "store_only")
@@ -55,10 +55,10 @@ def reconcile(history: DataFrame, cells: DataFrame, path: str) -> DataFrame:
     """Write the keys on which the sinks disagree to the table at ``path``, and count all keys by day and kind."""
     kind = F.col("kind")
     # Matched keys are only counted, so their text need not be kept.
-    keys = compare_sinks(history, cells).withColumn("row_key", F.when(kind != "matched", F.col("row_key")))
-    with cached(keys):
-        Table(history.sparkSession, path, DISCREPANCIES).replace(keys.where(kind != "matched"))
-        return materialize(keys.groupBy("day").agg(*(F.count_if(kind == name).alias(name) for name in KINDS)))
+    unless_matched = F.when(kind != "matched", F.col("row_key"))
+    keys = materialize(compare_sinks(history, cells).withColumn("row_key", unless_matched))
+    Table(history.sparkSession, path, DISCREPANCIES).replace(keys.where(kind != "matched"))
+    return keys.groupBy("day").agg(*(F.count_if(kind == name).alias(name) for name in KINDS))
 
 
 def reconcile_history_store(spark: SparkSession, data_dir: str) -> DataFrame:

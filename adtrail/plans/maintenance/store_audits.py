@@ -8,9 +8,11 @@ from adtrail.functions.row_keys import key_prefix, reverse_millis
 from adtrail.operators.activity import having
 from adtrail.operators.cells import CELL_KEY, RECORD_KEY
 from adtrail.operators.columns import computed_once
+from adtrail.operators.joins import lookup_join
 from adtrail.operators.profiles import PAGE_SIZE, recent_events
 from adtrail.operators.timeline import Frame, Timeline, running_max, running_sum
 from adtrail.sources.datasets import read_table
+from adtrail.sources.scratch import materialize
 
 # How far an event's time may lie ahead of or behind its first write before its clock counts as faulty.
 MAX_AHEAD_MS = 300 * 1000
@@ -20,9 +22,16 @@ SPLIT_RANGES = 16
 
 
 def change_feed(cells: DataFrame) -> DataFrame:
-    """Every version of a cell whose value differs from that of the version before it."""
+    """Every version of a cell whose value differs from that of the version before it.
+
+    Most keys were written once. Those are left out before any versions are put in order.
+    """
     order = ["at", "seq"]
     versions = cells.select(*CELL_KEY, F.unix_micros("cell_ts").alias("at"), "seq", "cell_value")
+    versions = versions.withColumn("key_hash", F.xxhash64("row_key"))
+    differ = (F.min("at") != F.max("at")) | (F.min("seq") != F.max("seq"))
+    rewritten = materialize(versions.groupBy("key_hash").agg(differ.alias("differ")).where("differ"))
+    versions = materialize(lookup_join(versions, rewritten, ["key_hash"], "left_semi").drop("key_hash"))
     timeline = Timeline(versions, CELL_KEY, order)
     compared = timeline.running(
         timeline.distinct(versions),

@@ -1,4 +1,4 @@
-"""The command line, from generating events to erasing a user."""
+"""The command line, from generating events to erasing a user. The users are made up for the tests."""
 
 import json
 
@@ -7,6 +7,7 @@ import pytest
 from adtrail import schemas
 from adtrail.cli import main
 from adtrail.operators.profiles import RESPONSES
+from adtrail.sources.history import History
 from adtrail.sources.tables import Table
 from adtrail.streaming.serving import VERSIONED_RESPONSES
 from tests.support import MONDAY, append_file, rows_of
@@ -29,7 +30,7 @@ def test_from_generated_events_to_a_profile_and_its_erasure(spark, run, tmp_path
     run("publish", "events", "log")
     for job in ("ingest", "replay"):
         run(job, "log", "checkpoint", "history", "store", "quarantine")
-    assert Table(spark, f"{tmp_path}/history", schemas.HISTORY).read().count() == 201
+    assert History(spark, f"{tmp_path}/history").read().count() == 201
 
     for job in ("repair", "consolidate"):
         run(job, "history", "store")
@@ -52,6 +53,13 @@ def test_from_generated_events_to_a_profile_and_its_erasure(spark, run, tmp_path
         run("profile ann", "store")
 
 
+def test_a_backfill(spark, run, tmp_path):
+    (tmp_path / "archive" / "monday").mkdir(parents=True)
+    (tmp_path / "archive" / "monday" / "part.jsonl").write_text('{"user_id": "ann"}')
+    run("backfill", "archive", "history", "quarantine", "report")
+    assert rows_of(History(spark, f"{tmp_path}/history").read()) == [("ann", None, None, None, None)]
+
+
 def test_a_query_by_name(spark, run, awkward_dir, tmp_path):
     run(f"query history_quality_report --data-dir {awkward_dir}", "output")
     assert spark.read.parquet(f"{tmp_path}/output").count() == 7

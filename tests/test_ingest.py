@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from adtrail import schemas
 from adtrail.operators.cells import cells_to_records
+from adtrail.operators.messages import parse_events
 from adtrail.sources.datasets import stream_files
 from adtrail.sources.generator import generate_ad_events
 from adtrail.sources.message_log import from_kafka_records, publish_messages, read_messages, with_batch_ids
@@ -174,3 +175,16 @@ def test_a_streaming_producer_counts_its_events_and_publishes_each_once(spark, t
     forget_last_commit(tmp_path / "checkpoint")
     publish()
     assert sizes(ingest(spark, tmp_path, "ingest-checkpoint")) == [5, 15, 0, 1]
+
+
+def test_a_generated_stream_has_the_same_events_as_a_generated_table(spark, tmp_path):
+    stream = publish_stream(generate_ad_events(spark, None), f"{tmp_path}/log", f"{tmp_path}/checkpoint")
+    try:
+        for _ in range(120):
+            if stream.awaitTermination(0.5) or any(progress.numInputRows for progress in stream.recentProgress):
+                break
+    finally:
+        stream.stop()
+    logged = parse_events(read_messages(spark, f"{tmp_path}/log", streaming=False))
+    events = rows_of(logged.select(*schemas.EVENTS.names))
+    assert events and events == rows_of(generate_ad_events(spark, len(events)))

@@ -1,6 +1,7 @@
 """The sinks: writes show all at once, count once, and never damage what is there."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from adtrail.plans.maintenance.consolidation import merge_small_writes
-from adtrail.sources.scratch import CHECKPOINT_SETTING, materialize
+from adtrail.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from adtrail.sources.tables import Batch, ConcurrentRewrite, SchemaMismatch, Table
 from adtrail.sources.upserts import UpsertTable
 from tests.support import frame, rows_of, settings
@@ -116,3 +117,9 @@ def test_scratch_data_goes_to_the_sessions_shared_folder(spark, tmp_path):
     with settings(spark, changeable), settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
         files = materialize(spark.range(3)).inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(cluster, "step")
