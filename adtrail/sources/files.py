@@ -56,11 +56,14 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> bool:
+        return self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> bool:
         """Create the file so that readers see all of it or nothing. Return False if it exists already."""
         draft = Location(self._spark, f"{self._path.getParent().toString()}/.draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists():
