@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from adtrail.llm.bpe import tokenizer_file
 from adtrail.llm.html_extraction import extract_main_text, fit_block_classifier
 from adtrail.llm.language_id import fit_language_identifier, identify_languages
+from adtrail.llm.language_model import score_documents, train_language_model
 from adtrail.llm.mixing import plan_mix
+from adtrail.llm.near_duplicates import near_duplicate_classes
+from adtrail.llm.neighbours import build_neighbour_index, nearest_neighbours
 from adtrail.llm.packing import cut_pieces, pack_pieces
+from adtrail.llm.repeats import find_repeats
 from adtrail.llm.token_counts import count_tokens
+from adtrail.llm.vector_duplicates import link_similar_vectors
 from adtrail.llm.word_encoder import WordEncoder
 from adtrail.sources.datasets import table_path
 
@@ -33,13 +38,23 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
-    encoder = WordEncoder.from_file(tokenizer_file(PACKING_TOKENIZER))
-    pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), encoder, END_ID)
+def packing_layout(documents: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum in place of its ids."""
+    pieces = cut_pieces(documents, WordEncoder.from_file(tokenizer_file(PACKING_TOKENIZER)), END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every embedding whose id is divisible by 50."""
+    index = build_neighbour_index(read_corpus_table(spark, data_dir, "embeddings"))
+    return nearest_neighbours(index, F.col("vec_id") % 50 == 0)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return packing_layout(read_corpus_table(spark, data_dir, "documents"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it has more than 512 tokens."""
     counts = count_tokens(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER))
@@ -51,6 +66,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, MIX_BUDGET, MAX_PASSES)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings of one label that cosines of at least 0.93 connect."""
+    return link_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = read_corpus_table(spark, data_dir, "pages")
@@ -59,8 +79,34 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
 
 
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each document, where five-word shingles with a similarity of at least 0.8 link two."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a trigram model of four fifths of them."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, 5)
+    model = train_language_model(documents.where(~held_out))
+    train_tokens = F.lit(model.layout().tokens).cast("long").alias("train_tokens")
+    columns = "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    return score_documents(documents, model).select(*columns)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document, learned from three quarters of them."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 4)
     predicted = identify_languages(documents, fit_language_identifier(documents.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing every repeated string of 400 bytes takes from each document, with a digest of what is left."""
+    removed = F.col("n_bytes") - F.length("kept")
+    return find_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
