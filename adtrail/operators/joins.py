@@ -27,16 +27,20 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, row_id: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, row_id: Column | str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """A :func:`lookup_join` that deals the rows of each busy key out over many tasks by their unique ``row_id``.
 
     Adaptive execution sizes a task by what it reads. That is too late where narrow rows each pick up a wide one.
+    Busy keys are counted in ``like``, if that is a cheaper table with the same keys as ``rows``.
     """
-    total = rows.count()
+    like = rows if like is None else like
+    total = like.count()
     per_salt = chunk_size(rows.sparkSession, total)
     if total <= per_salt:
         return lookup_join(rows, table, [key], how)
-    counts = rows.groupBy(F.xxhash64(key).alias("key_hash")).agg(F.ceil(F.count("*") / per_salt).alias("salts"))
+    counts = like.groupBy(F.xxhash64(key).alias("key_hash")).agg(F.ceil(F.count("*") / per_salt).alias("salts"))
     # There are fewer busy keys than chunks.
     busy = F.broadcast(counts.where(F.col("salts") > 1))
     salts = F.coalesce("salts", F.lit(1))

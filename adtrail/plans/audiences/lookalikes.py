@@ -1,99 +1,80 @@
 """Finding for each user another who clicked nearly the same products.
 
-Users meet in buckets of a common signature. Each bucket elects its two users with the fewest products, and every member
-is compared with the first of them that isn't the member itself. So the work is linear however full a bucket is.
-
-* A small set signs with each of its subsets of at least half its size. Among the users who have a subset, the one with
-  the fewest products is the most similar on its account, so between small sets the best neighbour is found exactly if
-  the similarity is at least one half.
-* A large set, and any that could be half as similar to one, signs with bands of MinHash values (Broder, 1997).
-
-The search works on sketches of bounded size, which for all but the widest users are the whole set. The similarity of
-the neighbour that it finds is then counted exactly, over all products of both.
+Users with the same set of products are matched by a hash of the whole set. Different sets meet in a forest of MinHash
+signatures (Bawa, Condie and Ganesan, 2005). Each tree puts all products in a random order, and a set's signature is its
+products in that order. Sorting the signatures splits every crowded bucket by longer and longer ones, and leaves a set
+next to those that agree with it for longest. So each set has two candidates per tree, is itself a candidate, and the
+work is linear however crowded the buckets are. The exact Jaccard index, over all products, picks the neighbour.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail.functions.numbers import uniform
 from adtrail.operators.activity import click_edges
 from adtrail.operators.joins import lookup_join, stack
 from adtrail.operators.ranking import top_rows
+from adtrail.operators.timeline import Frame, Timeline, running_max
 from adtrail.sources.datasets import read_table
 from adtrail.sources.scratch import materialize
 
 MIN_PRODUCTS = 3
-SMALL_SET = 8
+TREES = 32
 
-# A sketch holds the least hashes of a user's products, at most this many.
-SKETCH_SIZE = 256
+# Two sets that are half alike agree in this many places once in 4,000 trees, so longer signatures would split no more.
+SIGNATURE_LENGTH = 12
 
-# MinHash values per band. Short bands find neighbours where users are sparse, long ones where they are crowded.
-BAND_WIDTHS = (2,) * 8 + (3,) * 16 + (4,) * 16 + (6,) * 8
 
-
-def nearest_users(history: DataFrame, min_products: int = MIN_PRODUCTS) -> DataFrame:
+def nearest_users(history: DataFrame, min_products: int = MIN_PRODUCTS, trees: int = TREES) -> DataFrame:
     """Each user with at least ``min_products`` clicked products, the best neighbour found, and their Jaccard index."""
     edges = materialize(click_edges(history))
-    users = edges.groupBy("user_id").agg(F.count("*").alias("products")).where(F.col("products") >= min_products)
-    sketches = materialize(_sketches(edges, users))
-    pairs = materialize(_most_similar(_candidates(sketches), sketches))
-
-    theirs = edges.withColumnRenamed("user_id", "neighbour")
-    in_both = lookup_join(lookup_join(edges, pairs, ["user_id"]), theirs, ["neighbour", "product_id"], "left_semi")
-    overlaps = in_both.groupBy(*pairs.columns).agg(F.count("*").alias("common"))
-    similarity = F.col("common") / (F.col("products") + F.col("their_products") - F.col("common"))
-    found = users.join(overlaps, "user_id", "left")
-    return found.select("user_id", "products", "neighbour", similarity.alias("similarity"))
-
-
-def _sketches(edges: DataFrame, users: DataFrame) -> DataFrame:
-    """Each user's least product ``hashes``, and their ``coverage``: the share of all hashes that they speak for."""
-    # A product with one user adds to that user's size but to no overlap, so it is left out.
-    shared = edges.groupBy("product_id").count().where(F.col("count") > 1)
-    useful = lookup_join(lookup_join(edges, users, ["user_id"]), shared, ["product_id"], "left_semi")
-    least = top_rows(useful.withColumn("hash", F.xxhash64("product_id")), ["user_id"], ["hash"], SKETCH_SIZE)
-    coverage = F.when(F.count("*") < SKETCH_SIZE, 1.0).otherwise(F.max("hash") / 2.0**64 + 0.5)
-    return least.groupBy("user_id", "products").agg(F.collect_list("hash").alias("hashes"), coverage.alias("coverage"))
-
-
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Each user with the ``neighbour`` that each of their buckets offers."""
-    signed = materialize(stack(_subset_signatures(sketches), _minhash_signatures(sketches)))
-    elected = top_rows(signed, ["signature"], ["products", F.xxhash64("signature", "user_id")], 2)
-    places = (F.max(F.when(F.col("position") == place, F.col("user_id"))).alias(f"place_{place}") for place in (1, 2))
-    buckets = elected.groupBy("signature").agg(*places).where(F.col("place_2").isNotNull())
-    other = F.when(F.col("place_1") == F.col("user_id"), F.col("place_2")).otherwise(F.col("place_1"))
-    return lookup_join(signed, buckets, ["signature"]).select("user_id", other.alias("neighbour")).distinct()
-
-
-def _most_similar(candidates: DataFrame, sketches: DataFrame) -> DataFrame:
-    theirs = sketches.toDF("neighbour", "their_products", "their_hashes", "their_coverage")
-    compared = lookup_join(candidates, theirs, ["neighbour"]).join(sketches, "user_id")
-    common = F.size(F.array_intersect("hashes", "their_hashes")) / F.least("coverage", "their_coverage")
-    # This orders neighbours as the Jaccard index does.
-    closeness = common / (F.col("products") + F.col("their_products"))
-    best = top_rows(compared, ["user_id"], [closeness.desc(), "neighbour"], 1)
-    return best.select("user_id", "neighbour", "their_products")
-
-
-def _subset_signatures(sketches: DataFrame) -> DataFrame:
-    small = sketches.where(F.size("hashes") <= SMALL_SET)
-    subsets = F.pow(F.lit(2), F.size("hashes")).cast("int")
-    masks = small.withColumn("mask", F.explode(F.sequence(F.lit(1), subsets - 1)))
-    signature = F.lit(0).cast("bigint")
-    for index in range(SMALL_SET):
-        member = F.when(F.bit_get("mask", F.lit(index)) == 1, F.get("hashes", index))
-        signature = signature.bitwiseXOR(member.otherwise(0))
-    large_enough = masks.where(2 * F.bit_count("mask") >= F.col("products"))
-    return large_enough.select("user_id", "products", signature.alias("signature"))
-
-
-def _minhash_signatures(sketches: DataFrame) -> DataFrame:
-    large = sketches.where(2 * F.size("hashes") > SMALL_SET)
-    bands = large.select("*", F.posexplode(F.lit(list(BAND_WIDTHS))).alias("band", "width"))
-    draws = (F.when(F.col("width") > draw, F.xxhash64("band", F.lit(draw), "hash")) for draw in range(max(BAND_WIDTHS)))
-    members = bands.withColumn("hash", F.explode("hashes")).groupBy("user_id", "products", "band")
-    return members.agg(F.xxhash64(*map(F.min, draws)).alias("signature")).drop("band")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "product_id")).alias(half) for half in ("low", "high"))
+    users = edges.groupBy("user_id").agg(F.count("*").alias("products"), F.struct(*halves).alias("whole_set"))
+    users = materialize(users.where(F.col("products") >= min_products))
+    sets = users.groupBy("whole_set", "products").agg(F.min("user_id").alias("first"), F.max("user_id").alias("last"))
+
+    members = materialize(lookup_join(edges, sets.select(F.col("first").alias("user_id"), "products"), ["user_id"]))
+    nearest = _most_similar(_adjacent_sets(members, trees), members)
+    found = lookup_join(users, sets.drop("products"), ["whole_set"]).join(nearest, "user_id", "left")
+    twin = F.nullif(F.coalesce(F.nullif("first", "user_id"), "last"), F.col("user_id"))
+    similarity = F.when(twin.isNotNull(), 1.0).otherwise(F.col("similarity")).alias("similarity")
+    return found.select("user_id", "products", F.coalesce(twin, "neighbour").alias("neighbour"), similarity)
+
+
+def _adjacent_sets(members: DataFrame, trees: int) -> DataFrame:
+    """The pairs of a ``smaller`` and a ``larger`` set that are next to each other in some tree."""
+    # A product of one set adds to no overlap. Rare products tend to come first, since sharing one says more.
+    shared = materialize(members.groupBy("product_id").count().where(F.col("count") > 1))
+    rarity = F.log1p((shared.agg(F.max("count")).first()[0] or 1) / F.col("count"))
+    drawn = lookup_join(members, shared, ["product_id"]).withColumn("tree", F.explode(F.lit(list(range(trees)))))
+    place = (1 - F.pow(uniform(F.col("tree"), F.col("product_id")), 1 / rarity)) * (2**40 - 1)
+    drawn = drawn.select("tree", "user_id", "products", place.cast("bigint").alias("place"))
+
+    signature = F.array_join(F.sort_array(F.collect_list(F.lpad(F.hex("place"), 10, "0"))), "").alias("signature")
+    leading = top_rows(drawn, ["tree", "user_id"], ["place"], SIGNATURE_LENGTH)
+    signed = materialize(leading.groupBy("tree", "user_id", "products").agg(F.min("place").alias("root"), signature))
+    # The tie-break differs between trees, so sets with equal signatures meet different ones in each.
+    signed, order = signed.withColumn("turn", F.xxhash64("tree", "user_id")), ["signature", "turn"]
+    own = F.struct("products", "user_id")
+    previous = running_max(F.struct(*order, own.alias("own")), Frame.BEFORE)
+    paired = Timeline(signed, ["tree", "root"], order).running(signed, previous=previous).where("previous IS NOT NULL")
+    ends = F.least(own, "previous.own").alias("smaller"), F.greatest(own, "previous.own").alias("larger")
+    return paired.select(*ends).distinct()
+
+
+def _most_similar(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Each set's best partner. Only the products of a pair's smaller set are looked up in the other."""
+    holdings = members.select(F.struct("products", "user_id").alias("smaller"), "product_id")
+    asked = lookup_join(holdings, pairs, ["smaller"])
+    in_both = lookup_join(asked, holdings.withColumnRenamed("smaller", "larger"), ["larger", "product_id"], "left_semi")
+    similarity = F.col("count") / (F.col("smaller.products") + F.col("larger.products") - F.col("count"))
+    directions = (
+        F.struct(F.col(f"{one}.user_id"), F.col(f"{other}.user_id").alias("neighbour"))
+        for one, other in (("smaller", "larger"), ("larger", "smaller"))
+    )
+    overlaps = in_both.groupBy("smaller", "larger").count()
+    rated = overlaps.select(F.inline(F.array(*directions)), similarity.alias("similarity"))
+    return top_rows(rated, ["user_id"], [F.desc("similarity"), "neighbour"], 1)
 
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:

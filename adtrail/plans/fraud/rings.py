@@ -6,10 +6,11 @@ a slot would take the square of a busy slot, so links are found in three steps,
 1. Slots with one user, and users with too few other slots, can't be part of a link and are dropped.
 2. Users with the very same slots, as bots in step have, become one node that counts for all of them.
 3. Each node takes the cheaper of two searches. It *probes*, reading the other visitors of its slots, if those are
-   quiet. If they are busy it *signs* with two of its slots at a time, and meets only nodes that share both.
+   quiet. If they are busy it *signs* with two of its slots at a time, and meets only nodes that share both. In a real
+   ring most nodes share both, so the meetings that signing would cause are counted before the choice is made.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions import clock
@@ -31,6 +32,7 @@ MAX_SIGNING_SLOTS = 4096
 TILE_NODES = 1024
 
 _SLOT = ["product_id", "second"]
+_SIGNATURE = ["first", "later"]
 
 
 def find_rings(history: DataFrame, min_shared: int = MIN_SHARED_SLOTS) -> DataFrame:
@@ -39,11 +41,14 @@ def find_rings(history: DataFrame, min_shared: int = MIN_SHARED_SLOTS) -> DataFr
         raise ValueError(f"min_shared must be at least 2, not {min_shared}")
     visits = _shared_visits(history)
     users = _users_by_pattern(visits, min_shared)
-    nodes = materialize(
-        users.groupBy("pattern", "signs").agg(F.min("user_id").alias("node"), F.count("*").alias("twins"))
-    )
-    node_visits = lookup_join(visits.withColumnRenamed("user_id", "node"), nodes.select("node", "signs"), ["node"])
-    links = materialize(stack(_probed_links(node_visits, min_shared), _signed_links(node_visits, min_shared)))
+    patterns = users.groupBy("pattern", "probe_cost")
+    nodes = materialize(patterns.agg(F.min("user_id").alias("node"), F.count("*").alias("twins")))
+    node_visits = lookup_join(visits.withColumnRenamed("user_id", "node"), nodes.drop("twins"), ["node"])
+    signatures = _shared_signatures(node_visits.where(_may_sign()), min_shared)
+    signers = _signers(nodes, signatures)
+    marked = lookup_join(node_visits.select("node", *_SLOT), signers, ["node"], "left").fillna(False, "signs")
+    signed = lookup_join(signatures, signers, ["node"], "left_semi")
+    links = materialize(stack(_probed_links(marked, min_shared), _signed_links(signed, min_shared)))
 
     ends = lookup_join(both_directions(links), nodes.select(F.col("node").alias("other"), "twins"), ["other"])
     neighbours = ends.groupBy(F.col("one").alias("node")).agg(F.sum("twins").alias("neighbours"))
@@ -51,7 +56,7 @@ def find_rings(history: DataFrame, min_shared: int = MIN_SHARED_SLOTS) -> DataFr
     linked = nodes.join(neighbours, "node", "left").withColumn("links", link_count).where(F.col("links") > 0)
     placed = with_components(linked, "node", links)
     rings = placed.groupBy("component").agg(F.min("node").alias("ring_id"), F.sum("twins").alias("ring_size"))
-    members = lookup_join(users.drop("signs"), lookup_join(placed, rings, ["component"]), ["pattern"])
+    members = lookup_join(users.drop("probe_cost"), lookup_join(placed, rings, ["component"]), ["pattern"])
     return members.select("user_id", "ring_id", "ring_size", "links")
 
 
@@ -64,15 +69,28 @@ def _shared_visits(history: DataFrame) -> DataFrame:
 
 
 def _users_by_pattern(visits: DataFrame, min_shared: int) -> DataFrame:
-    """Each user's set of slots as a 128-bit ``pattern``, and whether signing is the cheaper search for it."""
+    """Each user's set of slots as a 128-bit ``pattern``, and the number of others whom probing them meets."""
     slots = F.count("*")
     halves = (F.bit_xor(F.xxhash64(F.lit(half), *_SLOT)).alias(half) for half in ("low", "high"))
-    signs = (slots <= MAX_SIGNING_SLOTS) & (F.pow(slots, 2) / 2 < F.sum(F.col("crowd") - 1))
     pattern = F.struct(slots.alias("slots"), *halves)
-    users = visits.groupBy("user_id").agg(pattern.alias("pattern"), signs.alias("signs"))
+    users = visits.groupBy("user_id").agg(pattern.alias("pattern"), F.sum(F.col("crowd") - 1).alias("probe_cost"))
     return users.where(F.col("pattern.slots") >= min_shared)
 
 
+def _may_sign() -> Column:
+    """Whether a node has fewer signatures than probing has meetings."""
+    slots = F.col("pattern.slots")
+    return (slots <= MAX_SIGNING_SLOTS) & (F.pow(slots, 2) / 2 < F.col("probe_cost"))
+
+
+def _signers(nodes: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The nodes whose signatures meet fewer others than their slots do."""
+    meetings = signatures.groupBy("node").agg(F.sum(F.col("count") - 1).alias("meetings"))
+    costs = nodes.where(_may_sign()).join(meetings, "node", "left")
+    cheaper = costs.where(F.coalesce("meetings", F.lit(0)) < F.col("probe_cost"))
+    return materialize(cheaper.select("node", F.lit(True).alias("signs")))
+
+
 def _probed_links(visits: DataFrame, min_shared: int) -> DataFrame:
     """The links with a probing node at either end, each once."""
     probes = visits.where(~F.col("signs")).select(*_SLOT, F.col("node").alias("one"))
@@ -81,8 +99,8 @@ def _probed_links(visits: DataFrame, min_shared: int) -> DataFrame:
     return counts.where(F.col("count") >= min_shared).drop("count")
 
 
-def _signed_links(visits: DataFrame, min_shared: int) -> DataFrame:
-    """The links between two signing nodes, each once.
+def _shared_signatures(visits: DataFrame, min_shared: int) -> DataFrame:
+    """Each node's pairs of a ``first`` and a ``later`` slot that others have too, with the ``count`` of such nodes.
 
     Slots are ordered from quiet to busy. The first slot that two linked nodes share has ``min_shared - 1`` more after
     it, so a signature never begins with one of a node's busiest slots (prefix filtering; Chaudhuri et al., 2006).
@@ -90,20 +108,22 @@ def _signed_links(visits: DataFrame, min_shared: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("crowd", *_SLOT))).alias("slots")
     slots = F.col("slots")
     signatures = materialize(
-        visits.where("signs")
-        .groupBy("node")
+        visits.groupBy("node")
         .agg(in_order)
         .select("*", F.posexplode(F.slice(slots, 1, F.size(slots) - min_shared + 1)).alias("index", "first"))
         .select("node", "first", F.explode(F.slice(slots, F.col("index") + 2, F.size(slots))).alias("later"))
     )
-    signature = ["first", "later"]
-    shared = signatures.groupBy(*signature).count().where(F.col("count") > 1)
-    members = lookup_join(signatures, shared, signature)
+    shared = signatures.groupBy(*_SIGNATURE).count().where(F.col("count") > 1)
+    return materialize(lookup_join(signatures, shared, _SIGNATURE))
+
+
+def _signed_links(members: DataFrame, min_shared: int) -> DataFrame:
+    """The links between two signing nodes, each once."""
     tiles = F.ceil(F.col("count") / TILE_NODES)
-    ones = members.select(*signature, F.col("node").alias("one"), F.pmod(F.xxhash64("node"), tiles).alias("tile"))
+    ones = members.select(*_SIGNATURE, F.col("node").alias("one"), F.pmod(F.xxhash64("node"), tiles).alias("tile"))
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    others = members.select(*signature, F.col("node").alias("other"), every_tile.alias("tile"))
-    meetings = ones.join(others, [*signature, "tile"]).where(F.col("one") < F.col("other"))
+    others = members.select(*_SIGNATURE, F.col("node").alias("other"), every_tile.alias("tile"))
+    meetings = ones.join(others, [*_SIGNATURE, "tile"]).where(F.col("one") < F.col("other"))
     counts = meetings.groupBy("one", "other").agg(F.count_distinct("later").alias("later_slots"))
     return counts.where(F.col("later_slots") >= min_shared - 1).drop("later_slots")
 

@@ -6,14 +6,16 @@ with chance N(start, p) / N(p, p), and removing it loses that share of x(p). So
 side for success and one per product, gives every removal effect.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.functions.measures import is_type
+from adtrail.functions.measures import is_type, sums
 from adtrail.operators.activity import USER_PRODUCT, having, timed
 from adtrail.operators.joins import lookup_join, stack
 from adtrail.operators.timeline import Frame, Timeline, running_max
@@ -23,10 +25,10 @@ from adtrail.sources.scratch import materialize
 
 REPORTED_PRODUCTS = 20
 
-# A chain with at most this many products is a matrix of 32 MB and is solved directly. Larger ones are iterated.
-MAX_DIRECT_PRODUCTS = 2048
+# Products are solved in blocks of about this many, each a matrix of 8 MB in a task.
+BLOCK_PRODUCTS = 1024
 TOLERANCE = 1e-12
-SWEEPS_PER_CHECK = 4
+MAX_SWEEPS = 1000
 
 # Maps a state, None being the start, to its chance of success followed by its expected visits to each valued product.
 Solution = dict[str | None, Sequence[float]]
@@ -64,81 +66,62 @@ def removal_effects(history: DataFrame, products: int = REPORTED_PRODUCTS) -> Da
     """For the most clicked products, the share of the chance of converting that is lost if a visit means failure."""
     transitions = materialize(count_transitions(history, products))
     clicks = having(transitions, "target").groupBy(F.col("target").alias("origin")).agg(F.sum("steps").alias("visits"))
-    top = clicks.orderBy(F.desc("visits"), "origin").take(max(products, MAX_DIRECT_PRODUCTS + 1))
-    valued = [product for product, _ in top[:products]]
+    top = clicks.orderBy(F.desc("visits"), "origin").take(products)
+    valued = [product for product, _ in top]
 
     # Journeys that fail among one-off products are missing here. That scales all chances alike, so no effect changes.
     starts = transitions.where(F.col("origin").isNull()).groupBy("origin").agg(F.sum("steps").alias("visits"))
     chain = lookup_join(transitions, stack(clicks, starts), ["origin"]).select(
         "origin", "target", (F.col("steps") / F.col("visits")).alias("chance")
     )
-    if len(top) <= MAX_DIRECT_PRODUCTS:
-        solution = _solve_directly(chain, [product for product, _ in top], len(valued))
-    else:
-        solution = _solve_by_iteration(materialize(chain), valued)
+    solution = _solve(chain, valued, blocks=max(1, math.ceil(clicks.count() / BLOCK_PRODUCTS)))
 
     success, effects = solution[None][0], []
-    for column, (product, visits) in enumerate(top[:products], start=1):
+    for column, (product, visits) in enumerate(top, start=1):
         lost = solution[None][column] / solution[product][column] * solution[product][0]
         effects.append({"product_id": product, "clicks": visits, "removal_effect": lost / success if success else None})
     columns = pa.schema({"product_id": pa.string(), "clicks": pa.int64(), "removal_effect": pa.float64()})
     return history.sparkSession.createDataFrame(pa.Table.from_pylist(effects, columns))
 
 
-def _solve_directly(chain: DataFrame, products: list[str], valued: int) -> Solution:
-    """Gaussian elimination for the start and the first ``valued`` of the products, which come most clicked first.
+def _solve(chain: DataFrame, valued: list[str], blocks: int) -> Solution:
+    """Block Jacobi iteration: tasks solve their blocks of states exactly, given the last values of all others.
 
-    Eliminating rare products first keeps the matrix sparse for longest, and a chain's matrix needs no pivoting. LAPACK
-    is avoided because some OpenBLAS builds deadlock in a process that has forked, as PySpark does to launch the JVM.
+    Values only grow, so it ends when no column's total grows any more. A chain of one block is right after one sweep.
     """
-    states = [None, *products]
-    index = {state: number for number, state in enumerate(states)}
-    entries = chain.toArrow()
-    origins, targets = ([index[state] for state in entries[end].to_pylist()] for end in ("origin", "target"))
-    # Index 0 stands for the start as an origin and for success as a target.
-    moves = np.zeros((len(states), len(states)))
-    moves[origins, targets] = entries["chance"].to_numpy()
-    sides = np.eye(len(states), valued + 1)
-    sides[:, 0], moves[:, 0] = moves[:, 0], 0
-    for state in range(len(products), 0, -1):
-        leaves, moves[state, state] = 1 - moves[state, state], 0
-        sources = np.flatnonzero(moves[: max(state, valued + 1), state])
-        for matrix in (sides, moves[:, :state]):
-            matrix[state] /= leaves
-            matrix[sources] += np.outer(moves[sources, state], matrix[state])
-    return dict(zip(states, sides[: valued + 1].tolist()))
-
-
-def _solve_by_iteration(chain: DataFrame, valued: list[str]) -> Solution:
-    """Jacobi iteration on the cluster. Values only grow, so it ends when no column's total grows any more."""
     columns = [f"side_{number}" for number in range(len(valued) + 1)]
     origin, target = F.col("origin"), F.col("target")
+    block, target_block = (F.pmod(F.xxhash64(state), F.lit(blocks)) for state in (origin, target))
+
+    def solve_block(terms: pa.Table) -> pa.Table:
+        """Nested, so that executors don't need this package installed."""
+        states = pc.unique(pa.chunked_array([*terms["origin"].chunks, *terms["target"].drop_null().chunks]))
+        rows, moves = pc.index_in(terms["origin"], states).to_numpy(), terms.filter(pc.field("target").is_valid())
+        matrix = np.eye(len(states))
+        ends = tuple(pc.index_in(moves[end], states).to_numpy() for end in ("origin", "target"))
+        matrix[ends] -= moves["chance"].to_numpy()
+        sides = [np.bincount(rows, terms[name].fill_null(0).to_numpy(), len(states)) for name in columns]
+        return pa.table([states, *np.linalg.solve(matrix, np.transpose(sides)).T], names=["origin", *columns])
+
+    chain, schema = materialize(chain), ", ".join(["origin string", *(f"{name} double" for name in columns)])
     units = [(product, *(float(column == side) for column in columns)) for product, side in zip(valued, columns[1:])]
-    sides = stack(
-        chain.sparkSession.createDataFrame(units, ["origin", *columns]),
+    fixed = stack(
+        chain.sparkSession.createDataFrame(units, schema),
         chain.where(target.isNull()).select(origin, F.col("chance").alias(columns[0])),
-        chain.where(origin == target).select(origin, F.col("chance").alias("stays")),
+        chain.where(target.isNotNull() & (block == target_block)),
     )
-    moves = chain.where(target.isNotNull() & ~origin.eqNullSafe(target))
+    crossing = chain.where(target.isNotNull() & (block != target_block))
     weighted = [(F.col("chance") * F.col(name)).alias(name) for name in columns]
-    leaves = 1 - F.coalesce(F.sum("stays"), F.lit(0.0))
-    settled = [(F.coalesce(F.sum(name), F.lit(0.0)) / leaves).alias(name) for name in columns]
-
-    def settle(terms: DataFrame) -> DataFrame:
-        return terms.groupBy("origin").agg(*settled)
-
-    sides = materialize(sides)
-    values, totals = settle(sides), np.zeros(len(columns))
-    while True:
-        previous, totals = totals, np.array(values.agg(*map(F.sum, columns)).first())
+    terms, totals = fixed, np.zeros(len(columns))
+    for _ in range(MAX_SWEEPS):
+        values = materialize(terms.withColumn("block", block).groupBy("block").applyInArrow(solve_block, schema))
+        previous, totals = totals, np.array(values.agg(*sums(*columns)).first())
         if np.all(totals - previous <= TOLERANCE * totals):
-            break
-        for _ in range(SWEEPS_PER_CHECK):
-            onward = lookup_join(moves, values.withColumnRenamed("origin", "target"), ["target"])
-            values = settle(stack(sides, onward.select(origin, *weighted)))
-        values = materialize(values)
-    found = {row[0]: row[1:] for row in values.where(origin.isNull() | origin.isin(valued)).collect()}
-    return {None: [0.0] * len(columns), **found}
+            found = {row[0]: row[1:] for row in values.where(origin.isNull() | origin.isin(valued)).collect()}
+            return {None: [0.0] * len(columns), **found}
+        onward = lookup_join(crossing, values.withColumnRenamed("origin", "target"), ["target"])
+        terms = stack(fixed, onward.select(origin, *weighted))
+    raise RuntimeError(f"the chain's chances did not settle in {MAX_SWEEPS} sweeps")
 
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

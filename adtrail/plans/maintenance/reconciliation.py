@@ -37,7 +37,9 @@ def compare_sinks(history: DataFrame, cells: DataFrame) -> DataFrame:
     values = F.struct("event_type", "product_id", from_float_text(F.col("revenue")).alias("revenue"))
     stored = cells_to_records(event_cells, keys=["row_key"]).select("row_key", values.alias("stored"))
     agrees = _agrees("event_type") & _agrees("product_id") & _agrees("revenue")
-    paired = lookup_join(keyed_history(history), stored, ["row_key"], "left")
+    # Copies of an event collapse before they are shuffled.
+    versions = keyed_history(history).select("row_key", *schemas.EVENT_QUALIFIERS).distinct()
+    paired = lookup_join(versions, stored, ["row_key"], "left")
     compared = paired.select("row_key", agrees.alias("agrees"))
     kind = (
         F.when(F.count("in_store") == 0, "history_only")

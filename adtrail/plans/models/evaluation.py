@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions import clock
+from adtrail.functions.numbers import ratio
+from adtrail.operators.timeline import Timeline, running_sum
+from adtrail.sources.scratch import materialize
 from adtrail.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -15,9 +18,6 @@ logger = logging.getLogger(__name__)
 # By default models learn from the time before this UTC day and are judged on the time from it on.
 DEFAULT_CUTOFF = date(2025, 3, 24)
 
-# Probabilities are compared in this many steps, which bounds what is collected to rank them.
-SCORE_STEPS = 10_000
-
 MEASURES = "measure string, value double"
 
 
@@ -36,18 +36,14 @@ def classifier_measures(scored: DataFrame, label: str) -> dict[str, float | None
     """``auc`` and mean ``log_loss`` of column ``probability`` against a boolean label; None where undefined."""
     probability, positive = F.col("probability"), F.col(label)
     loss = -F.log(F.greatest(F.when(positive, probability).otherwise(1 - probability), F.lit(1e-15)))
-    step = F.floor(probability * SCORE_STEPS)
-    steps = scored.groupBy(step).agg(F.count_if(positive), F.count_if(~positive), F.sum(loss))
-    positives = negatives = ordered_pairs = total_loss = 0
-    for _, step_positives, step_negatives, step_loss in sorted(steps.collect()):
-        ordered_pairs += step_positives * (negatives + step_negatives / 2)
-        positives += step_positives
-        negatives += step_negatives
-        total_loss += step_loss
-    return {
-        "auc": ordered_pairs / (positives * negatives) if positives and negatives else None,
-        "log_loss": total_loss / (positives + negatives) if positives or negatives else None,
-    }
+    counts = F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
+    scores = materialize(scored.groupBy("probability").agg(*counts, F.sum(loss).alias("loss")))
+    ranked = Timeline(scores, [], ["probability"]).running(scores, at_or_below=running_sum(F.col("negatives")))
+    # A tie counts as half a pair in the right order.
+    ordered_pairs = F.sum(F.col("positives") * (F.col("at_or_below") - F.col("negatives") / 2))
+    positives, negatives = (F.sum(name).cast("double") for name in ("positives", "negatives"))
+    auc, log_loss = ratio(ordered_pairs, positives * negatives), ratio(F.sum("loss"), positives + negatives)
+    return ranked.agg(auc.alias("auc"), log_loss.alias("log_loss")).first().asDict()
 
 
 def report_measures(spark: SparkSession, path: str, measures: dict[str, float | None]) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators.activity import USER_PRODUCT, follow_contacts, time_of
-from adtrail.operators.joins import lookup_join
+from adtrail.operators.joins import salted_join
 from adtrail.operators.timeline import Frame, running_min
 from adtrail.sources.files import Location
 from adtrail.sources.scratch import materialize
@@ -67,10 +67,11 @@ class PropensityModel:
         return cls(intercept, {key: _read_effects(spark, path, key) for key in PENALTIES})
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``probability``, strictly between 0 and 1."""
-        scored, log_odds = rows, F.lit(self.intercept)
+        """Add each row's ``probability``, strictly between 0 and 1. The rows are read several times."""
+        scored, log_odds, whole_row = rows, F.lit(self.intercept), F.struct(*rows.columns)
         for key, effects in self.effects.items():
-            scored = lookup_join(scored, effects.withColumnRenamed("effect", f"{key}_effect"), [key], "left")
+            named = effects.withColumnRenamed("effect", f"{key}_effect")
+            scored = salted_join(scored, named, key, whole_row, "left", like=rows)
             log_odds += F.coalesce(f"{key}_effect", F.lit(0.0))
         return scored.select(*rows.columns, (1 / (1 + F.exp(-_bounded(log_odds, MAX_LOG_ODDS)))).alias("probability"))
 

@@ -19,8 +19,7 @@ from adtrail.sources.tables import Table
 
 LIST_LENGTH = 10
 
-# The model: each product's strongest followers. Their weights are damped as if the product had more users.
-FOLLOWERS = 20
+# The model: all pairs of products that two or more users chose. Weights are damped as if a product had more users.
 DAMPING_USERS = 10
 
 # Popularity only orders the products that the model has no opinion on.
@@ -33,16 +32,15 @@ RECOMMENDATIONS = "user_id string, position int, product_id string, score double
 
 
 def _followers(chosen: DataFrame, audiences: DataFrame) -> DataFrame:
-    """For each product, the ``candidate``s that its users most often chose too, and the share of them who did."""
+    """For each product, the ``candidate``s that its users chose too, and the share of them who did."""
     pairs = shared_users(lookup_join(chosen, audiences.where(F.col("users") > 1), ["product_id"], "left_semi"), 2)
     directions = (
         F.struct(F.col(one).alias("product_id"), F.col(other).alias("candidate"))
         for one, other in (("product_a", "product_b"), ("product_b", "product_a"))
     )
     directed = pairs.select(F.inline(F.array(*directions)), "shared_users")
-    strongest = top_rows(directed, ["product_id"], [F.desc("shared_users"), "candidate"], FOLLOWERS)
     weight = (F.col("shared_users") / (F.col("users") + DAMPING_USERS)).alias("weight")
-    return materialize(strongest.join(audiences, "product_id").select("product_id", "candidate", weight))
+    return materialize(lookup_join(directed, audiences, ["product_id"]).select("product_id", "candidate", weight))
 
 
 def _fallbacks(chosen: DataFrame, audiences: DataFrame, length: int) -> DataFrame:

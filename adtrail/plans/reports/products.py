@@ -55,10 +55,24 @@ def subtotals(history: DataFrame) -> DataFrame:
 
     ``level`` adds 4 if the day is left out, 2 for the product and 1 for the type, which tells subtotals from nulls.
     """
-    dimensions = [*DAY_PRODUCT, "event_type"]
-    level = F.grouping_id().cast("int").alias("level")
-    cube = _with_day(history).cube(*dimensions).agg(level, event_count(), _users(), revenue_sum())
-    return cube.select("level", *dimensions, "events", "users", "revenue")
+    dimensions, rows = [*DAY_PRODUCT, "event_type"], _with_day(history)
+    finest = rows.groupBy(*dimensions).agg(event_count(), revenue_sum())
+    totals = finest.cube(*dimensions).agg(F.grouping_id().cast("int").alias("level"), *sums("events", "revenue"))
+
+    # Each table of users is made from a finer one, and one row with a user's types serves two levels.
+    single = having(rows, "user_id").withColumn("types", F.array(F.struct("event_type")))
+    by_both = materialize(_types_by_user(single, 0, *DAY_PRODUCT))
+    by_day = materialize(_types_by_user(by_both, 2, "day"))
+    users = stack(by_both, by_day, _types_by_user(by_both, 4, "product_id"), _types_by_user(by_day, 6))
+    each_and_all = users.withColumn("type", F.explode(F.array_append("types", F.lit(None))))
+    level = (F.col("level") + F.col("type").isNull().cast("int")).alias("level")
+    counted = each_and_all.select(level, *DAY_PRODUCT, "type.event_type", F.lit(1).alias("users"))
+    return stack(totals, counted).groupBy("level", *dimensions).agg(*sums("events", "users", "revenue"))
+
+
+def _types_by_user(finer: DataFrame, level: int, *keys: str) -> DataFrame:
+    groups = finer.withColumn("type", F.explode("types")).groupBy(*keys, "user_id")
+    return groups.agg(F.collect_set("type").alias("types"), F.lit(level).alias("level"))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -62,8 +63,29 @@ def test_rings_with_busy_slots_twins_and_a_user_who_is_everywhere(spark, monkeyp
     assert rows_of(rings.find_rings(frame(spark, clicks, HISTORY))) == sorted(expected)
 
 
-def test_users_wider_than_a_sketch_get_their_exact_similarity(spark):
-    width = 3 * lookalikes.SKETCH_SIZE
+def test_a_real_ring_is_found_by_probing(spark, monkeypatch):
+    signed, draw = Mock(wraps=rings._signed_links), random.Random(0)
+    monkeypatch.setattr(rings, "_signed_links", signed)
+    clicks = [(f"bot_{n}", "click", "A", after(slot), 0.1) for n in range(200) for slot in draw.sample(range(80), 72)]
+    assert {row[1:] for row in rows_of(rings.find_rings(frame(spark, clicks, HISTORY)))} == {("bot_0", 200, 199)}
+    assert signed.call_args.args[0].isEmpty()
+
+
+def test_twins_and_near_twins_meet_in_a_crowd_of_smaller_users(spark):
+    draw = random.Random(0)
+    sets = {f"twin_{n}": set(range(20)) for n in range(50)} | {f"near_{n}": {*range(20), 20 + n} for n in range(50)}
+    sets |= {f"small_{n}": set(draw.sample(range(20), 14)) for n in range(100)}
+    clicks = [(user, "click", f"P{product}", None, 0.1) for user, products in sets.items() for product in products]
+    missed = 0
+    for user, _, neighbour, similarity in rows_of(lookalikes.nearest_users(frame(spark, clicks, HISTORY))):
+        exact = {other: len(sets[user] & sets[other]) / len(sets[user] | sets[other]) for other in sets.keys() - {user}}
+        assert similarity == exact[neighbour]
+        missed += similarity < 0.8 * max(exact.values())
+    assert missed <= 5
+
+
+def test_wide_users_get_their_exact_similarity(spark):
+    width = 768
     sets = {"wide": range(width), "twin": range(10, width + 10), "far": range(width - 50, 2 * width)}
     sets["alone"] = range(-3, 0)
     clicks = [(user, "click", f"P{product}", None, 0.1) for user, products in sets.items() for product in products]

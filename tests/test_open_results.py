@@ -237,13 +237,29 @@ def test_stepping_over_one_off_products_changes_no_effect(spark):
     assert rows_of(markov.removal_effects(history, products=2)) == expected
 
 
-def test_a_chain_too_large_to_solve_directly_is_iterated(spark, monkeypatch):
+def test_a_chain_of_several_blocks_is_iterated(spark, monkeypatch):
     journeys = {"one": "AAB$", "two": "AC", "three": "B$", "four": "C$"}
     rows = [
         (user, "conversion" if step == "$" else "click", step, after(second), 0.0)
         for user, steps in journeys.items()
         for second, step in enumerate(steps)
     ]
-    monkeypatch.setattr(markov, "MAX_DIRECT_PRODUCTS", 1)
+    monkeypatch.setattr(markov, "BLOCK_PRODUCTS", 1)
     found = rows_of(markov.removal_effects(frame(spark, rows, schemas.HISTORY)))
     assert found == [("A", 3, pytest.approx(1 / 2)), ("B", 2, pytest.approx(2 / 3)), ("C", 2, pytest.approx(1 / 3))]
+
+
+def test_cycles_between_blocks_settle_or_fail_loudly(spark, monkeypatch):
+    journeys = ["ABCDA$", "DCBAC"] + ["A$", "B", "C", "D$"] * 30
+    rows = [
+        (f"user_{user}", "conversion" if step == "$" else "click", step, after(second), 0.0)
+        for user, steps in enumerate(journeys)
+        for second, step in enumerate(steps)
+    ]
+    history = frame(spark, rows, schemas.HISTORY)
+    in_one_block = [(*row[:2], pytest.approx(row[2], rel=1e-9)) for row in rows_of(markov.removal_effects(history))]
+    monkeypatch.setattr(markov, "BLOCK_PRODUCTS", 1)
+    assert rows_of(markov.removal_effects(history)) == in_one_block
+    monkeypatch.setattr(markov, "MAX_SWEEPS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        markov.removal_effects(history)
