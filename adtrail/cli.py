@@ -9,7 +9,7 @@ import time
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from adtrail import schemas
 from adtrail.catalog import find_queries
@@ -22,7 +22,7 @@ from adtrail.plans.profiles.lookups import write_responses
 from adtrail.session import build_session
 from adtrail.sources import generator
 from adtrail.sources.datasets import default_batch_bytes, stream_files
-from adtrail.sources.history import History
+from adtrail.sources.history import History, query_history
 from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sources.message_log import publish_messages, read_messages
 from adtrail.sources.tables import Table
@@ -69,7 +69,7 @@ def profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print one user's most recent events as JSON."""
     if not args.user_id:
         sys.exit(ERRORS[INVALID])
-    body = user_profile(KeyedStore(spark, args.store).read(), args.user_id, args.page_size)
+    body = user_profile(KeyedStore(spark, args.store).read_bucket_of(args.user_id), args.user_id, args.page_size)
     if body is None:
         sys.exit(ERRORS[UNKNOWN])
     print(json.dumps(json.loads(body), indent=2))
@@ -90,7 +90,7 @@ def serve(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write every profile as a line of JSON, and print the folder that holds the files."""
-    print(*write_profile_export(KeyedStore(spark, args.store).read(), args.output, args.page_size).locations())
+    print(write_profile_export(KeyedStore(spark, args.store).read(), args.output, args.page_size).path)
 
 
 def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,16 +121,27 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def erase(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Erase the users of a Parquet table from both sinks, and print the old folders that are left to delete."""
+    """Erase the users of a Parquet table from both sinks. Fails while folders of earlier runs are left to delete."""
     tables = History(spark, args.history), KeyedStore(spark, args.store)
-    print(*erasure.erase_users(spark.read.parquet(args.users), *tables), sep="\n")
+    try:
+        erasure.erase_users(spark.read.parquet(args.users), *tables)
+    except erasure.IncompleteErasure as error:
+        sys.exit(str(error))
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a SQL query on the table "history". Write its result as Parquet, or show the first rows."""
+    _deliver(query_history(spark, args.history, args.statement), args.output)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder. Write its result as Parquet, or show the first rows."""
-    result = find_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(find_queries()[args.name](spark, args.data_dir), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=60)
 
@@ -191,6 +202,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(reconcile, "history", "store", "output")
     add(repair, "history", "store")
     add(erase, "users", "history", "store")
+    ad_hoc = add(sql, "history")
+    ad_hoc.add_argument("statement")
+    ad_hoc.add_argument("--output", metavar="PATH")
 
     queries = find_queries()
     ready_made = add(query, "data-dir")

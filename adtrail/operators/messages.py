@@ -1,4 +1,4 @@
-"""From typed events to JSON messages and back. Nothing here shuffles, and all of it works on streams."""
+"""From typed events to JSON messages and back. Nothing here shuffles, and nearly all of it works on streams."""
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from adtrail.functions import clock, payloads
 from adtrail.functions.numbers import finite, from_decimal_text
 from adtrail.operators.cells import with_row_key
 from adtrail.operators.columns import computed_once
+from adtrail.operators.oversized import may_be_oversized, parse_again
 
 # What can become of a message. The first three reach no sink, unkeyable ones only the history, keyed ones both.
 INVALID_UTF8 = "invalid_utf8"
@@ -29,9 +30,10 @@ def encode_events(events: DataFrame) -> DataFrame:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Parse each ``payload`` once, adding the ``tokens`` that :func:`token` reads, and a ``problem``.
 
-    The problem is null if the payload is exactly one strict UTF-8 JSON object; otherwise the tokens are.
+    The problem is null if the payload is exactly one strict UTF-8 JSON object; otherwise the tokens are. A ``summary``
+    from :mod:`adtrail.operators.oversized` is read in place of its payload.
     """
-    payload = F.col("payload")
+    payload = _summary_or(messages, "document", F.col("payload"))
     problem = (
         F.when(F.col("tokens").isNotNull(), None)
         .when(~F.is_valid_utf8(payload.cast("string")), INVALID_UTF8)
@@ -41,6 +43,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return computed_once(messages, "tokens", payloads.wire_tokens(payload)).withColumn("problem", problem)
 
 
+def member_names(decoded: DataFrame) -> Column:
+    """The top-level keys of the accepted ones among decoded messages."""
+    return _summary_or(decoded, "names", payloads.member_names(F.col("payload")))
+
+
+def _summary_or(messages: DataFrame, part: str, otherwise: Column) -> Column:
+    return F.coalesce(F.col("summary")[part], otherwise) if "summary" in messages.columns else otherwise
+
+
 def accepted_messages(messages: DataFrame) -> DataFrame:
     """The decoded messages that have no problem."""
     return decode_messages(messages).where(F.col("tokens").isNotNull()).drop("problem")
@@ -63,7 +74,7 @@ def with_event_fields(decoded: DataFrame) -> DataFrame:
     each cell of the store. Only the cells tell an absent field from a null one.
     """
     text = {name: payloads.as_text(token(name)) for name in schemas.WIRE_FIELDS}
-    present = payloads.member_names(F.col("payload"))
+    present = member_names(decoded)
     cells = {
         f"{name}_cell": F.coalesce(
             text[name], F.when(F.array_contains(present, name), schemas.NULL_TEXT).otherwise(default)
@@ -93,6 +104,21 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     return keyed.withColumn("outcome", outcome).drop("problem")
 
 
+def is_suspect() -> Column:
+    """Whether a classified message may have been called malformed only because of the parser's limits."""
+    return (F.col("outcome") == MALFORMED_JSON) & may_be_oversized(F.col("payload"))
+
+
+def classify_table(messages: DataFrame) -> DataFrame:
+    """:func:`classify_messages` for a table, without the parser's limits, and with each payload's key ``names``."""
+
+    def classify(rows: DataFrame) -> DataFrame:
+        return classify_messages(rows).withColumn("names", member_names(rows))
+
+    classified = classify(messages)
+    return classified if classified.where(is_suspect()).isEmpty() else parse_again(classified, is_suspect(), classify)
+
+
 def to_history_rows(events: DataFrame) -> DataFrame:
     """The five history columns of parsed or typed events. Unusable times become null."""
     parsed = "event_time" in events.columns

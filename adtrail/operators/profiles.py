@@ -9,10 +9,14 @@ from adtrail.operators.joins import lookup_join, prefilter, salted_join, stack
 from adtrail.operators.ranking import top_rows
 from adtrail.operators.timeline import Frame, Timeline, running_max
 from adtrail.schemas import EVENT_QUALIFIERS
+from adtrail.session import shuffle_partitions
 from adtrail.sources.scratch import materialize
 
 PAGE_SIZE = 5
 
+# The most tasks that share the versions of one key.
+_MAX_ORIGINS = 256
+
 FOUND = 200
 INVALID = 400
 UNKNOWN = 404
@@ -29,6 +33,25 @@ def recent_events(records: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
     return top_rows(records, ["user_id"], ["row_key"], limit)
 
 
+def newest_records(cells: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
+    """:func:`recent_events` straight from cells, of which each task passes on only those of a user's first keys.
+
+    Those cells first become records in the company of their own task's, so that a key with very many versions is worked
+    off by many tasks. Only then do a user's few records meet.
+    """
+    best_cells = (F.max(precedence(q)).alias(q) for q in EVENT_QUALIFIERS)
+    parts = _leading_cells(cells, ["user_id"], limit).groupBy("user_id", "origin", "row_key").agg(*best_cells)
+    values = (F.max(q)["cell_value"].alias(q) for q in EVENT_QUALIFIERS)
+    return recent_events(parts.repartition("user_id").groupBy(*RECORD_KEY).agg(*values), limit)
+
+
+def _leading_cells(cells: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """The cells of each group's first row keys in each ``origin``, a task or a few. Spark cuts before it shuffles."""
+    origin = F.spark_partition_id() % min(shuffle_partitions(cells.sparkSession), _MAX_ORIGINS)
+    place = F.dense_rank().over(Window.partitionBy(*keys, "origin").orderBy("row_key"))
+    return cells.withColumn("origin", origin).withColumn("place", place).where(F.col("place") <= limit)
+
+
 def collect_page() -> Column:
     """The aggregate ``recent_events``: the records of a page, newest first. Rows without a key are skipped."""
     record = F.when(F.col("row_key").isNotNull(), F.struct(*PAGE_FIELDS))
@@ -37,7 +60,7 @@ def collect_page() -> Column:
 
 def build_profiles(cells: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
     """Every user's profile. ``event_count`` is the length of the page, not the user's total."""
-    return _nest(recent_events(cells_to_records(cells), limit))
+    return _nest(newest_records(cells, limit))
 
 
 def _nest(pages: DataFrame) -> DataFrame:
@@ -73,7 +96,10 @@ def user_profile(cells: DataFrame, user_id: str | None, limit: int = PAGE_SIZE)
 
 
 def _first_records(cells: DataFrame, limit: int) -> DataFrame:
-    page = cells_to_records(cells).orderBy("row_key").limit(limit)
+    """Find the first keys in their column alone, then read just their cells."""
+    leading = _leading_cells(cells.select("row_key"), [], limit).select("row_key")
+    keys = [key for (key,) in leading.distinct().orderBy("row_key").take(limit)]
+    page = cells_to_records(cells.where(F.col("row_key").isin(keys))).orderBy("row_key").limit(limit)
     # The window has no partitions, but it sees only the page.
     return page.select(F.row_number().over(Window.orderBy("row_key")).alias("position"), "user_id", *PAGE_FIELDS)
 
@@ -119,20 +145,21 @@ def scan_ranges(requests: DataFrame, cells: DataFrame, limit: int = PAGE_SIZE) -
     """For each request, the first records from ``<user_id>#`` on, with no end key.
 
     Such a scan runs into the following users when the user has few records or none; ``is_foreign`` flags those.
-    Start keys are sorted in among the records, so no request is compared with the whole store.
+    Start keys are sorted in among the store's keys, so no request is compared with the whole store. Values are then
+    resolved only for the keys that were found.
     """
     starts = requests.where(names_user()).select("request_id", key_prefix(F.col("user_id")).alias("key"))
-    records = cells_to_records(cells, keys=["row_key"]).select(
-        F.col("row_key").alias("key"), F.struct(*PAGE_FIELDS).alias("record")
-    )
-    key_order = Timeline(stack(cells.select(F.col("row_key").alias("key")), starts), [], ["key"])
-    pages = key_order.least(records, starts.select("key").distinct(), "record", limit, Frame.FROM_HERE)
-    found = salted_join(starts, pages, "key", "request_id").select("*", F.posexplode("least").alias("index", "record"))
-    return found.select(
+    keys = cells.select(F.col("row_key").alias("key"))
+    entries, probes = keys.distinct().withColumn("row_key", F.col("key")), starts.select("key").distinct()
+    pages = Timeline(stack(keys, starts), [], ["key"]).least(entries, probes, "row_key", limit, Frame.FROM_HERE)
+    wanted = materialize(pages.select("key", F.posexplode("least").alias("index", "row_key")))
+    found_cells = lookup_join(cells, wanted.select("row_key").distinct(), ["row_key"], "left_semi")
+    records = lookup_join(wanted, cells_to_records(found_cells, keys=["row_key"]), ["row_key"])
+    return salted_join(starts, records, "key", "request_id").select(
         "request_id",
         (F.col("index") + 1).alias("position"),
-        "record.*",
-        (~F.col("record.row_key").startswith(F.col("key"))).alias("is_foreign"),
+        *PAGE_FIELDS,
+        (~F.col("row_key").startswith(F.col("key"))).alias("is_foreign"),
     )
 
 

@@ -100,7 +100,7 @@ class Timeline:
             listed = json.dumps([dict(zip(positions.columns, cut)) for cut in cuts])
             points = F.sort_array(F.from_json(F.lit(listed), ArrayType(positions.schema)))
             self._is_busy = key_hash.isin(sorted({cut[0] for cut in cuts}))
-            self._chunk = F.when(self._is_busy, _count_below(points, len(cuts), F.struct(*position))).otherwise(0)
+            self._chunk = F.when(self._is_busy, count_below(points, len(cuts), F.struct(*position))).otherwise(0)
 
     def group_by_position(self, rows: DataFrame) -> GroupedData:
         """Group rows by key and place in the order, to be aggregated and passed to :meth:`running`."""
@@ -184,7 +184,7 @@ def _sample(positions: DataFrame, min_chunk_rows: int | None) -> tuple[list[tupl
     return sorted(map(tuple, positions.sample(per_chunk / chunk_rows, seed=0).collect())), per_chunk
 
 
-def _count_below(points: Column, size: int, position: Column) -> Column:
+def count_below(points: Column, size: int, position: Column) -> Column:
     """Binary search: how many of the ``size`` sorted points lie at or before a position."""
     steps = F.lit([2**power for power in reversed(range(size.bit_length()))])
 

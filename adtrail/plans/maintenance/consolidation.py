@@ -1,20 +1,34 @@
 """Merging the many small writes that a long-running stream leaves in a table."""
 
-from adtrail.sources.files import Location
-from adtrail.sources.tables import Snapshot, Table
+import logging
+from dataclasses import dataclass
 
-SMALL_WRITE_BYTES = 256 * 2**20
+from adtrail.sources.tables import SMALL_WRITE_BYTES, Snapshot, Table
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Merge:
+    """The small writes of a table at one moment. Larger writes aren't read, and the stream may go on appending."""
+
+    table: Table
+    writes: Snapshot
+
+    @classmethod
+    def begin(cls, table: Table, below_bytes: int = SMALL_WRITE_BYTES) -> "Merge":
+        return cls(table, table.small_writes(below_bytes))
+
+    def finish(self) -> int:
+        """Put one write, in files of even size, in the place of the small ones, and return how many they were."""
+        if len(self.writes.folders) < 2:
+            return 0
+        before = len(self.table.read().inputFiles())
+        self.table.replace(self.table.read(self.writes).hint("rebalance"), self.writes)
+        logger.info("%s had %d files and now has %d", self.table.path, before, len(self.table.read().inputFiles()))
+        return len(self.writes.folders)
 
 
 def merge_small_writes(table: Table, below_bytes: int = SMALL_WRITE_BYTES) -> int:
-    """Rewrite the writes smaller than ``below_bytes`` as one, in files of even size, and return how many they were.
-
-    Larger writes aren't read, and the stream may go on appending meanwhile.
-    """
-    snapshot = table.snapshot()
-    sizes = (Location(table.spark, path).size() for path in table.locations(snapshot))
-    small = Snapshot(folders=tuple(folder for folder, size in zip(snapshot.folders, sizes) if size < below_bytes))
-    if len(small.folders) < 2:
-        return 0
-    table.replace(table.read(small).hint("rebalance"), small)
-    return len(small.folders)
+    """Merge the writes smaller than ``below_bytes``, and return how many they were."""
+    return Merge.begin(table, below_bytes).finish()

@@ -1,7 +1,5 @@
 """Erasing users from stored tables."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from adtrail.operators.activity import having
@@ -9,17 +7,23 @@ from adtrail.operators.joins import lookup_join
 from adtrail.sources.scratch import materialize
 from adtrail.sources.tables import Table
 
-logger = logging.getLogger(__name__)
+
+class IncompleteErasure(RuntimeError):
+    """The tables no longer show the users, but ``folders`` that this run didn't write may still hold their rows."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__("\n".join(["delete these folders, which are no longer read, and erase again:", *folders]))
+        self.folders = folders
 
 
-def erase_users(users: DataFrame, *tables: Table) -> list[str]:
+def erase_users(users: DataFrame, *tables: Table) -> None:
     """Rewrite each table without the rows of the listed ``user_id``s. Ids compare exactly, and null users stay.
 
     Tables that hold no listed user are left alone, so a run that was stopped is finished by running it again.
 
     Afterwards no file of a table holds an erased row, and replaced folders written in this run are deleted. Those of
-    earlier runs are never deleted by this library. They are returned, and the erasure is complete only once the
-    tables' owner has removed them.
+    earlier runs are never deleted by this library. The erasure fails with :class:`IncompleteErasure` until the tables'
+    owner has removed them.
     """
     listed = materialize(having(users, "user_id").select("user_id").distinct())
     leftovers = []
@@ -29,6 +33,5 @@ def erase_users(users: DataFrame, *tables: Table) -> list[str]:
         if not rows.select("user_id").distinct().join(listed, "user_id").isEmpty():
             table.replace(lookup_join(rows, listed, ["user_id"], "left_anti"), base)
         leftovers += table.discard_retired()
-    for path in leftovers:
-        logger.warning("%s is no longer read but may hold erased rows; delete it", path)
-    return leftovers
+    if leftovers:
+        raise IncompleteErasure(leftovers)

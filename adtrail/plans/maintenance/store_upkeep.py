@@ -10,7 +10,7 @@ from adtrail.operators.cells import RECORD_KEY, latest_versions, reject_unkeyabl
 from adtrail.operators.joins import lookup_join, stack
 from adtrail.operators.profiles import PAGE_SIZE, recent_events
 from adtrail.sources.datasets import read_table, table_path
-from adtrail.sources.keyed_store import KeyedStore, in_key_ranges
+from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sources.scratch import materialize, scratch_folder
 from adtrail.sources.tables import Table
 
@@ -26,7 +26,7 @@ def working_store(spark: SparkSession, data_dir: str) -> KeyedStore:
 
 def bulk_load(events: DataFrame, store: KeyedStore, unkeyable: Table) -> None:
     """Write typed events to a store as cells in key order, and set those whose timestamp gives no key aside."""
-    store.upsert(in_key_ranges(to_keyed_rows(with_row_key(events))))
+    store.load(to_keyed_rows(with_row_key(events)))
     unkeyable.append(reject_unkeyable(events).hint("rebalance"))
 
 
@@ -41,7 +41,7 @@ def events_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact(store: KeyedStore) -> DataFrame:
     """Keep only the newest version of each cell. Return the cells read back, with the ``versions`` they had."""
     base = store.snapshot()
-    return store.replace(in_key_ranges(latest_versions(store.read(base))), base)
+    return store.replace(latest_versions(store.read(base)), base)
 
 
 def store_compact(spark: SparkSession, data_dir: str) -> DataFrame:

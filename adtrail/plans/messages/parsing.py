@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail import schemas
-from adtrail.functions.payloads import member_names
-from adtrail.operators.messages import classify_messages, parse_events, to_rejects
+from adtrail.operators.messages import ACCEPTED, classify_table, to_rejects
 from adtrail.sources.datasets import read_log_table
 from adtrail.sources.scratch import scratch_folder
 from adtrail.sources.tables import Table
@@ -14,7 +13,7 @@ from adtrail.sources.tables import Table
 def describe_events(messages: DataFrame) -> DataFrame:
     """Typed events, each with the wire fields that its payload lacks and the other keys that it has."""
     expected = F.lit(sorted(schemas.WIRE_FIELDS))
-    events = parse_events(messages).withColumn("names", member_names(F.col("payload")))
+    events = classify_table(messages).where(F.col("outcome").isin(*ACCEPTED))
     return events.select(
         "seq",
         *schemas.WIRE_FIELDS,
@@ -29,9 +28,10 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_quarantine(messages: DataFrame, path: str) -> DataFrame:
-    """Append the messages that miss a sink to the quarantine table at ``path``, bytes unchanged, and read it back."""
+    """Add the messages that miss a sink to the quarantine at ``path``, unless they are there, and read it back."""
     quarantine = Table(messages.sparkSession, path, schemas.QUARANTINE)
-    quarantine.append(to_rejects(classify_messages(messages)).hint("rebalance"))
+    new = to_rejects(classify_table(messages)).join(quarantine.read(), ["seq", "payload"], "left_anti")
+    quarantine.append(new.select(*schemas.QUARANTINE.names).hint("rebalance"))
     return quarantine.read()
 
 

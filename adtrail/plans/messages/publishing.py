@@ -24,7 +24,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     published = publish_messages(encode_events(read_table(spark, data_dir, "ad_events")), log)
     logger.info("published %d events to %s", published, log)
     event = F.from_json(F.col("payload").cast("string"), _WIRE)
-    logged = spark.read.schema(LOG).parquet(log).withColumn("event", event)
+    logged = spark.read.schema(LOG).parquet(log, recursiveFileLookup=True).withColumn("event", event)
     return logged.select("seq", "batch_id", F.length("payload").cast("bigint").alias("payload_bytes"), "event.*")
 
 

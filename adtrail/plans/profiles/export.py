@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from adtrail.operators.profiles import PAGE_SIZE, PROFILE, build_profiles, profiles_to_json
 from adtrail.sources.datasets import read_table
+from adtrail.sources.plain_tables import PlainTable
 from adtrail.sources.scratch import scratch_folder
-from adtrail.sources.tables import Table
 
 
-def write_profile_export(cells: DataFrame, path: str, page_size: int = PAGE_SIZE) -> Table:
+def write_profile_export(cells: DataFrame, path: str, page_size: int = PAGE_SIZE) -> PlainTable:
     """Write one UTF-8 JSON document per line and user. Once complete, it replaces the previous export at ``path``.
 
-    ``locations()`` of the returned table names the folder with the text files.
+    The text files lie directly in that folder, for any tool to read.
     """
-    export = Table(cells.sparkSession, path, "body string", file_format="text")
+    export = PlainTable(cells.sparkSession, path, "body string", file_format="text")
     export.replace(profiles_to_json(build_profiles(cells, page_size)).select("body"))
     return export
 

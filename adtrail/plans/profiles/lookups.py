@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adtrail.functions import clock
 from adtrail.functions.numbers import ratio
 from adtrail.operators import profiles
-from adtrail.operators.cells import cells_to_records, flatten_records
+from adtrail.operators.cells import flatten_records
 from adtrail.operators.profiles import FOUND, INVALID, PAGE_FIELDS, PAGE_SIZE, RESPONSES, UNKNOWN
 from adtrail.sources.datasets import read_table
 from adtrail.sources.scratch import scratch_folder
@@ -18,9 +18,10 @@ def _requests_and_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def write_responses(requests: DataFrame, cells: DataFrame, path: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Append a response to each request to the table at ``path``, and read that back."""
+    """Append a response to each request that has none in the table at ``path`` yet, and read that back."""
     responses = Table(requests.sparkSession, path, RESPONSES)
-    responses.append(profiles.lookup_profiles(requests, cells, page_size))
+    unanswered = requests.join(responses.read(), "request_id", "left_anti")
+    responses.append(profiles.lookup_profiles(unanswered, cells, page_size))
     return responses.read()
 
 
@@ -55,8 +56,8 @@ def store_user_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_events_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most recent events of every user in the store, ranked."""
-    records = cells_to_records(read_table(spark, data_dir, "store_cells"))
-    return profiles.recent_events(records).select("user_id", "position", *PAGE_FIELDS)
+    records = profiles.newest_records(read_table(spark, data_dir, "store_cells"))
+    return records.select("user_id", "position", *PAGE_FIELDS)
 
 
 def store_flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BinaryType,
     DataType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -70,4 +71,6 @@ CELLS = _columns(
 
 REQUESTS = _columns(request_id=LongType(), user_id=StringType(), request_ts=TimestampType())
 
+BUDGETS = _columns(budget_id=LongType(), product_id=StringType(), day=DateType(), budget=DoubleType())
+
 QUARANTINE = _columns(seq=LongType(), stage=StringType(), reason=StringType(), payload=BinaryType())

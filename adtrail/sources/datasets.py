@@ -1,4 +1,4 @@
-"""The five input tables, kept side by side in one data folder as ``<name>.parquet`` files or folders."""
+"""The input tables, kept side by side in one data folder as ``<name>.parquet`` files or folders."""
 
 import math
 
@@ -14,6 +14,7 @@ SCHEMAS = {
     "ad_history": schemas.HISTORY,
     "store_cells": schemas.CELLS,
     "profile_requests": schemas.REQUESTS,
+    "product_budgets": schemas.BUDGETS,
 }
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -59,11 +60,11 @@ def batch_count(spark: SparkSession, data_dir: str, name: str) -> int:
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
-    """Stream the Parquet files at ``path``, oldest first.
+    """Stream the Parquet files at or below ``path``, oldest first.
 
     A batch takes whole files up to ``batch_bytes``, or all new files without that limit.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if Location(spark, path).is_file():

@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -24,8 +25,10 @@ class Location:
         return self._fs.isFile(self._path)
 
     def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+        """Bytes in the file, in all files below the folder, or in all that match the pattern."""
+        matches = self._fs.globStatus(self._path) if self._path.getName().endswith("*") else None
+        paths = [self._path] if matches is None else [match.getPath() for match in matches]
+        return sum(self._fs.getContentSummary(path).getLength() for path in paths)
 
     def children(self) -> list[str]:
         """Sorted names in the folder, without those that Spark hides; none if the folder is missing."""
@@ -37,8 +40,21 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def move(self, path: str) -> bool:
+        """Rename the file or folder. Return False if ``path`` is taken, as it is when another job has done the same."""
+        target = Location(self._spark, path)
+        try:
+            moved = not target.exists() and self._fs.rename(self._path, target._path)
+        except Py4JJavaError:
+            if not target.exists():
+                raise
+            return False
+        if not moved and not target.exists():
+            raise OSError(f"could not create {target.qualified()}")
+        return moved
+
     def delete(self) -> None:
-        """Remove the folder. Only for folders that the caller created under a fresh name in this run."""
+        """Remove the file or folder. Only for one that the caller created in this run."""
         self._fs.delete(self._path, True)
 
     def make_temporary_child(self, label: str) -> str:
@@ -66,9 +82,4 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists():
-            return False
-        renamed = self._fs.rename(draft._path, self._path)
-        if not renamed and not self.exists():
-            raise OSError(f"could not create {self.qualified()}")
-        return renamed
+        return draft.move(self.qualified())

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtrail import schemas
 from adtrail.operators.messages import to_history_rows
-from adtrail.sources.tables import Batch, Table
+from adtrail.sources.plain_tables import PlainTable
+from adtrail.sources.tables import Batch
 
 
-class History(Table):
+class History(PlainTable):
     """Rows lie in the order of arrival, which is close enough to event time for time filters to skip most files."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -16,3 +17,8 @@ class History(Table):
     def append_events(self, events: DataFrame, *batches: Batch) -> None:
         """Append a row for each parsed or typed event."""
         self.append(to_history_rows(events), *batches)
+
+
+def query_history(spark: SparkSession, path: str, sql: str) -> DataFrame:
+    """Run a SQL query in which ``history`` is the Parquet files of a history's folder, as any other tool sees them."""
+    return spark.sql(f"WITH history AS (SELECT * FROM parquet.`{path.replace('`', '``')}`) ({sql}\n)")

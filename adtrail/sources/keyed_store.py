@@ -1,43 +1,100 @@
-"""The keyed store: versioned text cells in files that are sorted by row key.
+"""The keyed store: versioned text cells, in one folder per hash bucket of users, in files sorted by row key.
 
-A lookup therefore skips all row groups and pages whose key range misses its user. Each task sorts what it writes, so
-the ingest never shuffles. Bulk loads and compaction also give every file a key range of its own.
+A lookup opens only the files of its user's bucket, and there skips the row groups and pages whose key range misses the
+user. Rewrites also give every file a key range of its own. A busy bucket is written by many tasks.
 """
 
 import time
+import zlib
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adtrail import schemas
 from adtrail.operators.cells import to_cells
+from adtrail.sources.files import Location
 from adtrail.sources.tables import Batch, Snapshot, Table
 
+BUCKETS = 8
+
+# A bucket's folder is named "bucket_of_<buckets>=<number>", so writes with different counts can lie side by side.
+_BUCKET_OF = "bucket_of_"
+
 
 def processing_time() -> Column:
     """The present as a ``cell_ts``. Unlike ``current_timestamp`` it stays the same in every query that uses it."""
     return F.timestamp_micros(F.lit(time.time_ns() // 1000))
 
 
-def in_key_ranges(rows: DataFrame) -> DataFrame:
-    """Split rows into consecutive key ranges of about equal size. A busy user, or even one busy key, spans several."""
-    return rows.repartitionByRange("row_key", "seq")
+def user_bucket(buckets: Column | int) -> Column:
+    """The bucket of a row's ``user_id``."""
+    return F.crc32(F.col("user_id").cast("binary")) % buckets
 
 
 class KeyedStore(Table):
-    """A write adds a version of its cells, and readers see the one with the greatest ``(cell_ts, seq)``."""
+    """A write adds a version of its cells, and readers see the one with the greatest ``(cell_ts, seq)``.
+
+    New writes are split into ``buckets``. More of them make lookups cheaper and small writes dearer.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.CELLS)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self._buckets, self._bucket = buckets, f"{_BUCKET_OF}{buckets}"
+        super().__init__(spark, path, schemas.CELLS, partition_by=[self._bucket])
 
     def time_after_all_versions(self) -> Column:
         """A ``cell_ts`` that hides all stored versions, even those of a writer whose clock ran ahead. Takes a scan."""
         newest = self.read().agg(F.unix_micros(F.max("cell_ts"))).first()[0] or 0
         return F.greatest(processing_time(), F.timestamp_micros(F.lit(newest + 1)))
 
+    def read_bucket_of(self, user_id: str) -> DataFrame:
+        """The cells of the files that can hold a user's. Attached files have no buckets and are always among them."""
+        checksum, wanted = zlib.crc32(user_id.encode()), []
+        for folder in self.locations():
+            names = Location(self.spark, folder).children()
+            if names and names[0].startswith(_BUCKET_OF):
+                column = names[0].partition("=")[0]
+                name = f"{column}={checksum % int(column.removeprefix(_BUCKET_OF))}"
+                wanted += [f"{folder}/{name}"] if name in names else []
+            else:
+                wanted.append(folder)
+        return self._load(wanted, self.schema)
+
+    def bucket_sizes(self) -> DataFrame:
+        """The ``cells`` in the files of each ``bucket`` of so many ``buckets``. Attached files are bucket 0 of 1."""
+        parts = (F.regexp_extract("file", rf"/{_BUCKET_OF}(\d+)=(\d+)/[^/]+$", group) for group in (1, 2))
+        buckets, bucket = (F.coalesce(part.try_cast("long"), F.lit(default)) for part, default in zip(parts, (1, 0)))
+        files = self.read().groupBy(F.input_file_name().alias("file")).count()
+        return files.groupBy(buckets.alias("buckets"), bucket.alias("bucket")).agg(F.sum("count").alias("cells"))
+
+    def append(self, rows: DataFrame, *batches: Batch) -> None:
+        cells = rows if self._bucket in rows.columns else self._in_buckets(rows)
+        super().append(cells.sortWithinPartitions(self._bucket, "row_key"), *batches)
+
     def upsert(self, keyed: DataFrame, *batches: Batch, family: str = schemas.EVENT_FAMILY) -> None:
-        """Write keyed rows, whose cells all show at once. They are split into cells only after the sort."""
-        self.append(to_cells(keyed.sortWithinPartitions("row_key"), family), *batches)
+        """Write keyed rows, whose cells all show at once. They are split into cells only after the shuffle."""
+        self.append(self._with_bucket(to_cells(self._in_buckets(keyed).drop(self._bucket), family)), *batches)
+
+    def load(self, keyed: DataFrame) -> None:
+        """Like :meth:`upsert`, but give each file a key range of its own, which takes a sample of the rows first."""
+        self.append(self._with_bucket(to_cells(self._in_key_ranges(keyed).drop(self._bucket))))
 
     def replace(self, rows: DataFrame, base: Snapshot | None = None) -> DataFrame:
-        return super().replace(rows.sortWithinPartitions("row_key"), base)
+        return super().replace(self._in_key_ranges(rows).sortWithinPartitions(self._bucket, "row_key"), base)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._bucket, user_bucket(self._buckets))
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return self._with_bucket(rows).hint("rebalance", self._bucket)
+
+    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
+        """Consecutive ranges of about equal size. A busy user, or even one busy key, spans several."""
+        return self._with_bucket(rows).repartitionByRange(self._bucket, "row_key", "seq")
+
+    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return super()._load(folders, StructType([field for field in schema if field.name != self._bucket]))
+
+    def _reader(self) -> DataFrameReader:
+        return super()._reader().option("recursiveFileLookup", True)

@@ -1,20 +1,24 @@
 """The message log: a folder of Parquet files to which producers append and from which the ingest job streams.
 
-Folders of JSON lines and Kafka topics can be read as logs too.
+Each publication is a subfolder that appears all at once, so any number of producers can share a log without knowing of
+each other. Folders of JSON lines and Kafka topics can be read as logs too.
 """
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from adtrail import schemas
 from adtrail.operators.messages import count_events
 from adtrail.sources.datasets import stream_files
+from adtrail.sources.files import Location
+from adtrail.sources.tables import Batch
 
 MAX_BATCH_MESSAGES = 100
 MAX_BATCH_BYTES = 10 * 1024
@@ -22,29 +26,44 @@ MAX_BATCH_BYTES = 10 * 1024
 # A Kafka record's ``seq`` is its offset times this, plus its partition.
 MAX_KAFKA_PARTITIONS = 2**16
 
+# A line's ``seq`` is the number of its micro-batch times this, plus its place in the batch.
+MAX_BATCH_LINES = 2**34
+
 LOG = StructType([*schemas.MESSAGES.fields, StructField("batch_id", LongType())])
 
 
 def read_messages(spark: SparkSession, log: str, streaming: bool = True, batch_bytes: int | None = None) -> DataFrame:
     """The messages of a log, as a stream in micro-batches of at most ``batch_bytes`` or as a table."""
     if streaming:
+        if not Location(spark, log).exists():
+            Location(spark, log).make_folder()
         return stream_files(spark, log, schemas.MESSAGES, batch_bytes)
-    return spark.read.schema(schemas.MESSAGES).parquet(log)
+    return spark.read.schema(schemas.MESSAGES).parquet(log, recursiveFileLookup=True)
 
 
 def read_json_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """Stream the lines of a folder's text files as messages, published when their file was last changed.
 
-    Lines have no position, so ``seq`` is a hash of the payload. It settles ties in the same way on every run.
+    Instead of a ``seq`` they have the ``block`` of a file that they come from; see :func:`number_lines`.
     """
     reader = spark.readStream if batch_bytes is None else spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     return reader.text(folder).select(
-        F.xxhash64("value").alias("seq"),
+        F.struct(*(f"_metadata.file_{name}" for name in ("modification_time", "path", "block_start"))).alias("block"),
         F.col("_metadata.file_modification_time").alias("publish_ts"),
         F.col("value").cast("binary").alias("payload"),
     )
 
 
+def number_lines(lines: DataFrame, batch_number: int) -> DataFrame:
+    """Give a micro-batch of lines, still in the order read, a ``seq`` that rises from file to file and within each."""
+    counted = lines.withColumn("seq", F.monotonically_increasing_id())
+    # A batch has one row here per block of its files, which its limit in bytes bounds.
+    blocks = counted.groupBy("block").agg(F.min("seq").alias("first"), F.count("*").alias("lines"))
+    shift = F.sum("lines").over(Window.orderBy("block")) - F.col("lines") - F.col("first")
+    shifted = counted.join(blocks.select("block", shift.alias("shift")), "block")
+    return shifted.withColumn("seq", F.col("seq") + F.col("shift") + batch_number * MAX_BATCH_LINES).drop("shift")
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source as messages. ``seq`` is unique in a topic and rises within each partition."""
     return records.select(
@@ -79,10 +98,21 @@ def with_batch_ids(
     return messages.select(*schemas.MESSAGES.names).mapInArrow(pack, LOG)
 
 
+def append_to_log(batched: DataFrame, log: str, batch: Batch | None = None) -> None:
+    """Add the rows of :func:`with_batch_ids` to a log all at once, unless it already holds that ``batch``."""
+    spark, draft = batched.sparkSession, uuid.uuid4().hex
+    if Location(spark, f"{log}/_spark_metadata").exists():
+        raise ValueError(f"{log} belongs to one of Spark's file sinks, and its readers would ignore other files")
+    target = f"{log}/{batch.writer}-{batch.number}" if batch else f"{log}/{draft}"
+    if not Location(spark, target).exists():
+        batched.write.parquet(f"{log}/_drafts/{draft}")
+        Location(spark, f"{log}/_drafts/{draft}").move(target)
+
+
 def publish_messages(
     messages: DataFrame, log: str, max_messages: int = MAX_BATCH_MESSAGES, max_bytes: int = MAX_BATCH_BYTES
 ) -> int:
     """Append messages to a log in bounded batches, many to a file, and return how many were published."""
     published = Observation()
-    count_events(with_batch_ids(messages, max_messages, max_bytes), published).write.mode("append").parquet(log)
+    append_to_log(count_events(with_batch_ids(messages, max_messages, max_bytes), published), log)
     return published.get["events"]

@@ -11,15 +11,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtrail.sources.files import Location
 
-_DATA = "_data"
+DATA = "_data"
 _COMMITS = "_commits"
 
+# Writes below this size are worth merging.
+SMALL_WRITE_BYTES = 256 * 2**20
+
+# The folders that this process has written and committed, which are the only ones it ever deletes.
+_own_folders: set[str] = set()
+
 
 class SchemaMismatch(ValueError):
     """The rows or the target don't have the table's columns."""
@@ -49,7 +55,7 @@ class Snapshot:
 
 
 class Table:
-    """A table at ``path``, created by its first write. Parquet files that lie there already become its first rows."""
+    """A table at ``path``, created by its first write. Plain files that lie there instead can only be read."""
 
     def __init__(
         self,
@@ -65,7 +71,7 @@ class Table:
         self._partition_by = list(partition_by)
         self._format = file_format
         self._latest = Snapshot()
-        self._own_folders: set[str] = set()
+        self._sizes: dict[str, int] = {}
         if self.snapshot().version == 0 and Location(spark, path).children():
             self._require_columns(spark.read.format(file_format).load(path).schema, path)
             self._latest = Snapshot(folders=(self.path,))
@@ -79,7 +85,7 @@ class Table:
             else:
                 step //= 2
         if version > self._latest.version:
-            commit = json.loads(self._commit_file(version).read_text())
+            commit = self._read_commit(version)
             self._require_columns(StructType.fromJson(commit["schema"]), self.path)
             self._latest = Snapshot(version, tuple(commit["folders"]), commit["batches"])
         return self._latest
@@ -90,7 +96,15 @@ class Table:
 
     def locations(self, snapshot: Snapshot | None = None) -> list[str]:
         """Where a snapshot's files lie, for readers outside this library."""
-        return [self._locate(folder) for folder in (snapshot or self.snapshot()).folders]
+        return [path for folder in (snapshot or self.snapshot()).folders for path in self._files_of(folder)]
+
+    def small_writes(self, below_bytes: int = SMALL_WRITE_BYTES) -> Snapshot:
+        """The part of the last snapshot that is in writes smaller than ``below_bytes``."""
+        folders = self.snapshot().folders
+        for folder in set(folders) - self._sizes.keys():
+            self._sizes[folder] = sum(Location(self.spark, path).size() for path in self._files_of(folder))
+        self._sizes = {folder: self._sizes[folder] for folder in folders}
+        return Snapshot(folders=tuple(folder for folder in folders if self._sizes[folder] < below_bytes))
 
     def append(self, rows: DataFrame, *batches: Batch) -> None:
         """Add rows, unless the table already holds the batches that they stand for."""
@@ -120,24 +134,24 @@ class Table:
         return bool(batches) and all(snapshot.holds(batch) for batch in batches)
 
     def discard_retired(self) -> list[str]:
-        """Delete the folders that this object wrote and has since replaced.
+        """Delete the folders that this run wrote to the table and that have since been replaced.
 
         Return the other folders below the table that are no part of it: what earlier runs replaced or left
         unfinished. Deleting those is up to the table's owner.
         """
-        live = set(self.snapshot().folders)
-        for folder in self._own_folders - live:
-            Location(self.spark, self._locate(folder)).delete()
-        self._own_folders &= live
-        stored = [f"{_DATA}/{name}" for name in Location(self.spark, f"{self.path}/{_DATA}").children()]
-        loose = [] if self.path in live else Location(self.spark, self.path).children()
-        return [f"{self.path}/{name}" for name in stored + loose if name not in live]
+        stored = [f"{self.path}/{DATA}/{name}" for name in Location(self.spark, f"{self.path}/{DATA}").children()]
+        own = _own_folders.intersection(stored)
+        live = set(map(self._locate, self.snapshot().folders))
+        for folder in own - live:
+            Location(self.spark, folder).delete()
+            _own_folders.discard(folder)
+        return [folder for folder in stored if folder not in live and folder not in own]
 
     def _write(self, rows: DataFrame) -> str:
         self._require_columns(StructType([f for f in rows.schema if f.name in self.schema.names]), "the new rows")
-        folder = f"{_DATA}/{uuid.uuid4().hex}"
+        self._require_writable()
+        folder = f"{DATA}/{uuid.uuid4().hex}"
         rows.write.save(self._locate(folder), format=self._format, partitionBy=self._partition_by or None)
-        self._own_folders.add(folder)
         return folder
 
     def _commit(self, folder: str, batches: Sequence[Batch], retired: Sequence[str] = ()) -> None:
@@ -148,23 +162,38 @@ class Table:
             commit = {
                 "schema": self.schema.jsonValue(),
                 "folders": [kept for kept in last.folders if kept not in retired] + [folder],
+                "retired": list(retired),
                 "batches": {**last.batches, **dict(batches)},
             }
             if self._commit_file(last.version + 1).publish_text(json.dumps(commit)):
+                if folder.startswith(DATA):
+                    _own_folders.add(self._locate(folder))
                 return
 
     def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-        reader = self.spark.read.format(self._format).schema(schema).option("ignoreInvalidPartitionPaths", True)
-        return reader.load([self._locate(folder) for folder in folders])
+        return self._reader().schema(schema).load(self.locations(Snapshot(folders=tuple(folders))))
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self._format).option("ignoreInvalidPartitionPaths", True)
+
+    def _files_of(self, folder: str) -> list[str]:
+        return [self._locate(folder)]
 
     def _locate(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if folder.startswith(_DATA) else folder
+        return f"{self.path}/{folder}" if folder.startswith(DATA) else folder
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/{_COMMITS}/{version:012d}.json")
 
+    def _read_commit(self, version: int) -> dict:
+        return {"retired": []} | json.loads(self._commit_file(version).read_text())
+
+    def _require_writable(self) -> None:
+        if self.path in self.snapshot().folders:
+            raise ValueError(f"readers of the plain files in {self.path} would miss new rows; attach them to a table")
+
     def _require_columns(self, found: StructType, what: str) -> None:
         def types(schema: StructType) -> dict[str, str]:
             return {f.name: f.dataType.simpleString() for f in schema}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators.ranking import top_rows
-from adtrail.sources.tables import Batch, Snapshot, Table
+from adtrail.sources.tables import SMALL_WRITE_BYTES, Batch, Snapshot, Table
 
 DELETED = "deleted"
 _VERSION = "table_version"
@@ -15,14 +15,23 @@ _VERSION = "table_version"
 class UpsertTable:
     """An upsert appends only the changed rows, sorted by key, and readers take each key's last.
 
-    After ``max_writes`` upserts the table is rewritten without outdated rows, which bounds the work of reading it.
+    When there are ``max_writes`` small writes, they are merged without their outdated rows. A write that has reached
+    ``settled_bytes`` is left alone, so the work of an upsert is bounded however large the table has grown.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str], max_writes: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        keys: Sequence[str],
+        max_writes: int = 32,
+        settled_bytes: int = SMALL_WRITE_BYTES,
+    ):
         self._table = Table(spark, path, f"{columns}, {DELETED} boolean, {_VERSION} bigint")
         self._columns = self._table.schema.names[:-2]
         self._keys = list(keys)
-        self._max_writes = max_writes
+        self._max_writes, self._settled_bytes = max_writes, settled_bytes
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows.
@@ -40,15 +49,26 @@ class UpsertTable:
         if snapshot.holds(batch):
             return
         if len(snapshot.folders) >= self._max_writes:
-            self._table.replace(self._stamped(self._current(snapshot), snapshot.version), snapshot)
+            small = self._table.small_writes(self._settled_bytes)
+            if len(small.folders) >= self._max_writes:
+                # Deletions stay, because they may hide rows of settled writes.
+                self._table.replace(self._last_rows(self._table.read(small)).sortWithinPartitions(*self._keys), small)
         self._table.append(self._stamped(rows, snapshot.version + 1), batch)
 
+    def compact(self) -> None:
+        """Rewrite the whole table with only its current rows. A stream may go on upserting meanwhile."""
+        snapshot = self._table.snapshot()
+        self._table.replace(self._stamped(self._current(snapshot), snapshot.version), snapshot)
+
+    def _last_rows(self, rows: DataFrame) -> DataFrame:
+        return top_rows(rows, self._keys, [F.desc(_VERSION)], 1, name="recency").drop("recency")
+
     def _current(self, snapshot: Snapshot, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         rows = self._table.read(snapshot)
         if narrow:
             rows = narrow(rows)
         if len(snapshot.folders) > 1:
-            rows = top_rows(rows, self._keys, [F.desc(_VERSION)], 1, name="recency")
+            rows = self._last_rows(rows)
         return rows.where(~F.col(DELETED)).select(*self._columns)
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:

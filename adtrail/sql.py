@@ -14,7 +14,7 @@ _SUBQUERIES = Path(__file__).parent / "operators"
 
 
 def sql_for(query: Callable) -> str | None:
-    """The SQL for a query over the five input tables; None if its result is open."""
+    """The SQL for a query over the input tables; None if its result is open."""
     path = _beside(query, query.__name__)
     return _expanded(path) if path.exists() else None
 

@@ -28,7 +28,7 @@ NEW_USERS = "user_id string, first_seq bigint, event_type string, product_id str
 CAP_ALERTS = "seq bigint, user_id string, product_id string, day date, exposure bigint"
 
 
-def _replay_events(
+def replay_events(
     spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str], StreamingQuery], *unused: str
 ) -> None:
     """Feed the producers' events, without the ``unused`` columns, to a job that takes a stream and a checkpoint."""
@@ -60,7 +60,7 @@ def deduplicate_events(events: DataFrame, kept: Table, checkpoint: str, interval
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the producers' events in order, dropping retries so that they aren't billed twice."""
     kept = Table(spark, scratch_folder(spark, "kept-events"), EVENTS)
-    _replay_events(spark, data_dir, lambda events, checkpoint: deduplicate_events(events, kept, checkpoint))
+    replay_events(spark, data_dir, lambda events, checkpoint: deduplicate_events(events, kept, checkpoint))
     return billable(kept.read())
 
 
@@ -95,7 +95,7 @@ def stream_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(events: DataFrame, checkpoint: str) -> StreamingQuery:
         return announce_new_users(events, known, announcements, checkpoint)
 
-    _replay_events(spark, data_dir, start, "event_id", "event_timestamp", "revenue")
+    replay_events(spark, data_dir, start, "event_id", "event_timestamp", "revenue")
     return announcements.read()
 
 
@@ -128,5 +128,5 @@ def stream_frequency_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(events: DataFrame, checkpoint: str) -> StreamingQuery:
         return alert_on_frequency_cap(events, alerts, checkpoint)
 
-    _replay_events(spark, data_dir, start, "event_id", "revenue")
+    replay_events(spark, data_dir, start, "event_id", "revenue")
     return alerts.read()

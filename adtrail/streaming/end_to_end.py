@@ -1,15 +1,23 @@
 """The whole system in one call: publish events, ingest the log, and read profiles from the sinks."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from adtrail.functions.row_keys import key_owner
 from adtrail.operators.messages import encode_events
 from adtrail.operators.profiles import PAGE_SIZE, PAGE_TYPE, build_profiles
-from adtrail.sources.datasets import default_batch_bytes, read_table
+from adtrail.sources.datasets import default_batch_bytes, read_table, stream_files
 from adtrail.sources.message_log import publish_messages, read_messages
 from adtrail.sources.scratch import scratch_folder
+from adtrail.sources.slices import release_slices
 from adtrail.streaming.ingest import Sinks, run_dual_write
+from adtrail.streaming.producer import publish_stream, published_count
+from adtrail.streaming.runner import AT_ONCE, catch_up, running
+
+logger = logging.getLogger(__name__)
 
 
 def run_end_to_end(events: DataFrame, root: str, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -32,3 +40,41 @@ def run_end_to_end(events: DataFrame, root: str, page_size: int = PAGE_SIZE) ->
 def publish_to_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producers' events through the whole system."""
     return run_end_to_end(read_table(spark, data_dir, "ad_events"), scratch_folder(spark, "end-to-end"))
+
+
+def run_with_three_producers(events: DataFrame, root: str) -> tuple[Sinks, dict[str, int]]:
+    """Divide events among two streams and a batch job that share a log, and ingest it. Return what each published.
+
+    All of them begin after the ingest. The first stream is stopped and resumed, and the batch job publishes while both
+    streams are halfway.
+    """
+    spark, log, feed = events.sparkSession, f"{root}/log", f"{root}/feed"
+    share = F.pmod(F.xxhash64("seq"), F.lit(3))
+    halves = release_slices(events.where(share < 2), "seq", 2, feed)
+
+    def produce(number: int) -> StreamingQuery:
+        own = stream_files(spark, feed, events.schema).where(share == number)
+        return publish_stream(own, log, f"{root}/producer-{number}", AT_ONCE)
+
+    sinks = Sinks.under(spark, root, "history", "store")
+    messages = read_messages(spark, log, batch_bytes=default_batch_bytes(spark))
+    next(halves)
+    with running(run_dual_write(messages, sinks, f"{root}/checkpoint", AT_ONCE)) as ingest:
+        with running(produce(0)) as stopped:
+            catch_up(stopped)
+        with running(produce(0)) as resumed, running(produce(1)) as second:
+            catch_up(second)
+            counts = {"batch job": publish_messages(encode_events(events.where(share == 2)), log)}
+            next(halves)
+            for stream in (resumed, second, ingest):
+                catch_up(stream)
+    counts["first stream"] = published_count(stopped) + published_count(resumed)
+    return sinks, counts | {"second stream": published_count(second)}
+
+
+def multi_producer_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after three independent producers have published the events to one log."""
+    events, root = read_table(spark, data_dir, "ad_events"), scratch_folder(spark, "producers")
+    sinks, counts = run_with_three_producers(events, root)
+    logger.info("events published: %s", counts)
+    return sinks.history.read().withColumnRenamed("event_timestamp", "event_time")

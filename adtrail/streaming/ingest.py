@@ -14,11 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from adtrail import schemas
 from adtrail.functions.clock import utc_day
 from adtrail.operators.cells import to_keyed_rows
-from adtrail.operators.messages import ACCEPTED, KEYED, classify_messages, to_rejects
+from adtrail.operators.joins import lookup_join
+from adtrail.operators.messages import ACCEPTED, KEYED, classify_messages, is_suspect, to_rejects
+from adtrail.operators.oversized import parse_again
 from adtrail.sources.datasets import default_batch_bytes
 from adtrail.sources.history import History
 from adtrail.sources.keyed_store import KeyedStore, processing_time
-from adtrail.sources.message_log import read_json_lines, read_messages
+from adtrail.sources.message_log import number_lines, read_json_lines, read_messages
 from adtrail.sources.tables import Batch, Table
 from adtrail.streaming.runner import start_stream
 
@@ -65,18 +67,21 @@ class Sinks:
         needs = [
             (self.history, ["event_type", "product_id", "event_time", "revenue"]),
             (self.store, ["row_key", *(f"{name}_cell" for name in schemas.EVENT_QUALIFIERS)]),
-            (self.quarantine, ["payload"]),
             (self.ledger, ["publish_ts", "payload_bytes"]),
         ]
-        return ["seq", "outcome", "user_id", *(name for sink, names in needs if sink for name in names)]
+        return ["outcome", "payload", "user_id", *(name for sink, names in needs if sink for name in names)]
 
-    def write(self, classified: DataFrame, batch: Batch, cell_ts: Column | None = None) -> None:
+    def write(self, classified: DataFrame, batch: Batch, cell_ts: Column) -> None:
         """Write a batch of classified messages to each sink that doesn't hold it yet."""
         outcome = F.col("outcome")
+        summary = F.count_if(is_suspect()), F.unix_micros(cell_ts), F.min("seq"), F.max("seq")
+        suspects, stamp, *seq_range = classified.agg(*summary).first()
+        if suspects:
+            classified = parse_again(classified, is_suspect(), classify_messages)
         if self.history:
             self.history.append_events(classified.where(outcome.isin(*ACCEPTED)), batch)
         if self.store:
-            self.store.upsert(to_keyed_rows(classified.where(outcome == KEYED), cell_ts), batch)
+            _upsert_in_log_order(self.store, classified.where(outcome == KEYED), batch, stamp, *seq_range)
         if self.quarantine:
             self.quarantine.append(to_rejects(classified).hint("rebalance"), batch)
         if self.ledger:
@@ -86,6 +91,33 @@ class Sinks:
             self.ledger.append(counts.select(F.lit(batch.number).cast("bigint").alias("batch_id"), "*"), batch)
 
 
+def _upsert_in_log_order(
+    store: KeyedStore, events: DataFrame, batch: Batch, stamp: int, least_seq: int | None, greatest_seq: int | None
+) -> None:
+    """Upsert events at the microsecond ``stamp``, so that the greatest ``seq`` wins a key in any order of batches.
+
+    Each commit also notes the ingest's first and last stamp and its greatest ``seq``. A batch that lies beyond that
+    ``seq`` reads nothing. In any other, an event whose key has a version from a later message takes that version's
+    stamp, and so stays behind it.
+    """
+    if store.holds(batch):
+        return
+    marks = [f"{batch.writer} {name}" for name in ("first stamp", "last stamp", "greatest seq")]
+    first_stamp, last_stamp, reached = map(store.snapshot().batches.get, marks)
+    stamp = max(stamp, last_stamp or stamp)
+    keyed = to_keyed_rows(events, F.timestamp_micros(F.lit(stamp)))
+    if None not in (least_seq, reached) and least_seq < reached:
+        is_own = F.col("cell_ts").between(*(F.timestamp_micros(F.lit(edge)) for edge in (first_stamp, last_stamp)))
+        in_range = F.col("seq").between(least_seq, reached) & (F.col("column_family") == schemas.EVENT_FAMILY)
+        ahead = store.read().where(is_own & in_range).groupBy("row_key")
+        keyed = lookup_join(keyed, ahead.agg(F.max(F.struct("seq", "cell_ts")).alias("ahead")), ["row_key"], "left")
+        cell_ts = F.when(F.col("ahead.seq") > F.col("seq"), F.col("ahead.cell_ts")).otherwise(F.col("cell_ts"))
+        keyed = keyed.withColumn("cell_ts", cell_ts).drop("ahead")
+    reached = max((seq for seq in (reached, greatest_seq) if seq is not None), default=None)
+    noted = zip(marks, (first_stamp or stamp, stamp, reached))
+    store.upsert(keyed, batch, *(Batch(mark, value) for mark, value in noted if value is not None))
+
+
 def run_dual_write(
     messages: DataFrame,
     sinks: Sinks,
@@ -96,9 +128,8 @@ def run_dual_write(
 ) -> StreamingQuery:
     """Ingest a stream of messages. Those for which ``expired`` is true are only counted.
 
-    Cells are stamped with processing time, but never before ``write_time``, by default the start of this run. A run
-    without an ``interval`` gives all its cells that one stamp, so that ``seq`` decides among them in whatever order
-    the backlog's files are read.
+    Cells are stamped with the processing time of their batch, but never before ``write_time``. Among the messages of
+    one checkpoint the greatest ``seq`` wins a key, whatever the order of the files, and across restarts.
     """
     payload = F.col("payload")
     expired = F.lit(False) if expired is None else expired
@@ -109,12 +140,13 @@ def run_dual_write(
             "payload": F.when(F.col("outcome") != KEYED, payload),
         }
     )
-    cell_ts = processing_time() if write_time is None else write_time
-    if interval:
-        cell_ts = F.greatest(cell_ts, F.current_timestamp())
-    return start_stream(
-        classified.select(*sinks.columns()), checkpoint, lambda rows, batch: sinks.write(rows, batch, cell_ts), interval
-    )
+    order = "seq" if "seq" in messages.columns else "block"
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        cell_ts = processing_time() if write_time is None else F.greatest(write_time, processing_time())
+        sinks.write(rows if order == "seq" else number_lines(rows, batch.number), batch, cell_ts)
+
+    return start_stream(classified.select(order, *sinks.columns()), checkpoint, write, interval)
 
 
 def ingest_log(

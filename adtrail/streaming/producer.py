@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from adtrail.functions.measures import revenue_sum
 from adtrail.operators.messages import count_events, encode_events, parse_events
 from adtrail.sources.datasets import stream_table
-from adtrail.sources.message_log import read_messages, with_batch_ids
+from adtrail.sources.message_log import append_to_log, read_messages, with_batch_ids
 from adtrail.sources.scratch import scratch_folder
-from adtrail.streaming.runner import stream_writer
+from adtrail.streaming.runner import start_stream
 
 # The longest that an event waits before it is published.
 MAX_DELAY = "1 second"
@@ -20,10 +20,16 @@ PUBLISHED_METRIC = "published"
 def publish_stream(events: DataFrame, log: str, checkpoint: str, interval: str | None = MAX_DELAY) -> StreamingQuery:
     """Publish a stream of events, each exactly once. Every progress report counts them under ``published``.
 
-    Readers of the log see only the files of finished batches, so the log must have no other producer.
+    Readers of the log see only finished batches, and other producers may publish to it at the same time.
     """
     batched = count_events(with_batch_ids(encode_events(events)), PUBLISHED_METRIC)
-    return stream_writer(batched, checkpoint, interval).format("parquet").start(log)
+    return start_stream(batched, checkpoint, lambda rows, batch: append_to_log(rows, log, batch), interval)
+
+
+def published_count(producer: StreamingQuery) -> int:
+    """The events in the batches of a producer's recent progress reports."""
+    reports = (progress.observedMetrics for progress in producer.recentProgress)
+    return sum(metrics[PUBLISHED_METRIC]["events"] for metrics in reports if PUBLISHED_METRIC in metrics)
 
 
 def stream_publish_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from adtrail.sources.datasets import read_log_table
 from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sources.message_log import read_messages
 from adtrail.sources.scratch import scratch_folder
+from adtrail.sources.slices import release_slices
 from adtrail.sources.tables import Batch
 from adtrail.streaming.ingest import Sinks, run_dual_write
-from adtrail.streaming.runner import ordered_slices
 
 _OUTAGE = "recovery drill: the keyed store is unreachable"
 
@@ -43,10 +43,10 @@ def run_recovery_drill(messages: DataFrame, root: str) -> Sinks:
         run_dual_write(read_messages(spark, log), sinks, f"{root}/checkpoint").awaitTermination()
         return sinks
 
-    first, second, third = ordered_slices(messages, "seq", 3)
-    first.write.mode("append").parquet(log)
+    slices = release_slices(messages, "seq", 3, log)
+    next(slices)
     run()
-    second.write.mode("append").parquet(log)
+    next(slices)
     try:
         run(store_is_down=True)
     except StreamingQueryException as error:
@@ -54,7 +54,7 @@ def run_recovery_drill(messages: DataFrame, root: str) -> Sinks:
             raise
     else:
         raise RuntimeError("the outage did not stop the ingest")
-    third.write.mode("append").parquet(log)
+    next(slices)
     run()
     return run()
 

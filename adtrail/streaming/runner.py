@@ -2,17 +2,20 @@
 
 import json
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adtrail.sources.datasets import stream_files
 from adtrail.sources.files import Location
 from adtrail.sources.scratch import cached
+from adtrail.sources.slices import release_slices
 from adtrail.sources.tables import Batch
 
+# The interval of a stream that starts each batch about as soon as there is input.
+AT_ONCE = "50 milliseconds"
+
 
 def stream_writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """A writer that keeps its progress in ``checkpoint``.
@@ -55,13 +58,20 @@ def start_stream(
     return writer.foreachBatch(handle).start()
 
 
-def ordered_slices(rows: DataFrame, order: str, count: int) -> Iterator[DataFrame]:
-    """Cut a table into ``count`` consecutive ranges of the integer column ``order``, of about equal size."""
-    shares = [number / count for number in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(order, shares, 100 * count)).first()[0] if shares else []
-    for low, high in pairwise([None, *(cuts or [0] * len(shares)), None]):
-        above = rows if low is None else rows.where(F.col(order) > low)
-        yield above if high is None else above.where(F.col(order) <= high)
+@contextmanager
+def running(stream: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop a stream at the end of a block."""
+    try:
+        yield stream
+    finally:
+        stream.stop()
+
+
+def catch_up(stream: StreamingQuery) -> None:
+    """Wait until a running stream has worked off all input that is there now."""
+    # The first wait may be ended by a look for input that began before the newest files appeared.
+    stream.processAllAvailable()
+    stream.processAllAvailable()
 
 
 def replay_in_order(
@@ -71,6 +81,5 @@ def replay_in_order(
 
     One slice after another is appended to the folder ``log``, and the job is started to catch up with each.
     """
-    for part in ordered_slices(rows, order, batches):
-        part.write.mode("append").parquet(log)
+    for _ in release_slices(rows, order, batches, log):
         start(stream_files(rows.sparkSession, log, rows.schema)).awaitTermination()

@@ -11,9 +11,10 @@ from adtrail.sources.datasets import batch_count, read_log_table, read_table, st
 from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sources.message_log import read_messages
 from adtrail.sources.scratch import materialize, scratch_folder
+from adtrail.sources.slices import release_slices
 from adtrail.sources.tables import Batch, Table
 from adtrail.streaming.ingest import Sinks, run_dual_write
-from adtrail.streaming.runner import ordered_slices, start_stream
+from adtrail.streaming.runner import start_stream
 
 VERSIONED_RESPONSES = f"{RESPONSES}, store_version bigint"
 
@@ -84,10 +85,8 @@ def serve_while_ingesting(
     spark = messages.sparkSession
     sinks = Sinks.at(spark, store=store_path, quarantine=f"{root}/quarantine")
     responses = Table(spark, f"{root}/responses", VERSIONED_RESPONSES)
-    slices = zip(ordered_slices(messages, "seq", batches), ordered_slices(requests, "request_id", batches))
-    for new_messages, new_requests in slices:
-        new_messages.write.mode("append").parquet(f"{root}/log")
-        new_requests.write.mode("append").parquet(f"{root}/requests")
+    new_messages = release_slices(messages, "seq", batches, f"{root}/log")
+    for _ in zip(new_messages, release_slices(requests, "request_id", batches, f"{root}/requests")):
         asked = stream_files(spark, f"{root}/requests", schemas.REQUESTS)
         streams = [serve_live_store(asked, KeyedStore(spark, store_path), responses, f"{root}/lookup-checkpoint")]
         try:

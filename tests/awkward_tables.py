@@ -109,4 +109,6 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         draw.shuffle(rows)
+    days = [None, *(after(days=day).date() for day in range(5))]
+    tables["product_budgets"] = [(n, *map(draw.choice, (PRODUCTS, days, REVENUES))) for n in range(90)]
     return tables

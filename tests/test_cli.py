@@ -10,7 +10,7 @@ from adtrail.operators.profiles import RESPONSES
 from adtrail.sources.history import History
 from adtrail.sources.tables import Table
 from adtrail.streaming.serving import VERSIONED_RESPONSES
-from tests.support import MONDAY, append_file, rows_of
+from tests.support import MONDAY, append_file, earlier_run, rows_of
 
 
 @pytest.fixture
@@ -48,7 +48,11 @@ def test_from_generated_events_to_a_profile_and_its_erasure(spark, run, tmp_path
     for name, columns in (("responses", RESPONSES), ("served", VERSIONED_RESPONSES)):
         assert rows_of(Table(spark, f"{tmp_path}/{name}", columns).read().select("status")) == [(200,), (404,)]
 
-    assert "_data" in run(f"erase --users {tmp_path}/requests", "history", "store")
+    main(["sql", "SELECT count(*) FROM history -- all", f"--history={tmp_path}/history", f"--output={tmp_path}/answer"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [(201,)]
+
+    with earlier_run(), pytest.raises(SystemExit, match="delete these folders"):
+        run(f"erase --users {tmp_path}/requests", "history", "store")
     with pytest.raises(SystemExit, match="no events for this user"):
         run("profile ann", "store")
 

@@ -2,7 +2,9 @@
 
 import json
 from collections import defaultdict
+from contextlib import nullcontext
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,13 +12,16 @@ from pyspark.errors import StreamingQueryException
 from adtrail import schemas
 from adtrail.operators.cells import cells_to_records
 from adtrail.operators.messages import parse_events
+from adtrail.plans.messages.parsing import describe_events
 from adtrail.sources.datasets import stream_files
 from adtrail.sources.generator import generate_ad_events
 from adtrail.sources.message_log import from_kafka_records, publish_messages, read_messages, with_batch_ids
 from adtrail.sources.tables import SchemaMismatch
+from adtrail.streaming.end_to_end import run_with_three_producers
 from adtrail.streaming.ingest import RETENTION, Sinks, ingest_log, replay_backlog, run_dual_write
 from adtrail.streaming.producer import PUBLISHED_METRIC, publish_stream
-from tests.support import MONDAY, after, append_file, forget_last_commit, frame, messages_of, rows_of
+from adtrail.streaming.runner import AT_ONCE, catch_up, running
+from tests.support import MONDAY, after, append_file, forget_last_commit, frame, messages_of, rows_of, settings
 
 SINKS = ("history", "store", "quarantine", "ledger")
 
@@ -70,6 +75,50 @@ def test_the_last_message_wins_a_key_across_batches_and_runs(spark, tmp_path):
     assert products(ingest(spark, tmp_path)) == ["corrected"]
 
 
+@pytest.mark.parametrize("between", ["a stop", "a crash", "nothing"])
+def test_a_file_that_arrives_out_of_order_never_wins_a_key(spark, tmp_path, monkeypatch, between):
+    def start(sinks: Sinks):
+        return run_dual_write(read_messages(spark, f"{tmp_path}/log"), sinks, f"{tmp_path}/checkpoint", AT_ONCE)
+
+    sinks = Sinks.under(spark, str(tmp_path), *SINKS)
+    send(tmp_path, 5, click(1, "later"))
+    with running(start(sinks)) as stream:
+        catch_up(stream)
+        if between == "a stop":
+            stream.stop()
+        if between == "a crash":
+            monkeypatch.setattr(sinks.store, "append", Mock(side_effect=ConnectionError))
+        send(tmp_path, 0, click(1, "earlier"), click(2, "other"))
+        with pytest.raises(StreamingQueryException) if between == "a crash" else nullcontext():
+            catch_up(stream)
+    assert products(ingest(spark, tmp_path)) == ["other", "later"]
+    send(tmp_path, 2, click(1, "in between"), click(2, "corrected"))
+    assert products(ingest(spark, tmp_path)) == ["corrected", "later"]
+
+
+def test_valid_json_beyond_the_parsers_limits_is_accepted(spark, tmp_path):
+    extras = [f'"{"k" * 60_000}": 0', f'"deep": {"[" * 1100}{"]" * 1100}', f'"long": {"1" * 1200}']
+    payloads = [click(second)[:-1] + f", {extra}}}".encode() for second, extra in enumerate(extras)]
+    payloads += [payloads[0][:-1], b"[" * 1100 + b"]" * 1100]
+    send(tmp_path, 0, *payloads)
+    sinks = ingest(spark, tmp_path)
+    assert sizes(sinks)[:2] == [3, 9]
+    assert rows_of(sinks.quarantine.read()) == [
+        (3, "parse", "malformed_json", payloads[3]),
+        (4, "parse", "not_object", payloads[4]),
+    ]
+    described = describe_events(messages_of(spark, payloads)).select("seq", "event_timestamp", "extra_fields")
+    assert rows_of(described) == [(0, 0, ["k" * 60_000]), (1, 1, ["deep"]), (2, 2, ["long"])]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    for seq in range(3):
+        send(tmp_path, seq, click(seq))
+    sinks, backlog = Sinks.under(spark, str(tmp_path), "ledger"), read_messages(spark, f"{tmp_path}/log", batch_bytes=1)
+    replay_backlog(backlog, sinks, f"{tmp_path}/checkpoint", MONDAY)
+    assert rows_of(sinks.ledger.read().select("batch_id", "messages")) == [(0, 1), (1, 1), (2, 1)]
+
+
 @pytest.mark.parametrize("broken", SINKS)
 def test_a_failure_at_any_sink_is_made_good_by_a_restart(spark, tmp_path, monkeypatch, broken):
     def unreachable(*_):
@@ -140,6 +189,26 @@ def test_json_lines_are_a_log_too(spark, tmp_path):
     assert rows_of(sinks.quarantine.read().select("payload")) == [(b"\xff{",)]
 
 
+def test_a_later_json_line_beats_an_earlier_one(spark, tmp_path):
+    def add_file(name: str, *versions: str) -> None:
+        lines = [click(second, version) for version in versions for second in range(100)]
+        (tmp_path / "log" / name).write_bytes(b"\n".join(lines))
+
+    (tmp_path / "log").mkdir()
+    add_file("1.jsonl", "first", "second")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert products(ingest(spark, tmp_path, json_lines=True)) == ["second"] * 100
+    add_file("2.jsonl", "third", "fourth")
+    add_file("3.jsonl", "fifth")
+    assert products(ingest(spark, tmp_path, json_lines=True)) == ["fifth"] * 100
+
+
+def test_three_producers_share_a_log(spark, tmp_path):
+    sinks, counts = run_with_three_producers(generate_ad_events(spark, 90), str(tmp_path))
+    assert len(counts) == 3 and min(counts.values()) > 15
+    assert sum(counts.values()) == sinks.history.read().count() == sinks.store.read().count() / 3 == 90
+
+
 def test_kafka_records_become_messages_in_offset_order(spark):
     columns = "value binary, partition int, offset bigint, timestamp timestamp"
     records = frame(spark, [(b"c", 0, 1, MONDAY), (b"a", 0, 0, MONDAY), (None, 1, 0, MONDAY)], columns)

@@ -1,22 +1,30 @@
 """What the upkeep jobs leave in their tables, and that running them again changes nothing."""
 
+import shutil
 from datetime import timedelta
 from itertools import pairwise
+from statistics import median
 
 import pyarrow.parquet as pq
 import pytest
 
 from adtrail import schemas
-from adtrail.operators.profiles import build_profiles
+from adtrail.operators.profiles import build_profiles, scan_user
 from adtrail.plans.maintenance import history_upkeep, reconciliation, store_upkeep
-from adtrail.plans.maintenance.erasure import erase_users
+from adtrail.plans.maintenance.consolidation import merge_small_writes
+from adtrail.plans.maintenance.erasure import IncompleteErasure, erase_users
 from adtrail.plans.messages.archive import ArchiveSinks, load_archive
+from adtrail.plans.messages.parsing import write_quarantine
 from adtrail.plans.messages.redrive import redrive
+from adtrail.plans.profiles.lookups import write_responses
 from adtrail.plans.reports.products import daily_summary_table, merge_into_summary
 from adtrail.sources.datasets import read_table
+from adtrail.sources.history import History
 from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sources.tables import Table
-from tests.support import frame, messages_of, rows_of
+from adtrail.sql import sql_beside
+from adtrail.streaming.upkeep_runs import lookup_costs, seekable_store_upkeep
+from tests.support import earlier_run, frame, messages_of, rows_of, sql_rows
 
 
 @pytest.fixture
@@ -43,8 +51,9 @@ def test_a_bulk_load_writes_sorted_key_ranges_with_one_time(spark, awkward_dir,
     events = read_table(spark, awkward_dir, "ad_events")
     store, unkeyable = KeyedStore(spark, f"{tmp_path}/store"), Table(spark, f"{tmp_path}/unkeyable", schemas.EVENTS)
     store_upkeep.bulk_load(events, store, unkeyable)
-    keys = pq.read_table(sorted((tmp_path / "store").rglob("*.parquet")))["row_key"].to_pylist()
-    assert all(one.encode() <= other.encode() for one, other in pairwise(keys))
+    files = sorted((tmp_path / "store").rglob("*.parquet"))
+    keys = [(file.parent, key.encode()) for file in files for key in pq.read_table(file)["row_key"].to_pylist()]
+    assert all(one <= other for one, other in pairwise(keys))
     assert store.read().select("cell_ts").distinct().count() == 1
     assert 0 < unkeyable.read().count() == events.count() - len(keys) / 3
 
@@ -79,17 +88,64 @@ def test_offending_rows_are_stored_with_their_rules(spark, tmp_path):
 
 
 def test_an_erasure_that_stopped_between_two_tables_is_finished_by_running_it_again(spark, history, store, tmp_path):
-    tables = Table(spark, f"{tmp_path}/history", schemas.HISTORY), KeyedStore(spark, f"{tmp_path}/store")
+    def reopened() -> tuple[Table, Table]:
+        return History(spark, f"{tmp_path}/history"), KeyedStore(spark, f"{tmp_path}/store")
+
     originals = history, store.read()
-    for table, rows in zip(tables, originals):
+    for table, rows in zip(reopened(), originals):
         table.append(rows)
     listed = frame(spark, [("a",), ("a",), (None,), ("stranger",)], "user_id string")
-    erase_users(listed, tables[0])
-    assert erase_users(listed, *tables) == []
-    in_files = {user for file in tmp_path.rglob("*.parquet") for user in pq.read_table(file)["user_id"].to_pylist()}
+    erase_users(listed, reopened()[0])
+    erase_users(listed, *reopened())
+    files = tmp_path.rglob("[!.]*.parquet*")
+    in_files = {user for file in files for user in pq.read_table(file)["user_id"].to_pylist()}
     assert "a" not in in_files and {"A", "a#b", None} <= in_files
     spared = [rows.where("NOT user_id <=> 'a'").count() for rows in originals]
-    assert [table.read().count() for table in tables] == spared
+    assert [table.read().count() for table in reopened()] == spared
+
+
+def test_an_erasure_fails_until_the_files_of_earlier_runs_are_gone(spark, history, tmp_path):
+    table, listed = History(spark, str(tmp_path)), frame(spark, [("a",)], "user_id string")
+    with earlier_run():
+        table.append(history)
+    for _ in range(2):
+        with pytest.raises(IncompleteErasure) as failure:
+            erase_users(listed, table)
+    assert table.read().where("user_id = 'a'").isEmpty()
+    (leftover,) = failure.value.folders
+    shutil.rmtree(tmp_path / "_data" / leftover.rpartition("/")[2])
+    erase_users(listed, table)
+
+
+def test_a_lookup_opens_few_files_after_every_kind_of_write(spark, sample_tables, tmp_path):
+    cells, store = read_table(spark, str(sample_tables / "sf0.01"), "store_cells"), KeyedStore(spark, str(tmp_path))
+    user = cells.where("user_id > 'user_200'").agg({"user_id": "min"}).first()[0]
+    page, stranger = rows_of(scan_user(cells, user)), frame(spark, [("user_100",)], "user_id string")
+    KeyedStore(spark, str(tmp_path), buckets=16).append(cells.where("seq % 2 = 0"))
+    jobs = [lambda _: store.append(cells.where("seq % 2 = 1")), merge_small_writes, store_upkeep.trim]
+    for job in [*jobs, lambda _: erase_users(stranger, store), store_upkeep.compact]:
+        job(store)
+        opened = store.read_bucket_of(user)
+        assert rows_of(scan_user(opened, user)) == page
+        assert len(opened.inputFiles()) <= len(store.read().inputFiles()) / 5
+        cost = lookup_costs(frame(spark, [(user,)], "user_id string"), store).first()
+        assert cost.read_share == opened.count() / store.read().count()
+
+
+def test_upkeep_changes_no_page_and_keeps_lookups_cheap(spark, sample_tables):
+    data_dir = str(sample_tables / "sf0.01")
+    found = rows_of(seekable_store_upkeep(spark, data_dir))
+    for stage in ("ingested", "maintained"):
+        own = [row[1:] for row in found if row[0] == stage]
+        assert [row[:2] for row in own] == sql_rows(sql_beside(seekable_store_upkeep, "requested_row_keys"), data_dir)
+        assert median(share for _, _, share in own) <= 0.2 and all(share > 0 for _, keys, share in own if keys)
+
+
+def test_a_second_lookup_or_quarantine_run_adds_nothing(spark, store, awkward_dir, tmp_path):
+    requests, messages = (read_table(spark, awkward_dir, name) for name in ("profile_requests", "ad_messages"))
+    answered = [write_responses(requests, store.read(), f"{tmp_path}/responses").count() for _ in range(2)]
+    first, second = (write_quarantine(messages, f"{tmp_path}/quarantine").count() for _ in range(2))
+    assert answered == [requests.count()] * 2 and first == second > 0
 
 
 def test_merging_a_batch_twice_changes_no_summary(spark, history, awkward_dir, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adtrail.functions import clock
 from adtrail.operators import joins, periods
 from adtrail.operators.messages import classify_messages, to_rejects
-from adtrail.operators.profiles import lookup_profiles, scan_user
+from adtrail.operators.profiles import lookup_profiles, newest_records, scan_user
 from adtrail.plans.messages.redrive import repair_timestamps
 from adtrail.plans.models.churn import churn_examples
 from adtrail.plans.models.evaluation import DEFAULT_CUTOFF
@@ -37,9 +37,17 @@ def test_a_user_scan_filters_in_the_files_and_takes_a_top_k(spark, awkward_dir):
     assert "EqualTo(user_id,a)" in plan and "TakeOrderedAndProject" in plan
 
 
-def test_pages_are_cut_before_users_are_shuffled(spark, awkward_dir):
-    lines = final_plan(recent_events_per_user(spark, awkward_dir)).splitlines()
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines)
+def test_pages_are_cut_before_anything_is_shuffled(spark, awkward_dir):
+    below_first_shuffle = final_plan(recent_events_per_user(spark, awkward_dir)).rpartition("Exchange")[2]
+    assert re.search("WindowGroupLimit.*Partial", below_first_shuffle)
+
+
+def test_the_versions_of_one_key_are_resolved_by_many_tasks(spark):
+    names = "'u#1' AS row_key", "'u' AS user_id", "'event_data' AS column_family", "'revenue' AS qualifier"
+    values = "string(id) AS cell_value", "timestamp_micros(id) AS cell_ts", "id AS seq"
+    records = newest_records(spark.range(8000, numPartitions=8).selectExpr(*names, *values))
+    assert "origin" in final_plan(records).rpartition("Exchange")[2].splitlines()[0]
+    assert rows_of(records) == [("u", "u#1", None, None, "7999", 1)]
 
 
 def test_reports_read_only_their_columns(spark, awkward_dir):

@@ -11,7 +11,7 @@ from adtrail.sources.datasets import SCHEMAS, read_table, stream_files, table_pa
 from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sources.tables import Snapshot, Table
 from adtrail.sql import sql_for
-from adtrail.streaming import arrivals, journeys, scoring, serving, user_state, windows
+from adtrail.streaming import arrivals, journeys, pacing, scoring, serving, user_state, windows
 from tests.awkward_tables import awkward_tables
 from tests.support import after, append_file, assert_same_result, forget_last_commit, rows_of, run_sql
 
@@ -127,6 +127,13 @@ def test_frequency_cap(spark, feed, output, expect):
     expect(alerts.read(), arrivals.stream_frequency_cap)
 
 
+def test_budget_pacing(spark, feed, output, expect, awkward_dir):
+    pacer = pacing.BudgetPacer(pacing.daily_budgets(read_table(spark, awkward_dir, "product_budgets")), output)
+    feed("ad_events", pacer.start, in_order=True)
+    assert pacer.alerts.read().count() > 5
+    expect(pacer.alerts.read(), pacing.stream_budget_pacing)
+
+
 def test_lookups(spark, feed, output, expect, awkward_dir):
     cells, responses = read_table(spark, awkward_dir, "store_cells"), Table(spark, output, RESPONSES)
     feed("profile_requests", lambda asked, checkpoint: serving.serve_fixed_store(asked, cells, responses, checkpoint))

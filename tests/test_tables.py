@@ -9,10 +9,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from adtrail.plans.maintenance.consolidation import merge_small_writes
+from adtrail.sources.plain_tables import PlainTable
 from adtrail.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from adtrail.sources.tables import Batch, ConcurrentRewrite, SchemaMismatch, Table
 from adtrail.sources.upserts import UpsertTable
-from tests.support import frame, rows_of, settings
+from tests.support import earlier_run, frame, rows_of, settings
 
 
 @pytest.fixture
@@ -22,7 +23,7 @@ def table(spark, tmp_path) -> Table:
 
 def ids(table: Table) -> list[int]:
     """The ids that a new process would find."""
-    return [number for (number,) in rows_of(Table(table.spark, table.path, table.schema).read())]
+    return [number for (number,) in rows_of(type(table)(table.spark, table.path, table.schema).read())]
 
 
 def test_a_missing_table_is_empty(table):
@@ -65,7 +66,7 @@ def test_a_rewrite_keeps_rows_appended_meanwhile_but_yields_to_another_rewrite(s
 
 def test_plain_parquet_files_become_the_first_rows(spark, tmp_path):
     spark.range(2).write.parquet(f"{tmp_path}/old")
-    table = Table(spark, f"{tmp_path}/old", "id bigint")
+    table = PlainTable(spark, f"{tmp_path}/old", "id bigint")
     table.append(spark.range(2, 3))
     assert ids(table) == [0, 1, 2]
 
@@ -83,8 +84,9 @@ def test_other_columns_are_refused(spark, table, tmp_path):
 def test_only_a_runs_own_folders_are_ever_deleted(spark, table, tmp_path):
     spark.range(1).write.parquet(f"{tmp_path}/attached")
     table.attach(f"{tmp_path}/attached")
-    Table(spark, table.path, table.schema).append(spark.range(1, 2))
-    table.append(spark.range(2, 3))
+    with earlier_run():
+        table.append(spark.range(1, 2))
+    Table(spark, table.path, table.schema).append(spark.range(2, 3))
     attached, earlier, own = table.locations()
     table.replace(table.read())
     assert table.discard_retired() == [earlier]
@@ -112,6 +114,19 @@ def test_upserts_survive_their_own_compaction(spark, tmp_path):
         assert dict(rows_of(upserts.read())) == expected
 
 
+def test_a_long_run_of_upserts_never_rewrites_a_settled_write(spark, tmp_path):
+    upserts = UpsertTable(spark, str(tmp_path), "key bigint", ["key"], settled_bytes=20_000)
+    files = Table(spark, str(tmp_path), "key bigint, deleted boolean, table_version bigint")
+    upserts.upsert(spark.range(20_000).toDF("key"), Batch("load"))
+    (settled,) = files.locations()
+    for number in range(36):
+        upserts.upsert(frame(spark, [(number, True)], "key bigint, deleted boolean"), Batch("stream", number))
+    assert settled in files.locations() and len(files.locations()) == 6
+    assert rows_of(upserts.read().agg(F.min("key"), F.count("*"))) == [(36, 20_000 - 36)]
+    upserts.compact()
+    assert files.read().count() == upserts.read().count() == 20_000 - 36
+
+
 def test_scratch_data_goes_to_the_sessions_shared_folder(spark, tmp_path):
     changeable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with settings(spark, changeable), settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
