@@ -4,7 +4,7 @@ The nearest-neighbour graph of a sample is cut into parts of equal size that sep
 then learns to predict the parts of a point's neighbours, which extends the partition to all of space.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -18,12 +18,16 @@ _ROWS_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class Router:
-    """A network with one hidden layer that scores every partition for a unit vector."""
+    """A network with one hidden layer that scores every partition for a unit vector.
+
+    ``least_sizes`` are the numbers of sampled vectors that it puts in each partition.
+    """
 
     centre: np.ndarray
     spread: float
     hidden: np.ndarray
     output: np.ndarray
+    least_sizes: np.ndarray | None = None
 
     @classmethod
     def fit(cls, sample: np.ndarray, halvings: int) -> "Router":
@@ -33,7 +37,8 @@ class Router:
         neighbours = neighbour_graph(sample)
         labels = balanced_partition(sample, neighbours, halvings)[neighbours]
         inputs = ((sample - centre) / spread).astype(np.float32)
-        return cls(centre, spread, *_train(inputs, labels, 2**halvings))
+        router = cls(centre, spread, *_train(inputs, labels, 2**halvings))
+        return replace(router, least_sizes=np.bincount(router.scores(sample).argmax(axis=1), minlength=2**halvings))
 
     @property
     def partitions(self) -> int:

@@ -19,7 +19,7 @@ from adtrail.llm.arrays import ranges, runs
 from adtrail.llm.cell_search import TILE_ROWS, Meeting, Visits, search_cells
 from adtrail.llm.frames import bounded_sample, settle, uniform_draw
 from adtrail.llm.learned_partitions import Router
-from adtrail.llm.tasks import map_columns
+from adtrail.llm.tasks import fit_on_executor, map_columns
 from adtrail.llm.vectors import count_and_dimensions, has_direction, unit_vectors
 
 TRIAL_QUERIES = 256
@@ -57,11 +57,14 @@ def build_neighbour_index(
     if size < 2:
         return NeighbourIndex(vectors, size, None, 0, 1.0)
 
-    sample = bounded_sample(vectors, uniform_draw("vec_id"), sample_rows, size).toArrow()
-    units, trials = unit_vectors(sample["embedding"], dimensions), max(1, min(TRIAL_QUERIES, len(sample) // 3))
-    partitions = max(1, min(math.isqrt(size), len(sample) // SAMPLE_PER_PARTITION))
-    router = Router.fit(units[trials:], partitions.bit_length() - 1)
-    needed = _probes_needed(vectors, router, sample["vec_id"].to_numpy()[:trials], units[:trials], k)
+    def fit(sample: pa.Table) -> tuple[Router, np.ndarray, np.ndarray]:
+        units, trials = unit_vectors(sample["embedding"], dimensions), max(1, min(TRIAL_QUERIES, len(sample) // 3))
+        partitions = max(1, min(math.isqrt(size), len(sample) // SAMPLE_PER_PARTITION))
+        router = Router.fit(units[trials:], partitions.bit_length() - 1)
+        return router, sample["vec_id"].to_numpy()[:trials], units[:trials]
+
+    router, ids, queries = fit_on_executor(bounded_sample(vectors, uniform_draw("vec_id"), sample_rows, size), fit)
+    needed = _probes_needed(vectors, router, ids, queries, k)
     probes = int(np.quantile(needed, recall, method="higher"))
     return NeighbourIndex(vectors, size, router, probes, float((needed <= probes).mean()))
 
@@ -70,7 +73,7 @@ def nearest_neighbours(index: NeighbourIndex, is_query: Column, k: int = 5, tile
     """The ``k`` nearest other vectors found for each indexed vector for which ``is_query`` holds.
 
     The result has ``query_id``, ``rank`` (from 1), ``vec_id`` and the exact cosine as ``score``. Ties go to the smaller
-    id, and a query has fewer rows only if its partitions hold fewer other vectors.
+    id, and a query has fewer rows only if there are fewer other vectors.
     """
     router, probes = index.router, index.probes
     if router is None:
@@ -78,8 +81,11 @@ def nearest_neighbours(index: NeighbourIndex, is_query: Column, k: int = 5, tile
 
     def route(batch: pa.RecordBatch, units: np.ndarray) -> Visits:
         scores, asking = router.scores(units), np.flatnonzero(batch["is_query"].to_numpy(zero_copy_only=False))
-        likeliest = np.argsort(-scores[asking], axis=1, kind="stable")[:, :probes]
-        return Visits(scores.argmax(axis=1), np.repeat(asking, probes), likeliest.ravel())
+        likeliest = np.argsort(-scores[asking], axis=1, kind="stable")
+        # A query goes on beyond its probes until its partitions are known to hold enough vectors.
+        sizes = router.least_sizes[likeliest]
+        rows, places = np.nonzero((np.arange(router.partitions) < probes) | (np.cumsum(sizes, axis=1) - sizes <= k))
+        return Visits(scores.argmax(axis=1), asking[rows], likeliest[rows, places])
 
     vectors = index.vectors.select(
         F.col("vec_id").alias("node"),

@@ -1,9 +1,12 @@
 """Running array code in Spark's Python workers, on pieces of bounded size."""
 
 import io
+import pickle
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +20,24 @@ from adtrail.sources.files import Location
 from adtrail.sources.scratch import scratch_folder
 
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
+Model = TypeVar("Model")
 
 _ARCHIVE = "adtrail-workers.zip"
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that they need not have it installed."""
-    if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    Location(spark, path).publish_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    with _shipping:
+        if any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            return
+        package, content = Path(__file__).parents[1], io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
+        Location(spark, path).publish_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(path)
 
 
 def map_columns(rows: DataFrame, kernel: Kernel, schema: StructType | str) -> DataFrame:
@@ -64,6 +70,15 @@ def map_groups(
     return map_columns(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
+def fit_on_executor(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
+    """The small model that one task fits to a bounded sample, which must not be empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        yield [[pickle.dumps(fit(pa.Table.from_batches(batches)))]]
+
+    return pickle.loads(map_columns(sample.coalesce(1), run, "model binary").collect()[0]["model"])
+
+
 def group_runs(table: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The first row and the number of rows of each group of a table sorted by ``keys``."""
     return runs(*(table[key].to_numpy() for key in keys))

@@ -17,6 +17,7 @@ from adtrail.llm.cell_search import TILE_ROWS, Meeting, Visits, search_cells
 from adtrail.llm.clusters import find_clusters, unite, with_leaders
 from adtrail.llm.frames import bounded_sample, settle, uniform_draw
 from adtrail.llm.multi_index import MultiIndex
+from adtrail.llm.tasks import fit_on_executor
 from adtrail.llm.vectors import count_and_dimensions, has_direction, unit_vectors
 from adtrail.operators.joins import lookup_join
 
@@ -67,9 +68,13 @@ def _search(nodes: DataFrame, threshold: float, recall: float, sample_rows: int,
         return nodes.sparkSession.createDataFrame([], _FOUND)
     dimensions = max(dimensions, 2)
     scopes = settle(nodes.groupBy("scope").count())
-    sample = bounded_sample(nodes, uniform_draw("first_id"), sample_rows, total).select("embedding").toArrow()
-    codewords = min(math.isqrt(scopes.agg(F.max("count")).first()[0] // CELL_VECTORS), len(sample) // CELL_VECTORS)
-    index = MultiIndex.fit(unit_vectors(sample["embedding"], dimensions), max(1, codewords), threshold, recall)
+    largest = scopes.agg(F.max("count")).first()[0]
+
+    def fit(sample: pa.Table) -> MultiIndex:
+        codewords = max(1, min(math.isqrt(largest // CELL_VECTORS), len(sample) // CELL_VECTORS))
+        return MultiIndex.fit(unit_vectors(sample["embedding"], dimensions), codewords, threshold, recall)
+
+    index = fit_on_executor(bounded_sample(nodes, uniform_draw("first_id"), sample_rows, total), fit)
 
     def route(_: pa.RecordBatch, units: np.ndarray) -> Visits:
         homes, rows, cells = index.visit(units)
