@@ -24,7 +24,7 @@ from adtrail.llm.frames import digest, settle, unused_name, valid_text
 from adtrail.llm.shingles import Bags, overlaps, shingle_bags
 from adtrail.llm.tasks import bounded_ranges, byte_lengths, group_runs, map_columns, map_groups
 from adtrail.llm.tiles import with_tiles
-from adtrail.operators.joins import lookup_join
+from adtrail.operators.joins import lookup_join, stack
 
 _BATCH_BYTES = 2**20
 _ROWS_AT_ONCE = 256
@@ -102,27 +102,25 @@ def _group_members(signed: DataFrame) -> DataFrame:
 
 def _cluster(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     def links_within(tiles: DataFrame) -> DataFrame:
-        filled = texts.join(tiles.select("node", "host", "tile"), "node")
-        verify = partial(_verify, similarity=similarity)
-        return settle(map_groups(filled, ["host", "tile"], verify, "one binary, other binary"))
+        verify, keys = partial(_verify, similarity=similarity), ["host", "tile"]
+        return settle(map_groups(tiles.select(*keys, "node", "text"), keys, verify, "one binary, other binary"))
 
     sizes = members.groupBy("host").agg(F.ceil(F.sum("size") / similarity.block_bytes).alias("blocks"))
     large = settle(sizes.where("blocks > 1"))
     rank, blocks = F.xxhash64("node"), F.coalesce("blocks", F.lit(1))
     tiles = F.when(rank == F.col("host"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(rank, blocks)))
-    links = links_within(lookup_join(members, large, ["host"], "left").withColumn("tile", F.explode(tiles)))
+    filled = settle(texts.join(lookup_join(members, large, ["host"], "left"), "node"))
+    links = links_within(filled.withColumn("tile", F.explode(tiles)))
     clusters = find_clusters(links)
     if large.isEmpty():
         return clusters
 
-    crowd = settle(members.join(large, "host", "left_semi").join(clusters, "node", "left"))
+    crowd = settle(filled.where("blocks > 1").join(clusters, "node", "left"))
     counted = crowd.where("component IS NOT NULL").groupBy("host", "component").count()
     largest = counted.groupBy("host").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    outside = lookup_join(crowd, largest, ["host"], "left").where("component IS NULL OR component != largest")
-    probes, others = (
-        side.select("node", "size", "host", F.lit(side is outside).alias("is_probe")) for side in (outside, crowd)
-    )
-    tiles = with_tiles(settle(probes.union(others)), ["host"], F.col("size"), similarity.block_bytes)
+    outside = lookup_join(crowd, settle(largest), ["host"], "left").where("component IS NULL OR component != largest")
+    sides = stack(outside.withColumn("is_probe", F.lit(True)), crowd.withColumn("is_probe", F.lit(False)))
+    tiles = with_tiles(sides, ["host"], F.col("size"), similarity.block_bytes)
     return find_clusters(links.union(links_within(tiles)))
 
 
