@@ -47,14 +47,16 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A node of the tree. Once the page is read, the marks include those of its ancestors."""
+    """A node of the tree. Once the page is read, ``in_article`` and ``in_surroundings`` follow its ancestors too."""
 
     tag: str
     parent: "Element | None" = None
     depth: int = 0
+    classes: str | None = None
     is_block: bool = True
     is_unseen: bool = False
     is_link: bool = False
+    marks_article: bool = False
     in_article: bool = False
     in_surroundings: bool = False
     is_header: bool = False
@@ -152,10 +154,11 @@ def _new_element(tag: str, attributes: dict[str, str | None], parent: Element) -
         tag,
         parent,
         parent.depth + 1,
+        attributes.get("class") or attributes.get("id"),
         is_block=tag in BLOCK_TAGS or surrounds and not is_unseen,
         is_unseen=is_unseen,
         is_link=parent.is_link or tag == "a" and "href" in attributes,
-        in_article=tag in ARTICLE_TAGS or not words.isdisjoint(ARTICLE_WORDS),
+        marks_article=tag in ARTICLE_TAGS or not words.isdisjoint(ARTICLE_WORDS),
         in_surroundings=surrounds,
         is_header=tag == "header" or words & SURROUNDING_WORDS == {"header"},
         holds_title=tag in ("h1", "main"),
@@ -175,4 +178,4 @@ def _pass_marks_down(elements: list[Element]) -> None:
         if is_frame or heads_article:
             element.in_surroundings = False
         element.in_surroundings |= parent.in_surroundings
-        element.in_article = (element.in_article or parent.in_article) and not element.in_surroundings
+        element.in_article = (element.marks_article or parent.in_article) and not element.in_surroundings

@@ -8,6 +8,7 @@ it, and a sentence among menus goes with them.
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,7 @@ MAX_SHAPE_ODDS = 4.0
 # The cost of parting adjacent siblings, which falls with the distance in the tree, and siblings with others between.
 ADJACENCY, KINSHIP = 1.2, 0.6
 _FAR_APART = 12
+_NEARLY_ALL = 0.8
 _CAPACITY_UNITS = 100
 
 
@@ -117,46 +119,68 @@ def _shape(block: Block, body: dict[Element, None]) -> list[bool]:
         len(block.text) < 30,
         len(block.text) > 120,
         block.link_share > 1 / 3,
-        block.link_share > 0.8,
+        block.link_share > _NEARLY_ALL,
     ]
 
 
 def _body(blocks: list[Block], elements: list[Element]) -> dict[Element, None]:
-    """The element that most closely holds the most prose, followed by those inside it."""
-    prose = Counter()
-    for block in blocks:
-        holder = block.element
-        if holder.in_surroundings:
-            continue
-        amount = len(block.text) * (1 - block.link_share) * (3 if holder.in_article else 1)
-        while holder.tag in PARAGRAPH_TAGS:
-            holder = holder.parent
-        # A table cell that holds paragraphs is layout. Other cells and list items are part of the text around them.
-        while holder.tag in LIST_TAGS and (holder.tag != "td" or holder is block.element):
-            holder = holder.parent
-        for share in (1, 1 / 2, 1 / 4):
-            prose[holder] += share * amount
-            holder = holder.parent
-            if holder is None or holder.tag in ("body", "html", ""):
-                break
-    return _subtree(max(prose, key=lambda holder: prose[holder] * (1 + 2 * holder.holds_title), default=None), elements)
-
-
-def _subtree(top: Element | None, elements: list[Element]) -> dict[Element, None]:
+    """The element that most closely holds the most prose, its sequels, all inside them, and last its title."""
+    blocks = [block for block in blocks if not block.element.in_surroundings]
+    kinds, prose, has_links = Counter(map(_kind, {block.element for block in blocks})), Counter(), set()
+    holders = [list(islice(_holders(block, kinds[_kind(block.element)] > 1), 3)) for block in blocks]
+    titles = ((block.element, own[0]) for block, own in zip(blocks, holders[1:]) if block.element.tag == "h1")
+    title, titled = next(titles, (None, None))
+    for block, own in zip(blocks, holders):
+        # Text counts more in a marked article, and in the container that goes on after the title.
+        emphasis = 3 ** (block.element.in_article + (own[0] is titled))
+        for distance, holder in enumerate(own):
+            prose[holder] += len(block.text) * (1 - block.link_share) * emphasis / 2**distance
+        has_links.update(own if block.link_share > _NEARLY_ALL else ())
+    best = max(prose, key=prose.get, default=None)
+    if best is None:
+        return {}
+    is_whole = best.holds_title or best.tag in ("article", "td")
+    sequels = [] if is_whole else [other for other in prose.keys() - has_links if _kind(other) == _kind(best)]
+    body = _subtrees({best, *(sequel for sequel in sequels if 5 * prose[sequel] > prose[best])}, elements)
+    return body | {title: None} if best is titled else body
+
+
+def _kind(element: Element) -> tuple:
+    return element.parent, element.tag, element.classes
+
+
+def _holders(block: Block, has_peers: bool) -> Iterator[Element]:
+    """The containers around a block from the inside out. The page itself counts only if there is no other."""
+    holder = block.element
+    # Several alike divs that hold nothing but a text each are paragraphs.
+    if has_peers and holder.tag == "div" and holder.chars == len(block.text):
+        holder = holder.parent
+    while holder.tag in PARAGRAPH_TAGS:
+        holder = holder.parent
+    # A table cell with paragraphs or much text is layout. Other cells and list items are part of the text around them.
+    while holder.tag in LIST_TAGS and not (holder.tag == "td" and (holder is not block.element or holder.chars > 200)):
+        holder = holder.parent
+    yield holder
+    while (holder := holder.parent) and holder.tag not in ("body", "html", ""):
+        yield holder
+
+
+def _subtrees(tops: set[Element], elements: list[Element]) -> dict[Element, None]:
     inside = {}
     for element in elements:
-        if element is top or element.parent in inside:
+        if element in tops or element.parent in inside:
             inside[element] = None
     return inside
 
 
 def _markup_odds(blocks: list[Block], elements: list[Element], body: dict[Element, None]) -> list[float]:
-    """Teasers and page frames are marked as articles too, so only the article element around the body counts as one."""
-    top = nearest = next(iter(body), None)
-    while nearest is not None and nearest.tag != "article":
-        nearest = nearest.parent
-    article = _subtree(nearest or top, elements) if top is not None and top.in_article else {}
-    outside = OUTSIDE_ARTICLE if nearest else 0.0
+    """Teasers and page frames are marked as articles too, so only the closest mark around the body counts."""
+    marks, element = [], next(iter(body), None)
+    while element:
+        marks += [element] * element.marks_article
+        element = element.parent
+    tagged = [mark for mark in marks if mark.tag == "article"]
+    article, outside = _subtrees(set((tagged or marks)[:1]), elements), OUTSIDE_ARTICLE if tagged else 0.0
     return [
         IN_SURROUNDINGS if block.element.in_surroundings else IN_ARTICLE if block.element in article else outside
         for block in blocks

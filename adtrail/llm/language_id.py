@@ -148,10 +148,10 @@ def _letter_words(texts: pa.Array) -> Words:
 
 
 def _features(words: pa.Array, kind: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words' features of one kind, and the word of each. N-grams include a space at both ends."""
+    """The hashes of the features of one kind, and the word of each. Longer n-grams see a space at both ends."""
     if kind == WHOLE_WORD:
         return hash_words(words).view(np.int64), np.arange(len(words))
-    padded = pc.binary_join_element_wise("", words.cast(pa.string()), "", " ")
+    padded = pc.binary_join_element_wise("", words.cast(pa.string()), "", " " if kind > 1 else "")
     points = np.frombuffer(bytes_of(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     lengths = pc.utf8_length(padded).to_numpy()
     counts = np.maximum(lengths - kind + 1, 0)

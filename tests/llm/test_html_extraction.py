@@ -37,6 +37,11 @@ LAYOUTS = {
         f"<div><h3>More</h3><ul>{LINKS}</ul></div><div><div><a href=/u>ann</a></div><div><p>{ASIDE}</div></div>",
         ["Title", ONE, "Yes", TWO, "one", "two", THREE],
     ),
+    "a title above the article, its comments and a sidebar": (
+        f"<div><h1>Title</h1><div><p>{ONE}<p>{TWO}</div><div><div><a href=/u>ann</a><p>{ASIDE * 4}</div></div>"
+        f"<div><p>{ASIDE}<ul>{LINKS}</ul></div></div>",
+        ["Title", ONE, TWO],
+    ),
     "a table inside a form": (
         f"<form><table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1><p>{ONE}<p>{TWO}<tr><td>(c) someone</table></form>",
         ["Title", ONE, TWO],

@@ -16,12 +16,13 @@ LOAN_WORD = "abcabcabcabc"
 @pytest.fixture(scope="module")
 def identifier(spark):
     rows = [(made_up_text(0, 900, LETTERS["aa"]), "aa"), (f"{made_up_text(1, 600, LETTERS['bb'])} {LOAN_WORD}", "bb")]
+    rows += [(f"{LOAN_WORD}abc " * 50, "aa")]
     unusable = [(None, "cc"), ("", "cc"), ("klm nop", None)]
     return fit_language_identifier(with_clashing_columns(frame(spark, rows + unusable, "text string, lang string")))
 
 
 def test_words_come_before_character_n_grams(identifier):
-    texts = [LOAN_WORD, LOAN_WORD.upper() + "!", LOAN_WORD + "a", "zyxwvuzyxwvu", "kékék", "kzk"]
+    texts = [LOAN_WORD, LOAN_WORD.upper() + "!", LOAN_WORD * 2, "zyxwvuzyxwvu", "kékék", "kzk"]
     assert identifier.predict(pa.array(texts)).field("lang_pred").to_pylist() == ["bb", "bb", "aa", "bb", "aa", "bb"]
 
 
