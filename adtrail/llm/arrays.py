@@ -4,6 +4,7 @@ A *ragged* array is one flat array of values together with the lengths, or the o
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -48,6 +49,12 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each integer among the distinct ones, and those, in the order in which they first occur."""
+    # Without a hint the hash table is sized for all values to differ, and then fits no cache.
+    return pd.factorize(values, size_hint=len(values) // 8)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Random-looking unsigned 64-bit numbers, different for different integers (the SplitMix64 generator)."""
     mixed = values.astype(np.uint64)

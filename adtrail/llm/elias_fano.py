@@ -10,12 +10,15 @@ import numpy as np
 
 from adtrail.llm.arrays import runs
 
+# A number of this many bits lies within eight bytes wherever it starts.
+MAX_WIDTH = 56
+
 
 def encode(values: np.ndarray) -> np.ndarray:
     """Ascending non-negative integers as 64-bit words: their count, the number of low bits, and both parts."""
     values, count = values.astype(np.int64, copy=False), len(values)
     largest = int(values[-1]) if count else 0
-    width = max((largest // max(count, 1)).bit_length() - 1, 0)
+    width = min(max((largest // max(count, 1)).bit_length() - 1, 0), MAX_WIDTH)
     high = np.zeros(((largest >> width) + count) // 64 * 64 + 64, bool)
     high[(values >> width) + np.arange(count)] = True
     header, low = np.array([count, width], np.uint64), pack_bits(values & (1 << width) - 1, width)
@@ -35,10 +38,13 @@ def pack_bits(values: np.ndarray, width: int) -> np.ndarray:
 
 def read_bits(packed: np.ndarray, width: int, indexes: np.ndarray) -> np.ndarray:
     """Some of the numbers given to :func:`pack_bits`."""
+    eight_at_each_byte = np.ndarray(packed.nbytes - 7, "V8", packed, strides=1)
     places = indexes * width
-    words, shifts = places >> 6, (places & 63).view(np.uint64)
-    bits = packed[words] >> shifts | packed[words + 1] << np.uint64(1) << (np.uint64(63) - shifts)
-    return bits.view(np.int64) & (1 << width) - 1
+    values = eight_at_each_byte[places >> 3].view("<i8")
+    places &= 7
+    values >>= places
+    values &= (1 << width) - 1
+    return values
 
 
 class Sequence:
@@ -59,18 +65,19 @@ class Sequence:
         bounds = self._bucket_bounds
         buckets, wanted = np.minimum(values >> self._width, len(bounds) - 2), values & (1 << self._width) - 1
         found, ends = bounds[buckets].astype(np.int64), bounds[buckets + 1]
-        is_equal = np.zeros(len(values), bool)
-        searching = np.flatnonzero(found < ends)
-        starts, ends, wanted = found[searching], ends[searching], wanted[searching]
-        while len(searching):
-            middles = (starts + ends) >> 1
-            low = read_bits(self._low, self._width, middles)
-            is_equal[searching[low == wanted]] = True
-            starts, ends = np.where(low < wanted, middles + 1, starts), np.where(low < wanted, ends, middles)
-            found[searching] = starts
-            left = np.flatnonzero(starts < ends)
-            searching, starts, ends, wanted = searching[left], starts[left], ends[left], wanted[left]
-        return found, is_equal
+        # A binary search in every bucket at once. Those that take the most steps come first and begin first.
+        steps = np.frexp(ends - found)[1].astype(np.uint8)
+        order = np.argsort(~steps, kind="stable")
+        below, last, limits = found[order] - 1, ends[order].astype(np.int64) - 1, wanted[order]
+        searching = np.cumsum(np.bincount(steps)[:0:-1])
+        for power, count in zip(range(len(searching) - 1, -1, -1), searching):
+            probes = np.minimum(below[:count] + (1 << power), last[:count])
+            is_smaller = read_bits(self._low, self._width, probes) < limits[:count]
+            probes -= below[:count]
+            probes *= is_smaller
+            below[:count] += probes
+        found[order] = below + 1
+        return found, (found < ends) & (read_bits(self._low, self._width, found) == wanted)
 
     @cached_property
     def _ones(self) -> np.ndarray:

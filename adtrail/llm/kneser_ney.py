@@ -7,9 +7,8 @@ counts of rare words that the layout doesn't list. The shard hands out its parts
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
-from adtrail.llm.arrays import changes
+from adtrail.llm.arrays import changes, factorize
 from adtrail.llm.ngram_records import OMITTED, Layout
 from adtrail.llm.ngram_trie import Nodes, encode_trie
 
@@ -24,11 +23,19 @@ class _Pairs(NamedTuple):
 
 def distinct_pairs(parents: np.ndarray, labels: np.ndarray) -> _Pairs:
     """Number the distinct pairs of two columns of numbers below 2 ** 31."""
-    keys = parents.astype(np.int64) << 32 | labels
-    order = np.argsort(keys)
-    is_first, of_row = changes(keys[order]), np.empty(len(keys), np.int32)
+    label_bits, row_bits = int(labels.max(initial=0)).bit_length(), len(labels).bit_length()
+    keys = parents.astype(np.int64) << label_bits | labels
+    if int(keys.max(initial=0)).bit_length() + row_bits < 64:
+        # Sorting plain numbers that end in their row is several times faster than sorting rows by a key.
+        keys = np.sort(keys << row_bits | np.arange(len(keys)))
+        order, keys = keys & (1 << row_bits) - 1, keys >> row_bits
+    else:
+        order = np.argsort(keys)
+        keys = keys[order]
+    is_first, of_row = changes(keys), np.empty(len(keys), np.int32)
     of_row[order] = np.cumsum(is_first, dtype=np.int32) - 1
-    return _Pairs(parents[order[is_first]], labels[order[is_first]], of_row)
+    keys = keys[np.flatnonzero(is_first)]
+    return _Pairs((keys >> label_bits).astype(np.int32), (keys & (1 << label_bits) - 1).astype(np.int32), of_row)
 
 
 class ShardCounts:
@@ -114,7 +121,7 @@ class ShardCounts:
 
 def _labelled(*columns: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The distinct words of all columns in order, and each column as places among them."""
-    factors = [(codes.astype(np.int32), distinct) for codes, distinct in map(pd.factorize, columns)]
+    factors = [(codes.astype(np.int32), distinct) for codes, distinct in map(factorize, columns)]
     words, places = np.unique(np.concatenate([distinct for _, distinct in factors]), return_inverse=True)
     tables = np.split(places.astype(np.int32), np.cumsum([len(distinct) for _, distinct in factors]))
     return words, [table[codes] for table, (codes, _) in zip(tables, factors)]

@@ -97,7 +97,8 @@ def train_language_model(
         size = write_arrays(model.shard_file(key[0].as_py()), counts.to_trie(discount))
         return pa.table({"trigrams": [counts.trigram_count], "bytes": [size]})
 
-    counted = post.forward(map_columns(texts, count_trigrams, parcels.SCHEMA))
+    # Both passes over the records read this one shuffle.
+    counted = post.forward(map_columns(texts, count_trigrams, parcels.SCHEMA)).repartition("route")
     schema = "route int, place int, before long, middle long, after long, total long, kinds long"
     # A name has at most one row per shard.
     same_name = Window.partitionBy("before", "middle", "after")

@@ -12,12 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from adtrail.llm.arrays import offsets_of, scramble
-from adtrail.llm.words import hash_words, split_words
+from adtrail.llm.arrays import factorize, offsets_of, scramble
+from adtrail.llm.words import word_hashes
 
 # The id in the place of a word that a record leaves out.
 OMITTED = 0
 
+_BOUNDARY_HASH = 0
+
 
 class Tokens(NamedTuple):
     """Text after text, ``counts`` of the ``codes`` point into ``hashes``. Code 0 is the boundary that ends a text."""
@@ -34,9 +36,9 @@ class Tokens(NamedTuple):
 
 def tokenize(texts: pa.Array) -> Tokens:
     """The words between ASCII white space, with A to Z in lower case, and a boundary after each text."""
-    words = split_words(pc.ascii_lower(texts))
-    hashes = np.append(hash_words(pa.array([""])), hash_words(words.distinct)).view(np.int64)
-    return Tokens(hashes, np.insert(words.codes + 1, offsets_of(words.counts)[1:], 0), words.counts + 1)
+    hashes, counts = word_hashes(pc.ascii_lower(texts))
+    codes, distinct = factorize(np.insert(hashes.view(np.int64), offsets_of(counts), _BOUNDARY_HASH))
+    return Tokens(distinct, codes[1:], counts + 1)
 
 
 class Roles(NamedTuple):

@@ -18,14 +18,16 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 from adtrail.llm import elias_fano
-from adtrail.llm.arrays import offsets_of
+from adtrail.llm.arrays import factorize, offsets_of
 
 ABSENT = -1
 VALUE_BITS = 12
 
+# Ranks and hashes are kept apart, since a sequence is compact and quick only if its values are spread evenly.
+_LONG_ID = 2**32
+
 
 class Nodes(NamedTuple):
     """The nodes of a level, sorted by parent and label, and their log10 values."""
@@ -52,7 +54,8 @@ def encode_trie(
     first_contexts = offsets_of(np.bincount(contexts.parents, minlength=len(counts)))
     places = trigrams.labels - first_contexts[bigrams.parents[trigrams.parents]]
     return {
-        "words": elias_fano.encode(words),
+        "short ids": elias_fano.encode(words[words < _LONG_ID]),
+        "long ids": elias_fano.encode(words[words >= _LONG_ID]),
         "counts": elias_fano.encode(offsets_of(counts)),
         **_encode_level("middle", middles, 1),
         **_encode_level("bigram", bigrams, len(counts)),
@@ -65,12 +68,13 @@ class Trie:
     """Looks up many trigrams at once in the arrays of :func:`encode_trie`, which it doesn't copy."""
 
     def __init__(self, arrays: Mapping[str, np.ndarray]):
-        self._words, self._counts = elias_fano.Sequence(arrays["words"]), elias_fano.Sequence(arrays["counts"])
+        sequences = (elias_fano.Sequence(arrays[name]) for name in ("short ids", "long ids", "counts"))
+        self._short_ids, self._long_ids, self._counts = sequences
         self._levels = [_Level(arrays, name) for name in Match._fields[1:]]
 
     def look_up(self, before: np.ndarray, middle: np.ndarray, after: np.ndarray) -> Match:
         middles, bigrams, contexts, trigrams = self._levels
-        codes, distinct = pd.factorize(middle)
+        codes, distinct = factorize(middle)
         roots = middles.children(np.zeros(1, np.int64), np.zeros(len(distinct), np.int64), self._labels(distinct))[0]
         bigram = bigrams.children(roots, codes, self._labels(after))[0]
         context, places = contexts.children(roots, codes, self._labels(before))
@@ -80,8 +84,10 @@ class Trie:
         return Match(counts[codes], *(level.values(found) for level, found in zip(self._levels, nodes)))
 
     def _labels(self, words: np.ndarray) -> np.ndarray:
-        codes, distinct = pd.factorize(words)
-        places, is_known = self._words.successor(distinct)
+        codes, distinct = factorize(words)
+        (places, is_known), long = self._short_ids.successor(distinct), np.flatnonzero(distinct >= _LONG_ID)
+        further, is_known[long] = self._long_ids.successor(distinct[long])
+        places[long] += further
         return np.where(is_known, places, ABSENT)[codes]
 
 

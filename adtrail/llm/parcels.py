@@ -23,7 +23,7 @@ FAN_OUT = 2048
 
 # Values below this take three planes. The others are marked by it, and follow in eight.
 _LARGE = 2**24 - 1
-_RECORDS_AT_ONCE = 2**18
+_RECORDS_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ def _pack(destinations: np.ndarray, columns: Sequence[np.ndarray], stride: int)
         records[1] = np.diff(records[1], prepend=0)
         stream, parts = compressor.compressobj(), []
         for plane in _planes(records):
-            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            parts += stream.compress(np.ascontiguousarray(plane)), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         parcels.append(b"".join([*parts, stream.flush()]))
     return routes[order[starts]], pa.array(parcels, pa.binary())
 

@@ -5,12 +5,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from adtrail.llm.arrays import list_lengths, row_sums
+from adtrail.llm.arrays import bytes_of, list_lengths, ranges, row_sums, scramble
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_WORDS_AT_ONCE = 2**14
+_BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
+_ODD = np.uint64(0xD1342543DE82EF95)
+
 
 class Words(NamedTuple):
     """The words of a batch of texts: text after text, ``counts`` of the ``codes`` point into ``distinct``."""
@@ -38,5 +41,31 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> Words:
 
 def hash_words(words: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each word."""
-    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(words))
+    data, offsets = bytes_of(words)
+    return _hash_spans(data, offsets[:-1], np.diff(offsets))
+
+
+def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`hash_words` of the words of each text, as a ragged array with lengths."""
+    data, offsets = bytes_of(texts)
+    data = np.insert(data, offsets, ord(" "))
+    is_space = (data == ord(" ")) | (data - np.uint8(0x09) <= 0x0D - 0x09)
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    return _hash_spans(data, starts, ends - starts), np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum over a span's groups of eight bytes, each scrambled together with its distance from the end."""
+    eight_at_each_byte = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
+
+    def group_hashes(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scramble((eight_at_each_byte[places] & _BYTE_MASKS[np.minimum(left, 8)]) + left.view(np.uint64) * _ODD)
+
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), _WORDS_AT_ONCE):
+        part = slice(first, first + _WORDS_AT_ONCE)
+        hashes[part], long = group_hashes(starts[part], lengths[part]), first + np.flatnonzero(lengths[part] > 8)
+        groups = (lengths[long] - 1) // 8
+        owners, skipped = np.repeat(long, groups), 8 * ranges(1, groups)
+        hashes[long] += row_sums(group_hashes(starts[owners] + skipped, lengths[owners] - skipped), groups)
+    return hashes
