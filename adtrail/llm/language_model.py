@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adtrail.llm import parcels
 from adtrail.llm.array_files import map_arrays, write_arrays
-from adtrail.llm.arrays import row_numbers, scramble
+from adtrail.llm.arrays import factorize, row_numbers, scramble
 from adtrail.llm.frames import settle, valid_text
 from adtrail.llm.kneser_ney import ShardCounts, distinct_pairs
 from adtrail.llm.ngram_records import Layout, tokenize
@@ -73,7 +73,7 @@ def train_language_model(
     location.make_folder()
     model, texts = LanguageModel(location.qualified()), documents.select(valid_text())
     write_arrays(model.layout_file(), asdict(_plan_layout(texts, shard_tokens, listed_words)))
-    post = parcels.Post(model.layout().shards)
+    post, adders = parcels.Post(model.layout().shards), parcels.Post(-(-model.layout().shards // 2))
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         layout = model.layout()
@@ -82,28 +82,34 @@ def train_language_model(
             yield post.pack(shards, [middle, after, before, uses])
 
     def shard_counts(received: pa.Table) -> ShardCounts:
-        parts = (parcels.unpack(parcel.as_buffer()) for parcel in received["parcel"])
-        middle, after, before, uses = np.hstack([np.zeros((4, 0), np.int64), *(part[1:] for part in parts)])
+        middle, after, before, uses = parcels.unpack_all(received["parcel"], 4)
         return ShardCounts(model.layout(), before, middle, after, uses)
 
     def share(table: pa.Table) -> Iterator[tuple]:
         for received in each_group(table, ["route"]):
-            parts = shard_counts(received).shared_parts()
-            yield np.full(parts.shape[1], received["route"][0].as_py()), np.arange(parts.shape[1]), *parts
+            before, middle, after, *parts = shard_counts(received).shared_parts()
+            senders = (received["route"][0].as_py() << 32) + np.arange(len(middle))
+            names = scramble(scramble(before) + middle.view(np.uint64)) + after.view(np.uint64)
+            yield adders.pack(adders.spread(names), [senders, before, middle, after, *parts])
+
+    def add_up(table: pa.Table) -> Iterator[tuple]:
+        for received in each_group(table, ["route"]):
+            senders, *names, totals, kinds = parcels.unpack_all(received["parcel"], 6)
+            before, middle, after = (factorize(words)[0] for words in names)
+            name = distinct_pairs(distinct_pairs(middle, after).of_row, before).of_row
+            sums = (np.bincount(name, parts).astype(np.int64)[name] for parts in (totals, kinds))
+            yield post.pack(senders >> 32, [senders & 2**32 - 1, *sums])
 
     def build(key: tuple[pa.Scalar], received: pa.Table, summed: pa.Table) -> pa.Table:
-        counts, summed = shard_counts(received), summed.sort_by("place").drop_null()
-        counts.complete(np.array([summed["total"].to_numpy(), summed["kinds"].to_numpy()]))
+        counts, sums = shard_counts(received), parcels.unpack_all(summed["parcel"].drop_null(), 3)
+        counts.complete(sums[1:, np.argsort(sums[0])])
         size = write_arrays(model.shard_file(key[0].as_py()), counts.to_trie(discount))
         return pa.table({"trigrams": [counts.trigram_count], "bytes": [size]})
 
     # Both passes over the records read this one shuffle.
     counted = post.forward(map_columns(texts, count_trigrams, parcels.SCHEMA)).repartition("route")
-    schema = "route int, place int, before long, middle long, after long, total long, kinds long"
-    # A name has at most one row per shard.
-    same_name = Window.partitionBy("before", "middle", "after")
-    sums = (F.sum(column).over(same_name).alias(column) for column in ("total", "kinds"))
-    summed = map_groups(counted, ["route"], share, schema).select("route", "place", *sums)
+    shared = adders.forward(map_groups(counted, ["route"], share, parcels.SCHEMA))
+    summed = post.forward(map_groups(shared, ["route"], add_up, parcels.SCHEMA))
     # Even a shard without records gets a file, so that a missing file is always an error.
     every_shard = spark.range(post.destinations, numPartitions=1).select(F.col("id").cast("int").alias("route"))
     summed = summed.unionByName(every_shard, allowMissingColumns=True)
@@ -137,7 +143,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 opened, trie = shard, Trie(map_arrays(model.shard_file(shard)))
             owners, tokens, known, base, gain = _sums_by_owner(owners, *_token_scores(layout, trie, words))
             # Neighbouring ids go the same way, which keeps their parcels small.
-            destinations = (scramble(owners >> 8) % np.uint64(collectors.destinations)).astype(np.int64)
+            destinations = collectors.spread(owners >> 8)
             gains, losses = np.maximum(gain, 0), np.maximum(-gain, 0)
             yield collectors.pack(destinations, [owners, tokens, known, base, gains, losses])
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from adtrail.llm.arrays import runs
+from adtrail.llm.arrays import runs, scramble
 from adtrail.llm.tasks import map_columns
 
 SCHEMA = "route int, parcel binary"
@@ -37,6 +37,10 @@ class Post:
         """The columns of ``SCHEMA`` for records and their destinations."""
         return _pack(destinations, columns, self._strides()[0])
 
+    def spread(self, keys: np.ndarray) -> np.ndarray:
+        """A destination for each integer key, by its hash."""
+        return (scramble(keys) % np.uint64(self.destinations)).astype(np.int32)
+
     def forward(self, parcels: DataFrame) -> DataFrame:
         """Take parcels through all hops but the last, after which ``route`` is the destination."""
         for stride in self._strides()[1:]:
@@ -70,6 +74,11 @@ def received(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarra
             yield route, np.hstack(parts)
 
 
+def unpack_all(parcels: pa.ChunkedArray, columns: int) -> np.ndarray:
+    """A row for each of the ``columns`` of the records in all the parcels."""
+    return np.hstack([np.zeros((columns, 0), np.int64), *(unpack(parcel.as_buffer())[1:] for parcel in parcels)])
+
+
 def unpack(parcel: bytes | pa.Buffer) -> np.ndarray:
     """The destinations of a parcel's records as the first row, followed by a row for each column."""
     content = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(parcel), np.uint8)
