@@ -115,7 +115,8 @@ class ShardCounts:
         is_busy = self._layout.is_busy(self._words[self._middles])
         is_predicted = np.bincount(self._bigrams.labels, minlength=len(self._words)) > 0
         unlisted = is_predicted & ~self._layout.is_listed(self._words)
-        marks = is_busy, is_busy[self._bigrams.parents], is_busy[self._contexts.parents], unlisted
+        both_busy = is_busy[self._bigrams.parents] & self._layout.is_busy(self._words)[self._bigrams.labels]
+        marks = is_busy, both_busy, is_busy[self._contexts.parents], unlisted
         return [np.flatnonzero(mark) for mark in marks]
 
 

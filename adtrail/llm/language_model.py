@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from adtrail.llm import parcels
 from adtrail.llm.array_files import map_arrays, write_arrays
-from adtrail.llm.arrays import factorize, row_numbers, scramble
+from adtrail.llm.arrays import factorize, row_numbers, row_sums, scramble
 from adtrail.llm.frames import settle, valid_text
 from adtrail.llm.kneser_ney import ShardCounts, distinct_pairs
-from adtrail.llm.ngram_records import Layout, tokenize
+from adtrail.llm.ngram_records import OMITTED, Layout, Tokens, tokenize
 from adtrail.llm.ngram_trie import Trie
 from adtrail.llm.tasks import bounded_batches, each_group, map_columns, map_groups
 from adtrail.sources.files import Location
@@ -31,7 +31,7 @@ SHARD_TOKENS = 800_000
 # At most this many words are listed in the layout, at 20 bytes each. This changes sizes, not probabilities.
 LISTED_WORDS = 2**21
 
-_BATCH_BYTES = 5 * 2**20
+_BATCH_BYTES = 8 * 2**20
 
 # Scores are summed as multiples of these units, so the sum doesn't depend on the order in which the shards answer.
 _BASE_UNIT, _GAIN_UNIT = -(2.0**-32), 2.0**-12
@@ -133,7 +133,9 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
             tokens = tokenize(batch["text"])
             ids, owners = layout.ids(tokens.hashes), batch["doc_id"].fill_null(_NULL_ID).to_numpy()
             trigrams = (ids[codes] for codes in tokens.trigrams())
-            shards, *words, owners = layout.records(*trigrams, owners[row_numbers(tokens.counts)])
+            records = layout.records(*trigrams, owners[row_numbers(tokens.counts)])
+            summaries = post.spread(owners), *_listed_unigrams(layout, ids, tokens), owners
+            shards, *words, owners = map(np.append, records, summaries)
             yield post.pack(shards, [owners, *words])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -141,25 +143,24 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for shard, (_, owners, *words) in parcels.received(batches):
             if shard != opened:
                 opened, trie = shard, Trie(map_arrays(model.shard_file(shard)))
-            owners, tokens, known, base, gain = _sums_by_owner(owners, *_token_scores(layout, trie, words))
+            owners, tokens, unknown, base, gain = _sums_by_owner(owners, *_token_scores(layout, trie, words))
             # Neighbouring ids go the same way, which keeps their parcels small.
             destinations = collectors.spread(owners >> 8)
-            gains, losses = np.maximum(gain, 0), np.maximum(-gain, 0)
-            yield collectors.pack(destinations, [owners, tokens, known, base, gains, losses])
+            yield collectors.pack(destinations, [owners, tokens, unknown, base, _to_zigzag(gain)])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for _, records in parcels.received(batches):
-            owners, tokens, known, base, gains, losses = _sums_by_owner(*records[1:])
-            yield pa.array(owners, mask=owners == _NULL_ID), tokens, known, base, gains - losses
+            owners, *sums = _sums_by_owner(*records[1:-1], _from_zigzag(records[-1]))
+            yield pa.array(owners, mask=owners == _NULL_ID), *sums
 
     texts = documents.select(F.col("doc_id").cast("long"), valid_text())
     questions = parcels.by_route(post.forward(map_columns(texts, ask, parcels.SCHEMA)))
     answers = parcels.by_route(collectors.forward(map_columns(questions, answer, parcels.SCHEMA)))
-    sums = map_columns(answers, collect, "doc_id long, tokens long, known long, base long, gain long")
+    sums = map_columns(answers, collect, "doc_id long, tokens long, unknown long, base long, gain long")
     base = F.sum("base") * _BASE_UNIT
     return sums.groupBy("doc_id").agg(
         F.sum("tokens").alias("n_tokens"),
-        F.sum("known").alias("n_known"),
+        F.sum(F.col("tokens") - F.col("unknown")).alias("n_known"),
         base.alias("base_score"),
         (base + F.sum("gain") * _GAIN_UNIT).alias("score"),
     )
@@ -167,7 +168,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _plan_layout(texts: DataFrame, shard_tokens: int, listed_words: int) -> Layout:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in bounded_batches(batches, "text", 3 * _BATCH_BYTES):
+        for batch in bounded_batches(batches, "text", 2 * _BATCH_BYTES):
             tokens = tokenize(batch["text"])
             yield tokens.hashes, np.bincount(tokens.codes)
 
@@ -193,15 +194,41 @@ def _distinct_trigrams(texts: pa.Array, layout: Layout) -> tuple[np.ndarray, ...
     return ids[trigrams.labels], ids[middle], ids[after], np.bincount(trigrams.of_row)
 
 
+def _unigram_scores(layout: Layout, counts: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(layout.unigram_probability(counts)) / _BASE_UNIT).astype(np.int64)
+
+
+def _listed_unigrams(layout: Layout, ids: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, ...]:
+    """A record for each text that has no middle word, and in place of the others its listed tokens and their score.
+
+    The shards then have nothing but the gain to report for most texts, which makes their answers a third of the size.
+    """
+    is_listed = layout.is_listed(ids).astype(np.int64)
+    scores = _unigram_scores(layout, layout.counts[ids * is_listed]) * is_listed
+    listed, score = (row_sums(values[tokens.codes], tokens.counts) for values in (is_listed, scores))
+    return listed, np.full(len(listed), OMITTED), score
+
+
 def _token_scores(layout: Layout, trie: Trie, words: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """What each record adds to its text's tokens, known tokens, unigram score and gain over that score.
+    """What each record adds to its text's tokens, unknown tokens, unigram score and gain over that score.
 
-    A text's middle words are its tokens, but with the boundary first, so unigrams are scored as middle words.
+    A text's middle words are its tokens, but with the boundary first, so unlisted unigrams are scored as middle words.
     """
-    roles, match = layout.roles(*words), trie.look_up(*words)
-    base = np.log10(layout.unigram_probability(match.count)) * roles.middle
+    (listed, middle, listed_score), roles, match = words, layout.roles(*words), trie.look_up(*words)
+    is_summary, is_unlisted = middle == OMITTED, ~layout.is_listed(middle)
+    base = listed_score * is_summary
+    base[is_unlisted] = _unigram_scores(layout, match.count[is_unlisted])
     gain = sum(values * role for values, role in zip(match[1:], roles))
-    return roles.middle, roles.middle & (match.count > 0), np.rint(base / _BASE_UNIT), np.rint(gain / _GAIN_UNIT)
+    return listed * is_summary + is_unlisted, is_unlisted & (match.count == 0), base, np.rint(gain / _GAIN_UNIT)
+
+
+def _to_zigzag(values: np.ndarray) -> np.ndarray:
+    """Map 0, -1, 1, -2, ... to 0, 1, 2, 3, ..., since only small positive numbers pack well."""
+    return values << 1 ^ values >> 63
+
+
+def _from_zigzag(values: np.ndarray) -> np.ndarray:
+    return values >> 1 ^ -(values & 1)
 
 
 def _sums_by_owner(owners: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:

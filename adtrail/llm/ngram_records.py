@@ -1,8 +1,9 @@
 """Texts as trigram records, and the shard of a language model that each record belongs to.
 
 A token is recorded as the word ``after`` a ``middle`` word, with the word ``before`` that. All records of a middle word
-go to one shard, unless it is *busy*: too frequent for one task. The token then gives four records, for the trigram, its
-two pairs and the middle word alone, and each goes by its own hash to one of the word's many shards.
+go to one shard, unless it is *busy*: too frequent for one task. Its records are then spread over many shards by the word
+after it, or by both neighbours if that one is busy too. What such a record no longer finds in its shard, be it the
+middle word, the context or the bigram, gets a record of its own that omits the other words.
 """
 
 from dataclasses import dataclass
@@ -97,21 +98,23 @@ class Layout:
         return words < len(self.counts)
 
     def is_busy(self, words: np.ndarray) -> np.ndarray:
+        """An omitted word counts as busy."""
         return words < len(self.spreads)
 
     def records(self, before: np.ndarray, middle: np.ndarray, after: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
         """The shard, the three words and the tag of each record that tagged trigrams give."""
         busy = np.flatnonzero(self.is_busy(middle))
-        omitted = np.full(len(busy), OMITTED)
-        before = np.concatenate([before, before[busy], omitted, omitted])
-        after = np.concatenate([after, omitted, omitted, after[busy]])
-        middle, tags = (np.append(column, np.tile(column[busy], 3)) for column in (middle, tags))
+        both = busy[self.is_busy(after[busy])]
+        before = np.concatenate([before, before[busy], np.full(len(busy) + len(both), OMITTED)])
+        after = np.concatenate([after, np.full(2 * len(busy), OMITTED), after[both]])
+        middle, tags = (np.concatenate([column, column[busy], column[busy], column[both]]) for column in (middle, tags))
 
         busy, keys = np.flatnonzero(self.is_busy(middle)), middle.copy()
-        draws = scramble(scramble(before[busy]) + after[busy].view(np.uint64)) >> np.uint64(1)
-        keys[busy] += draws.view(np.int64) % self.spreads[middle[busy]] << 32
+        draws = scramble(scramble(before[busy] * self.is_busy(after[busy])) + after[busy].view(np.uint64))
+        keys[busy] += (draws >> np.uint64(1)).view(np.int64) % self.spreads[middle[busy]] << 32
         return [(scramble(keys) % np.uint64(self.shards)).astype(np.int32), before, middle, after, tags]
 
     def roles(self, before: np.ndarray, middle: np.ndarray, after: np.ndarray) -> Roles:
         whole, left, right = ~self.is_busy(middle), before != OMITTED, after != OMITTED
-        return Roles(whole | ~left & ~right, whole | ~left & right, whole | left & ~right, left & right)
+        bigram = whole | ~self.is_busy(after) | ~left & right
+        return Roles(whole | ~left & ~right, bigram, whole | left & ~right, left & right)
