@@ -57,10 +57,10 @@ def read_json_lines(spark: SparkSession, folder: str, batch_bytes: int | None =
 def number_lines(lines: DataFrame, batch_number: int) -> DataFrame:
     """Give a micro-batch of lines, still in the order read, a ``seq`` that rises from file to file and within each."""
     counted = lines.withColumn("seq", F.monotonically_increasing_id())
-    # A batch has one row here per block of its files, which its limit in bytes bounds.
+    # There is one row here per file split of the batch, a list that Spark holds in one place anyway.
     blocks = counted.groupBy("block").agg(F.min("seq").alias("first"), F.count("*").alias("lines"))
     shift = F.sum("lines").over(Window.orderBy("block")) - F.col("lines") - F.col("first")
-    shifted = counted.join(blocks.select("block", shift.alias("shift")), "block")
+    shifted = counted.join(F.broadcast(blocks.select("block", shift.alias("shift"))), "block")
     return shifted.withColumn("seq", F.col("seq") + F.col("shift") + batch_number * MAX_BATCH_LINES).drop("shift")
 
 

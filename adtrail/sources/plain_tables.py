@@ -52,10 +52,11 @@ class PlainTable(Table):
         return super()._load(folders, schema)
 
     def _files_of(self, folder: str) -> list[str]:
-        if folder == self.path:
-            is_file = Location(self.spark, self.path).is_file()
-            return [self.path] if is_file else [f"{self.path}/{name}" for name in self._names_of(folder)]
-        return [f"{self.path}/{self._prefix(folder)}*"]
+        if folder.startswith(DATA):
+            return [f"{self.path}/{self._prefix(folder)}*"]
+        if folder == self.path and not Location(self.spark, folder).is_file():
+            return [f"{self.path}/{name}" for name in self._names_of(folder)]
+        return [folder]
 
     def _prefix(self, folder: str) -> str:
         return f"{_WRITTEN}{folder.removeprefix(f'{DATA}/')}-"
@@ -75,20 +76,25 @@ class PlainTable(Table):
         for version in range(first + 1, last + 1):
             marker = Location(self.spark, f"{self.path}/{_MARKER}-{version}.{self._format}")
             is_own_marker = marker.publish_text("Try again in a moment.")
-            commit = self._read_commit(version)
-            for folder in commit["retired"]:
+            before = set(self._read_commit(version - 1)["folders"] if version > 1 else [self.path])
+            after = set(self._read_commit(version)["folders"])
+            for folder in before - after:
                 self._hide(folder)
-            added = commit["folders"][-1]
-            for name in Location(self.spark, self._locate(added)).children():
-                Location(self.spark, f"{self._locate(added)}/{name}").move(f"{self.path}/{self._prefix(added)}{name}")
+            for folder in after - before:
+                self._show(folder)
             if not marker.move(self._receipt(version).qualified()) and is_own_marker:
                 marker.delete()
         self._shown_version = last
 
+    def _show(self, folder: str) -> None:
+        if folder.startswith(DATA):
+            for name in Location(self.spark, self._locate(folder)).children():
+                Location(self.spark, f"{self._locate(folder)}/{name}").move(f"{self.path}/{self._prefix(folder)}{name}")
+
     def _hide(self, folder: str) -> None:
         target = f"{self.path}/{DATA}/adopted" if folder == self.path else self._locate(folder)
-        Location(self.spark, target).make_folder()
         for name in self._names_of(folder):
+            Location(self.spark, target).make_folder()
             # The ending hides the file from tools that search subfolders too.
             Location(self.spark, f"{self.path}/{name}").move(f"{target}/{name}.replaced")
 

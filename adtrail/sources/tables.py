@@ -162,7 +162,6 @@ class Table:
             commit = {
                 "schema": self.schema.jsonValue(),
                 "folders": [kept for kept in last.folders if kept not in retired] + [folder],
-                "retired": list(retired),
                 "batches": {**last.batches, **dict(batches)},
             }
             if self._commit_file(last.version + 1).publish_text(json.dumps(commit)):
@@ -188,7 +187,7 @@ class Table:
         return Location(self.spark, f"{self.path}/{_COMMITS}/{version:012d}.json")
 
     def _read_commit(self, version: int) -> dict:
-        return {"retired": []} | json.loads(self._commit_file(version).read_text())
+        return json.loads(self._commit_file(version).read_text())
 
     def _require_writable(self) -> None:
         if self.path in self.snapshot().folders:
