@@ -51,7 +51,7 @@ def mix_sources(documents: DataFrame, weights: Weights, budget: float, max_passe
 
 
 def source_targets(sources: DataFrame, weights: Weights, budget: float, max_passes: float) -> DataFrame:
-    """Add ``target`` to a table with one row per ``source`` and its ``source_size``."""
+    """Add ``target`` to a table with one row per ``source`` and its ``source_size``. One task sees all those rows."""
     weight, ceiling = F.col("weight"), F.col("source_size") * float(max_passes)
     filling = Window.orderBy(F.try_divide(ceiling, weight).asc_nulls_last(), "source")
     earlier = filling.rowsBetween(Window.unboundedPreceding, -1)

@@ -89,7 +89,8 @@ def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator
             bags = shingle_bags(rows["text"], similarity.shingle_words)
             times = signatures(bags, similarity.bands * similarity.band_slots)[bags.counts > 0]
             bands = list_column(band_keys(times, similarity.bands).ravel(), (bags.counts > 0) * similarity.bands)
-            yield rows["doc_id"], rows["node"], sizes[start:end], bands
+            # A very long text counts as half a block, so that no group has more blocks than texts.
+            yield rows["doc_id"], rows["node"], np.minimum(sizes[start:end], similarity.block_bytes // 2), bands
 
 
 def _group_members(signed: DataFrame) -> DataFrame:

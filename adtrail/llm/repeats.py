@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.functions.binding import bind
 from adtrail.llm.anchors import anchor_runs
 from adtrail.llm.arrays import bytes_of, offsets_of, row_sums
 from adtrail.llm.bwt import merge_transforms, to_symbols, transform
@@ -62,8 +63,8 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, group_byt
     """
     name = unused_name(documents, "found")
     content = F.col(name)["content"]
-    spans = F.transform(F.col(name)["spans"], lambda span: _whole_characters(content, span))
-    text = F.when(F.col(name)["has_text"], _without(content, F.filter(spans, lambda span: span.start < span.end)))
+    spans = bind(content, lambda data: _whole_characters(data, F.col(name)["spans"]))
+    text = F.when(F.col(name)["has_text"], _without(content, spans))
     found = _with_repeats(documents, name, min_length, group_bytes)
     return found.withColumn("text", text).drop(name)
 
@@ -132,11 +133,14 @@ def _candidate_stretches(texts: DataFrame, length: int, anchor_length: int) -> D
     listed = shared.groupBy("key").agg(F.sort_array(F.collect_set(run)).alias("runs"))
     joined = _joined_runs(F.col("runs"), _continues_stretch)
     wanted = settle(listed.select("key", joined.alias("runs")))
-    cut = lookup_join(texts, wanted, ["key"]).select("key", "content", F.inline("runs"))
-    size = (F.col("tail.last") - F.col("head.first") + length).alias("size")
-    content = F.substring("content", F.col("head.first") + 1, size).alias("content")
-    start = F.col("head.first").alias("start")
-    return cut.select("key", start, "head.group", digest(content).alias("stretch"), size, content)
+    stretches = bind(F.col("content"), lambda content: F.transform("runs", lambda run: _stretch(content, run, length)))
+    cut = lookup_join(texts, wanted, ["key"]).select("key", F.inline(stretches))
+    return cut.withColumns({"stretch": digest(F.col("content")), "size": F.length("content")})
+
+
+def _stretch(content: Column, run: Column, length: int) -> Column:
+    part = F.substring(content, run.head.first + 1, run.tail.last - run.head.first + length)
+    return F.struct(run.head.first.alias("start"), run.head.group.alias("group"), part.alias("content"))
 
 
 def _continues_stretch(earlier: Column, later: Column) -> Column:
@@ -181,15 +185,21 @@ def _joined_runs(items: Column, continues: Callable[[Column, Column], Column]) -
 
 
 def _without(content: Column, spans: Column) -> Column:
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
-    return F.array_join(gaps, "")
+    def gaps(data: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
+        return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
 
+    # Spark copies a binary value each time that it reads it from a row, so it is read only once.
+    return F.array_join(bind(content, gaps), "")
 
-def _whole_characters(content: Column, span: Column) -> Column:
+
+def _whole_characters(content: Column, spans: Column) -> Column:
     def nearest_boundary(place: Column, direction: int) -> Column:
         steps = [place + direction * distance for distance in range(4)]
         boundaries = (F.when(~F.substring(content, step + 1, 1).between(b"\x80", b"\xbf"), step) for step in steps)
         return F.coalesce(*boundaries, place)
 
-    return F.struct(nearest_boundary(span.start, 1).alias("start"), nearest_boundary(span.end, -1).alias("end"))
+    def shrunk(span: Column) -> Column:
+        return F.struct(nearest_boundary(span.start, 1).alias("start"), nearest_boundary(span.end, -1).alias("end"))
+
+    return F.filter(F.transform(spans, shrunk), lambda span: span.start < span.end)
