@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared scratch space and
-read again as the next stage's ``docs``. All stages but the last return the columns that they were given.
+read again as the next stage's ``docs``. All stages but the last return the columns that they were given, extra ones
+of any name included. All read texts of any length whole, and turn an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,30 +25,42 @@ PASSAGE_BYTES = 240
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that ``docs`` are labelled with.
 
-    Texts that are null, without letters or in no one language go. A document needs no label of its own, but if none has
-    one, no language is known and all go.
+    Texts that are null, without letters or tied between languages go. A document needs no label of its own, but if none
+    has one, no language is known and all go. Kept rows are unchanged, with their nulls and repeats.
     """
     return keep_identified(docs, fit_language_identifier(docs), MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact or near copies, and one of any repeated rows."""
+    """Keep the smallest id of each group of exact or near copies, and one of any repeated rows.
+
+    A null id stays only if its group has no other. Texts that are null or without a word are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice, update ``n_chars``, and drop the documents left without a word."""
+    """Cut out every passage that occurs twice, update ``n_chars``, and drop the documents left without a word.
+
+    Null and empty texts go too. Repeated rows are repeats of each other, and no other column plays a part.
+    """
     cut = remove_repeats(docs, PASSAGE_BYTES).where(F.col("text").rlike(WORD_PATTERN))
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat whole documents, under their own ids, until each source has its share. Null is a source too."""
+    """Drop or repeat whole documents, under their own ids, until each source has its share.
+
+    Null is a source too, null and empty texts weigh nothing, and rows with the same id are taken equally often.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS, MIX_BUDGET, MAX_PASSES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeats included, in training sequences; one row per piece."""
+    """Place the tokens of every row, repeats included, in training sequences; one row per piece.
+
+    A null or empty text is one piece with the end token, and pieces of equal length go in the order of their ids.
+    """
     return packing_layout(docs)
 
 
