@@ -5,7 +5,7 @@ counted records to their shards (see ``ngram_records``), and each shard's task w
 ``ngram_trie``). Scoring sends the records of the texts the same way, to tasks that map the shard's file into memory.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from adtrail.llm import parcels
 from adtrail.llm.array_files import map_arrays, write_arrays
-from adtrail.llm.arrays import factorize, row_numbers, row_sums, scramble
+from adtrail.llm.arrays import factorize, row_sums, scramble
 from adtrail.llm.frames import settle, valid_text
 from adtrail.llm.kneser_ney import ShardCounts, distinct_pairs
 from adtrail.llm.ngram_records import OMITTED, Layout, Tokens, tokenize
 from adtrail.llm.ngram_trie import Trie
 from adtrail.llm.tasks import bounded_batches, each_group, map_columns, map_groups
+from adtrail.session import shuffle_partitions
 from adtrail.sources.files import Location
 from adtrail.sources.scratch import scratch_folder
 
@@ -32,6 +33,7 @@ SHARD_TOKENS = 800_000
 LISTED_WORDS = 2**21
 
 _BATCH_BYTES = 8 * 2**20
+_OWNERS_AT_ONCE = 2**18
 
 # Scores are summed as multiples of these units, so the sum doesn't depend on the order in which the shards answer.
 _BASE_UNIT, _GAIN_UNIT = -(2.0**-32), 2.0**-12
@@ -77,9 +79,7 @@ def train_language_model(
 
     def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         layout = model.layout()
-        for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-            shards, before, middle, after, uses = layout.records(*_distinct_trigrams(batch["text"], layout))
-            yield post.pack(shards, [middle, after, before, uses])
+        return (post.pack(*_counted_records(batch, layout)) for batch in bounded_batches(batches, "text", _BATCH_BYTES))
 
     def shard_counts(received: pa.Table) -> ShardCounts:
         middle, after, before, uses = parcels.unpack_all(received["parcel"], 4)
@@ -125,33 +125,27 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Rows with the same id, null included, are added up as one document. An empty table gives an empty result.
     """
     post = parcels.Post(model.layout().shards)
-    collectors = parcels.Post(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    collectors = parcels.Post(shuffle_partitions(documents.sparkSession))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         layout = model.layout()
-        for batch in bounded_batches(batches, "text", _BATCH_BYTES):
-            tokens = tokenize(batch["text"])
-            ids, owners = layout.ids(tokens.hashes), batch["doc_id"].fill_null(_NULL_ID).to_numpy()
-            trigrams = (ids[codes] for codes in tokens.trigrams())
-            records = layout.records(*trigrams, owners[row_numbers(tokens.counts)])
-            summaries = post.spread(owners), *_listed_unigrams(layout, ids, tokens), owners
-            shards, *words, owners = map(np.append, records, summaries)
-            yield post.pack(shards, [owners, *words])
+        return (post.pack(*_questions(batch, layout, post)) for batch in bounded_batches(batches, "text", _BATCH_BYTES))
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         layout, opened, trie = model.layout(), None, None
         for shard, (_, owners, *words) in parcels.received(batches):
             if shard != opened:
                 opened, trie = shard, Trie(map_arrays(model.shard_file(shard)))
-            owners, tokens, unknown, base, gain = _sums_by_owner(owners, *_token_scores(layout, trie, words))
+            yield owners, *_token_scores(layout, trie, words)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for owners, *sums, gain in _combined(look_up(batches)):
             # Neighbouring ids go the same way, which keeps their parcels small.
-            destinations = collectors.spread(owners >> 8)
-            yield collectors.pack(destinations, [owners, tokens, unknown, base, _to_zigzag(gain)])
+            yield collectors.pack(collectors.spread(owners >> 8), [owners, *sums, _to_zigzag(gain)])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for _, records in parcels.received(batches):
-            owners, *sums = _sums_by_owner(*records[1:-1], _from_zigzag(records[-1]))
-            yield pa.array(owners, mask=owners == _NULL_ID), *sums
+        answered = ((*records[1:-1], _from_zigzag(records[-1])) for _, records in parcels.received(batches))
+        return ((pa.array(owners, mask=owners == _NULL_ID), *sums) for owners, *sums in _combined(answered))
 
     texts = documents.select(F.col("doc_id").cast("long"), valid_text())
     questions = parcels.by_route(post.forward(map_columns(texts, ask, parcels.SCHEMA)))
@@ -168,7 +162,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _plan_layout(texts: DataFrame, shard_tokens: int, listed_words: int) -> Layout:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in bounded_batches(batches, "text", 2 * _BATCH_BYTES):
+        for batch in bounded_batches(batches, "text", _BATCH_BYTES):
             tokens = tokenize(batch["text"])
             yield tokens.hashes, np.bincount(tokens.codes)
 
@@ -183,15 +177,25 @@ def _plan_layout(texts: DataFrame, shard_tokens: int, listed_words: int) -> Layo
     return Layout.of(listed["hash"].to_numpy(), listed["n"].to_numpy(), *totals, shard_tokens)
 
 
-def _distinct_trigrams(texts: pa.Array, layout: Layout) -> tuple[np.ndarray, ...]:
-    """The three word ids and the count of each trigram, in the order of the middle word and the word after it."""
-    tokens = tokenize(texts)
+def _counted_records(batch: pa.RecordBatch, layout: Layout) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The shards and records of the distinct trigrams, in the order of the middle word and the word after it."""
+    tokens = tokenize(batch["text"])
     ids, places = np.unique(layout.ids(tokens.hashes), return_inverse=True)
     before, middle, after = (places.astype(np.int32)[codes] for codes in tokens.trigrams())
-    bigrams = distinct_pairs(middle, after)
-    trigrams = distinct_pairs(bigrams.of_row, before)
-    middle, after = bigrams.parents[trigrams.parents], bigrams.labels[trigrams.parents]
-    return ids[trigrams.labels], ids[middle], ids[after], np.bincount(trigrams.of_row)
+    middle, after, bigrams = distinct_pairs(middle, after)
+    bigrams, before, trigrams = distinct_pairs(bigrams, before)
+    shards, rows, (before, middle, after) = layout.records(ids, before, middle[bigrams], after[bigrams])
+    return shards, [middle, after, before, np.bincount(trigrams).astype(np.int32)[rows]]
+
+
+def _questions(batch: pa.RecordBatch, layout: Layout, post: parcels.Post) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The shards and records of all tokens, each with the id of its text, and of one summary per text."""
+    tokens = tokenize(batch["text"])
+    ids, owners = layout.ids(tokens.hashes), batch["doc_id"].fill_null(_NULL_ID).to_numpy()
+    shards, rows, words = layout.records(ids, *tokens.trigrams())
+    for column, summary in enumerate(_listed_unigrams(layout, ids, tokens)):
+        words[column] = np.append(words[column], summary)
+    return np.append(shards, post.spread(owners)), [np.append(np.repeat(owners, tokens.counts)[rows], owners), *words]
 
 
 def _unigram_scores(layout: Layout, counts: np.ndarray) -> np.ndarray:
@@ -201,7 +205,7 @@ def _unigram_scores(layout: Layout, counts: np.ndarray) -> np.ndarray:
 def _listed_unigrams(layout: Layout, ids: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, ...]:
     """A record for each text that has no middle word, and in place of the others its listed tokens and their score.
 
-    The shards then have nothing but the gain to report for most texts, which makes their answers a third of the size.
+    The shards then have nothing but the gain to report for most texts, which halves their answers.
     """
     is_listed = layout.is_listed(ids).astype(np.int64)
     scores = _unigram_scores(layout, layout.counts[ids * is_listed]) * is_listed
@@ -231,6 +235,19 @@ def _from_zigzag(values: np.ndarray) -> np.ndarray:
     return values >> 1 ^ -(values & 1)
 
 
+def _combined(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Sum columns by the owner in the first, handing the sums on whenever too many owners have gathered."""
+    held = []
+    for part in parts:
+        sums = _sums_by_owner(*part)
+        held = _sums_by_owner(*map(np.append, held, sums)) if held else sums
+        if len(held[0]) > _OWNERS_AT_ONCE:
+            yield held
+            held = []
+    if held:
+        yield held
+
+
 def _sums_by_owner(owners: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     codes, distinct = pd.factorize(owners, sort=True)
     sums = np.zeros((len(columns), len(distinct)), np.int64)

@@ -1,8 +1,8 @@
 """Texts as trigram records, and the shard of a language model that each record belongs to.
 
 A token is recorded as the word ``after`` a ``middle`` word, with the word ``before`` that. All records of a middle word
-go to one shard, unless it is *busy*: too frequent for one task. Its records are then spread over many shards by the word
-after it, or by both neighbours if that one is busy too. What such a record no longer finds in its shard, be it the
+go to one shard, unless it is *busy*: too frequent for one task. Its records are then spread over many shards by the
+word after it, or by both neighbours if that one is busy too. What such a record no longer finds in its shard, be it the
 middle word, the context or the bigram, gets a record of its own that omits the other words.
 """
 
@@ -39,7 +39,7 @@ def tokenize(texts: pa.Array) -> Tokens:
     """The words between ASCII white space, with A to Z in lower case, and a boundary after each text."""
     hashes, counts = word_hashes(pc.ascii_lower(texts))
     codes, distinct = factorize(np.insert(hashes.view(np.int64), offsets_of(counts), _BOUNDARY_HASH))
-    return Tokens(distinct, codes[1:], counts + 1)
+    return Tokens(distinct, codes[1:].astype(np.int32), counts + 1)
 
 
 class Roles(NamedTuple):
@@ -101,18 +101,24 @@ class Layout:
         """An omitted word counts as busy."""
         return words < len(self.spreads)
 
-    def records(self, before: np.ndarray, middle: np.ndarray, after: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
-        """The shard, the three words and the tag of each record that tagged trigrams give."""
-        busy = np.flatnonzero(self.is_busy(middle))
-        both = busy[self.is_busy(after[busy])]
-        before = np.concatenate([before, before[busy], np.full(len(busy) + len(both), OMITTED)])
-        after = np.concatenate([after, np.full(2 * len(busy), OMITTED), after[both]])
-        middle, tags = (np.concatenate([column, column[busy], column[busy], column[both]]) for column in (middle, tags))
+    def records(self, ids: np.ndarray, *codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """For trigrams as three columns of places in ``ids``: each record's shard, trigram row and three words."""
+        busy = np.flatnonzero(self.is_busy(ids)[codes[1]])
+        both = busy[self.is_busy(ids)[codes[2][busy]]]
+        rows = np.concatenate([np.arange(len(codes[1])), busy, busy, both], dtype=np.int32)
+        before, middle, after = words = [ids[column[rows]] for column in codes]
+        # The added records are for the context, for the middle word and for the bigram.
+        before[len(codes[1]) + len(busy) :] = after[len(codes[1]) : len(rows) - len(both)] = OMITTED
 
-        busy, keys = np.flatnonzero(self.is_busy(middle)), middle.copy()
+        shards = self._shard(ids)[codes[1][rows]]
+        busy = np.flatnonzero(self.is_busy(middle))
         draws = scramble(scramble(before[busy] * self.is_busy(after[busy])) + after[busy].view(np.uint64))
-        keys[busy] += (draws >> np.uint64(1)).view(np.int64) % self.spreads[middle[busy]] << 32
-        return [(scramble(keys) % np.uint64(self.shards)).astype(np.int32), before, middle, after, tags]
+        choices = (draws >> np.uint64(1)).view(np.int64) % self.spreads[middle[busy]]
+        shards[busy] = self._shard(middle[busy] + (choices << 32))
+        return shards, rows, words
+
+    def _shard(self, keys: np.ndarray) -> np.ndarray:
+        return (scramble(keys) % np.uint64(self.shards)).astype(np.int32)
 
     def roles(self, before: np.ndarray, middle: np.ndarray, after: np.ndarray) -> Roles:
         whole, left, right = ~self.is_busy(middle), before != OMITTED, after != OMITTED
