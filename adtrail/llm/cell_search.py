@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,9 +18,14 @@ from adtrail.llm.frames import settle
 from adtrail.llm.tasks import each_group, map_columns, map_groups
 from adtrail.llm.tiles import with_tiles
 from adtrail.llm.vectors import unit_vectors
+from adtrail.session import shuffle_partitions
+
+# A shard has at least this many vectors, and at most this many components, which take 16 MB.
+_MIN_SHARD_ROWS = 4096
+_MAX_SHARD_COMPONENTS = 2**21
 
-TILE_ROWS = 4096
 _VECTORS_AT_ONCE = 512
+_COSINES_AT_ONCE = 2**20
 
 
 class Visits(NamedTuple):
@@ -39,6 +44,11 @@ class Meeting(NamedTuple):
     cosines: np.ndarray
 
 
+def default_shard_rows(spark: SparkSession, total: int, dimensions: int) -> int:
+    """The larger the shards, the fewer each probe travels to. So they grow with the table, once all tasks have one."""
+    return min(max(total // shuffle_partitions(spark), _MIN_SHARD_ROWS), max(1, _MAX_SHARD_COMPONENTS // dimensions))
+
+
 def search_cells(
     vectors: DataFrame,
     dimensions: int,
@@ -46,7 +56,7 @@ def search_cells(
     route: Callable[[pa.RecordBatch, np.ndarray], Visits],
     compare: Callable[[pa.Table, np.ndarray, Iterator[Meeting]], Iterable[Sequence]],
     schema: str,
-    tile_rows: int = TILE_ROWS,
+    shard_rows: int,
 ) -> DataFrame:
     """Index all ``vectors`` and let them probe, as ``route`` says, and return what ``compare`` makes of each tile.
 
@@ -73,7 +83,7 @@ def search_cells(
     added = StructType.fromDDL("home int, shard int, is_probe boolean, cells array<int>")
     entries = settle(map_columns(vectors, to_entries, StructType([*vectors.schema, *added])))
     keys = ["scope", "shard", "tile"]
-    return map_groups(with_tiles(entries, keys[:2], F.lit(1), 2 * tile_rows), keys, search, schema)
+    return map_groups(with_tiles(entries, keys[:2], F.lit(1), 2 * shard_rows), keys, search, schema)
 
 
 def _entries(vectors: pa.RecordBatch, rows: np.ndarray, cells: np.ndarray, cell_count: int, is_probe: bool) -> list:
@@ -90,6 +100,7 @@ def _meetings(tile: pa.Table, units: np.ndarray) -> Iterator[Meeting]:
     by_cell = np.argsort(cells, kind="stable")
     for rows in np.split(row_numbers(list_lengths(listed))[by_cell], runs(cells[by_cell])[0][1:]):
         probes, members = rows[is_probe[rows]], rows[~is_probe[rows]]
-        for start in range(0, len(probes) if len(members) else 0, _VECTORS_AT_ONCE // 4):
-            some = probes[start : start + _VECTORS_AT_ONCE // 4]
-            yield Meeting(some, members, units[some] @ units[members].T)
+        if len(probes) and len(members):
+            step, held = max(1, _COSINES_AT_ONCE // len(members)), units[members].T
+            for some in np.split(probes, range(step, len(probes), step)):
+                yield Meeting(some, members, units[some] @ held)

@@ -42,6 +42,8 @@ SURROUNDING_WORDS = frozenset(
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names such as "has-sidebar" or "category-social" describe an element without saying what it is.
 _DESCRIPTIONS = re.compile(r"(?<![a-z])(?:has|with|without|no|category|tag)[-_]\S*")
+# Python refuses to read thousands of digits as one number.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -76,7 +78,7 @@ class Block:
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks and the elements of a page, both in page order. Unclosed and stray tags are tolerated."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_NUMBER.sub("\ufffd", html))
     reader.close()
     reader.end_block()
     _pass_marks_down(reader.elements)

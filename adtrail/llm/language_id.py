@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtrail.llm.arrays import bytes_of, list_lengths, offsets_of, ranges, row_numbers, row_sums, runs, scramble
+from adtrail.llm.arrays import bytes_of, offsets_of, ranges, row_numbers, row_sums, runs, scramble
 from adtrail.llm.frames import uniform_draw, valid_text
 from adtrail.llm.tasks import bounded_batches, bounded_ranges, byte_lengths, map_columns, ship_library
 from adtrail.llm.words import Words, hash_words, split_words

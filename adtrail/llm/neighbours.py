@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.llm.arrays import ranges, runs
-from adtrail.llm.cell_search import TILE_ROWS, Meeting, Visits, search_cells
+from adtrail.llm.cell_search import Meeting, Visits, default_shard_rows, search_cells
 from adtrail.llm.frames import bounded_sample, settle, uniform_draw
 from adtrail.llm.learned_partitions import Router
 from adtrail.llm.tasks import fit_on_executor, map_columns
@@ -69,11 +69,11 @@ def build_neighbour_index(
     return NeighbourIndex(vectors, size, router, probes, float((needed <= probes).mean()))
 
 
-def nearest_neighbours(index: NeighbourIndex, is_query: Column, k: int = 5, tile_rows: int = TILE_ROWS) -> DataFrame:
+def nearest_neighbours(index: NeighbourIndex, is_query: Column, k: int = 5, shard_rows: int | None = None) -> DataFrame:
     """The ``k`` nearest other vectors found for each indexed vector for which ``is_query`` holds.
 
     The result has ``query_id``, ``rank`` (from 1), ``vec_id`` and the exact cosine as ``score``. Ties go to the smaller
-    id, and a query has fewer rows only if there are fewer other vectors.
+    id, and a query has fewer rows only if there are fewer other vectors. ``shard_rows`` only sizes the tasks.
     """
     router, probes = index.router, index.probes
     if router is None:
@@ -87,15 +87,16 @@ def nearest_neighbours(index: NeighbourIndex, is_query: Column, k: int = 5, tile
         rows, places = np.nonzero((np.arange(router.partitions) < probes) | (np.cumsum(sizes, axis=1) - sizes <= k))
         return Visits(scores.argmax(axis=1), asking[rows], likeliest[rows, places])
 
+    shard_rows = shard_rows or default_shard_rows(index.vectors.sparkSession, index.size, len(router.centre))
     vectors = index.vectors.select(
         F.col("vec_id").alias("node"),
         "embedding",
         F.coalesce(is_query, F.lit(False)).alias("is_query"),
         F.lit(0).alias("scope"),
-        F.lit(math.ceil(index.size / tile_rows)).alias("shards"),
+        F.lit(math.ceil(index.size / shard_rows)).alias("shards"),
     )
     rerank = partial(_rerank, k=k)
-    found = search_cells(vectors, len(router.centre), router.partitions, route, rerank, _CANDIDATES, tile_rows)
+    found = search_cells(vectors, len(router.centre), router.partitions, route, rerank, _CANDIDATES, shard_rows)
     return _ranked(found, k)
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.llm.cell_search import TILE_ROWS, Meeting, Visits, search_cells
+from adtrail.llm.cell_search import Meeting, Visits, default_shard_rows, search_cells
 from adtrail.llm.clusters import find_clusters, unite, with_leaders
 from adtrail.llm.frames import bounded_sample, settle, uniform_draw
 from adtrail.llm.multi_index import MultiIndex
@@ -32,7 +32,7 @@ def link_similar_vectors(
     threshold: float = 0.93,
     recall: float = 0.995,
     sample_rows: int = 16_384,
-    tile_rows: int = TILE_ROWS,
+    shard_rows: int | None = None,
 ) -> DataFrame:
     """Link the rows of ``embeddings`` (``vec_id``, ``embedding``, ``label``) with equal labels and a close cosine.
 
@@ -50,7 +50,7 @@ def link_similar_vectors(
     distinct = rows.where(takes_part).groupBy("label", "embedding").agg(*copies)
     nodes = settle(distinct.withColumns({"node": F.monotonically_increasing_id(), "scope": F.xxhash64("label")}))
 
-    found = settle(_search(nodes, threshold, recall, sample_rows, tile_rows))
+    found = settle(_search(nodes, threshold, recall, sample_rows, shard_rows))
     clusters = find_clusters(found.where("one != other").select("one", "other"))
     counts = found.groupBy(F.col("one").alias("node")).agg(F.sum("links").alias("links"))
     summary = with_leaders(nodes, clusters, F.col("first_id")).join(counts, "node", "left")
@@ -61,7 +61,7 @@ def link_similar_vectors(
     return everything.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _search(nodes: DataFrame, threshold: float, recall: float, sample_rows: int, tile_rows: int) -> DataFrame:
+def _search(nodes: DataFrame, threshold: float, recall: float, sample_rows: int, shard_rows: int | None) -> DataFrame:
     """Per tile and linked node ``one``: the weight of its ``links`` there, and the root ``other`` of its tree."""
     total, dimensions = count_and_dimensions(nodes)
     if not total:
@@ -81,10 +81,11 @@ def _search(nodes: DataFrame, threshold: float, recall: float, sample_rows: int,
         upwards = cells >= homes[rows]
         return Visits(homes, rows[upwards], cells[upwards])
 
-    shards = F.ceil(F.col("count") / tile_rows).alias("shards")
+    shard_rows = shard_rows or default_shard_rows(nodes.sparkSession, total, dimensions)
+    shards = F.ceil(F.col("count") / shard_rows).alias("shards")
     vectors = lookup_join(nodes, scopes, ["scope"]).select("node", "embedding", "copies", "scope", shards)
     verify = partial(_verify, threshold=threshold)
-    return search_cells(vectors, dimensions, index.codewords**2, route, verify, _FOUND, tile_rows)
+    return search_cells(vectors, dimensions, index.codewords**2, route, verify, _FOUND, shard_rows)
 
 
 def _verify(tile: pa.Table, _: np.ndarray, meetings: Iterator[Meeting], threshold: float) -> Iterator[tuple]:

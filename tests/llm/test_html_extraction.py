@@ -65,6 +65,7 @@ LAYOUTS = {
         ["a&b <i> é word end"],
     ),
     "only boilerplate": (f"<nav><ul>{LINKS}</ul></nav><footer><p>{ASIDE}</footer>", []),
+    "a character number without end": (f"<article>a &#{'9' * 5000}; b</article>", ["a \ufffd b"]),
     "no markup": (ONE, [ONE]),
 }
 

@@ -77,7 +77,7 @@ def test_neighbours_in_clusters_with_a_third_of_copies(spark, as_at_scale):
     vectors[::3] = vectors[0]
     index = build_neighbour_index(embeddings_of(spark, vectors), sample_rows=2500)
     assert index.recall >= 0.98 and index.probes <= index.router.partitions / 4
-    found = nearest_neighbours(index, F.col("vec_id") % 50 == 0, tile_rows=200).collect()
+    found = nearest_neighbours(index, F.col("vec_id") % 50 == 0, shard_rows=200).collect()
     assert measured_recall(found, vectors) >= 0.95
     assert [row.vec_id for row in sorted(found) if row.query_id == 150] == [0, 3, 6, 9, 12]
 
@@ -104,7 +104,7 @@ def test_duplicates_near_the_threshold_with_a_third_of_copies(spark, as_at_scale
     linked = (units @ units.T >= 0.93) & (labels == labels[:, None]) & ~np.eye(3000, dtype=bool)
     expected = smallest_reachable(range(3000), np.argwhere(np.triu(linked)).tolist())
 
-    found = sorted(link_similar_vectors(embeddings_of(spark, vectors, labels), tile_rows=100).collect())
+    found = sorted(link_similar_vectors(embeddings_of(spark, vectors, labels), shard_rows=100).collect())
     counts, others = np.array([row.n_links for row in found]), np.arange(3000) % 3 > 0
     assert (counts <= linked.sum(axis=1)).all() and counts.sum() >= 0.999 * linked.sum()
     assert linked[others].sum() > 3000 and counts[others].sum() >= 0.98 * linked[others].sum()
