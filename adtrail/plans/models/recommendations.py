@@ -13,6 +13,7 @@ from adtrail.operators.ranking import top_rows
 from adtrail.operators.timeline import Timeline, running_sum
 from adtrail.plans.models.evaluation import DEFAULT_CUTOFF, day_start
 from adtrail.schemas import CLICK, CONVERSION
+from adtrail.session import shuffle_partitions
 from adtrail.sources.datasets import read_table
 from adtrail.sources.scratch import materialize, scratch_folder
 from adtrail.sources.tables import Table
@@ -22,6 +23,8 @@ LIST_LENGTH = 10
 # The model: all pairs of products that two or more users chose. Weights are damped as if a product had more users.
 DAMPING_USERS = 10
 
+MAX_BROADCAST_PAIRS = 1_000_000
+
 # Popularity only orders the products that the model has no opinion on.
 POPULARITY_WEIGHT = 1e-6
 
@@ -43,6 +46,20 @@ def _followers(chosen: DataFrame, audiences: DataFrame) -> DataFrame:
     return materialize(lookup_join(directed, audiences, ["product_id"]).select("product_id", "candidate", weight))
 
 
+def _best_followers(chosen: DataFrame, followers: DataFrame, length: int) -> DataFrame:
+    """Each user's ``length`` new candidates with the greatest sum of weights from all the products that they chose.
+
+    With a model small enough to broadcast, the sums are made and cut in the task that holds the user.
+    """
+    itself = followers.select("product_id", F.col("product_id").alias("candidate"), F.lit(True).alias("owned"))
+    model = stack(followers, itself.distinct())
+    if followers.count() <= MAX_BROADCAST_PAIRS:
+        chosen, model = chosen.repartition(shuffle_partitions(chosen.sparkSession), "user_id"), F.broadcast(model)
+    votes = lookup_join(chosen, model, ["product_id"]).groupBy("user_id", "candidate")
+    new = votes.agg(F.sum("weight").alias("weight"), F.count("owned").alias("times_owned")).where("times_owned = 0")
+    return top_rows(new, ["user_id"], [F.desc("weight"), "candidate"], length)
+
+
 def _fallbacks(chosen: DataFrame, audiences: DataFrame, length: int) -> DataFrame:
     """For a user with k products, the k + ``length`` most popular, of which at least ``length`` are new to them."""
     by_popularity = audiences.withColumn("behind", -F.col("users"))
@@ -61,7 +78,7 @@ def recommend(history: DataFrame, cutoff: date = DEFAULT_CUTOFF, length: int = L
     chosen = materialize(training.select(*USER_PRODUCT).distinct())
     audiences = materialize(chosen.groupBy("product_id").agg(F.count("*").alias("users")))
     votes = stack(
-        lookup_join(chosen, _followers(chosen, audiences), ["product_id"]),
+        _best_followers(chosen, _followers(chosen, audiences), length),
         _fallbacks(chosen, audiences, length),
         chosen.select("user_id", F.col("product_id").alias("candidate"), F.lit(True).alias("owned")),
     )

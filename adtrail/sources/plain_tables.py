@@ -16,6 +16,9 @@ from adtrail.sources.tables import DATA, Batch, Table
 _WRITTEN = "write-"
 _MARKER = "files-are-being-moved"
 
+# This ending hides a file from tools that search subfolders too.
+_REPLACED = ".replaced"
+
 
 class PlainTable(Table):
     """Files that lie in the folder already become the table's first rows.
@@ -87,16 +90,15 @@ class PlainTable(Table):
         self._shown_version = last
 
     def _show(self, folder: str) -> None:
-        if folder.startswith(DATA):
-            for name in Location(self.spark, self._locate(folder)).children():
+        for name in Location(self.spark, self._locate(folder)).children() if folder.startswith(DATA) else []:
+            if not name.endswith(_REPLACED):
                 Location(self.spark, f"{self._locate(folder)}/{name}").move(f"{self.path}/{self._prefix(folder)}{name}")
 
     def _hide(self, folder: str) -> None:
         target = f"{self.path}/{DATA}/adopted" if folder == self.path else self._locate(folder)
         for name in self._names_of(folder):
             Location(self.spark, target).make_folder()
-            # The ending hides the file from tools that search subfolders too.
-            Location(self.spark, f"{self.path}/{name}").move(f"{target}/{name}.replaced")
+            Location(self.spark, f"{self.path}/{name}").move(f"{target}/{name}{_REPLACED}")
 
     def _receipt(self, version: int) -> Location:
         return Location(self.spark, f"{self._commit_file(version).qualified()}.shown")
