@@ -62,7 +62,7 @@ def search_cells(
 
     Both functions get rows together with their unit vectors. The rows have a unique ``node``, an ``embedding``, a
     ``scope`` beyond which they meet nothing, and the number of ``shards`` for that scope. A tile has all their columns,
-    and the ``home`` cell, in the order of ``node``.
+    and the ``home`` cell, in the order of ``node``. Each cell beyond the ``cell_count`` is a shard of its own.
     """
 
     def to_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -87,8 +87,10 @@ def search_cells(
 
 
 def _entries(vectors: pa.RecordBatch, rows: np.ndarray, cells: np.ndarray, cell_count: int, is_probe: bool) -> list:
-    rows, cells = np.divmod(np.sort(rows * cell_count + cells), cell_count)
-    shards = cells * np.minimum(vectors["shards"].to_numpy(), cell_count)[rows] // cell_count
+    width = cells.max(initial=0) + 1
+    rows, cells = np.divmod(np.sort(rows * width + cells), width)
+    shared = cells * np.minimum(vectors["shards"].to_numpy(), cell_count)[rows] // cell_count
+    shards = np.where(cells < cell_count, shared, cells)
     starts, lengths = runs(rows, shards)
     sides = np.full(len(starts), is_probe)
     return [*vectors.take(rows[starts]).columns, shards[starts], sides, list_column(cells, lengths)]

@@ -2,6 +2,9 @@
 
 Identical vectors are one weighted node. Each node probes its nearest cells (see ``multi_index``), but only from its own
 cell's number upwards, so a pair is compared at most once. Tasks return link counts and a spanning forest, not pairs.
+
+No grid can spread a group of near-equal vectors that is larger than a shard. Such a clique (see ``cliques``) becomes a
+cell of its own, and the links inside it are counted without comparisons.
 """
 
 import math
@@ -14,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.llm.cell_search import Meeting, Visits, default_shard_rows, search_cells
+from adtrail.llm.cliques import NO_CLIQUE, Cliques
 from adtrail.llm.clusters import find_clusters, unite, with_leaders
 from adtrail.llm.frames import bounded_sample, settle, uniform_draw
 from adtrail.llm.multi_index import MultiIndex
-from adtrail.llm.tasks import fit_on_executor
+from adtrail.llm.tasks import fit_on_executor, map_columns
 from adtrail.llm.vectors import count_and_dimensions, has_direction, unit_vectors
 from adtrail.operators.joins import lookup_join
 
@@ -25,6 +29,7 @@ from adtrail.operators.joins import lookup_join
 CELL_VECTORS = 16
 
 _FOUND = "one long, other long, links long"
+_VECTORS_AT_ONCE = 1024
 
 
 def link_similar_vectors(
@@ -69,23 +74,51 @@ def _search(nodes: DataFrame, threshold: float, recall: float, sample_rows: int,
     dimensions = max(dimensions, 2)
     scopes = settle(nodes.groupBy("scope").count())
     largest = scopes.agg(F.max("count")).first()[0]
+    shard_rows = shard_rows or default_shard_rows(nodes.sparkSession, total, dimensions)
 
-    def fit(sample: pa.Table) -> MultiIndex:
-        codewords = max(1, min(math.isqrt(largest // CELL_VECTORS), len(sample) // CELL_VECTORS))
-        return MultiIndex.fit(unit_vectors(sample["embedding"], dimensions), codewords, threshold, recall)
-
-    index = fit_on_executor(bounded_sample(nodes, uniform_draw("first_id"), sample_rows, total), fit)
-
-    def route(_: pa.RecordBatch, units: np.ndarray) -> Visits:
-        homes, rows, cells = index.visit(units)
-        upwards = cells >= homes[rows]
-        return Visits(homes, rows[upwards], cells[upwards])
+    def fit(sample: pa.Table) -> tuple[MultiIndex, Cliques]:
+        units = unit_vectors(sample["embedding"], dimensions)
+        cliques = Cliques.fit(units, threshold, shard_rows / total)
+        in_grid = cliques.assign(units) == NO_CLIQUE
+        units = units[in_grid] if in_grid.any() else units
+        codewords = max(1, min(math.isqrt(largest // CELL_VECTORS), len(units) // CELL_VECTORS))
+        return MultiIndex.fit(units, codewords, threshold, recall), cliques
 
-    shard_rows = shard_rows or default_shard_rows(nodes.sparkSession, total, dimensions)
+    index, cliques = fit_on_executor(bounded_sample(nodes, uniform_draw("first_id"), sample_rows, total), fit)
     shards = F.ceil(F.col("count") / shard_rows).alias("shards")
-    vectors = lookup_join(nodes, scopes, ["scope"]).select("node", "embedding", "copies", "scope", shards)
-    verify = partial(_verify, threshold=threshold)
-    return search_cells(vectors, dimensions, index.codewords**2, route, verify, _FOUND, shard_rows)
+    sharded = lookup_join(nodes, scopes, ["scope"]).select("node", "embedding", "copies", "scope", shards)
+    vectors = _with_cliques(sharded, cliques)
+    route, verify = partial(_route, index=index, cliques=cliques), partial(_verify, threshold=threshold)
+    found = search_cells(vectors, dimensions, index.codewords**2, route, verify, _FOUND, shard_rows)
+    return found.union(_links_within_cliques(vectors))
+
+
+def _with_cliques(vectors: DataFrame, cliques: Cliques) -> DataFrame:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            for part in pa.table(batch).to_batches(_VECTORS_AT_ONCE):
+                yield [*part.columns, cliques.assign(unit_vectors(part["embedding"], cliques.centres.shape[1]))]
+
+    outside = vectors.withColumn("clique", F.lit(NO_CLIQUE))
+    return settle(map_columns(vectors, assign, outside.schema)) if len(cliques.centres) else outside
+
+
+def _links_within_cliques(vectors: DataFrame) -> DataFrame:
+    members, keys = vectors.where(F.col("clique") != NO_CLIQUE), ["scope", "clique"]
+    sizes = members.groupBy(*keys).agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    return lookup_join(members, sizes, keys).select("node", "root", F.col("size") - F.col("copies"))
+
+
+def _route(batch: pa.RecordBatch, units: np.ndarray, index: MultiIndex, cliques: Cliques) -> Visits:
+    """Cliques are numbered after the grid's cells, so their members probe nothing but later cliques."""
+    own, grid_cells = batch["clique"].to_numpy(), index.codewords**2
+    rows, reached = cliques.in_reach(units, own)
+    homes, cells, in_grid = grid_cells + own, grid_cells + reached, np.flatnonzero(own == NO_CLIQUE)
+    if len(in_grid):
+        visits = index.visit(units[in_grid])
+        homes[in_grid], upwards = visits.homes, visits.cells >= visits.homes[visits.rows]
+        rows, cells = np.append(rows, in_grid[visits.rows[upwards]]), np.append(cells, visits.cells[upwards])
+    return Visits(homes, rows, cells)
 
 
 def _verify(tile: pa.Table, _: np.ndarray, meetings: Iterator[Meeting], threshold: float) -> Iterator[tuple]:

@@ -1,11 +1,15 @@
 """Made-up corpora and plain single-machine versions of shared steps."""
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from types import ModuleType
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail.llm.tiles import with_tiles
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -37,6 +41,20 @@ def made_up_text(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwx
     return " ".join(made_up_words(seed, words, letters))
 
 
+@contextmanager
+def counted_tiles(module: ModuleType) -> Iterator[list[int]]:
+    """The number of rows in the tiles of each of a module's calls of ``with_tiles``."""
+    counts = []
+
+    def counting(*arguments) -> DataFrame:
+        tiles = with_tiles(*arguments)
+        counts.append(tiles.count())
+        return tiles
+
+    with patch.object(module, "with_tiles", counting):
+        yield counts
+
+
 def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
     """For each node, the smallest node that the links connect it with."""
     parents = {node: node for node in nodes}

@@ -8,14 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from adtrail.llm import queries
+from adtrail.llm import cell_search, queries
+from adtrail.llm.cliques import NO_CLIQUE, Cliques
 from adtrail.llm.learned_partitions import balanced_partition, neighbour_graph
 from adtrail.llm.multi_index import MultiIndex
 from adtrail.llm.neighbours import build_neighbour_index, nearest_neighbours
 from adtrail.llm.tiles import with_tiles
 from adtrail.llm.vector_duplicates import link_similar_vectors
 from adtrail.llm.vectors import normalized
-from tests.llm.support import EMBEDDINGS, smallest_reachable, with_clashing_columns
+from tests.llm.support import EMBEDDINGS, counted_tiles, smallest_reachable, with_clashing_columns
 from tests.support import frame
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
@@ -113,6 +114,43 @@ def test_duplicates_near_the_threshold_with_a_third_of_copies(spark, as_at_scale
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def two_touching_groups() -> np.ndarray:
+    """Near copies of two vectors that are about the threshold apart, and stragglers at all distances around them."""
+    draw, centres = np.random.default_rng(0), np.zeros((2, 32))
+    centres[:, :2] = [[1, 0], [0.93, 0.37]]
+    spreads = np.where(np.arange(1500) < 1200, 0.01, draw.uniform(0.02, 0.12, 1500))[:, None]
+    return (centres[np.arange(1500) % 2] + spreads * draw.normal(size=(1500, 32))).astype(np.float32).astype(float)
+
+
+def test_cliques_hold_only_links_and_reach_all_others():
+    units = normalized(two_touching_groups())
+    cliques, linked = Cliques.fit(units, 0.93, 0.1), units @ units.T >= 0.93
+    own = cliques.assign(units)
+    rows, reached = cliques.in_reach(units, own)
+    assert set(own) == {NO_CLIQUE, 0, 1}
+    for clique in (0, 1):
+        assert linked[own == clique][:, own == clique].all()
+        assert set(np.flatnonzero(linked[own == clique].any(axis=0) & (own < clique))) <= set(rows[reached == clique])
+    assert len(Cliques.fit(normalized(clustered(1000, 200, 0.1)), 0.93, 0.1).centres) == 0
+
+
+def test_links_of_cliques_with_each_other_and_with_stragglers(spark):
+    vectors, labels = two_touching_groups(), np.arange(1500) % 5 // 4
+    vectors[:20] = vectors[0]
+    units = normalized(vectors)
+    linked = (units @ units.T >= 0.93) & (labels == labels[:, None]) & ~np.eye(1500, dtype=bool)
+    leaders = smallest_reachable(range(1500), np.argwhere(np.triu(linked)).tolist())
+    found = link_similar_vectors(embeddings_of(spark, vectors, labels), recall=1.0, shard_rows=150).collect()
+    assert sorted(row[:3] for row in found) == list(zip(leaders, linked.sum(axis=1), leaders.values()))
+
+
+def test_near_copies_of_one_vector_are_shuffled_once(spark):
+    with counted_tiles(cell_search) as tiled_rows:
+        found = link_similar_vectors(embeddings_of(spark, clustered(2000, 1, 0.02)), shard_rows=50).collect()
+    assert sorted(found) == [(key, 1999, 0, key == 0) for key in range(2000)]
+    assert tiled_rows == [2000]
+
+
 def test_duplicates_of_odd_rows(spark):
     # The first three are a chain: 17 degrees apart each, where the threshold allows 21.
     rows = [(2, [1.0], 1), (1, [1.0, 0.3], 1), (0, [1.0, 0.66], 1), (3, [1.0, 0.0], 2), (3, [1.0, 0.0], 2)]
