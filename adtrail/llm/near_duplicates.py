@@ -6,6 +6,7 @@ returns a spanning forest of its links, never the pairs.
 
 A large group is first checked in blocks that each include the host, which connects close copies with linear work. Texts
 that this leaves outside the group's largest cluster are then compared with all of the group, so no link is lost.
+Where those are many, as among the pages of one template, counting their unshared shingles first rules most of them out.
 """
 
 from collections.abc import Iterator
@@ -14,20 +15,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.llm.arrays import list_column, offsets_of, row_sums
+from adtrail.llm.arrays import list_column, offsets_of, row_numbers, row_sums
 from adtrail.llm.bag_minhash import band_keys, signatures
 from adtrail.llm.clusters import find_clusters, unite, with_leaders
 from adtrail.llm.frames import digest, settle, unused_name, valid_text
 from adtrail.llm.shingles import Bags, overlaps, shingle_bags
-from adtrail.llm.tasks import bounded_ranges, byte_lengths, group_runs, map_columns, map_groups
+from adtrail.llm.tasks import bounded_batches, bounded_ranges, byte_lengths, group_runs, map_columns, map_groups
 from adtrail.llm.tiles import with_tiles
-from adtrail.operators.joins import lookup_join, stack
+from adtrail.operators.joins import lookup_join
 
 _BATCH_BYTES = 2**20
 _ROWS_AT_ONCE = 256
+_ROUNDING = 1e-9
+
+# Counting a group's shingles costs about as much as comparing the group with this many blocks.
+_FEW_BLOCKS = 8
 
 # Short texts count as this long, which bounds the number of texts in a batch or block.
 _MIN_TEXT_BYTES = 640
@@ -119,12 +124,52 @@ def _cluster(texts: DataFrame, members: DataFrame, similarity: Similarity) -> Da
     crowd = settle(filled.where("blocks > 1").join(clusters, "node", "left"))
     counted = crowd.where("component IS NOT NULL").groupBy("host", "component").count()
     largest = counted.groupBy("host").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    outside = lookup_join(crowd, settle(largest), ["host"], "left").where("component IS NULL OR component != largest")
-    sides = stack(outside.withColumn("is_probe", F.lit(True)), crowd.withColumn("is_probe", F.lit(False)))
-    tiles = with_tiles(sides, ["host"], F.col("size"), similarity.block_bytes)
+    is_outside = F.col("component").isNull() | (F.col("component") != F.col("largest"))
+    marked = lookup_join(crowd, settle(largest), ["host"], "left").withColumn("is_outside", is_outside)
+    tiles = with_tiles(_sides_to_compare(marked, similarity), ["host"], F.col("size"), similarity.block_bytes)
     return find_clusters(links.union(links_within(tiles)))
 
 
+def _sides_to_compare(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of large groups such that each link of a text that ``is_outside`` joins a row that ``is_probe`` to another.
+
+    A text's *private* share is that of its shingles that no other text has. Above ``1 - threshold`` it has no link at
+    all, and one end of every link is *central*: at most ``(1 - threshold) / (1 + threshold)`` of it is private.
+    """
+
+    def sides(rows: DataFrame, probes: Column, others: Column) -> DataFrame:
+        is_probe = F.array_compact(F.array(F.when(F.col("is_outside") & probes, True), F.when(others, False)))
+        return rows.withColumn("is_probe", F.explode(is_probe))
+
+    outsiders = crowd.where("is_outside").groupBy("host").agg(F.sum("size").alias("outside_bytes"))
+    loose = settle(outsiders.where(F.col("outside_bytes") > _FEW_BLOCKS * similarity.block_bytes))
+    if loose.isEmpty():
+        return sides(crowd, F.lit(True), F.lit(True))
+
+    crowd, is_loose = lookup_join(crowd, loose, ["host"], "left"), F.col("outside_bytes").isNotNull()
+    shares = _private_shares(crowd.where(is_loose).select("node", "text").dropDuplicates(["node"]), similarity)
+    rated = lookup_join(crowd.withColumn("rank", F.xxhash64("node")), shares, ["rank"], "left")
+    private, room = F.coalesce(F.when(is_loose, F.col("private")), F.lit(0.0)), 1 - similarity.threshold + _ROUNDING
+    possible, is_central = settle(rated.where(private <= room)), private <= room / (1 + similarity.threshold)
+    second_groups = possible.where(is_loose).withColumn("host", F.bitwise_not("host"))
+    return sides(possible, F.lit(True), is_central).union(sides(second_groups, is_central, ~is_central))
+
+
+def _private_shares(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``private`` share of each text that has one, by the hash ``rank`` of its node."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in bounded_batches(batches, "text", _BATCH_BYTES):
+            bags = shingle_bags(batch["text"], similarity.shingle_words)
+            rows = row_numbers(bags.counts)
+            yield bags.elements, batch["rank"].take(rows), bags.weights / row_sums(bags.weights, bags.counts)[rows]
+
+    ranked = texts.select(F.xxhash64("node").alias("rank"), "text")
+    shingles = map_columns(ranked, list_shingles, "shingle long, rank long, share double").groupBy("shingle")
+    held = shingles.agg(F.count("*").alias("holders"), F.min("rank").alias("rank"), F.min("share").alias("share"))
+    return settle(held.where("holders = 1").groupBy("rank").agg(F.sum("share").alias("private")))
+
+
 def _verify(table: pa.Table, similarity: Similarity) -> Iterator[tuple]:
     members = group_runs(table, ["host", "tile"])[1]
     bounds = offsets_of(members)

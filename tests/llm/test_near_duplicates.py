@@ -8,12 +8,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from adtrail.llm import queries
+from adtrail.llm import near_duplicates, queries
 from adtrail.llm.bag_minhash import signatures
 from adtrail.llm.clusters import find_clusters
 from adtrail.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from adtrail.llm.shingles import Bags, overlaps, shingle_bags
-from tests.llm.support import documents_of, made_up_text, made_up_words, smallest_reachable, with_clashing_columns
+from tests.llm.support import (
+    counted_tiles,
+    documents_of,
+    made_up_text,
+    made_up_words,
+    smallest_reachable,
+    with_clashing_columns,
+)
 from tests.support import frame
 
 
@@ -80,6 +87,19 @@ def test_a_large_loose_group_loses_no_link(spark, as_at_scale):
     assert sorted(found) == [(key, leader, key == leader) for key, leader in expected.items()]
 
 
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark):
+    template = made_up_text(0, 100)
+    texts = [f"{template} {made_up_text(n, 14 + n % 20)}" for n in range(1, 500)]
+    # Some pages have a near copy, and a few add so little that they link with the shorter of the others.
+    texts += [f"{text} end" for text in texts[::71]] + [f"{template} {made_up_text(-n, 9)} x" for n in range(600, 604)]
+    with counted_tiles(near_duplicates) as tiled_rows:
+        found = near_duplicate_classes(documents_of(spark, texts), Similarity(block_bytes=8000)).collect()
+    expected = brute_force_classes(dict(enumerate(texts)))
+    assert 400 < len(set(expected.values())) < 490
+    assert sorted(found) == [(key, leader, key == leader) for key, leader in expected.items()]
+    assert sum(tiled_rows) < 25 * len(texts)
+
+
 def test_odd_rows(spark):
     long, line = made_up_text(0, 250_000), made_up_text(1, 10) + " "
     rows = [(0, None), (1, None), (2, ""), (3, " "), (4, "Two words"), (5, "two  WORDS"), (6, "two words more")]
