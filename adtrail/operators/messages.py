@@ -8,7 +8,8 @@ from adtrail.functions import clock, payloads
 from adtrail.functions.numbers import finite, from_decimal_text
 from adtrail.operators.cells import with_row_key
 from adtrail.operators.columns import computed_once
-from adtrail.operators.oversized import may_be_oversized, parse_again
+from adtrail.operators.joins import stack
+from adtrail.operators.oversized import may_be_oversized, with_summaries
 
 # What can become of a message. The first three reach no sink, unkeyable ones only the history, keyed ones both.
 INVALID_UTF8 = "invalid_utf8"
@@ -33,7 +34,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     The problem is null if the payload is exactly one strict UTF-8 JSON object; otherwise the tokens are. A ``summary``
     from :mod:`adtrail.operators.oversized` is read in place of its payload.
     """
-    payload = _summary_or(messages, "document", F.col("payload"))
+    payload = readable_payload(messages)
     problem = (
         F.when(F.col("tokens").isNotNull(), None)
         .when(~F.is_valid_utf8(payload.cast("string")), INVALID_UTF8)
@@ -45,16 +46,38 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def member_names(decoded: DataFrame) -> Column:
     """The top-level keys of the accepted ones among decoded messages."""
-    return _summary_or(decoded, "names", payloads.member_names(F.col("payload")))
+    return _summary_or(decoded, "members.field_name", payloads.member_names(F.col("payload")))
+
+
+def member_types(decoded: DataFrame) -> Column:
+    """The ``field_name`` and ``json_type`` of each top-level key of the accepted ones among decoded messages."""
+    return _summary_or(decoded, "members", payloads.member_types(F.col("payload")))
+
+
+def readable_payload(messages: DataFrame) -> Column:
+    """The payload, or the document of its ``summary`` if it has one."""
+    return _summary_or(messages, "document", F.col("payload"))
 
 
 def _summary_or(messages: DataFrame, part: str, otherwise: Column) -> Column:
-    return F.coalesce(F.col("summary")[part], otherwise) if "summary" in messages.columns else otherwise
+    return F.coalesce(F.col(f"summary.{part}"), otherwise) if "summary" in messages.columns else otherwise
+
+
+def summarize_oversized(messages: DataFrame) -> DataFrame:
+    """Give a ``summary`` to each message of a table or stream that Spark's parser refuses only for its size.
+
+    A table is searched for suspects first, and is returned as it is without any.
+    """
+    payload = F.col("payload")
+    suspect = F.when(may_be_oversized(payload), ~payloads.is_json_value(payload)).otherwise(False)
+    if not messages.isStreaming and messages.where(suspect).isEmpty():
+        return messages
+    return stack(messages.where(~suspect), with_summaries(messages.where(suspect)))
 
 
 def accepted_messages(messages: DataFrame) -> DataFrame:
-    """The decoded messages that have no problem."""
-    return decode_messages(messages).where(F.col("tokens").isNotNull()).drop("problem")
+    """The decoded messages that have no problem, those beyond the limits of Spark's parser included."""
+    return decode_messages(summarize_oversized(messages)).where(F.col("tokens").isNotNull()).drop("problem")
 
 
 def reject_malformed(decoded: DataFrame) -> DataFrame:
@@ -104,19 +127,15 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     return keyed.withColumn("outcome", outcome).drop("problem")
 
 
-def is_suspect() -> Column:
-    """Whether a classified message may have been called malformed only because of the parser's limits."""
-    return (F.col("outcome") == MALFORMED_JSON) & may_be_oversized(F.col("payload"))
+def is_suspect(verdict: str = "outcome") -> Column:
+    """Whether the column ``verdict`` may call a message malformed only because of the parser's limits."""
+    return F.coalesce((F.col(verdict) == MALFORMED_JSON) & may_be_oversized(F.col("payload")), F.lit(False))
 
 
 def classify_table(messages: DataFrame) -> DataFrame:
     """:func:`classify_messages` for a table, without the parser's limits, and with each payload's key ``names``."""
-
-    def classify(rows: DataFrame) -> DataFrame:
-        return classify_messages(rows).withColumn("names", member_names(rows))
-
-    classified = classify(messages)
-    return classified if classified.where(is_suspect()).isEmpty() else parse_again(classified, is_suspect(), classify)
+    classified = classify_messages(summarize_oversized(messages))
+    return classified.withColumn("names", member_names(classified))
 
 
 def to_history_rows(events: DataFrame) -> DataFrame:

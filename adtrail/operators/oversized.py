@@ -6,15 +6,23 @@ That parser gives up on keys over 50,000 characters, numbers over 1,000 digits,
 
 import json
 from collections.abc import Callable, Iterator
+from decimal import ROUND_DOWN, Context
+from types import NoneType
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from adtrail.schemas import WIRE_FIELDS
 from adtrail.sources.scratch import materialize
 
+_SUMMARY = "summary struct<document: binary, members: array<struct<field_name: string, json_type: string>>>"
+
+# Fewer than Spark's parser reads, and more than the exact value of any double has.
+_KEPT_DIGITS = 800
+
 
 def may_be_oversized(payload: Column) -> Column:
     """Whether a payload is long enough, or has enough brackets or digits, to be near one of the parser's limits."""
@@ -24,40 +32,43 @@ def may_be_oversized(payload: Column) -> Column:
 
 def parse_again(parsed: DataFrame, is_suspect: Column, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Replace the suspect rows of ``parsed`` with what ``parse`` makes of them, given their ``summary``."""
-    again = materialize(parse(_with_summaries(parsed.where(is_suspect))).select(*parsed.columns))
+    again = materialize(parse(with_summaries(parsed.where(is_suspect))).select(*parsed.columns))
     return parsed.where(~is_suspect).union(again)
 
 
-def _with_summaries(messages: DataFrame) -> DataFrame:
-    """Add ``summary``: a small ``document`` that says the same about the event, and all top-level ``names``.
+def with_summaries(messages: DataFrame) -> DataFrame:
+    """Add ``summary``: a small ``document`` that says the same about the event, and all top-level ``members``.
 
     It is null for a payload that is no strict JSON. The helpers are nested so that executors don't need this package.
     """
-    summary_type = pa.struct({"document": pa.binary(), "names": pa.list_(pa.string())})
+    summary = StructType.fromDDL(_SUMMARY)["summary"]
+    summary_type = to_arrow_type(summary.dataType)
+    json_types = {str: "string", bytes: "number", bool: "boolean", NoneType: "null", list: "array", dict: "object"}
 
     def refuse(constant: str) -> None:
         raise ValueError(constant)
 
-    def summarize(payload: bytes) -> dict | None:
-        def integer(digits: str) -> int | float:
-            return int(digits) if len(digits) < 900 else float(digits)
-
-        def small(member: object) -> str:
-            text = json.dumps(type(member)() if isinstance(member, (dict, list)) else member)
-            return text.replace("Infinity", "1e999") if isinstance(member, float) else text
+    def small(member: object) -> str:
+        if not isinstance(member, bytes):
+            return json.dumps(type(member)() if isinstance(member, (dict, list)) else member)
+        if len(member) <= _KEPT_DIGITS:
+            return member.decode()
+        return f"{Context(_KEPT_DIGITS, ROUND_DOWN, traps=[]).create_decimal(member.decode()):e}"
 
+    def summarize(payload: bytes) -> dict | None:
         try:
-            value = json.loads(payload.decode(), parse_int=integer, parse_constant=refuse)
+            # Numbers stay the bytes that were sent, so no digit is lost to a double.
+            value = json.loads(payload.decode(), parse_int=str.encode, parse_float=str.encode, parse_constant=refuse)
         except (ValueError, RecursionError):
             return None
         if not isinstance(value, dict):
-            return {"document": b"null", "names": []}
-        members = ",".join(f'"{name}":{small(value[name])}' for name in WIRE_FIELDS if name in value)
-        return {"document": f"{{{members}}}".encode(), "names": [name.encode(errors="replace") for name in value]}
+            return {"document": b"null", "members": []}
+        fields = ",".join(f'"{name}":{small(value[name])}' for name in WIRE_FIELDS if name in value)
+        members = [(name.encode(errors="replace"), json_types[type(member)]) for name, member in value.items()]
+        return {"document": f"{{{fields}}}".encode(), "members": members}
 
     def add_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("summary", pa.array(map(summarize, batch["payload"].to_pylist()), summary_type))
 
-    summary = StructType.fromDDL("summary struct<document: binary, names: array<string>>")
-    return messages.mapInArrow(add_summaries, StructType([*messages.schema, *summary]))
+    return messages.mapInArrow(add_summaries, StructType([*messages.schema, summary]))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions.measures import earned
-from adtrail.operators.messages import decode_messages, reject_malformed, to_history_rows, with_event_fields
+from adtrail.operators.messages import decode_messages, is_suspect, reject_malformed, to_history_rows, with_event_fields
+from adtrail.operators.oversized import parse_again
 from adtrail.sources.files import Location
 from adtrail.sources.history import History
 from adtrail.sources.scratch import cached
@@ -57,16 +58,20 @@ def load_archive(spark: SparkSession, archive: str, sinks: ArchiveSinks) -> None
     if not pending:
         return
 
-    accepted = F.col("problem").isNull()
-    parsed = with_event_fields(decode_messages(read_lines(spark, [batches[name].writer for name in pending])))
-    kept = ["folder", "problem", "user_id", "event_type", "product_id", "event_time", "revenue"]
-    only_if_rejected = [F.when(~accepted, F.col(name)).alias(name) for name in ("file", "payload")]
-    with cached(parsed.select(*kept, *only_if_rejected)) as lines:
+    with cached(_parse_lines(read_lines(spark, [batches[name].writer for name in pending]))) as lines:
+        if not lines.where(is_suspect("problem")).isEmpty():
+            lines = parse_again(lines, is_suspect("problem"), _parse_lines)
         for table, names, rows_of in zip(tables, missing, (_history_rows, _rejected_lines, _folder_report)):
             if names:
                 table.append(rows_of(lines.where(F.col("folder").isin(names))), *(batches[name] for name in names))
 
 
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    kept = ["folder", "problem", "user_id", "event_type", "product_id", "event_time", "revenue"]
+    only_if_rejected = [F.when(F.col("problem").isNotNull(), F.col(name)).alias(name) for name in ("file", "payload")]
+    return with_event_fields(decode_messages(lines)).select(*kept, *only_if_rejected)
+
+
 def _history_rows(lines: DataFrame) -> DataFrame:
     return to_history_rows(lines.where(F.col("problem").isNull()))
 

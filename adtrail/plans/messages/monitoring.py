@@ -7,7 +7,7 @@ from adtrail.functions import clock, payloads
 from adtrail.functions.measures import event_count, sums
 from adtrail.operators.activity import having
 from adtrail.operators.joins import lookup_join
-from adtrail.operators.messages import accepted_messages, token
+from adtrail.operators.messages import accepted_messages, member_types, token
 from adtrail.operators.timeline import Frame, Timeline, running_max, running_sum
 from adtrail.sources.datasets import read_log_table
 from adtrail.sources.scratch import materialize
@@ -17,10 +17,11 @@ LATE_AFTER_MS = 300_000
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """How many messages of each day have each top-level key with each JSON type, and when that was first seen."""
+    accepted = accepted_messages(messages)
     # A null member stands for the message itself, so the day's total comes out of the same pass.
-    members = accepted_messages(messages).select(
+    members = accepted.select(
         clock.utc_day(F.col("publish_ts")).alias("publish_day"),
-        F.inline(F.concat(payloads.member_types(F.col("payload")), F.array(F.lit(None)))),
+        F.inline(F.concat(member_types(accepted), F.array(F.lit(None)))),
     )
     counts = materialize(members.groupBy(*members.columns).agg(F.count("*").alias("messages")))
     totals = counts.where(F.col("field_name").isNull()).select("publish_day", F.col("messages").alias("accepted"))
