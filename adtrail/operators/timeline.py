@@ -3,7 +3,7 @@
 A window sends all rows of a key to one task. A :class:`Timeline` first cuts the busy keys into chunks of about equal
 size, at points taken from a small sample. Windows then run per chunk, and each chunk starts from what the chunks before
 it add up to. The sample only decides how the work is shared, never the result. Keys of ordinary size aren't cut, and
-without any busy key the plan is a plain window.
+without any busy key the plan is a plain window. The number of tasks grows with the rows (see ``loads``).
 """
 
 import json
@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from enum import Enum
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from adtrail.operators.chunks import chunk_size
 from adtrail.operators.joins import lookup_join, stack
+from adtrail.operators.loads import Groups, spread, task_count
 from adtrail.operators.ranking import top_rows
 
 SAMPLES_PER_CHUNK = 20
@@ -91,10 +92,13 @@ class Timeline:
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         position = [key_hash.alias("key_hash"), *map(F.col, order)]
         positions = like.select(*position)
-        sample, per_chunk = _sample(positions, min_chunk_rows=None if keys else 1)
+        size, position_hash = positions.count(), F.xxhash64(*keys, *order)
+        self._tasks = task_count(like.sparkSession, size)
+        sample, per_chunk = _sample(like.select(*position, position_hash), size, min_chunk_rows=None if keys else 1)
         by_key = (list(group) for _, group in groupby(sample, key=lambda sampled: sampled[0]))
         cuts = sorted({cut for group in by_key for cut in group[per_chunk::per_chunk]})
-        self._has_busy_position = max(Counter(sample).values(), default=0) > per_chunk
+        busy_positions = [sampled[-1] for sampled, copies in Counter(sample).items() if copies > per_chunk]
+        self._is_busy_position = position_hash.isin(busy_positions) if busy_positions else None
         self.is_split = bool(cuts)
         if cuts:
             listed = json.dumps([dict(zip(positions.columns, cut)) for cut in cuts])
@@ -102,13 +106,13 @@ class Timeline:
             self._is_busy = key_hash.isin(sorted({cut[0] for cut in cuts}))
             self._chunk = F.when(self._is_busy, count_below(points, len(cuts), F.struct(*position))).otherwise(0)
 
-    def group_by_position(self, rows: DataFrame) -> GroupedData:
-        """Group rows by key and place in the order, to be aggregated and passed to :meth:`running`."""
-        return self._arranged(rows).groupBy(*self._task_keys(), *self._order)
+    def group_by_position(self, rows: DataFrame, *more: str) -> Groups:
+        """Group rows by key, place in the order and ``more``, to be aggregated and passed to :meth:`running`."""
+        return Groups(self._arranged(rows), [*self._task_keys(), *self._order, *more])
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """The distinct rows, to be passed to :meth:`running`."""
-        return self._arranged(rows).distinct()
+        return stack(*(part.distinct() for part in self._arranged(rows)))
 
     def running(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add one column per measure."""
@@ -136,7 +140,7 @@ class Timeline:
     ) -> DataFrame:
         """Give each probe the array ``least``: the ``limit`` least ``value``s among the entries in its frame."""
         if not self.is_split:
-            return _least(entries, probes, self._keys, self._order, value, limit, frame)
+            return _least(entries, probes, self._keys, self._order, value, limit, frame, self._tasks)
         chunk_keys = self._task_keys()
         leaders = top_rows(self._chunked(entries.where(self._is_busy)), chunk_keys, [value], limit)
         handed_on = leaders.select(*self._keys, (F.col(_CHUNK) + frame.direction).alias(_CHUNK), value)
@@ -144,7 +148,8 @@ class Timeline:
         inherited = _least(handed_on, probed_chunks, self._keys, [_CHUNK], value, limit, frame)
         # Inherited entries have no place in the order, and nulls sort first.
         seeded = stack(self._chunked(entries), inherited.select(*chunk_keys, F.explode("least").alias(value)))
-        return _least(seeded, self._chunked(probes), chunk_keys, self._order, value, limit, frame).drop(_CHUNK)
+        found = _least(seeded, self._chunked(probes), chunk_keys, self._order, value, limit, frame, self._tasks)
+        return found.drop(_CHUNK)
 
     def _task_keys(self) -> list[str]:
         return [*self._keys, _CHUNK] if self.is_split else self._keys
@@ -152,31 +157,33 @@ class Timeline:
     def _chunked(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_CHUNK, self._chunk) if self.is_split and _CHUNK not in rows.columns else rows
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame) -> list[DataFrame]:
         """Partition rows as the windows need them, so that an aggregation on the way shares their shuffle.
 
         No cut can divide the copies of one position. If there are many, the aggregation gets a shuffle of its own
-        instead, before which they collapse.
+        instead, before which they collapse. Of a large table only those copies go that way, as a second part.
         """
-        if self._has_busy_position or not self._task_keys():
-            return self._chunked(rows)
-        return self._chunked(rows).repartition(*self._task_keys())
+        rows, keys, busy = self._chunked(rows), self._task_keys(), self._is_busy_position
+        if not self._tasks:
+            return [rows.repartition(*keys) if keys and busy is None else rows]
+        if busy is None:
+            return [spread(rows, self._tasks, *keys)]
+        return [spread(rows.where(~busy), self._tasks, *keys), rows.where(busy)]
 
     def _windowed(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
         keys = self._task_keys()
         # Ids begin alike, so they sort much faster behind their hash.
         partition = [F.xxhash64(*keys), *keys] if keys else []
-        return rows.withColumns(
+        return spread(rows, self._tasks, *keys).withColumns(
             {name: m.aggregate(m.value).over(m.frame.window(partition, self._order)) for name, m in measures.items()}
         )
 
 
-def _sample(positions: DataFrame, min_chunk_rows: int | None) -> tuple[list[tuple], int]:
+def _sample(positions: DataFrame, rows: int, min_chunk_rows: int | None) -> tuple[list[tuple], int]:
     """A sorted sample of the positions, and how many of them stand for one chunk. It is empty if all fit in one.
 
     Its size depends on the number of chunks, which is bounded, and not on the number of rows.
     """
-    rows = positions.count()
     chunk_rows = chunk_size(positions.sparkSession, rows, min_chunk_rows)
     per_chunk = min(SAMPLES_PER_CHUNK, chunk_rows)
     if rows <= chunk_rows:
@@ -195,7 +202,14 @@ def count_below(points: Column, size: int, position: Column) -> Column:
 
 
 def _least(
-    entries: DataFrame, probes: DataFrame, keys: list[str], order: list[str], value: str, limit: int, frame: Frame
+    entries: DataFrame,
+    probes: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: str,
+    limit: int,
+    frame: Frame,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One sort and ``limit`` running minima, with no list that grows along the way.
 
@@ -204,6 +218,7 @@ def _least(
     """
     earlier = frame.without_current().window(keys, [*order, "probe_turn"])
     rows = stack(entries.withColumn("probe_turn", F.lit(0)), probes.withColumn("probe_turn", F.lit(frame.direction)))
+    rows = spread(rows, tasks, *keys)
     places = [f"place_{number}" for number in range(limit)]
     for place in places:
         rows = rows.withColumn(place, F.min(value).over(earlier))
