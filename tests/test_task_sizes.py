@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.operators.timeline import Timeline, running_sum
+from adtrail.plans.fraud.clicks import unmatched_clicks
 from adtrail.plans.journeys.attribution import last_touch_attribution
 from adtrail.sources.datasets import read_table
 from adtrail.sql import sql_for
@@ -71,3 +72,7 @@ def test_least_values_are_found_in_small_tasks(spark):
 
 def test_last_touches_are_found_in_small_tasks(spark, awkward_dir):
     assert_tasks_follow_the_history(spark, awkward_dir, last_touch_attribution)
+
+
+def test_unmatched_clicks_are_found_in_small_tasks(spark, awkward_dir):
+    assert_tasks_follow_the_history(spark, awkward_dir, unmatched_clicks)
