@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adtrail.operators.timeline import Timeline, running_sum
 from adtrail.plans.fraud.clicks import unmatched_clicks
 from adtrail.plans.journeys.attribution import last_touch_attribution
+from adtrail.plans.journeys.response import conversion_paths
 from adtrail.sources.datasets import read_table
 from adtrail.sql import sql_for
 from tests.support import AT_SCALE, assert_same_result, run_sql, settings
@@ -76,3 +77,7 @@ def test_last_touches_are_found_in_small_tasks(spark, awkward_dir):
 
 def test_unmatched_clicks_are_found_in_small_tasks(spark, awkward_dir):
     assert_tasks_follow_the_history(spark, awkward_dir, unmatched_clicks)
+
+
+def test_paths_are_followed_in_small_tasks(spark, awkward_dir):
+    assert_tasks_follow_the_history(spark, awkward_dir, conversion_paths)
