@@ -154,7 +154,7 @@ def scan_ranges(requests: DataFrame, cells: DataFrame, limit: int = PAGE_SIZE) -
     pages = Timeline(stack(keys, starts), [], ["key"]).least(entries, probes, "row_key", limit, Frame.FROM_HERE)
     wanted = materialize(pages.select("key", F.posexplode("least").alias("index", "row_key")))
     found_cells = lookup_join(cells, wanted.select("row_key").distinct(), ["row_key"], "left_semi")
-    records = lookup_join(wanted, cells_to_records(found_cells, keys=["row_key"]), ["row_key"])
+    records = lookup_join(wanted, cells_to_records(found_cells, keys=["row_key"], like=cells), ["row_key"])
     return salted_join(starts, records, "key", "request_id").select(
         "request_id",
         (F.col("index") + 1).alias("position"),

@@ -10,6 +10,7 @@ from adtrail.functions.row_keys import key_from_timestamp, key_millis, key_owner
 from adtrail.operators.activity import having
 from adtrail.operators.cells import cells_to_records, to_keyed_rows
 from adtrail.operators.joins import lookup_join, stack
+from adtrail.operators.loads import aggregate
 from adtrail.plans.maintenance.store_upkeep import working_store
 from adtrail.sources.datasets import read_table
 from adtrail.sources.keyed_store import KeyedStore, processing_time
@@ -79,14 +80,14 @@ def backfill_store(history: DataFrame, store: KeyedStore) -> DataFrame:
         {"user_id": key_owner(F.col("user_id")), "revenue": finite(F.col("revenue"))}
     )
     sightings = stack(candidates.select("row_key", values.alias("event")), store.read().select("row_key"))
+    in_store = F.bool_or(F.col("event").isNull()).alias("in_store")
     missing = (
-        sightings.groupBy("row_key")
-        .agg(F.max("event").alias("event"), F.bool_or(F.col("event").isNull()).alias("in_store"))
+        aggregate(sightings, ["row_key"], F.max("event").alias("event"), in_store)
         .where(~F.col("in_store"))
         .select("row_key", "event.*", F.lit(0).cast("bigint").alias("seq"))
     )
     write_time = processing_time()
-    store.upsert(to_keyed_rows(missing, write_time))
+    store.upsert(to_keyed_rows(missing, write_time), like=candidates)
     return cells_to_records(store.read().where(F.col("cell_ts") == write_time), keys=["row_key", "user_id"])
 
 

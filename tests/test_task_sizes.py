@@ -4,17 +4,21 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.operators.cells import cells_to_records
 from adtrail.operators.timeline import Timeline, running_sum
 from adtrail.plans.fraud.clicks import unmatched_clicks
 from adtrail.plans.journeys.attribution import last_touch_attribution
 from adtrail.plans.journeys.response import conversion_paths
+from adtrail.plans.maintenance.reconciliation import backfill_store
 from adtrail.sources.datasets import read_table
+from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sql import sql_for
-from tests.support import AT_SCALE, assert_same_result, run_sql, settings
+from tests.support import AT_SCALE, assert_same_result, rows_of, run_sql, settings
 
 TASKS = 16
 
@@ -81,3 +85,35 @@ def test_unmatched_clicks_are_found_in_small_tasks(spark, awkward_dir):
 
 def test_paths_are_followed_in_small_tasks(spark, awkward_dir):
     assert_tasks_follow_the_history(spark, awkward_dir, conversion_paths)
+
+
+def made_up_cells(spark, busy_key: str = "id") -> DataFrame:
+    """Cells made up for the tests, in one partition. A third of them are one user's, under the keys ``busy_key``."""
+    user, key = "if(id % 3 = 0, 'busy', concat('u', id % 1999))", f"if(id % 3 = 0, {busy_key}, id) + 100000"
+    names = f"concat({user}, '#', {key}) AS row_key", f"{user} AS user_id", "'event_data' AS column_family"
+    values = "'revenue' AS qualifier", "string(id) AS cell_value", "timestamp_seconds(id) AS cell_ts", "id AS seq"
+    return spark.range(18_000, numPartitions=1).selectExpr(*names, *values)
+
+
+def largest_file(store: KeyedStore) -> int:
+    return max(pq.read_metadata(path).num_rows for path in store.read().inputFiles())
+
+
+@pytest.mark.parametrize("busy_key", ["id", "0"], ids=["distinct_keys", "versions_of_one_key"])
+def test_records_are_resolved_in_small_tasks(spark, busy_key):
+    cells = made_up_cells(spark, busy_key)
+    expected = rows_of(cells_to_records(cells))
+    with tasks_of(spark, 1000):
+        records = cells_to_records(cells)
+        assert rows_of(records) == expected
+        assert largest_task(records) < 1500
+
+
+def test_a_backfill_writes_and_reads_back_in_small_tasks(spark, tmp_path):
+    values = "'click' AS event_type", "'p' AS product_id", "timestamp_seconds(id) AS event_timestamp", "1d AS revenue"
+    history = spark.range(6000).selectExpr("if(id % 3 = 0, NULL, string(id % 97)) AS user_id", *values)
+    store = KeyedStore(spark, str(tmp_path))
+    with tasks_of(spark, 1000):
+        assert largest_task(backfill_store(history, store)) < 500
+    assert store.read().count() == 18_000
+    assert largest_file(store) < 1500
