@@ -15,6 +15,8 @@ from adtrail.plans.fraud.clicks import unmatched_clicks
 from adtrail.plans.journeys.attribution import last_touch_attribution
 from adtrail.plans.journeys.response import conversion_paths
 from adtrail.plans.maintenance.reconciliation import backfill_store
+from adtrail.plans.models.propensity import next_responses
+from adtrail.schemas import CLICK, IMPRESSION
 from adtrail.sources.datasets import read_table
 from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sql import sql_for
@@ -117,3 +119,9 @@ def test_a_backfill_writes_and_reads_back_in_small_tasks(spark, tmp_path):
         assert largest_task(backfill_store(history, store)) < 500
     assert store.read().count() == 18_000
     assert largest_file(store) < 1500
+
+
+def test_responses_are_found_in_small_tasks(spark, awkward_dir):
+    assert_tasks_follow_the_history(
+        spark, awkward_dir, lambda *place: next_responses(read_table(*place, "ad_history"), IMPRESSION, CLICK)
+    )
