@@ -13,7 +13,7 @@ from adtrail.operators.cells import cells_to_records
 from adtrail.operators.timeline import Timeline, running_sum
 from adtrail.plans.fraud.clicks import unmatched_clicks
 from adtrail.plans.journeys.attribution import last_touch_attribution
-from adtrail.plans.journeys.response import conversion_paths
+from adtrail.plans.journeys.response import conversion_paths, frequency_response
 from adtrail.plans.maintenance.reconciliation import backfill_store
 from adtrail.plans.models.propensity import next_responses
 from adtrail.schemas import CLICK, IMPRESSION
@@ -125,3 +125,7 @@ def test_responses_are_found_in_small_tasks(spark, awkward_dir):
     assert_tasks_follow_the_history(
         spark, awkward_dir, lambda *place: next_responses(read_table(*place, "ad_history"), IMPRESSION, CLICK)
     )
+
+
+def test_exposures_are_numbered_in_small_tasks(spark, awkward_dir):
+    assert_tasks_follow_the_history(spark, awkward_dir, frequency_response)
