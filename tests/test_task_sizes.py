@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adtrail.operators.cells import cells_to_records
 from adtrail.operators.timeline import Timeline, running_sum
+from adtrail.plans.fraud.bots import bot_scores
 from adtrail.plans.fraud.clicks import unmatched_clicks
 from adtrail.plans.journeys.attribution import last_touch_attribution
 from adtrail.plans.journeys.response import conversion_paths, frequency_response
@@ -129,3 +130,7 @@ def test_responses_are_found_in_small_tasks(spark, awkward_dir):
 
 def test_exposures_are_numbered_in_small_tasks(spark, awkward_dir):
     assert_tasks_follow_the_history(spark, awkward_dir, frequency_response)
+
+
+def test_traits_are_gathered_in_small_tasks(spark, awkward_dir):
+    assert_tasks_follow_the_history(spark, awkward_dir, bot_scores)
