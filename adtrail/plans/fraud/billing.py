@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions import clock
-from adtrail.functions.measures import earned, is_type, sums
-from adtrail.operators.activity import USER_PRODUCT, time_of, type_flags
+from adtrail.functions.measures import earned, is_type
+from adtrail.operators.activity import USER_PRODUCT
 from adtrail.operators.timeline import Timeline, running_max
 from adtrail.plans.fraud.clicks import IMPRESSION_LOOKBACK, clicks_and_impressions
 from adtrail.schemas import CLICK, CLICK_REVENUE_RANGE, IMPRESSION
@@ -19,30 +19,22 @@ def billable_clicks(history: DataFrame, lookback: int = IMPRESSION_LOOKBACK) ->
     ``mispriced``; or it is ``unmatched``, with no impression to the same user in the ``lookback`` before it.
     """
     events = clicks_and_impressions(history)
-    different = events.groupBy(*USER_PRODUCT, "at", "event_type", "revenue").agg(F.count("*").alias("copies"))
-    is_click, copies = is_type(CLICK), F.col("copies")
-    is_priced = is_click & F.col("revenue").between(*CLICK_REVENUE_RANGE)
     timeline = Timeline(events, USER_PRODUCT, ["at"])
-    moments = timeline.group_by_position(different).agg(
-        *type_flags(IMPRESSION),
-        F.sum(F.when(is_click, copies)).alias("clicks"),
-        F.sum(F.when(is_click, copies - 1)).alias("repeated"),
-        F.sum(F.when(is_click, copies * earned())).alias("gross_revenue"),
-        F.count_if(is_priced).alias("priced"),
-        F.sum(F.when(is_priced, F.col("revenue")).otherwise(0.0)).alias("price"),
-    )
-    scanned = timeline.running(moments, shown=running_max(time_of(IMPRESSION)))
-    matched, priced = F.col("at") - F.col("shown") <= lookback, F.col("priced")
+    different = timeline.group_by_position(events, "event_type", "revenue").agg(F.count("*").alias("copies"))
+    scanned = timeline.running(different, shown=running_max(F.when(is_type(IMPRESSION), F.col("at"))))
+    matched = F.coalesce(F.col("at") - F.col("shown") <= lookback, F.lit(False))
+    priced, copies = F.coalesce(F.col("revenue").between(*CLICK_REVENUE_RANGE), F.lit(False)), F.col("copies")
     return (
-        scanned.where(F.col("clicks") > 0)
+        scanned.where(is_type(CLICK))
         .groupBy(clock.day_of(F.col("at")).alias("day"), "product_id")
         .agg(
-            *sums("clicks", "repeated"),
-            F.sum(F.col("clicks") - F.col("repeated") - priced).alias("mispriced"),
-            F.sum(F.when(matched, 0).otherwise(priced)).alias("unmatched"),
-            F.sum(F.when(matched, priced).otherwise(0)).alias("billable"),
-            *sums("gross_revenue"),
-            F.sum(F.when(matched, F.col("price")).otherwise(0.0)).alias("billable_revenue"),
+            F.sum(copies).alias("clicks"),
+            F.sum(copies - 1).alias("repeated"),
+            F.count_if(~priced).alias("mispriced"),
+            F.count_if(priced & ~matched).alias("unmatched"),
+            F.count_if(priced & matched).alias("billable"),
+            F.sum(copies * earned()).alias("gross_revenue"),
+            F.sum(F.when(priced & matched, F.col("revenue")).otherwise(0.0)).alias("billable_revenue"),
         )
     )
 

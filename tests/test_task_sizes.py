@@ -1,5 +1,6 @@
 """Large steps run in as many tasks as their rows need, whatever the session's partitions, with the same results."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adtrail.operators.cells import cells_to_records
 from adtrail.operators.timeline import Timeline, running_sum
+from adtrail.plans.fraud.billing import billable_clicks, billable_revenue_report
 from adtrail.plans.fraud.bots import bot_scores
 from adtrail.plans.fraud.clicks import unmatched_clicks
 from adtrail.plans.journeys.attribution import last_touch_attribution
@@ -21,7 +23,7 @@ from adtrail.schemas import CLICK, IMPRESSION
 from adtrail.sources.datasets import read_table
 from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sql import sql_for
-from tests.support import AT_SCALE, assert_same_result, rows_of, run_sql, settings
+from tests.support import AT_SCALE, assert_same_result, final_plan, rows_of, run_sql, settings
 
 TASKS = 16
 
@@ -134,3 +136,12 @@ def test_exposures_are_numbered_in_small_tasks(spark, awkward_dir):
 
 def test_traits_are_gathered_in_small_tasks(spark, awkward_dir):
     assert_tasks_follow_the_history(spark, awkward_dir, bot_scores)
+
+
+def test_repeated_clicks_are_counted_in_small_tasks(spark, awkward_dir):
+    assert_tasks_follow_the_history(spark, awkward_dir, billable_revenue_report)
+    values = "'click' AS event_type", "string(id % 7) AS product_id", "timestamp_seconds(id) AS event_timestamp"
+    history = spark.range(16_000).selectExpr("string(id % 997) AS user_id", *values, "id / 1e4 AS revenue")
+    with tasks_of(spark, 1000):
+        (tasks,) = re.findall(r"hashpartitioning\(user_id.*, (\d+)\)", final_plan(billable_clicks(history)))
+    assert int(tasks) >= TASKS
