@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from adtrail.functions.row_keys import key_prefix
 from adtrail.operators.cells import RECORD_KEY, cells_to_records, precedence
 from adtrail.operators.joins import lookup_join, prefilter, salted_join, stack
+from adtrail.operators.loads import Load, spread
 from adtrail.operators.ranking import top_rows
 from adtrail.operators.timeline import Frame, Timeline, running_max
 from adtrail.schemas import EVENT_QUALIFIERS
@@ -37,19 +38,33 @@ def newest_records(cells: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
     """:func:`recent_events` straight from cells, of which each task passes on only those of a user's first keys.
 
     Those cells first become records in the company of their own task's, so that a key with very many versions is worked
-    off by many tasks. Only then do a user's few records meet.
+    off by many tasks. Only then do a user's few records meet. The users are sampled first, to size the tasks.
     """
+    load = Load.of(cells, ["user_id"])
     best_cells = (F.max(precedence(q)).alias(q) for q in EVENT_QUALIFIERS)
-    parts = _leading_cells(cells, ["user_id"], limit).groupBy("user_id", "origin", "row_key").agg(*best_cells)
+    parts = _leading_cells(cells, ["user_id"], limit, load).groupBy("user_id", "origin", "row_key").agg(*best_cells)
+    by_user = spread(parts, load.tasks, "user_id") if load.tasks else parts.repartition("user_id")
     values = (F.max(q)["cell_value"].alias(q) for q in EVENT_QUALIFIERS)
-    return recent_events(parts.repartition("user_id").groupBy(*RECORD_KEY).agg(*values), limit)
+    return recent_events(by_user.groupBy(*RECORD_KEY).agg(*values), limit)
 
 
-def _leading_cells(cells: DataFrame, keys: list[str], limit: int) -> DataFrame:
-    """The cells of each group's first row keys in each ``origin``, a task or a few. Spark cuts before it shuffles."""
-    origin = F.spark_partition_id() % min(shuffle_partitions(cells.sparkSession), _MAX_ORIGINS)
-    place = F.dense_rank().over(Window.partitionBy(*keys, "origin").orderBy("row_key"))
-    return cells.withColumn("origin", origin).withColumn("place", place).where(F.col("place") <= limit)
+def _leading_cells(cells: DataFrame, keys: list[str], limit: int, load: Load | None = None) -> DataFrame:
+    """The cells of each group's first row keys in each ``origin``, a task or a few. Spark cuts before it shuffles.
+
+    That cut sorts a whole file split, so a large ``load`` is dealt out first, a busy group to all its tasks.
+    """
+    group = [*keys, "origin"]
+    if load and load.tasks:
+        any_task = F.pmod(F.xxhash64("row_key", "cell_ts", "seq", F.spark_partition_id()), F.lit(load.tasks))
+        origin = F.lit(0) if load.is_busy is None else F.when(load.is_busy, any_task).otherwise(0)
+        cells = spread(cells.withColumn("origin", origin), load.tasks, *group)
+        # Ids begin alike, so they sort much faster behind their hash.
+        group = [F.xxhash64(*group), *group]
+    else:
+        origins = min(shuffle_partitions(cells.sparkSession), _MAX_ORIGINS)
+        cells = cells.withColumn("origin", F.spark_partition_id() % origins)
+    place = F.dense_rank().over(Window.partitionBy(*group).orderBy("row_key"))
+    return cells.withColumn("place", place).where(F.col("place") <= limit)
 
 
 def collect_page() -> Column:

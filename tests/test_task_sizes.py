@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.operators.cells import cells_to_records
+from adtrail.operators.profiles import build_profiles
 from adtrail.operators.timeline import Timeline, running_sum
 from adtrail.plans.fraud.billing import billable_clicks, billable_revenue_report
 from adtrail.plans.fraud.bots import bot_scores
@@ -145,3 +146,14 @@ def test_repeated_clicks_are_counted_in_small_tasks(spark, awkward_dir):
     with tasks_of(spark, 1000):
         (tasks,) = re.findall(r"hashpartitioning\(user_id.*, (\d+)\)", final_plan(billable_clicks(history)))
     assert int(tasks) >= TASKS
+
+
+@pytest.mark.parametrize(("busy_key", "kept"), [("id", "true"), ("0", "true"), ("id", "user_id != 'busy'")])
+def test_profiles_are_built_in_small_tasks_without_sorting_a_file_split(spark, busy_key, kept):
+    cells = made_up_cells(spark, busy_key).where(kept)
+    expected = rows_of(build_profiles(cells))
+    with tasks_of(spark, 1000):
+        profiles = build_profiles(cells)
+        assert rows_of(profiles) == expected
+        assert largest_task(profiles) < 250
+        assert "Sort" not in final_plan(profiles).rpartition("Exchange")[2]
