@@ -10,6 +10,7 @@ from adtrail.functions.clock import utc_day
 from adtrail.functions.measures import revenue_sum, sums
 from adtrail.operators.cells import RECORD_KEY, cells_to_records, visible_values
 from adtrail.operators.joins import stack
+from adtrail.operators.loads import aggregate
 from adtrail.operators.messages import ACCEPTED, KEYED, REJECTED
 from adtrail.sources.datasets import read_log_table, read_table, table_path
 from adtrail.sources.scratch import scratch_folder
@@ -62,7 +63,7 @@ def ingest_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     _ingest(spark, data_dir, sinks, root, started)
     change = F.when(F.min("cell_ts") >= started, "inserted").when(F.max("cell_ts") < started, "kept")
     cells = sinks.store.read().where(F.col("column_family") == schemas.EVENT_FAMILY)
-    return cells.groupBy(*RECORD_KEY).agg(*visible_values(), change.otherwise("updated").alias("change"))
+    return aggregate(cells, RECORD_KEY, *visible_values(), change.otherwise("updated").alias("change"))
 
 
 def backlog_replay(spark: SparkSession, data_dir: str) -> DataFrame:

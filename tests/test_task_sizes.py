@@ -1,5 +1,6 @@
 """Large steps run in as many tasks as their rows need, whatever the session's partitions, with the same results."""
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,11 +21,12 @@ from adtrail.plans.journeys.attribution import last_touch_attribution
 from adtrail.plans.journeys.response import conversion_paths, frequency_response
 from adtrail.plans.maintenance.reconciliation import backfill_store
 from adtrail.plans.models.propensity import next_responses
-from adtrail.schemas import CLICK, IMPRESSION
-from adtrail.sources.datasets import read_table
+from adtrail.schemas import CLICK, IMPRESSION, MESSAGES
+from adtrail.sources.datasets import read_table, table_path
 from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sql import sql_for
-from tests.support import AT_SCALE, assert_same_result, final_plan, rows_of, run_sql, settings
+from adtrail.streaming.ingest_runs import ingest_store_upsert
+from tests.support import AT_SCALE, MONDAY, arrow_table, assert_same_result, final_plan, rows_of, run_sql, settings
 
 TASKS = 16
 
@@ -157,3 +159,19 @@ def test_profiles_are_built_in_small_tasks_without_sorting_a_file_split(spark, b
         assert rows_of(profiles) == expected
         assert largest_task(profiles) < 250
         assert "Sort" not in final_plan(profiles).rpartition("Exchange")[2]
+
+
+def write_made_up_log(data_dir: str) -> None:
+    """6,000 messages made up for the tests, each with a key of its own."""
+    events = ({"user_id": f"u{n % 97}", "event_timestamp": n} for n in range(6000))
+    messages = [(seq, MONDAY, json.dumps(event).encode()) for seq, event in enumerate(events)]
+    pq.write_table(arrow_table(messages, MESSAGES), table_path(data_dir, "ad_messages"))
+
+
+def test_an_upserted_store_is_read_back_in_small_tasks(spark, tmp_path):
+    write_made_up_log(str(tmp_path))
+    made_up_cells(spark).write.parquet(table_path(str(tmp_path), "store_cells"))
+    with tasks_of(spark, 2000):
+        records = ingest_store_upsert(spark, str(tmp_path))
+        assert rows_of(records.groupBy("change").count()) == [("inserted", 6000), ("kept", 18_000)]
+        assert largest_task(records) < 2000
