@@ -25,7 +25,7 @@ from adtrail.schemas import CLICK, IMPRESSION, MESSAGES
 from adtrail.sources.datasets import read_table, table_path
 from adtrail.sources.keyed_store import KeyedStore
 from adtrail.sql import sql_for
-from adtrail.streaming.ingest_runs import ingest_store_upsert
+from adtrail.streaming.ingest_runs import ingest_dual_write, ingest_store_upsert
 from tests.support import AT_SCALE, MONDAY, arrow_table, assert_same_result, final_plan, rows_of, run_sql, settings
 
 TASKS = 16
@@ -175,3 +175,11 @@ def test_an_upserted_store_is_read_back_in_small_tasks(spark, tmp_path):
         records = ingest_store_upsert(spark, str(tmp_path))
         assert rows_of(records.groupBy("change").count()) == [("inserted", 6000), ("kept", 18_000)]
         assert largest_task(records) < 2000
+
+
+def test_a_dual_write_is_read_back_in_small_tasks(spark, tmp_path):
+    write_made_up_log(str(tmp_path))
+    with tasks_of(spark, 1000):
+        rows = ingest_dual_write(spark, str(tmp_path))
+        assert rows_of(rows.groupBy("sink").count()) == [("history", 6000), ("store", 6000)]
+        assert largest_task(rows.where("sink = 'store'")) < 500
