@@ -1,7 +1,11 @@
 """Recommending products from those that the same users chose (item-based top-N; Deshpande and Karypis, 2004)."""
 
+from collections.abc import Iterable, Iterator
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +13,7 @@ from adtrail.functions.measures import is_type
 from adtrail.operators.activity import USER_PRODUCT, timed
 from adtrail.operators.cooccurrence import shared_users
 from adtrail.operators.joins import lookup_join, stack
+from adtrail.operators.loads import aggregate
 from adtrail.operators.ranking import top_rows
 from adtrail.operators.timeline import Timeline, running_sum
 from adtrail.plans.models.evaluation import DEFAULT_CUTOFF, day_start
@@ -25,6 +30,9 @@ DAMPING_USERS = 10
 
 MAX_BROADCAST_PAIRS = 1_000_000
 
+# A model of at most this many products reaches the tasks as a matrix, which takes up to 32 MB.
+MAX_MATRIX_PRODUCTS = 2000
+
 # Popularity only orders the products that the model has no opinion on.
 POPULARITY_WEIGHT = 1e-6
 
@@ -51,6 +59,9 @@ def _best_followers(chosen: DataFrame, followers: DataFrame, length: int) -> Dat
 
     With a model small enough to broadcast, the sums are made and cut in the task that holds the user.
     """
+    products = followers.select("product_id").distinct()
+    if 0 < products.count() <= MAX_MATRIX_PRODUCTS:
+        return _best_by_matrix(chosen, followers, products, length)
     itself = followers.select("product_id", F.col("product_id").alias("candidate"), F.lit(True).alias("owned"))
     model = stack(followers, itself.distinct())
     if followers.count() <= MAX_BROADCAST_PAIRS:
@@ -60,13 +71,48 @@ def _best_followers(chosen: DataFrame, followers: DataFrame, length: int) -> Dat
     return top_rows(new, ["user_id"], [F.desc("weight"), "candidate"], length)
 
 
+def _best_by_matrix(chosen: DataFrame, followers: DataFrame, products: DataFrame, length: int) -> DataFrame:
+    """Add up the matrix rows of each user's products, so that no row per user, product and candidate ever exists.
+
+    Products are numbered in the order of their ids, which breaks ties. The helper is nested so that executors don't
+    need this package installed.
+    """
+    names = products.toArrow()["product_id"].combine_chunks().sort()
+    numbered = pa.table({"product_id": names, "number": np.arange(len(names), dtype=np.int32)})
+    numbers = F.broadcast(chosen.sparkSession.createDataFrame(numbered))
+    entries = followers.join(numbers, "product_id").join(numbers.toDF("candidate", "column"), "candidate")
+    rows, columns, weights = (part.to_numpy() for part in entries.select("number", "column", "weight").toArrow())
+    matrix = np.zeros((len(names), len(names)))
+    matrix[rows, columns] = weights
+
+    def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ends, found = np.cumsum(pc.list_value_length(batch["owned"]).to_numpy()), []
+            for user, owned in enumerate(np.split(batch["owned"].flatten().to_numpy(), ends[:-1])):
+                votes = matrix[owned].sum(axis=0)
+                votes[owned] = 0
+                voted = np.flatnonzero(votes)
+                best = voted[np.argsort(-votes[voted], kind="stable")[:length]]
+                found.append((np.full(len(best), user), best, votes[best]))
+            users, candidates, sums = map(np.concatenate, zip(*found))
+            yield pa.record_batch(
+                {"user_id": batch["user_id"].take(users), "candidate": names.take(candidates), "weight": sums}
+            )
+
+    # Weights are added in the order of the rows, as the join adds them, so that near ties round alike.
+    known = chosen.withColumn("place", F.monotonically_increasing_id()).join(numbers, "product_id")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "number")))["number"]
+    lists = aggregate(known, ["user_id"], in_order.alias("owned"), like=chosen)
+    return lists.mapInArrow(vote, "user_id string, candidate string, weight double")
+
+
 def _fallbacks(chosen: DataFrame, audiences: DataFrame, length: int) -> DataFrame:
     """For a user with k products, the k + ``length`` most popular, of which at least ``length`` are new to them."""
     by_popularity = audiences.withColumn("behind", -F.col("users"))
     ranked = Timeline(by_popularity, [], ["behind", "product_id"]).running(by_popularity, rank=running_sum(F.lit(1)))
     weight = (POPULARITY_WEIGHT / F.col("rank")).alias("weight")
     popular = ranked.select("rank", F.col("product_id").alias("candidate"), weight)
-    users = chosen.groupBy("user_id").agg((F.count("*") + length).alias("last"))
+    users = aggregate(chosen, ["user_id"], (F.count("*") + length).alias("last"))
     blocks = users.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(RANK_BLOCK))))
     ranks = F.explode(F.sequence("first", F.least("last", F.col("first") + RANK_BLOCK - 1)))
     return lookup_join(blocks.select("user_id", ranks.alias("rank")), popular, ["rank"])

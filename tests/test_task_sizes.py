@@ -20,6 +20,7 @@ from adtrail.plans.fraud.clicks import unmatched_clicks
 from adtrail.plans.journeys.attribution import last_touch_attribution
 from adtrail.plans.journeys.response import conversion_paths, frequency_response
 from adtrail.plans.maintenance.reconciliation import backfill_store
+from adtrail.plans.models import recommendations
 from adtrail.plans.models.propensity import next_responses
 from adtrail.schemas import CLICK, IMPRESSION, MESSAGES
 from adtrail.sources.datasets import read_table, table_path
@@ -183,3 +184,13 @@ def test_a_dual_write_is_read_back_in_small_tasks(spark, tmp_path):
         rows = ingest_dual_write(spark, str(tmp_path))
         assert rows_of(rows.groupBy("sink").count()) == [("history", 6000), ("store", 6000)]
         assert largest_task(rows.where("sink = 'store'")) < 500
+
+
+def test_recommendations_need_no_row_per_vote_and_equal_those_of_the_join(spark, monkeypatch):
+    product = "concat(if(id % 2 = 0, 'é', 'Z'), pmod(xxhash64(id), 20)) AS product_id"
+    values = "'click' AS event_type", "timestamp_seconds(id) AS event_timestamp"
+    history = spark.range(900).selectExpr("string(pmod(hash(id), 250)) AS user_id", product, *values)
+    by_matrix = recommendations.recommend(history)
+    assert "MapInArrow" in final_plan(by_matrix)
+    monkeypatch.setattr(recommendations, "MAX_MATRIX_PRODUCTS", 0)
+    assert_same_result(by_matrix, recommendations.recommend(history).toArrow())
