@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from adtrail import schemas
 from adtrail.operators.cells import RECORD_KEY, latest_versions, reject_unkeyable, to_keyed_rows, with_row_key
-from adtrail.operators.joins import lookup_join, stack
+from adtrail.operators.joins import semi_join, stack
+from adtrail.operators.loads import aggregate
 from adtrail.operators.profiles import PAGE_SIZE, recent_events
 from adtrail.sources.datasets import read_table, table_path
 from adtrail.sources.keyed_store import KeyedStore
@@ -56,11 +57,11 @@ def trim(store: KeyedStore, max_age: timedelta = MAX_RECORD_AGE, page_size: int
     """
     base = store.snapshot()
     cells = store.read(base)
-    records = materialize(cells.groupBy(*RECORD_KEY).agg(F.unix_micros(F.max("cell_ts")).alias("written")))
+    records = materialize(aggregate(cells, RECORD_KEY, F.unix_micros(F.max("cell_ts")).alias("written")))
     last_write = records.agg(F.max("written")).first()[0] or 0
     recent = records.where(F.col("written") >= last_write - max_age // timedelta(microseconds=1))
     kept_keys = stack(recent, recent_events(records, page_size)).select(*RECORD_KEY)
-    trimmed = store.replace(lookup_join(cells, kept_keys, RECORD_KEY, "left_semi"), base)
+    trimmed = store.replace(semi_join(cells, kept_keys, RECORD_KEY), base)
 
     kept = trimmed.select("user_id", F.col("row_key").alias("kept_key")).distinct()
     return (

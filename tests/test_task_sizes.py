@@ -20,6 +20,7 @@ from adtrail.plans.fraud.clicks import unmatched_clicks
 from adtrail.plans.journeys.attribution import last_touch_attribution
 from adtrail.plans.journeys.response import conversion_paths, frequency_response
 from adtrail.plans.maintenance.reconciliation import backfill_store
+from adtrail.plans.maintenance.store_upkeep import trim
 from adtrail.plans.models import recommendations
 from adtrail.plans.models.propensity import next_responses
 from adtrail.schemas import CLICK, IMPRESSION, MESSAGES
@@ -194,3 +195,19 @@ def test_recommendations_need_no_row_per_vote_and_equal_those_of_the_join(spark,
     assert "MapInArrow" in final_plan(by_matrix)
     monkeypatch.setattr(recommendations, "MAX_MATRIX_PRODUCTS", 0)
     assert_same_result(by_matrix, recommendations.recommend(history).toArrow())
+
+
+@pytest.mark.parametrize("busy_key", ["id", "0"], ids=["distinct_keys", "versions_of_one_key"])
+def test_a_store_is_copied_and_trimmed_in_small_tasks(spark, tmp_path, busy_key):
+    written, user = F.timestamp_seconds((18_000 - F.col("seq")) * 60), F.expr("nullif(user_id, 'u1')")
+    cells = made_up_cells(spark, busy_key).withColumns({"cell_ts": written, "user_id": user})
+    plain, sized = (KeyedStore(spark, str(tmp_path / name)) for name in ("plain", "sized"))
+    plain.append(cells)
+    trim(plain)
+    with tasks_of(spark, 500):
+        sized.append(cells)
+        assert largest_file(sized) < 800
+        trim(sized)
+        assert largest_file(sized) < 800
+    assert rows_of(sized.read()) == rows_of(plain.read())
+    assert sized.read().count() < 18_000
