@@ -24,6 +24,9 @@ from adtrail.operators.ranking import top_rows
 
 SAMPLES_PER_CHUNK = 20
 
+# A task holds each row twice: in the hash table that merges its copies, and in the window's sort.
+TIMES_HELD = 2
+
 _CHUNK = "timeline_chunk"
 
 
@@ -93,8 +96,9 @@ class Timeline:
         position = [key_hash.alias("key_hash"), *map(F.col, order)]
         positions = like.select(*position)
         size, position_hash = positions.count(), F.xxhash64(*keys, *order)
-        self._tasks = task_count(like.sparkSession, size)
-        sample, per_chunk = _sample(like.select(*position, position_hash), size, min_chunk_rows=None if keys else 1)
+        self._tasks = task_count(like.sparkSession, TIMES_HELD * size)
+        chunk_rows = chunk_size(like.sparkSession, size, at_least=None if keys else 1, tasks=self._tasks)
+        sample, per_chunk = _sample(like.select(*position, position_hash), size, chunk_rows)
         by_key = (list(group) for _, group in groupby(sample, key=lambda sampled: sampled[0]))
         cuts = sorted({cut for group in by_key for cut in group[per_chunk::per_chunk]})
         busy_positions = [sampled[-1] for sampled, copies in Counter(sample).items() if copies > per_chunk]
@@ -179,12 +183,11 @@ class Timeline:
         )
 
 
-def _sample(positions: DataFrame, rows: int, min_chunk_rows: int | None) -> tuple[list[tuple], int]:
+def _sample(positions: DataFrame, rows: int, chunk_rows: int) -> tuple[list[tuple], int]:
     """A sorted sample of the positions, and how many of them stand for one chunk. It is empty if all fit in one.
 
     Its size depends on the number of chunks, which is bounded, and not on the number of rows.
     """
-    chunk_rows = chunk_size(positions.sparkSession, rows, min_chunk_rows)
     per_chunk = min(SAMPLES_PER_CHUNK, chunk_rows)
     if rows <= chunk_rows:
         return [], per_chunk

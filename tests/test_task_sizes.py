@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.operators.activity import USER_PRODUCT
 from adtrail.operators.cells import cells_to_records
 from adtrail.operators.profiles import build_profiles
 from adtrail.operators.timeline import Timeline, running_sum
 from adtrail.plans.fraud.billing import billable_clicks, billable_revenue_report
 from adtrail.plans.fraud.bots import bot_scores
-from adtrail.plans.fraud.clicks import unmatched_clicks
+from adtrail.plans.fraud.clicks import clicks_and_impressions, unmatched_clicks
 from adtrail.plans.journeys.attribution import last_touch_attribution
 from adtrail.plans.journeys.response import conversion_paths, frequency_response
 from adtrail.plans.maintenance.reconciliation import backfill_store
@@ -211,3 +212,18 @@ def test_a_store_is_copied_and_trimmed_in_small_tasks(spark, tmp_path, busy_key)
         assert largest_file(sized) < 800
     assert rows_of(sized.read()) == rows_of(plain.read())
     assert sized.read().count() < 18_000
+
+
+def made_up_history(spark) -> DataFrame:
+    """8,000 events made up for the tests, one a second. A third of them are one user's, on five products."""
+    user = "if(id % 3 = 0, 'busy', concat('u', id % 2999)) AS user_id"
+    values = "if(id % 4 = 0, 'click', 'impression') AS event_type", "concat('p', id % 5) AS product_id"
+    return spark.range(8000).selectExpr(user, *values, "timestamp_seconds(id) AS event_timestamp", "1d AS revenue")
+
+
+def test_a_task_that_merges_and_sorts_clicks_stays_below_its_size(spark):
+    events = clicks_and_impressions(made_up_history(spark))
+    with tasks_of(spark, 1000):
+        timeline = Timeline(events, USER_PRODUCT, ["at"])
+        counted = timeline.running(timeline.group_by_position(events).count(), so_far=running_sum(F.col("count")))
+        assert largest_task(counted) < 1000
