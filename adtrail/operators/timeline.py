@@ -120,6 +120,10 @@ class Timeline:
 
     def running(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add one column per measure."""
+        return self.scan(rows, **measures).drop(_CHUNK)
+
+    def scan(self, rows: DataFrame, **measures: Running) -> DataFrame:
+        """Like :meth:`running`, but rows keep the number of their chunk, so they can be aggregated where they lie."""
         if not self.is_split:
             return self._windowed(rows, measures)
         chunk_keys = self._task_keys()
@@ -137,7 +141,11 @@ class Timeline:
         # One row per chunk of a busy key.
         carry = F.broadcast(totals.withColumns(carried).drop(*measures))
         local = self._windowed(self._chunked(rows), measures)
-        return lookup_join(local, carry, chunk_keys, "left").withColumns(merged).drop(_CHUNK, *carried)
+        return lookup_join(local, carry, chunk_keys, "left").withColumns(merged).drop(*carried)
+
+    def group_by_chunk(self, scanned: DataFrame, *more: str) -> Groups:
+        """Group the rows of :meth:`scan` by key, chunk and ``more``, without a shuffle. No group outgrows a chunk."""
+        return Groups([scanned], [*self._task_keys(), *more])
 
     def least(
         self, entries: DataFrame, probes: DataFrame, value: str, limit: int, frame: Frame = Frame.SO_FAR

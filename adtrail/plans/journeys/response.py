@@ -1,6 +1,6 @@
 """How users respond to a product's ads: the funnel, the effect of repetition, and the paths to conversion."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions import clock
@@ -8,7 +8,7 @@ from adtrail.functions.measures import is_type
 from adtrail.functions.numbers import ratio
 from adtrail.operators.activity import USER_PRODUCT, follow_contacts, having, time_of, timed
 from adtrail.operators.joins import lookup_join, stack
-from adtrail.operators.ranking import top_rows
+from adtrail.operators.loads import aggregate
 from adtrail.operators.timeline import Frame, Timeline, running_max, running_min, running_sum
 from adtrail.schemas import CLICK, CONVERSION, EVENT_TYPES, IMPRESSION
 from adtrail.sources.datasets import read_table
@@ -89,7 +89,10 @@ def frequency_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paths_to_conversion(history: DataFrame, length: int = PATH_LENGTH) -> DataFrame:
-    """Count conversions by the types of their last ``length`` touches on that product since the previous conversion."""
+    """Count conversions by the types of their last ``length`` touches on that product since the previous conversion.
+
+    Journeys are cut down to those touches in the tasks that put them in order, a busy user's chunk by chunk.
+    """
     order = ["at", "step"]
     events = timed(history, *USER_PRODUCT).where(is_type(*EVENT_TYPES))
     funnel_order = F.lit(list(EVENT_TYPES))
@@ -97,26 +100,26 @@ def paths_to_conversion(history: DataFrame, length: int = PATH_LENGTH) -> DataFr
     event_type = F.element_at(funnel_order, F.col("step").cast("int"))
     converts = event_type == CONVERSION
     timeline = Timeline(steps, USER_PRODUCT, order)
-    ahead = timeline.running(
+    ahead = timeline.scan(
         timeline.distinct(steps), converted_at=running_min(F.when(converts, F.col("at")), Frame.FROM_HERE)
     )
-    journey = [*USER_PRODUCT, "converted_at"]
-    converting = materialize(having(ahead, "converted_at"))
 
-    last_steps = top_rows(converting, journey, [F.desc(name) for name in order], length + 1)
+    def newest(touches: Column) -> Column:
+        return F.slice(F.sort_array(touches, asc=False), 1, length)
+
     touch = F.when(~converts, F.struct(*order, event_type.alias("type")))
-    journeys = (
-        stack(last_steps, converting.groupBy(*journey).count())
-        .groupBy(*journey)
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(touch))["type"], ">").alias("path"),
-            (F.max("count") - 1).alias("touches"),
-        )
+    pieces = timeline.group_by_chunk(having(ahead, "converted_at"), "converted_at").agg(
+        newest(F.collect_list(touch)).alias("newest"), F.count_if(~converts).alias("touches")
     )
-    paths = journeys.groupBy("path").agg(
-        F.count("*").alias("conversions"),
-        F.count_distinct("user_id").alias("users"),
-        F.avg("touches").alias("mean_touches"),
+    path = F.array_join(F.reverse(newest(F.flatten(F.collect_list("newest")))["type"]), ">")
+    touches = F.sum("touches").alias("touches")
+    journeys = aggregate(materialize(pieces), [*USER_PRODUCT, "converted_at"], path.alias("path"), touches)
+    journeys = materialize(journeys.select("path", "user_id", "touches"))
+    by_user = aggregate(journeys, ["path", "user_id"], F.count("*").alias("conversions"), touches)
+    paths = by_user.groupBy("path").agg(
+        F.sum("conversions").alias("conversions"),
+        F.count("*").alias("users"),
+        (F.sum("touches") / F.sum("conversions")).alias("mean_touches"),
     )
     # There are fewer than 2 ** (length + 1) paths.
     return paths.withColumn("share", F.col("conversions") / F.sum("conversions").over(Window.partitionBy()))

@@ -19,7 +19,7 @@ from adtrail.plans.fraud.billing import billable_clicks, billable_revenue_report
 from adtrail.plans.fraud.bots import bot_scores
 from adtrail.plans.fraud.clicks import clicks_and_impressions, unmatched_clicks
 from adtrail.plans.journeys.attribution import last_touch_attribution
-from adtrail.plans.journeys.response import conversion_paths, frequency_response
+from adtrail.plans.journeys.response import conversion_paths, frequency_response, paths_to_conversion
 from adtrail.plans.maintenance.reconciliation import backfill_store
 from adtrail.plans.maintenance.store_upkeep import trim
 from adtrail.plans.models import recommendations
@@ -227,3 +227,21 @@ def test_a_task_that_merges_and_sorts_clicks_stays_below_its_size(spark):
         timeline = Timeline(events, USER_PRODUCT, ["at"])
         counted = timeline.running(timeline.group_by_position(events).count(), so_far=running_sum(F.col("count")))
         assert largest_task(counted) < 1000
+
+
+def unsized_shuffles(rows: DataFrame) -> str:
+    """The keys of the shuffles that take their number of tasks from the session."""
+    return " ".join(re.findall(r"Exchange hashpartitioning\((.*)\), ENSURE_REQUIREMENTS", final_plan(rows)))
+
+
+def test_journeys_are_summed_up_in_small_tasks_even_across_chunks(spark):
+    user = "if(id < 3000, 'busy', string(id % 1500)) AS user_id"
+    kind = "CASE WHEN id = 2999 OR id >= 4500 THEN 'conversion' WHEN id = 2997 THEN 'click' ELSE 'impression' END"
+    values = f"{kind} AS event_type", "'p' AS product_id", "timestamp_seconds(id) AS event_timestamp"
+    with tasks_of(spark, 1000):
+        paths = paths_to_conversion(spark.range(6000).selectExpr(user, *values))
+        assert rows_of(paths) == [
+            ("impression", 1500, 1500, 1.0, 1500 / 1501),
+            ("impression>impression>impression>click>impression", 1, 1, 2999.0, 1 / 1501),
+        ]
+        assert "user_id" not in unsized_shuffles(paths)
