@@ -25,7 +25,7 @@ def predict_clicks(history: DataFrame, root: str, cutoff: date = DEFAULT_CUTOFF)
     # An impression in the last minutes before the cutoff would take its label from after it.
     model = PropensityModel.fit(examples.where(F.col("at") < split - CLICK_WINDOW), clicked, f"{root}/model")
     later = examples.where(F.col("at") >= split).withColumn("shown_at", F.timestamp_micros("at"))
-    scored = model.score(later.select(*USER_PRODUCT, "shown_at", clicked.alias("clicked")))
+    scored = materialize(model.score(later.select(*USER_PRODUCT, "shown_at", clicked.alias("clicked"))))
     report_measures(history.sparkSession, f"{root}/measures", classifier_measures(scored, "clicked"))
     return scored
 

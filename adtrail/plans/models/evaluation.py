@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions import clock
 from adtrail.functions.numbers import ratio
+from adtrail.operators.loads import aggregate
 from adtrail.operators.timeline import Timeline, running_sum
 from adtrail.sources.scratch import materialize
 from adtrail.sources.tables import Table
@@ -37,7 +38,7 @@ def classifier_measures(scored: DataFrame, label: str) -> dict[str, float | None
     probability, positive = F.col("probability"), F.col(label)
     loss = -F.log(F.greatest(F.when(positive, probability).otherwise(1 - probability), F.lit(1e-15)))
     counts = F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
-    scores = materialize(scored.groupBy("probability").agg(*counts, F.sum(loss).alias("loss")))
+    scores = materialize(aggregate(scored, ["probability"], *counts, F.sum(loss).alias("loss")))
     ranked = Timeline(scores, [], ["probability"]).running(scores, at_or_below=running_sum(F.col("negatives")))
     # A tie counts as half a pair in the right order.
     ordered_pairs = F.sum(F.col("positives") * (F.col("at_or_below") - F.col("negatives") / 2))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adtrail.operators.activity import USER_PRODUCT, follow_contacts, time_of
 from adtrail.operators.joins import salted_join
+from adtrail.operators.loads import aggregate
 from adtrail.operators.timeline import Frame, running_min
 from adtrail.sources.files import Location
 from adtrail.sources.scratch import materialize
@@ -45,10 +46,13 @@ class PropensityModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, label: Column, path: str) -> "PropensityModel":
-        """Learn from examples with ``user_id`` and ``product_id``, and save the model in the new folder ``path``."""
+        """Learn from examples with ``user_id`` and ``product_id``, and save the model in the new folder ``path``.
+
+        The examples are read several times.
+        """
         spark = examples.sparkSession
-        pairs = examples.groupBy(*USER_PRODUCT)
-        cells = materialize(pairs.agg(F.count("*").alias("trials"), F.count_if(label).alias("hits")))
+        counts = F.count("*").alias("trials"), F.count_if("hit").alias("hits")
+        cells = materialize(aggregate(examples.select(*USER_PRODUCT, label.alias("hit")), USER_PRODUCT, *counts))
         trials, hits = (total or 0 for total in cells.agg(F.sum("trials"), F.sum("hits")).first())
         model = cls(math.log((hits + 0.5) / (trials - hits + 0.5)), {})
         expected = F.col("trials") * F.col("probability")
@@ -71,7 +75,7 @@ class PropensityModel:
         scored, log_odds, whole_row = rows, F.lit(self.intercept), F.struct(*rows.columns)
         for key, effects in self.effects.items():
             named = effects.withColumnRenamed("effect", f"{key}_effect")
-            scored = salted_join(scored, named, key, whole_row, "left", like=rows)
+            scored = salted_join(scored, named, key, whole_row, "left", like=rows, sized=True)
             log_odds += F.coalesce(f"{key}_effect", F.lit(0.0))
         return scored.select(*rows.columns, (1 / (1 + F.exp(-_bounded(log_odds, MAX_LOG_ODDS)))).alias("probability"))
 

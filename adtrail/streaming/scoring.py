@@ -8,7 +8,7 @@ from adtrail.operators.activity import USER_PRODUCT, timed
 from adtrail.plans.models.propensity import PropensityModel, next_responses, responded_within
 from adtrail.schemas import CLICK, CONVERSION
 from adtrail.sources.datasets import read_table, stream_table
-from adtrail.sources.scratch import scratch_folder
+from adtrail.sources.scratch import materialize, scratch_folder
 from adtrail.sources.tables import Table
 from adtrail.streaming.journeys import CONVERSION_WINDOW
 from adtrail.streaming.runner import start_stream
@@ -18,7 +18,8 @@ CLICK_SCORES = "seq bigint, user_id string, product_id string, probability doubl
 
 def train_conversion_model(history: DataFrame, model_path: str, window: int = CONVERSION_WINDOW) -> None:
     """Learn which clicks are followed by a conversion within ``window`` microseconds, and save the model."""
-    PropensityModel.fit(next_responses(history, CLICK, CONVERSION), responded_within(window), model_path)
+    examples = materialize(next_responses(history, CLICK, CONVERSION))
+    PropensityModel.fit(examples, responded_within(window), model_path)
 
 
 def score_clicks(

@@ -23,7 +23,7 @@ from adtrail.plans.journeys.response import conversion_paths, frequency_response
 from adtrail.plans.maintenance.reconciliation import backfill_store
 from adtrail.plans.maintenance.store_upkeep import trim
 from adtrail.plans.models import recommendations
-from adtrail.plans.models.propensity import next_responses
+from adtrail.plans.models.propensity import PropensityModel, next_responses
 from adtrail.schemas import CLICK, IMPRESSION, MESSAGES
 from adtrail.sources.datasets import read_table, table_path
 from adtrail.sources.keyed_store import KeyedStore
@@ -245,3 +245,13 @@ def test_journeys_are_summed_up_in_small_tasks_even_across_chunks(spark):
             ("impression>impression>impression>click>impression", 1, 1, 2999.0, 1 / 1501),
         ]
         assert "user_id" not in unsized_shuffles(paths)
+
+
+def test_a_model_scores_in_small_tasks(spark, tmp_path):
+    examples = made_up_history(spark).withColumn("user_id", F.expr("nullif(user_id, 'u1')"))
+    clicked = F.col("event_type") == CLICK
+    expected = PropensityModel.fit(examples, clicked, f"{tmp_path}/plain").score(examples).toArrow()
+    with tasks_of(spark, 1000):
+        scored = PropensityModel.fit(examples, clicked, f"{tmp_path}/sized").score(examples)
+        assert largest_task(scored) < 2000
+        assert_same_result(scored, expected)
