@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.operators.activity import USER_PRODUCT
+from adtrail.operators.activity import USER_PRODUCT, follow_contacts
 from adtrail.operators.cells import cells_to_records
 from adtrail.operators.profiles import build_profiles
 from adtrail.operators.timeline import Timeline, running_sum
@@ -255,3 +255,12 @@ def test_a_model_scores_in_small_tasks(spark, tmp_path):
         scored = PropensityModel.fit(examples, clicked, f"{tmp_path}/sized").score(examples)
         assert largest_task(scored) < 2000
         assert_same_result(scored, expected)
+
+
+def test_a_task_that_merges_and_numbers_exposures_stays_below_its_size(spark):
+    number = running_sum(F.col(IMPRESSION).cast("int"))
+    expected = rows_of(follow_contacts(made_up_history(spark), [IMPRESSION, CLICK], number=number))
+    with tasks_of(spark, 1000):
+        numbered = follow_contacts(made_up_history(spark), [IMPRESSION, CLICK], number=number)
+        assert largest_task(numbered) < 1000
+        assert rows_of(numbered) == expected
