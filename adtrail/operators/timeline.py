@@ -147,6 +147,13 @@ class Timeline:
         """Group the rows of :meth:`scan` by key, chunk and ``more``, without a shuffle. No group outgrows a chunk."""
         return Groups([scanned], [*self._task_keys(), *more])
 
+    def aggregate_by_key(self, scanned: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate the rows of :meth:`scan` per key. Of a large table only the busy keys are shuffled again."""
+        if not (self.is_split and self._tasks):
+            return scanned.groupBy(*self._keys).agg(*aggregates)
+        busy = scanned.where(self._is_busy).withColumn(_CHUNK, F.lit(0))
+        return Groups([scanned.where(~self._is_busy), busy], self._task_keys()).agg(*aggregates).drop(_CHUNK)
+
     def least(
         self, entries: DataFrame, probes: DataFrame, value: str, limit: int, frame: Frame = Frame.SO_FAR
     ) -> DataFrame:

@@ -46,7 +46,7 @@ def behaviour_traits(history: DataFrame) -> DataFrame:
     at = F.col("at")
     events = having(history, "user_id").withColumn("at", F.coalesce(F.unix_micros("event_timestamp"), F.lit(_UNTIMED)))
     timeline = Timeline(events, ["user_id"], ["at"])
-    scanned = timeline.running(
+    scanned = timeline.scan(
         timeline.group_by_position(events).agg(*type_flags(IMPRESSION, CLICK)),
         previous=running_max(at, Frame.BEFORE),
         shown=running_max(time_of(IMPRESSION)),
@@ -73,7 +73,7 @@ def behaviour_traits(history: DataFrame) -> DataFrame:
         damped(F.greatest(visits - F.hypot(F.sum(F.sin(hour_angle)), F.sum(F.cos(hour_angle))), F.lit(0.0)), visits),
     )
     named = (trait.alias(name) for name, trait in zip(TRAITS, traits))
-    return scanned.groupBy("user_id").agg(F.count("*").alias("events"), *named)
+    return timeline.aggregate_by_key(scanned, F.count("*").alias("events"), *named)
 
 
 def learn_normal(traits: DataFrame) -> dict[str, tuple[float, float]]:

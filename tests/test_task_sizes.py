@@ -16,7 +16,7 @@ from adtrail.operators.cells import cells_to_records
 from adtrail.operators.profiles import build_profiles
 from adtrail.operators.timeline import Timeline, running_sum
 from adtrail.plans.fraud.billing import billable_clicks, billable_revenue_report
-from adtrail.plans.fraud.bots import bot_scores
+from adtrail.plans.fraud.bots import behaviour_traits, bot_scores
 from adtrail.plans.fraud.clicks import clicks_and_impressions, unmatched_clicks
 from adtrail.plans.journeys.attribution import last_touch_attribution
 from adtrail.plans.journeys.response import conversion_paths, frequency_response, paths_to_conversion
@@ -264,3 +264,11 @@ def test_a_task_that_merges_and_numbers_exposures_stays_below_its_size(spark):
         numbered = follow_contacts(made_up_history(spark), [IMPRESSION, CLICK], number=number)
         assert largest_task(numbered) < 1000
         assert rows_of(numbered) == expected
+
+
+def test_traits_are_summed_up_in_the_tasks_that_scan_them(spark):
+    expected = behaviour_traits(made_up_history(spark)).toArrow()
+    with tasks_of(spark, 1000):
+        traits = behaviour_traits(made_up_history(spark))
+        assert largest_task(traits) < 500
+        assert_same_result(traits, expected)
