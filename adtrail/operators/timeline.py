@@ -24,10 +24,12 @@ from adtrail.operators.ranking import top_rows
 
 SAMPLES_PER_CHUNK = 20
 
-# A task holds each row twice: in the hash table that merges its copies, and in the window's sort.
+# A task may hold each row twice: in the hash table that merges its copies, and in the window's sort.
 TIMES_HELD = 2
 
 _CHUNK = "timeline_chunk"
+_HASH = "timeline_hash"
+_IS_FIRST = "timeline_is_first"
 
 
 class Frame(Enum):
@@ -114,6 +116,28 @@ class Timeline:
         """Group rows by key, place in the order and ``more``, to be aggregated and passed to :meth:`running`."""
         return Groups(self._arranged(rows), [*self._task_keys(), *self._order, *more])
 
+    def merge_positions(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """One row per key and place in the order, with the ``aggregates`` of its rows, to be passed to :meth:`running`.
+
+        Few rows share a place, so a hash table would hold nearly all of them. A large table's rows are instead merged
+        by a sort, which the measures that look back then share.
+        """
+        position = [*self._task_keys(), *self._order]
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        if not (self._tasks and self._task_keys()):
+            return self.group_by_position(rows).agg(*named)
+        calm, *busy = self._arranged(rows)
+        in_order = Window.partitionBy(*self._sort_keys()).orderBy(*self._order)
+        ties = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+        merged = self._hashed(calm).select(
+            _HASH,
+            *position,
+            *(aggregate.over(ties).alias(name) for name, aggregate in aggregates.items()),
+            (F.row_number().over(in_order) == F.rank().over(in_order)).alias(_IS_FIRST),
+        )
+        collapsed = (self._hashed(part.groupBy(*position).agg(*named)) for part in busy)
+        return stack(merged.where(_IS_FIRST).drop(_IS_FIRST), *collapsed)
+
     def distinct(self, rows: DataFrame) -> DataFrame:
         """The distinct rows, to be passed to :meth:`running`."""
         return stack(*(part.distinct() for part in self._arranged(rows)))
@@ -173,6 +197,15 @@ class Timeline:
     def _task_keys(self) -> list[str]:
         return [*self._keys, _CHUNK] if self.is_split else self._keys
 
+    def _sort_keys(self) -> list[str]:
+        """Ids begin alike, so they sort much faster behind their hash."""
+        keys = self._task_keys()
+        return [_HASH, *keys] if keys else []
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        keys = self._task_keys()
+        return rows.withColumn(_HASH, F.xxhash64(*keys)) if keys and _HASH not in rows.columns else rows
+
     def _chunked(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_CHUNK, self._chunk) if self.is_split and _CHUNK not in rows.columns else rows
 
@@ -190,12 +223,9 @@ class Timeline:
         return [spread(rows.where(~busy), self._tasks, *keys), rows.where(busy)]
 
     def _windowed(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
-        keys = self._task_keys()
-        # Ids begin alike, so they sort much faster behind their hash.
-        partition = [F.xxhash64(*keys), *keys] if keys else []
-        return spread(rows, self._tasks, *keys).withColumns(
-            {name: m.aggregate(m.value).over(m.frame.window(partition, self._order)) for name, m in measures.items()}
-        )
+        keys = self._sort_keys()
+        columns = {name: m.aggregate(m.value).over(m.frame.window(keys, self._order)) for name, m in measures.items()}
+        return self._hashed(spread(rows, self._tasks, *self._task_keys())).withColumns(columns).drop(_HASH)
 
 
 def _sample(positions: DataFrame, rows: int, chunk_rows: int) -> tuple[list[tuple], int]:

@@ -8,13 +8,13 @@ from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators.activity import USER_PRODUCT, follow_contacts
 from adtrail.operators.cells import cells_to_records
 from adtrail.operators.profiles import build_profiles
-from adtrail.operators.timeline import Timeline, running_sum
+from adtrail.operators.timeline import Frame, Timeline, running_sum
 from adtrail.plans.fraud.billing import billable_clicks, billable_revenue_report
 from adtrail.plans.fraud.bots import behaviour_traits, bot_scores
 from adtrail.plans.fraud.clicks import clicks_and_impressions, unmatched_clicks
@@ -272,3 +272,35 @@ def test_traits_are_summed_up_in_the_tasks_that_scan_them(spark):
         traits = behaviour_traits(made_up_history(spark))
         assert largest_task(traits) < 500
         assert_same_result(traits, expected)
+
+
+def test_exposures_are_merged_and_numbered_in_one_sort_without_a_hash_table(spark):
+    history = made_up_history(spark).where("user_id != 'busy'")
+    with tasks_of(spark, 1000):
+        plan = final_plan(follow_contacts(history, [IMPRESSION], number=running_sum(F.col(IMPRESSION).cast("int"))))
+    assert re.findall(r"\b(Sort|\w+Aggregate|Exchange)\b", plan) == ["Sort", "Exchange"]
+
+
+@pytest.mark.parametrize("busy_time", ["id div 60", "0"], ids=["few_ties", "copies_of_one_instant"])
+def test_contacts_at_one_instant_count_once_in_a_large_history(spark, busy_time):
+    user, product = "if(id % 3 = 0, 'busy', string(id % 49)) AS user_id", "string(id % 2) AS product_id"
+    kind = "if(pmod(hash(id), 3) = 0, 'impression', 'click') AS event_type"
+    time = f"timestamp_seconds(if(id % 3 = 0, {busy_time}, id div 300)) AS event_timestamp"
+    history, shown = spark.range(6000).selectExpr(user, product, kind, time), F.col(IMPRESSION).cast("int")
+    measures = {"so_far": running_sum(shown), "to_come": running_sum(shown, Frame.AFTER)}
+    expected = follow_contacts(history, [IMPRESSION, CLICK], **measures).toArrow()
+    with tasks_of(spark, 1000):
+        assert_same_result(follow_contacts(history, [IMPRESSION, CLICK], **measures), expected)
+
+
+def test_a_large_history_is_read_in_small_splits_without_changing_the_session(spark, tmp_path, monkeypatch):
+    history, path = made_up_history(spark).toArrow(), tmp_path / "ad_history.parquet"
+    pq.write_table(history, path, row_group_size=100)
+    monkeypatch.setattr("adtrail.sources.datasets.SPLIT_BYTES", path.stat().st_size // TASKS, raising=False)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "2"}):
+        before = spark.conf.getAll
+        rows = read_table(spark, str(tmp_path), "ad_history")
+        assert largest_task(rows) < 1000
+        assert rows_of(rows) == rows_of(history)
+        assert "EqualTo(user_id,busy)" in final_plan(rows.where("user_id = 'busy'"))
+        assert rows.sparkSession is spark is SparkSession.active() and spark.conf.getAll == before
